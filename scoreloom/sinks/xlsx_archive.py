@@ -1,0 +1,36 @@
+"""The task-side end of writing workbooks: packing sheet XML that Spark has rendered into ``.xlsx`` files."""
+
+import uuid
+import zipfile
+from collections.abc import Iterable, Iterator, Mapping
+from itertools import groupby
+from operator import itemgetter
+from posixpath import dirname
+
+import pyarrow as pa
+from pyarrow import fs
+
+
+def pack(batches: Iterable[pa.RecordBatch], folder_uri: str, fixed_parts: Mapping[str, str]) -> Iterator[pa.RecordBatch]:
+    """Stream rows of ``(file, part, xml)``, sorted in that order, into one archive per file; yield the files.
+
+    Each archive is written under a hidden name and then moved into place, so a task that dies or
+    runs twice never leaves half a workbook.
+    """
+    file_system, folder = fs.FileSystem.from_uri(folder_uri)
+    rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+    written = []
+    for file, file_rows in groupby(rows, itemgetter(0)):
+        target = f"{folder}/{file}"
+        draft = f"{dirname(target)}/.{uuid.uuid4().hex}.draft"
+        file_system.create_dir(dirname(target))
+        with file_system.open_output_stream(draft) as stream, zipfile.ZipFile(stream, "w", zipfile.ZIP_DEFLATED) as archive:
+            for part, xml in fixed_parts.items():
+                archive.writestr(part, xml)
+            for part, part_rows in groupby(file_rows, itemgetter(1)):
+                with archive.open(part, "w") as entry:
+                    for _, _, xml in part_rows:
+                        entry.write(xml.encode("utf-8"))
+        file_system.move(draft, target)
+        written.append(file)
+    yield pa.record_batch({"file": pa.array(written, pa.string())})
