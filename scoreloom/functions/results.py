@@ -29,13 +29,13 @@ HIDDEN_FAIL_GRADES = ("FAIL", *ABSENT_GRADES)
 NOT_REGISTERED = "NOT REGISTERED"
 
 
-def _status() -> Column:
-    return F.upper(F.coalesce("result_status", F.lit("")))
+def _status(name: str = "result_status") -> Column:
+    return F.upper(F.coalesce(name, F.lit("")))
 
 
-def is_stub() -> Column:
+def is_stub(status: str = "result_status") -> Column:
     """Whether the record only says that the roll number is not registered."""
-    return _status() == NOT_REGISTERED
+    return _status(status) == NOT_REGISTERED
 
 
 def status_passes() -> Column:

@@ -42,8 +42,8 @@ def _centres(students: DataFrame, segments: int, seed: int) -> list[list[float]]
         .sortWithinPartitions("position")
         .select(array_to_vector("position").alias("features"), "students")
     )
-    if cells.isEmpty():
-        return [[0.0] * len(MEASURES)]
+    if len(few := cells.take(segments + 1)) <= segments:
+        return [cell.features.toArray().tolist() for cell in few] or [[0.0] * len(MEASURES)]
     model = KMeans(k=segments, seed=seed, weightCol="students", maxIter=100, tol=1e-3).fit(cells)
     return sorted(centre.tolist() for centre in model.clusterCenters())
 

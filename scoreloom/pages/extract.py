@@ -26,6 +26,8 @@ FIELD_LABELS = {
     "cgpa": ("lblcgpa",),
     "shown_roll_no": ("lblRollNo",),
 }
+# The label of the parent's name, which no report needs and which is never stored.
+PARENT_LABEL = "lblFname"
 
 # A subject row has at least three cells, one of its first two begins like a subject code,
 # and the next is the subject's title if it is long enough to be one.

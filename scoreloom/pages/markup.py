@@ -9,35 +9,51 @@ stays where it is, and a formatting element such as ``<b>`` is not reopened afte
 """
 
 import re
+from collections.abc import Set
 from html import unescape
 
+_FLAGS = re.ASCII | re.IGNORECASE | re.DOTALL | re.VERBOSE
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+))*+"""
+_PLAIN_ATTRIBUTES = r"""(?:\s(?!id=)[a-z]++="[^"<>]*+")*+"""
 
-# One match is a stretch of text and the piece of markup that ends it.
+# One match is a stretch of text and the markup that ends it. That is a whole row of plain cells (most
+# of a result page, and so worth a shortcut), an element with raw content, a tag, or something to skip.
 _TOKEN = re.compile(
-    rf"""((?:[^<]++|<(?![a-z!?]|/.))*+)
-    (?: <(script|style|title|textarea)(?=[\s/>])({_ATTRIBUTES})>(.*?)(?:</\2(?=[\s/>])[^>]*+>?|\Z)
-      | <(/?[a-z][^\s/>]*+)({_ATTRIBUTES})>
-      | (<!--(?:-?>|.*?(?:--!?>|\Z)) | </?[a-z].* | <[!?/][^>]*+>?)
+    rf"""([^<]*+(?:<(?![a-z!?]|/.)[^<]*+)*+)
+    (?: <(?: tr{_PLAIN_ATTRIBUTES}>((?:\s*+<t[dh]{_PLAIN_ATTRIBUTES}>[^<]*+</t[dh]>)++\s*+)</tr>
+           | (script|style|title|textarea)(?=[\s/>])({_ATTRIBUTES})>((?:[^<]++|<(?!/\3[\s/>]))*+)[^>]*+>?
+           | (/?[a-z][^\s/>]*+)({_ATTRIBUTES})>
+           | !--(?:-?>|.*?(?:--!?>|\Z)) | /?[a-z].* | [!?/][^>]*+>? )
       | \Z )""",
-    re.ASCII | re.IGNORECASE | re.DOTALL | re.VERBOSE,
+    _FLAGS,
 )
-_ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""", re.ASCII)
+_PLAIN_CELL = re.compile(r"<[^>]*+>([^<]*+)<[^>]*+>", _FLAGS)
+_FIRST_ID = re.compile(
+    r"""(?:[\s/]*+(?!id(?![^\s/=]))[^\s/=]++(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|\S*+))?)*+
+    [\s/]*+id\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+))""",
+    _FLAGS,
+)
+
+# Browsers nest no deeper than this, which also bounds the work that one stray tag can cause.
+_MAX_DEPTH = 512
 
 # Kinds of element, after the HTML standard.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _CELLS = frozenset(("td", "th"))
 _SECTIONS = frozenset(("tbody", "thead", "tfoot"))
 _TABLE_PARTS = _CELLS | _SECTIONS | {"tr", "caption", "colgroup"}
+_ROW_PARENTS = _SECTIONS | {"table"}
+_CELL_PARENTS = _ROW_PARENTS | {"tr"}
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _FORMATTING = frozenset("a b big code em font i nobr s small strike strong tt u".split())
 _BLOCKS = _HEADINGS | frozenset(
     "address article aside blockquote center dd details div dl dt fieldset figure footer form header hr li "
     "main nav ol p pre section table ul".split()
 )
-# No tag outside a table can end an element that was opened beyond one of these.
+# Elements that shield what is open around them: from any tag but a table's, from inline end tags, from a new item.
 _SCOPE = _CELLS | {"table", "caption"}
-_ITEM_SCOPE = (_SCOPE | _BLOCKS) - {"address", "div", "p"}
+_INLINE_SCOPE = _SCOPE | _BLOCKS
+_ITEM_SCOPE = _INLINE_SCOPE - {"address", "div", "p"}
 # For a start tag, the open elements that it ends and those that shield them.
 _ENDED_BY = {
     "li": ({"li"}, _ITEM_SCOPE),
@@ -84,27 +100,38 @@ class Page:
     def _read(self, html: str) -> None:
         texts, tags = self._texts, self._tags
         in_text = False
-        for text, raw_tag, raw_attributes, raw_text, tag, attributes, _ in _TOKEN.findall(html):
+        for text, plain_cells, raw_tag, raw_attributes, raw_text, tag, attributes in _TOKEN.findall(html):
             if in_text:
                 texts[-1] += text
             elif text:
                 texts.append(text)
+                in_text = True
             took_effect = True
             if tag:
                 tag = tag.lower()
-                if tag[0] != "/":
-                    took_effect = self._start(tag, attributes)
-                elif tags and tags[-1] == tag[1:] and len(tags) > 2:
-                    self._close_from(len(tags) - 1)
-                else:
-                    took_effect = self._end(tag[1:])
+                took_effect = self._end(tag[1:]) if tag[0] == "/" else self._start(tag, attributes)
+            elif plain_cells:
+                if not (took_effect := self._plain_row(_PLAIN_CELL.findall(plain_cells))):
+                    texts.append((texts.pop() if in_text else "") + _PLAIN_CELL.sub(r"\1", plain_cells))
+                    in_text = True
             elif raw_tag:
                 self._open(raw_tag, raw_attributes)
                 if raw_tag.lower() in ("title", "textarea"):
                     texts.append(raw_text)
-                self._close_from(len(tags) - 1)
+                self._close()
             # A tag that a browser ignores does not divide the text around it.
-            in_text = not took_effect and (in_text or text != "")
+            if took_effect:
+                in_text = False
+
+    def _plain_row(self, cells: list[str]) -> bool:
+        if not self._start("tr", ""):
+            return False
+        spans = [(index, index + 1) for index in range(len(self._texts), len(self._texts) + len(cells))]
+        self._texts += cells
+        for row in self._open_rows:
+            row += spans
+        self._close()
+        return True
 
     def _start(self, tag: str, attributes: str) -> bool:
         tags = self._tags
@@ -118,36 +145,37 @@ class Page:
             if tag in _ENDED_BY:
                 self._close_nearest(*_ENDED_BY[tag])
             if tag in _BLOCKS and "p" in tags:
-                self._close_nearest(("p",), _SCOPE)
+                self._close_nearest({"p"}, _SCOPE)
         span = self._open(tag, attributes)
         if tag in _CELLS:
             for row in self._open_rows:
                 row.append(span)
-        elif tag in _VOID:
-            self._close_from(len(tags) - 1)
+        elif tag in _VOID or (len(tags) > _MAX_DEPTH and tag not in _TABLE_PARTS):
+            self._close()
         return True
 
     def _make_room_in_table(self, tag: str) -> None:
         """End what a new part of the innermost table cannot stand in, and supply the parts it needs."""
         tags = self._tags
-        if tag in _CELLS and tags[-1] == "tr":
-            return
-        parents = {"table", *_SECTIONS, "tr"} if tag in _CELLS else {"table", *_SECTIONS} if tag == "tr" else {"table"}
+        parents = _CELL_PARENTS if tag in _CELLS else _ROW_PARENTS if tag == "tr" else ("table",)
         while tags[-1] not in parents:
-            self._close_from(len(tags) - 1)
-        if tags[-1] == "table" and len(parents) > 1:
+            self._close()
+        if tags[-1] == "table" and "tbody" in parents:
             self._open("tbody", "")
-        if tag in _CELLS and tags[-1] != "tr":
+        if tags[-1] != "tr" and "tr" in parents:
             self._open("tr", "")
 
     def _end(self, tag: str) -> bool:
         if tag in ("html", "body"):
             return False
+        if self._tags and self._tags[-1] == tag:
+            self._close()
+            return True
         if tag == "table" or tag in _TABLE_PARTS:
-            return self._close_nearest((tag,), ("table",))
+            return self._close_nearest({tag}, {"table"})
         if tag in _BLOCKS or tag in _FORMATTING:
-            return self._close_nearest(_HEADINGS if tag in _HEADINGS else (tag,), _SCOPE) or tag == "p"
-        return self._close_nearest((tag,), _SCOPE | _BLOCKS) or tag == "br"
+            return self._close_nearest(_HEADINGS if tag in _HEADINGS else {tag}, _SCOPE) or tag == "p"
+        return self._close_nearest({tag}, _INLINE_SCOPE) or tag == "br"
 
     def _open(self, tag: str, attributes: str) -> list:
         span = [len(self._texts), None]
@@ -156,23 +184,21 @@ class Page:
         if tag == "tr":
             self._open_rows.append([])
             self._rows.append(self._open_rows[-1])
-        if attributes and "id" in attributes.lower():
-            values = ["".join(value) for name, *value in _ATTRIBUTE.findall(attributes) if name.lower() == "id"]
-            if values and values[0]:
-                self._identified.append((unescape(values[0]).lower(), span))
+        if attributes and (found := _FIRST_ID.match(attributes)) and (element_id := found[found.lastindex]):
+            self._identified.append((unescape(element_id).lower(), span))
         return span
 
-    def _close_nearest(self, wanted, shields) -> bool:
-        for depth in range(len(self._tags) - 1, -1, -1):
-            if self._tags[depth] in wanted:
-                self._close_from(depth)
-                return True
-            if self._tags[depth] in shields:
-                break
-        return False
-
-    def _close_from(self, depth: int) -> None:
-        while len(self._tags) > depth:
-            self._spans.pop()[1] = len(self._texts)
-            if self._tags.pop() == "tr":
-                self._open_rows.pop()
+    def _close_nearest(self, wanted: Set[str], shields: Set[str]) -> bool:
+        if wanted.isdisjoint(self._tags):
+            return False
+        nearest = next(tag for tag in reversed(self._tags) if tag in wanted or tag in shields)
+        if nearest in wanted:
+            while self._close() != nearest:
+                pass
+        return nearest in wanted
+
+    def _close(self) -> str:
+        self._spans.pop()[1] = len(self._texts)
+        if (tag := self._tags.pop()) == "tr":
+            self._open_rows.pop()
+        return tag

@@ -87,11 +87,11 @@ def classified(pages: DataFrame, fields: Sequence[str] = (), rows: bool = False,
 
 
 def page_scorecards(pages: DataFrame) -> DataFrame:
-    """Classified pages with the scorecard that each would store: its result if FOUND, otherwise a stub."""
+    """All that ingest needs, from one pass over the sources: ``outcome``, block ``keyword``, and a result or else a stub."""
     found = F.col("outcome") == FOUND
     shown = {field: F.when(found, F.col(field)) for field in RESULT_FIELDS}
     shown["result_status"] = shown["result_status"].otherwise(NOT_REGISTERED)
-    read = with_page_marks(classified(pages, RESULT_FIELDS, rows=True))
+    read = with_page_marks(classified(pages.withColumn("keyword", block_keyword()), RESULT_FIELDS, rows=True))
     cards = read.withColumns({**shown, "marks": F.when(found, F.col("marks")).otherwise(no_marks())})
     return typed_fields(cards).drop("listed", "alert_text", "rule_no")
 
@@ -119,14 +119,15 @@ def settle_attempts(attempts: DataFrame, carried: Sequence[str] = (), *aggregate
     )
 
 
-def settled_scorecards(pages: DataFrame) -> DataFrame:
-    """``settle_attempts`` with the deciding page's scorecard, from a single pass over the page sources."""
-    return settle_attempts(page_scorecards(pages), [*RESULT_FIELDS, "marks"])
+def settled_scorecards(attempts: DataFrame) -> DataFrame:
+    """``settle_attempts`` for ``page_scorecards``, keeping the deciding page's scorecard."""
+    return settle_attempts(attempts, [*RESULT_FIELDS, "marks"])
 
 
-def first_answers(answers: DataFrame) -> DataFrame:
-    """Per key, the FOUND or NOT_FOUND row whose page arrived first."""
-    return first_per_key(answers.where(F.col("outcome").isin(FOUND, NOT_FOUND)), KEY, "capture_id")
+def first_answers(answers: DataFrame, results_first: bool = False) -> DataFrame:
+    """Per key, the FOUND or NOT_FOUND row whose page arrived first; with ``results_first``, a FOUND one if there is any."""
+    order = F.struct(F.col("outcome") != FOUND, "capture_id") if results_first else "capture_id"
+    return first_per_key(answers.where(F.col("outcome").isin(FOUND, NOT_FOUND)), KEY, order)
 
 
 def skip_entries(settled: DataFrame) -> DataFrame:
@@ -137,12 +138,12 @@ def skip_entries(settled: DataFrame) -> DataFrame:
     )
 
 
-def unusable_pages(pages: DataFrame) -> DataFrame:
-    """Pages without a roll number (``reason`` NO_KEY) and blocked pages that are no answer (BLOCKED), with their source."""
-    suspects = pages.withColumn("keyword", block_keyword()).where(~non_empty("roll_no") | F.col("keyword").isNotNull())
-    return (
-        classified(suspects.withColumn("source", F.col("html")))
-        .where(~is_answer())
-        .withColumnRenamed("source", "html")
-        .select(*pages.columns, "keyword", F.when(non_empty("roll_no"), "BLOCKED").otherwise("NO_KEY").alias("reason"))
+def unusable_pages(attempts: DataFrame) -> DataFrame:
+    """Of ``page_scorecards``, those without a roll number (``reason`` NO_KEY) and the blocked that are no answer (BLOCKED).
+
+    ``capture_id`` leads to the source. It is not copied, because it may name a student's parent.
+    """
+    keyless = ~non_empty("roll_no")
+    return attempts.where(keyless | (F.col("keyword").isNotNull() & ~is_answer())).select(
+        "capture_id", *RUN_KEY, "attempt", "captured_at", "keyword", F.when(keyless, "NO_KEY").otherwise("BLOCKED").alias("reason")
     )

@@ -44,9 +44,13 @@ def page_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def blocked_page_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine the pages that show a block notice, and flag every page as blocked or not."""
+    """Quarantine the pages that show a block notice, and flag every page as blocked or not.
+
+    A quarantined page keeps its source unless that names a student's parent.
+    """
     pages, output = Tables(spark, data_dir).read("captured_pages"), Output.fresh(spark, "blocked-pages")
-    flagged = pages.withColumn("keyword", block_keyword())
+    names_parent = F.lower("html").contains(extract.PARENT_LABEL.lower())
+    flagged = pages.withColumns({"keyword": block_keyword(), "html": F.when(~names_parent, F.col("html"))})
     captures = pages.select("capture_id", "run_id", "roll_no").distinct()
     blocked, total = run_together(
         spark,

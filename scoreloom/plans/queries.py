@@ -28,6 +28,7 @@ from scoreloom.sinks.sheet_files import write_sheet_files
 from scoreloom.sinks.skip_log import append_skips, read_skip_log
 from scoreloom.sources.sheet_files import read_sheet_files
 from scoreloom.sources.tables import Tables
+from scoreloom.sources.workbooks import read_workbooks
 
 RECENT_LOAD = timedelta(days=60)
 UPSERT_LOADS = 3
@@ -171,6 +172,18 @@ def sheet_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the results as sheet files and read the records back from those files alone."""
     output = Output.fresh(spark, "sheet-round-trip")
     write_sheet_files(with_subject_columns(with_rank(read_scorecards(spark, data_dir))), output.path("sheets"))
-    sheet_rows = checkpointed(read_sheet_files(spark, output.path("sheets")))
+    return _records_as_saved(read_sheet_files(spark, output.path("sheets")), output)
+
+
+def workbook_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the class workbooks and read the records back from their Results sheets; ranks are within the class."""
+    output = Output.fresh(spark, "workbook-round-trip")
+    export_class_workbooks(read_scorecards(spark, data_dir), Tables(spark, data_dir).grade_points(), output.path("workbooks"))
+    return _records_as_saved(read_workbooks(spark, output.path("workbooks")), output)
+
+
+def _records_as_saved(sheet_rows: DataFrame, output: Output) -> DataFrame:
+    """The records of files that nobody has edited, so that a roll number or name is taken letter for letter."""
+    sheet_rows = checkpointed(sheet_rows)
     output.quarantine("sheet_files", unreadable_sheet_parts(sheet_rows, null_if_empty), ["sheet_id", "row_no"])
     return sheet_records(sheet_rows, null_if_empty).select(*KEY, "rank", *RESULT_FIELDS, grade_listing().alias("grades"))

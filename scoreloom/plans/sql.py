@@ -55,3 +55,16 @@ WITH {KEPT_TABLES}
 SELECT program, semester, roll_no, rank, name, result_status, sgpa, cgpa, {_GRADE_LISTING} AS grades
 FROM kept LEFT JOIN (SELECT * FROM graded WHERE grade <> 'NAN') USING (arrival_seq) GROUP BY 1, 2, 3, 4, 5, 6, 7, 8
 """
+
+_CLASS_RANK = "row_number() OVER (PARTITION BY program, semester, left(roll_no, 8) ORDER BY rank)"
+
+WORKBOOK_ROUND_TRIP = f"SELECT * REPLACE ({_CLASS_RANK} AS rank) FROM ({SHEET_ROUND_TRIP})"
+
+# What ``class_workbook_export`` returns, but for the paths.
+WORKBOOK_CONTENTS = f"""
+WITH {KEPT_TABLES},
+codes AS (SELECT program, semester, left(roll_no, 8) AS class_code, count(DISTINCT subject_code) AS codes FROM kept_marks GROUP BY ALL)
+SELECT program, semester, class_code, count(*) AS students, coalesce(max(codes), 0) AS subject_columns,
+       count(*) FILTER ({STATUS_PASSES}) AS passed, count(*) FILTER (backlog) AS backlog_rows, arg_min(roll_no, rank) AS top_roll_no
+FROM (SELECT *, left(roll_no, 8) AS class_code FROM cards) LEFT JOIN codes USING (program, semester, class_code) GROUP BY 1, 2, 3
+"""

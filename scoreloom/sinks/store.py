@@ -12,7 +12,7 @@ from scoreloom.sinks.keyed_table import KeyedTable, MergeCounts
 RECORD_SCHEMA = (
     "program string, semester int, roll_no string, "
     f"name string, result_status string, sgpa double, cgpa double, marks {MARKS_TYPE}, "
-    "origin string, sheet_id bigint, arrival_seq bigint, run_id bigint, capture_id bigint, "
+    "origin string, sheet_id bigint, sheet_file string, arrival_seq bigint, run_id bigint, capture_id bigint, "
     "outcome string, captured_at timestamp"
 )
 MARK_SCHEMA = "program string, semester int, roll_no string, subject_code string, grade string, version int"
@@ -21,9 +21,9 @@ MARK_SCHEMA = "program string, semester int, roll_no string, subject_code string
 class ResultStore(KeyedTable):
     """A record table and a long mark table, both organised by cohort and always changed together.
 
-    A record says where it came from: ``origin`` is ``sheet`` (with ``sheet_id``), ``queue`` (with
-    ``arrival_seq``) or ``page`` (with ``capture_id`` and ``outcome``). It also keeps its own marks,
-    which spares every report a join. A folder that does not exist is an empty store.
+    A record says where it came from: ``origin`` is ``sheet`` (with ``sheet_id`` or ``sheet_file``),
+    ``queue`` (with ``arrival_seq``) or ``page`` (with ``capture_id`` and ``outcome``). It also keeps its
+    own marks, which spares every report a join. A folder that does not exist is an empty store.
     """
 
     def __init__(self, spark: SparkSession, folder: str):

@@ -1 +1 @@
-"""Readers for the input tables, saved sheets, workbooks and plain-text logs."""
+"""Readers for the input tables, sheet files and workbooks."""

@@ -11,31 +11,32 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from scoreloom.functions.points import Scale
-from scoreloom.pages.outcomes import first_answers, is_answer, is_blocked, page_scorecards, unusable_pages
+from scoreloom.pages.outcomes import first_answers, is_answer, page_scorecards, unusable_pages
 from scoreloom.sinks.output import Output
 from scoreloom.records.scorecards import kept_records, with_marks
 from scoreloom.session import checkpointed, run_together
-from scoreloom.sources.tables import spread
+from scoreloom.sources.tables import Tables, spread
 from scoreloom.streaming.batches import start
 
 log = logging.getLogger(__name__)
 
 
-def merge_record_stream(
-    records: DataFrame, marks: DataFrame, scale: Scale, output: Output, poll: str | None = None
-) -> StreamingQuery:
+def merge_record_stream(records: DataFrame, tables: Tables, output: Output, poll: str | None = None) -> StreamingQuery:
     """Store the first record of each key, with its rows of the table ``marks``, and refresh the reports.
 
     First means lowest ``arrival_seq``. Should files be delivered out of order, the earlier record
-    takes the place of the later one; records from sheets or pages are never replaced.
+    takes the place of the later one; records from sheets or pages are never replaced. The table of
+    marks may grow while the stream runs, but a record's marks must be written before the record.
     """
+    scale = tables.grade_points()
 
     def handle(batch: DataFrame, _: int) -> None:
         first, last = batch.agg(F.min("arrival_seq"), F.max("arrival_seq")).first()
         # Marks are written in order of arrival, so this range lets the scan skip most of their files.
-        cards = with_marks(kept_records(batch), marks.where(F.col("arrival_seq").between(first, last)))
+        marks = tables.read("marks").where(F.col("arrival_seq").between(first, last))
         store = output.store()
-        store.add(cards, "queue", replace_when=F.col("arrival_seq") < F.col("held.arrival_seq"))
+        earlier = F.col("arrival_seq") < F.col("held.arrival_seq")
+        store.add(with_marks(kept_records(batch), marks), "queue", replace_when=earlier)
         output.reports().refresh(store, scale)
 
     return start(records, "records", output, handle, poll)
@@ -45,7 +46,7 @@ def ingest_page_stream(pages: DataFrame, scale: Scale, output: Output, poll: str
     """Store for each key the answer with the lowest ``capture_id``, quarantine useless pages, and refresh the reports."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        read = checkpointed(page_scorecards(spread(batch).withColumn("blocked", is_blocked())))
+        read = checkpointed(page_scorecards(spread(batch)))
 
         def store_answers() -> None:
             store = output.store()
@@ -53,12 +54,12 @@ def ingest_page_stream(pages: DataFrame, scale: Scale, output: Output, poll: str
             store.add(first_answers(read.where(is_answer())), "page", replace_when=earlier)
             output.reports().refresh(store, scale)
 
-        distinct_pages = read.select("capture_id", is_answer().alias("answer"), "blocked").distinct()
+        distinct_pages = read.select("capture_id", is_answer().alias("answer"), "keyword").distinct()
         *_, counts = run_together(
             output.spark,
             store_answers,
-            lambda: output.quarantine("pages", unusable_pages(batch), ["capture_id"]),
-            distinct_pages.agg(F.count("*"), F.count_if("answer"), F.count_if("blocked")).first,
+            lambda: output.quarantine("pages", unusable_pages(read), ["capture_id"]),
+            distinct_pages.agg(F.count("*"), F.count_if("answer"), F.count("keyword")).first,
         )
         log.info("Batch %d: %d pages, %d answers, %d blocked.", batch_id, *counts)
 

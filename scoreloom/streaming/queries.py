@@ -21,8 +21,7 @@ def _published_results(output: Output, *provenance: str) -> DataFrame:
 def stream_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consume the record queue, keeping each key's first record and refreshing the reports after every batch."""
     tables, output = Tables(spark, data_dir), Output.fresh(spark, "stream-merge")
-    records = replay(tables, "result_records")
-    ingest.merge_record_stream(records, tables.read("marks"), tables.grade_points(), output).awaitTermination()
+    ingest.merge_record_stream(replay(tables, "result_records"), tables, output).awaitTermination()
     return _published_results(output, "arrival_seq", "run_id")
 
 
