@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from scoreloom.functions.names import class_code, college
 from scoreloom.functions.points import Scale, points_of, rated_marks
-from scoreloom.functions.results import FAIL_GRADES, HIDDEN_FAIL_GRADES, subjects_graded
-from scoreloom.functions.text import non_empty, tidy_upper
+from scoreloom.functions.results import clean_grade, FAIL_GRADES, HIDDEN_FAIL_GRADES, subjects_graded
+from scoreloom.functions.text import non_empty
 from scoreloom.operators.components import component_roots
 from scoreloom.operators.cross_products import cross_products
 from scoreloom.operators.itemsets import frequent_sets
@@ -207,7 +207,7 @@ def distinct_student_estimates(marks: DataFrame) -> DataFrame:
     counted = {"students": F.col("roll_no"), "failing_students": F.when(_failed(), F.col("roll_no"))}
     return (
         marks.where(non_empty("roll_no"))
-        .withColumn("grade", tidy_upper("grade"))
+        .withColumn("grade", clean_grade())
         .where(F.col("grade").isNotNull())
         .groupBy("program", "subject_code")
         .agg(*[F.theta_sketch_agg(roll_no, SKETCH_SIZE_LOG2).alias(name) for name, roll_no in counted.items()])

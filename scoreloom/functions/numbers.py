@@ -5,9 +5,13 @@ import sys
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from scoreloom.functions.text import stripped
+from scoreloom.functions.text import SPACE_PATTERN, stripped
 
-DECIMAL_PATTERN = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+DECIMAL_PATTERN = (
+    rf"\A{SPACE_PATTERN}*+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?{SPACE_PATTERN}*+\z"
+)
+# The form that nearly every average has, and that needs no further checks.
+USUAL_PATTERN = r"\A[0-9]\.[0-9]++\z"
 
 # Narrow enough that Spark can sum it and scale it by 100 without giving up decimal places.
 EXACT_TYPE = "decimal(22, 15)"
@@ -15,10 +19,11 @@ EXACT_TYPE = "decimal(22, 15)"
 
 def decimal_number(text: Column | str) -> Column:
     """The stripped text as a finite double; null for anything else, such as ``nan``, ``7,5`` or ``7.5d``."""
-    number = F.regexp_extract(stripped(text), DECIMAL_PATTERN, 0)
+    text = F.col(text) if isinstance(text, str) else text
     # A failing cast is an exception inside the JVM, so unreadable text is made null before it.
-    value = F.nullif(number, F.lit("")).cast("double")
-    return F.when(F.abs(value) <= sys.float_info.max, value)
+    value = F.when(text.rlike(DECIMAL_PATTERN), stripped(text).cast("double"))
+    finite = F.when(F.abs(value) <= sys.float_info.max, value)
+    return F.when(text.rlike(USUAL_PATTERN), text.cast("double")).otherwise(finite)
 
 
 def as_exact(value: Column) -> Column:

@@ -4,7 +4,7 @@ Three definitions of failing exist side by side, as departments know them from t
 the summary fails every result that does not pass, the subject table counts the grade F alone,
 and the backlog list takes a failing result or any F.
 
-The functions read a scorecard's ``result_status`` (already stripped) and ``marks``. None gives null.
+The tests on a scorecard read its ``result_status`` (already stripped) and ``marks``, and never give null.
 """
 
 from collections.abc import Sequence
@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from scoreloom.functions.text import tidy_upper
+
 # The grades that a result page can show.
 GRADES = ("O", "A+", "A", "B+", "B", "C+", "C", "D+", "D", "P", "F", "EX", "AB", "F(ABS)", "F (ABS)", "FAIL")
 
@@ -29,6 +31,11 @@ HIDDEN_FAIL_GRADES = ("FAIL", *ABSENT_GRADES)
 NOT_REGISTERED = "NOT REGISTERED"
 
 
+def clean_grade() -> Column:
+    """The column ``grade`` stripped and in upper case, null if blank. Most are clean already and skip the work."""
+    return F.when(F.col("grade").isin(*GRADES), F.col("grade")).otherwise(tidy_upper("grade"))
+
+
 def _status(name: str = "result_status") -> Column:
     return F.upper(F.coalesce(name, F.lit("")))
 

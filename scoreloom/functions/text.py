@@ -22,7 +22,10 @@ def null_if_empty(text: Column | str) -> Column:
 
 def tidy(text: Column | str) -> Column:
     """The stripped text, or null if it is blank."""
-    return null_if_empty(stripped(text))
+    text = F.col(text) if isinstance(text, str) else text
+    # Nearly every text begins and ends in visible ASCII, which is far quicker to see than to strip.
+    clean = text.between("!", "~") & F.substring(text, -1, 1).between("!", "~")
+    return F.when(clean, text).otherwise(null_if_empty(stripped(text)))
 
 
 def tidy_upper(text: Column | str) -> Column:

@@ -7,6 +7,7 @@ shuffled. Copies of a page are removed afterwards, from the small results.
 from collections.abc import Callable, Sequence
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,7 +43,9 @@ def with_markup(
 ) -> DataFrame:
     """Add the named ``fields`` (empty if missing) and, on request, the page's table ``rows`` and element ``ids``.
 
-    Only what is asked for comes back from Python. Pass an ``html`` that is null for pages of no interest.
+    Only what is asked for comes back from Python. Pass an ``html`` that is null for pages of no
+    interest. Copies of a page that lie close together are dropped unread, as a heap of them
+    compresses so well that it all falls to one task.
     """
     labels = [label.lower() for field in fields for label in FIELD_LABELS[field]]
     texts = pa.list_(pa.string())
@@ -54,8 +57,10 @@ def with_markup(
         return [page.label_text(label) for label in labels], page.rows() if rows else [], page.ids() if ids else []
 
     @F.arrow_udf("labels array<string>, rows array<array<string>>, ids array<string>")
-    def read_markup(sources: pa.Array) -> pa.Array:
-        return pa.array([parts(source) if source else blank for source in sources.to_pylist()], result_type)
+    def read_markup(capture_ids: pa.Array, sources: pa.Array) -> pa.Array:
+        firsts = pc.index_in(capture_ids.unique(), capture_ids)
+        read = pa.array([parts(source) if source else blank for source in sources.take(firsts).to_pylist()], result_type)
+        return read.take(pc.index_in(pa.array(range(len(sources)), firsts.type), firsts))
 
     def value(field: str) -> Column:
         found = [null_if_empty(F.get("_page.labels", labels.index(label.lower()))) for label in FIELD_LABELS[field]]
@@ -64,7 +69,45 @@ def with_markup(
     added = {field: value(field) for field in fields}
     added.update({part: F.col(f"_page.{part}") for part, wanted in (("rows", rows), ("ids", ids)) if wanted})
     # Declared non-deterministic only to stop Spark from copying the call into later filters.
-    return pages.withColumn("_page", read_markup.asNondeterministic()(html)).withColumns(added).drop("_page")
+    read_pages = pages.withColumn("_page", read_markup.asNondeterministic()("capture_id", html))
+    return read_pages.where(F.col("_page").isNotNull()).withColumns(added).drop("_page")
+
+
+def plain_label_pattern(label: str) -> str:
+    """A pattern whose group 4 is the label's text, for pages so plainly written that nothing else can be meant.
+
+    From the start of the page it steps over text, comments, raw elements and simple tags that do not
+    mention the label. The next tag must then have the label in its id and enclose bare text.
+    """
+    attribute = r"""\s++[a-z-]++(?:=(?:"[^"<>]*+"|'[^'<>]*+'|[\w.-]++))?+"""
+    other_tag = rf"<(?![^>]*?{label})"
+    steps = [
+        r"[^<]++",
+        r"<!doctype[^<>]*+>",
+        r"<!--(?![->])(?>.*?--!?>)",
+        rf"{other_tag}(script|style|title)(?:{attribute})*+>(?:[^<]++|<(?!/\1[\s/>]))*+</\1>",
+        rf"{other_tag}/?(?!script|style|title|textarea)[a-z][a-z0-9]*+(?:{attribute})*+\s*+/?>",
+    ]
+    labelled = rf"""<(span|font|b|i|div)(?:(?!\s++id\b){attribute})*+\s++id=(["']?+)[\w-]*?{label}[\w-]*+\3"""
+    return rf"(?is)\A(?:{'|'.join(steps)})*+{labelled}(?:{attribute})*+>([^<&\r\x1c-\x1f]*+)</\2>"
+
+
+def with_fields(pages: DataFrame, wanted: Column, fields: Sequence[str]) -> DataFrame:
+    """What ``with_markup`` gives for ``fields`` alone on the ``wanted`` pages; the plain ones never leave the JVM."""
+
+    def plain_text(labels: Sequence[str]) -> Column:
+        return F.coalesce(*[tidy(f"_text_{label}") for label in labels])
+
+    found = {}
+    for field in fields:
+        worth_trying = wanted
+        for label in FIELD_LABELS[field]:
+            found[f"_text_{label}"] = F.when(worth_trying, F.regexp_extract("html", plain_label_pattern(label), 4))
+            worth_trying &= ~F.col("html").rlike(f"(?i){label}")
+    plain = {f"_plain_{field}": plain_text(FIELD_LABELS[field]) for field in fields}
+    in_doubt = F.size(F.array_compact(F.array(*plain))) < len(plain)
+    read = with_markup(pages.withColumns(found).withColumns(plain), F.when(wanted & in_doubt, F.col("html")), fields)
+    return read.withColumns({field: F.coalesce(f"_plain_{field}", field) for field in fields}).drop(*found, *plain)
 
 
 def from_code_cell(cells: Column) -> Column:
@@ -122,7 +165,7 @@ def page_fields(pages: DataFrame) -> DataFrame:
 
 
 def table_rows(pages: DataFrame, *carried: str) -> DataFrame:
-    """``capture_id``, ``row_pos`` and ``cells`` of each table row of three cells or more, once per copy of its page."""
+    """``capture_id``, ``row_pos`` and ``cells`` of each table row of three cells or more; copies of a page may repeat them."""
     return (
         with_markup(pages, rows=True)
         .select("capture_id", *carried, F.posexplode("rows").alias("row_pos", "cells"))

@@ -76,11 +76,13 @@ def classified(pages: DataFrame, fields: Sequence[str] = (), rows: bool = False,
         .otherwise(5)
     )
     sifted = pages.withColumns({"rule_no": without_result, "_candidate": may_show_result()})
-    source = html if ids else F.when(F.col("_candidate"), html)
-    rule = F.col("rule_no")
+    candidate, rule, fields = F.col("_candidate"), F.col("rule_no"), list(dict.fromkeys(["name", *fields]))
+    if rows or ids:
+        read = with_markup(sifted, html if ids else F.when(candidate, html), fields, rows, ids)
+    else:
+        read = with_fields(sifted, candidate, fields)
     return (
-        with_markup(sifted, source, list(dict.fromkeys(["name", *fields])), rows, ids)
-        .withColumn("rule_no", F.when(F.col("_candidate") & (F.col("name") != ""), 3).otherwise(rule))
+        read.withColumn("rule_no", F.when(candidate & (F.col("name") != ""), 3).otherwise(rule))
         .withColumn("outcome", F.when(rule == 3, FOUND).when(rule.isin(1, 4), NOT_FOUND).otherwise(RETRY))
         .drop("html", "_candidate")
     )

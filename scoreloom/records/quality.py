@@ -4,12 +4,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoreloom.functions.numbers import decimal_number
-from scoreloom.functions.results import GRADES, is_stub
+from scoreloom.functions.results import clean_grade, GRADES, is_stub
 from scoreloom.functions.text import non_empty, single_spaced, stripped, tidy, tidy_upper
 from scoreloom.records.scorecards import typed_fields, with_marks
 from scoreloom.schemas import KEY, RESULT_FIELDS
 from scoreloom.session import checkpointed
 
+CAPTURES_PER_SHARE = 10_000
+
 
 def validate_records(records: DataFrame, marks: DataFrame, programs: DataFrame) -> DataFrame:
     """Every queued record, typed, with its ``problems`` as a comma-separated list that is empty if it has none."""
@@ -17,7 +19,7 @@ def validate_records(records: DataFrame, marks: DataFrame, programs: DataFrame)
     def unreadable(average: str) -> Column:
         return tidy(average).isNotNull() & decimal_number(average).isNull()
 
-    known_grade = F.coalesce(tidy_upper("grade").isin(*GRADES), F.lit(False))
+    known_grade = F.coalesce(clean_grade().isin(*GRADES), F.lit(False))
     mark_checks = marks.groupBy("arrival_seq").agg(F.bool_and(known_grade).alias("grades_known"))
     flagged = records.withColumns({"no_key": ~non_empty("roll_no"), "bad_sgpa": unreadable("sgpa"), "bad_cgpa": unreadable("cgpa")})
     checked = (
@@ -53,19 +55,25 @@ def orphan_marks(marks: DataFrame, records: DataFrame) -> DataFrame:
 def discarded_differences(records: DataFrame, marks: DataFrame) -> DataFrame:
     """Each field and grade in which a later capture of a key differs from the kept one, compared as clean text.
 
-    Keys captured only once, which are most, drop out before their marks are joined.
+    Keys captured only once, which are most, drop out before their marks are joined. The kept record
+    of a key with very many captures is copied, so that several tasks share the comparisons.
     """
     keyed = records.where(non_empty("roll_no"))
     recaptured = (
         keyed.groupBy(*KEY)
-        .agg(F.min("arrival_seq").alias("kept_seq"), F.max("arrival_seq").alias("last_seq"))
+        .agg(
+            F.min("arrival_seq").alias("kept_seq"),
+            F.max("arrival_seq").alias("last_seq"),
+            F.ceil(F.count("*") / CAPTURES_PER_SHARE).alias("shares"),
+        )
         .where(F.col("kept_seq") < F.col("last_seq"))
         .drop("last_seq")
     )
     cleaned = keyed.select("arrival_seq", *KEY, *[tidy_upper(field).alias(field) for field in RESULT_FIELDS])
     captures = checkpointed(with_marks(cleaned.join(recaptured, KEY).dropDuplicates(["arrival_seq"]), marks))
     is_kept = F.col("arrival_seq") == F.col("kept_seq")
-    kept = captures.where(is_kept).select("kept_seq", F.struct(*RESULT_FIELDS, "marks").alias("kept"))
+    every_share = F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share")
+    kept = captures.where(is_kept).select("kept_seq", every_share, F.struct(*RESULT_FIELDS, "marks").alias("kept"))
 
     def item(field: str, code: Column, kept_value: Column, later_value: Column) -> Column:
         return F.struct(
@@ -83,7 +91,8 @@ def discarded_differences(records: DataFrame, marks: DataFrame) -> DataFrame:
     )
     return (
         captures.where(~is_kept)
-        .join(kept, "kept_seq")
+        .withColumn("share", F.pmod(F.xxhash64("arrival_seq"), "shares"))
+        .join(kept, ["kept_seq", "share"])
         .select("arrival_seq", *KEY, "kept_seq", F.inline(F.concat(fields, F.map_values(grades))))
         .where(~F.col("kept_value").eqNullSafe(F.col("later_value")))
         .select("arrival_seq", "field", "subject_code", *KEY, "kept_seq", "kept_value", "later_value")

@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreloom.functions.numbers import decimal_number
-from scoreloom.functions.text import non_empty, tidy, tidy_upper
+from scoreloom.functions.results import clean_grade
+from scoreloom.functions.text import non_empty, tidy
 from scoreloom.operators.dedup import first_per_key
 from scoreloom.schemas import KEY, MARKS_TYPE
 from scoreloom.sources.tables import Tables
@@ -52,7 +53,7 @@ def with_marks(records: DataFrame, marks: DataFrame, only_grades: Sequence[str]
 
     A caller that asks about a few grades alone names them in ``only_grades``; the rest is not shuffled.
     """
-    graded = marks.select("arrival_seq", "subject_code", tidy_upper("grade").alias("grade"))
+    graded = marks.select("arrival_seq", "subject_code", clean_grade().alias("grade"))
     if only_grades is not None:
         graded = graded.where(F.col("grade").isin(*only_grades))
     per_record = graded.groupBy("arrival_seq").agg(gathered_marks().alias("marks"))

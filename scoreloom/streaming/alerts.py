@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from scoreloom.functions.results import FAIL_GRADES
-from scoreloom.functions.text import non_empty, tidy, tidy_upper
+from scoreloom.functions.results import clean_grade, FAIL_GRADES
+from scoreloom.functions.text import non_empty, tidy
 from scoreloom.pages.outcomes import FAILED, MAX_ATTEMPTS, RETRY, SKIP_REASONS, attempt_counts, classified, is_blocked
 from scoreloom.sinks.output import Output
 from scoreloom.schemas import KEY, RUN_KEY
@@ -27,7 +27,7 @@ def raise_backlog_alerts(records: DataFrame, marks: DataFrame, output: Output, p
     students = records.where(non_empty("roll_no")).select(
         "arrival_seq", F.struct(*KEY, tidy("name").alias("name"), "captured_at").alias("record")
     )
-    fails = marks.where(tidy_upper("grade").isin(*FAIL_GRADES)).select("arrival_seq", "subject_code")
+    fails = marks.where(clean_grade().isin(*FAIL_GRADES)).select("arrival_seq", "subject_code")
     evidence = (
         students.unionByName(fails, allowMissingColumns=True)
         .groupBy("arrival_seq")

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from scoreloom.functions.points import Scale
-from scoreloom.functions.results import is_stub
-from scoreloom.functions.text import non_empty, tidy_upper
+from scoreloom.functions.results import clean_grade, is_stub
+from scoreloom.functions.text import non_empty
 from scoreloom.operators.dedup import first_per_key
 from scoreloom.sinks.output import Output
 from scoreloom.records.scorecards import gathered_marks, kept_records
@@ -69,7 +69,7 @@ class SubjectTotals(_TalliedTable):
         """Count a batch of marks. One record's marks may come in several batches."""
         per_record = (
             marks.where(non_empty("roll_no"))
-            .withColumn("grade", tidy_upper("grade"))
+            .withColumn("grade", clean_grade())
             .groupBy(*KEY, "arrival_seq")
             .agg(gathered_marks().alias("marks"))
         )

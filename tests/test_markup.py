@@ -1,12 +1,17 @@
 """Sloppy markup is read as a browser reads it. The fragments are made up, many of them broken on purpose."""
 
+import random
 import time
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from scoreloom.pages.extract import plain_label_pattern, with_fields, with_markup
 from scoreloom.pages.markup import Page
+from tests.compare import tuples
 
 
 @pytest.mark.parametrize(
@@ -91,3 +96,20 @@ def test_time_stays_in_proportion_on_hostile_pages(piece):
     started = time.process_time()
     Page(piece * 100_000)
     assert time.process_time() - started < 3
+
+
+def test_fields_read_inside_the_jvm_equal_those_read_in_python(spark):
+    labelled = [
+        f"<{tag}{before} id={quote}x_{label}{quote}{after}>{text}</{tag}>"
+        for tag, quote in (("span", '"'), ("B", "'"), ("font", ""))
+        for label in ("lblNameGrading", "LBLNAME", "lblRollNo")
+        for before, after in (("", ""), (' class="a"', " hidden"), (" id=first", ""), (" data-id=x", " id=second"))
+        for text in ("", " \xa0", " Plain  Test\n", "A&amp;B", "a<i> b</i>")
+    ]
+    decoys = ["<!DOCTYPE html>", '<a href="#lblName">', "<title>", "</title>", "<textarea>", "<style>", "</style >", "<br/>"]
+    chance = random.Random(5)
+    sources = ["".join(chance.choice(chance.choice([labelled, PIECES + decoys])) for _ in range(5)) for _ in range(20_000)]
+    pages = spark.createDataFrame(pa.table({"capture_id": range(len(sources)), "html": sources}))
+    for fields in (["name"], ["name", "shown_roll_no"]):
+        assert tuples(with_fields(pages, F.lit(True), fields)) == tuples(with_markup(pages, fields=fields))
+    assert pages.where(F.col("html").rlike(plain_label_pattern("lblName"))).count() > 2_000
