@@ -1,3 +1,10 @@
 """Exam result processing on Spark: captured pages in, merged records and cohort reports out."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# The few helpers that run inside tasks travel with them, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -85,7 +85,8 @@ def fail_definitions(cards: DataFrame) -> DataFrame:
         "grade_fail": has_grade(),
         "hidden_fail": has_grade(HIDDEN_FAIL_GRADES),
     }
-    return cards.withColumns(flags).groupBy(*COHORT, *flags).agg(F.count("*").alias("students"), F.min("roll_no").alias("example_roll_no"))
+    combinations = cards.withColumns(flags).groupBy(*COHORT, *flags)
+    return combinations.agg(F.count("*").alias("students"), F.min("roll_no").alias("example_roll_no"))
 
 
 def sgpa_cutoffs(records: DataFrame) -> DataFrame:
@@ -105,8 +106,8 @@ def stratified_sample(records: DataFrame, one_in: int = SAMPLE_ONE_IN, seed: int
 
     The lot is a hash of key and seed, so the draw repeats whatever the order of rows or the fate of tasks.
     """
-    lot = F.xxhash64(F.lit(seed), *KEY)
-    candidates = records.where(~is_stub()).select(*KEY, "arrival_seq", status_passes().alias("passed"), lot.alias("lot"))
+    lot = F.xxhash64(F.lit(seed), *KEY).alias("lot")
+    candidates = records.where(~is_stub()).select(*KEY, "arrival_seq", status_passes().alias("passed"), lot)
     drawn = F.ceil(F.col("stratum_size") / one_in)
     return (
         with_position(candidates, [*COHORT, "passed"], ["lot", "roll_no"], "turn", group_size="stratum_size")

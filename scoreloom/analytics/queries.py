@@ -108,7 +108,7 @@ def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 def cgpa_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Printed CGPAs checked against the student's SGPAs so far. As in the store, saved sheets come before the queue."""
     sources = [earliest_sheet_records(Tables(spark, data_dir).read("sheet_rows")), read_kept_records(spark, data_dir)]
-    sheets, queue = (records.select(*KEY, "sgpa", "cgpa", F.lit(turn).alias("turn")) for turn, records in enumerate(sources))
+    sheets, queue = (rows.select(*KEY, "sgpa", "cgpa", F.lit(turn).alias("turn")) for turn, rows in enumerate(sources))
     return students.cgpa_check(first_per_key(sheets.union(queue), KEY, "turn"))
 
 

@@ -11,10 +11,10 @@ from scoreloom.functions.names import class_code, college
 from scoreloom.functions.numbers import as_exact
 from scoreloom.functions.points import Scale, array_total, rated_marks
 from scoreloom.functions.results import in_backlog, is_stub, subject_count, subjects_graded
-from scoreloom.operators.joins import broadcast_if_small
+from scoreloom.operators.joins import join_salted, join_summary
 from scoreloom.operators.ordering import sliced, with_sum_before
 from scoreloom.reports.results import with_rank
-from scoreloom.schemas import COHORT, KEY, STUDENT
+from scoreloom.schemas import CLASS, COHORT, KEY, STUDENT
 from scoreloom.session import checkpointed
 
 # A printed SGPA further than this from the mean of the grade points is suspect.
@@ -35,21 +35,23 @@ def in_next_semester(value: Column | str) -> Column:
 def standing(records: DataFrame) -> DataFrame:
     """Each student's place in class, college and cohort, equal SGPAs sharing one, and their percentile in the cohort.
 
-    Places are worked out once per distinct SGPA of each circle and then looked up by the students.
+    Places are worked out from the number of students per class and SGPA, and the students look them up in one join.
     """
-    circles = {"class": class_code(), "college": college(), "cohort": F.lit("")}
-    circle = [*COHORT, "scope", "circle"]
-    rated = checkpointed(records.where(F.col("sgpa").isNotNull()).select(*KEY, "sgpa"))
+    circles = {"class": F.col("class_code"), "college": college("class_code"), "cohort": F.lit("")}
+    circle, cell = [*COHORT, "scope", "circle"], [*CLASS, "sgpa"]
+    rated = checkpointed(records.select(*KEY, "sgpa", class_code().alias("class_code")).dropna(subset="sgpa"))
     memberships = F.create_map(*[part for scope, name in circles.items() for part in (F.lit(scope), name)])
-    counts = rated.select("*", F.explode(memberships).alias("scope", "circle")).groupBy(*circle, "sgpa").agg(F.count("*").alias("equal"))
-    places = checkpointed(with_sum_before(sliced(counts, circle, [F.desc("sgpa")]), circle, "equal", "ahead"))
+    members = rated.groupBy(cell).count().select("*", F.explode(memberships).alias("scope", "circle"))
+    counts = members.groupBy(*circle, "sgpa").agg(F.sum("count").alias("equal"))
+    ahead = with_sum_before(sliced(counts, circle, [F.desc("sgpa")]), circle, "equal", "ahead")
 
-    placed = rated.join(broadcast_if_small(rated.groupBy(*COHORT).agg(F.count("*").alias("cohort_size"))), COHORT)
-    for scope, name in circles.items():
-        lookup = places.where(F.col("scope") == scope).select(*COHORT, "circle", "sgpa", (F.col("ahead") + 1).alias(f"{scope}_place"))
-        placed = placed.withColumn("circle", name).join(lookup, [*COHORT, "circle", "sgpa"])
-    at_most = F.col("cohort_size") - F.col("cohort_place") + 1
-    return placed.select(*KEY, "sgpa", *[f"{scope}_place" for scope in circles], (at_most * 100 / F.col("cohort_size")).alias("percentile"))
+    place_in = {f"{scope}_place": F.max(F.when(F.col("scope") == scope, F.col("ahead") + 1)) for scope in circles}
+    by_cell = members.join(ahead, [*circle, "sgpa"]).groupBy(cell)
+    places = by_cell.agg(*[place.alias(name) for name, place in place_in.items()])
+    sizes = rated.groupBy(COHORT).agg(F.count("*").alias("cohort_size"))
+    percentile = (F.col("cohort_size") - F.col("cohort_place") + 1) * 100 / F.col("cohort_size")
+    placed = join_summary(join_salted(rated, places, cell), sizes, COHORT)
+    return placed.select(*KEY, "sgpa", *place_in, percentile.alias("percentile"))
 
 
 def grade_point_check(cards: DataFrame, scale: Scale) -> DataFrame:
@@ -72,7 +74,7 @@ def grade_point_check(cards: DataFrame, scale: Scale) -> DataFrame:
 
 
 def progress(records: DataFrame) -> DataFrame:
-    """For every semester with an SGPA: the change in SGPA and rank since the last such semester, and the mean so far."""
+    """For every semester with an SGPA: the change in SGPA and rank since the last such one, and the mean so far."""
 
     def previous(name: str) -> Column:
         return F.lag(name).over(by_semester())

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 
 from scoreloom.functions.names import class_code, college
 from scoreloom.functions.points import Scale, points_of, rated_marks
-from scoreloom.functions.results import clean_grade, FAIL_GRADES, HIDDEN_FAIL_GRADES, subjects_graded
+from scoreloom.functions.results import FAIL_GRADES, HIDDEN_FAIL_GRADES, clean_grade, subjects_graded
 from scoreloom.functions.text import non_empty
 from scoreloom.operators.components import component_roots
 from scoreloom.operators.cross_products import cross_products
+from scoreloom.operators.dedup import top_per_group
 from scoreloom.operators.itemsets import frequent_sets
-from scoreloom.operators.joins import broadcast_if_small
-from scoreloom.operators.ordering import top_per_group
+from scoreloom.operators.joins import join_salted, join_summary
 from scoreloom.records.scorecards import long_marks
 from scoreloom.schemas import CLASS, COHORT, KEY, SUBJECT
 from scoreloom.session import checkpointed
@@ -94,17 +94,13 @@ def college_outliers(cards: DataFrame) -> DataFrame:
 
 def correlations(cards: DataFrame, scale: Scale) -> DataFrame:
     """For subjects that students take together: Pearson's coefficient of their points, and how many failed both."""
-
-    def each(value) -> Column:
-        return F.transform("marks", value)
-
     vectors = cards.select(*COHORT, rated_marks(scale).alias("marks")).select(
         *COHORT,
         F.col("marks.subject_code").alias("codes"),
         F.array_repeat(F.lit(1), F.size("marks")).alias("one"),
         F.col("marks.points").alias("points"),
-        each(lambda mark: mark["points"] * mark["points"]).alias("square"),
-        each(lambda mark: mark["grade"].isin(*FAIL_GRADES).cast("int")).alias("failed"),
+        F.transform("marks", lambda mark: mark["points"] * mark["points"]).alias("square"),
+        F.transform("marks", lambda mark: mark["grade"].isin(*FAIL_GRADES).cast("int")).alias("failed"),
     )
     products = {
         "students": ("one", "one"),
@@ -118,7 +114,8 @@ def correlations(cards: DataFrame, scale: Scale) -> DataFrame:
 
     def co_moment(x: str, y: str) -> Column:
         """Exact in integers, so a subject whose points are all equal gives exactly 0."""
-        n, sum_xy, sum_x, sum_y = (F.col(name).cast("decimal(18, 0)") for name in ("students", f"sum_{x}{y}", f"sum_{x}", f"sum_{y}"))
+        sums = ("students", f"sum_{x}{y}", f"sum_{x}", f"sum_{y}")
+        n, sum_xy, sum_x, sum_y = (F.col(name).cast("decimal(18, 0)") for name in sums)
         return (n * sum_xy - sum_x * sum_y).cast("double")
 
     coefficient = F.try_divide(co_moment("a", "b"), F.sqrt(co_moment("a", "a") * co_moment("b", "b")))
@@ -126,27 +123,31 @@ def correlations(cards: DataFrame, scale: Scale) -> DataFrame:
         cross_products(vectors, COHORT, "codes", products)
         .where(F.col("students") >= MIN_STUDENTS)
         .withColumnsRenamed({"a": "subject_a", "b": "subject_b"})
-        .select(*COHORT, "subject_a", "subject_b", "students", "both_failed", F.round(coefficient, 9).alias("correlation"))
+        .withColumn("correlation", F.round(coefficient, 9))
+        .select(*COHORT, "subject_a", "subject_b", "students", "both_failed", "correlation")
     )
 
 
 def curricula(cards: DataFrame) -> DataFrame:
     """Each cohort's subjects in groups that are connected by being taken together, named after their smallest code."""
     # Thousands of students share one choice of subjects, and all further work is on the distinct choices.
-    choices = checkpointed(cards.groupBy(*COHORT, F.col("marks.subject_code").alias("codes")).agg(F.count("*").alias("students")))
+    codes = F.col("marks.subject_code").alias("codes")
+    choices = checkpointed(cards.groupBy(*COHORT, codes).agg(F.count("*").alias("students")))
     taken = choices.withColumn("subject_code", F.explode("codes"))
-    holders = broadcast_if_small(taken.groupBy(*SUBJECT).agg(F.sum("students").alias("holders")))
+    holders = taken.groupBy(*SUBJECT).agg(F.sum("students").alias("holders"))
 
-    weighted = choices.withColumns({"one": F.array_repeat(F.lit(1), F.size("codes")), "weight": F.array_repeat("students", F.size("codes"))})
+    size = F.size("codes")
+    weighted = choices.withColumns({"one": F.array_repeat(F.lit(1), size), "weight": F.array_repeat("students", size)})
     shared = cross_products(weighted, COHORT, "codes", {"both": ("weight", "one")})
     for side in ("a", "b"):
-        shared = shared.join(holders.withColumnsRenamed({"subject_code": side, "holders": f"holders_{side}"}), [*COHORT, side])
+        shared = shared.join(holders.toDF(*COHORT, side, f"holders_{side}"), [*COHORT, side])
     links = shared.where(F.col("both") * LINK_ONE_IN >= F.col("holders_a") + F.col("holders_b") - F.col("both"))
 
     roots = component_roots(links, COHORT, "a", "b").withColumnRenamed("node", "subject_code")
     grouped = taken.join(roots, SUBJECT, "left").withColumn("group_code", F.coalesce("root", "subject_code"))
     group = [*COHORT, "group_code"]
-    students = grouped.select(*group, "codes", "students").distinct().groupBy(*group).agg(F.sum("students").alias("group_students"))
+    choices_in_group = grouped.select(*group, "codes", "students").distinct()
+    students = choices_in_group.groupBy(*group).agg(F.sum("students").alias("group_students"))
     return (
         grouped.select(*SUBJECT, "group_code")
         .distinct()
@@ -158,12 +159,11 @@ def curricula(cards: DataFrame) -> DataFrame:
 
 def failed_together(cards: DataFrame) -> DataFrame:
     """The sets of two or more subjects that many students of a cohort all failed."""
-    baskets = checkpointed(
-        cards.groupBy(*COHORT, subjects_graded().alias("items")).agg(F.count("*").alias("count")).where(F.size("items") > 0)
-    )
+    baskets = checkpointed(cards.groupBy(*COHORT, subjects_graded().alias("items")).count().where(F.size("items") > 0))
     failing = baskets.groupBy(*COHORT).agg(F.sum("count").alias("failing"))
     min_count = F.greatest(F.lit(MIN_SHARED_FAILS), F.ceil(F.col("failing") / SHARED_FAILS_ONE_IN))
-    sets = frequent_sets(baskets.join(broadcast_if_small(failing), COHORT).withColumn("min_count", min_count), [*COHORT, "failing"])
+    thresholds = failing.withColumn("min_count", min_count)
+    sets = frequent_sets(join_summary(baskets, thresholds, COHORT), [*COHORT, "failing"])
     return sets.where(F.size("items") > 1).select(
         *COHORT,
         F.array_join("items", ", ").alias("subjects"),
@@ -175,9 +175,8 @@ def failed_together(cards: DataFrame) -> DataFrame:
 
 def expected_but_missing(cards: DataFrame) -> DataFrame:
     """For each student with any marks, the subjects they lack although nearly all of their class holds them."""
-    members = checkpointed(
-        cards.where(F.size("marks") > 0).select(*KEY, class_code().alias("class_code"), F.col("marks.subject_code").alias("codes"))
-    )
+    codes = F.col("marks.subject_code").alias("codes")
+    members = checkpointed(cards.where(F.size("marks") > 0).select(*KEY, class_code().alias("class_code"), codes))
     # A record has exactly one first subject, so counting first subjects gives the size of the class.
     class_size, holders = F.sum("firsts").over(Window.partitionBy(*CLASS)), F.col("holders")
     expected = (
@@ -190,7 +189,7 @@ def expected_but_missing(cards: DataFrame) -> DataFrame:
         .agg(F.collect_list(F.struct("subject_code", "class_size", holders)).alias("expected"))
     )
     return (
-        members.join(expected, CLASS)
+        join_salted(members, expected, CLASS)
         .select(*KEY, "codes", F.inline("expected"))
         .where(~F.array_contains("codes", F.col("subject_code")))
         .drop("codes")
@@ -212,6 +211,6 @@ def distinct_student_estimates(marks: DataFrame) -> DataFrame:
         .groupBy("program", "subject_code")
         .agg(*[F.theta_sketch_agg(roll_no, SKETCH_SIZE_LOG2).alias(name) for name, roll_no in counted.items()])
         .rollup("program", "subject_code")
-        .agg(level.alias("level"), *[F.theta_sketch_estimate(F.theta_union_agg(name, SKETCH_SIZE_LOG2)).alias(name) for name in counted])
-        .select("level", "program", "subject_code", *counted)
+        .agg(level.alias("level"), *[F.theta_union_agg(name, SKETCH_SIZE_LOG2).alias(name) for name in counted])
+        .select("level", "program", "subject_code", *[F.theta_sketch_estimate(name).alias(name) for name in counted])
     )

@@ -124,7 +124,9 @@ def _parser() -> argparse.ArgumentParser:
 
     inputs, locations, output = (argparse.ArgumentParser(add_help=False) for _ in range(3))
     inputs.add_argument("--input", default=".", help="the folder of the input tables, each NAME.parquet")
-    locations.add_argument("--table", type=_location, action="append", default=[], metavar="NAME=PATH", help="a table that lies elsewhere")
+    locations.add_argument(
+        "--table", type=_location, action="append", default=[], metavar="NAME=PATH", help="a table that lies elsewhere"
+    )
     output.add_argument("--output", required=True, help="the folder of the store, reports, skip log and quarantine")
 
     run = add("run", _run, inputs, locations, output, together=[("run_id", "start", "end", "semester")])
@@ -138,7 +140,9 @@ def _parser() -> argparse.ArgumentParser:
 
     watch = add("watch", _watch, inputs, locations, output)
     watch.add_argument("source", choices=["captured_pages", "result_records"], help="the table whose folder is watched")
-    watch.add_argument("--poll", help='keep looking at this interval, such as "500 milliseconds"; default: drain and stop')
+    watch.add_argument(
+        "--poll", help='keep looking at this interval, such as "500 milliseconds"; default: drain and stop'
+    )
     watch.add_argument("--files-per-batch", type=int, default=MAX_FILES_PER_BATCH)
 
     sheets = add("import-sheets", _import_sheets, inputs, locations, output, together=[("program", "semester")])
@@ -147,7 +151,9 @@ def _parser() -> argparse.ArgumentParser:
     sheets.add_argument("--program", help="file everything under this cohort instead of the one in each title")
     sheets.add_argument("--semester", type=int)
 
-    add("export", _export, inputs, locations, output).add_argument("--to", help="default: workbooks in the output folder")
+    export = add("export", _export, inputs, locations, output)
+    export.add_argument("--to", help="default: workbooks in the output folder")
+
     add("compact", _compact, output)
 
     query = add("query", _query, inputs)

@@ -28,6 +28,12 @@ def create_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(location)
 
 
+def remove_empty_folder(spark: SparkSession, folder: str) -> None:
+    """Take back a folder that the caller has just made and left empty. One that holds anything is an error."""
+    file_system, location = _locate(spark, folder)
+    file_system.delete(location, False)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside ``folder``; none if it does not exist."""
     file_system, location = _locate(spark, folder)

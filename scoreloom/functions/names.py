@@ -10,9 +10,9 @@ TITLE_FORMAT = "%s — Semester %d Result Analysis"
 TITLE_PATTERN = r"(?s)\A(.*) — Semester (-?[0-9]+) Result Analysis\z"
 
 
-def college() -> Column:
-    """The college of ``roll_no``: its first four characters."""
-    return F.substring("roll_no", 1, 4)
+def college(code: str = "roll_no") -> Column:
+    """The college of a roll number or a class: its first four characters."""
+    return F.substring(code, 1, 4)
 
 
 def class_code() -> Column:

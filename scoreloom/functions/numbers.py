@@ -7,9 +7,7 @@ from pyspark.sql import functions as F
 
 from scoreloom.functions.text import SPACE_PATTERN, stripped
 
-DECIMAL_PATTERN = (
-    rf"\A{SPACE_PATTERN}*+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?{SPACE_PATTERN}*+\z"
-)
+DECIMAL_PATTERN = rf"\A{SPACE_PATTERN}*+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?{SPACE_PATTERN}*+\z"
 # The form that nearly every average has, and that needs no further checks.
 USUAL_PATTERN = r"\A[0-9]\.[0-9]++\z"
 

@@ -43,4 +43,5 @@ def rounded_ratio(numerator: str, denominator: str) -> str:
 
 def rounded_mean(value: str) -> str:
     """An aggregate: the exact mean of doubles that were read from decimals, rounded half-even to two places."""
-    return rounded_ratio(f"sum(({value}::VARCHAR::DECIMAL(24, 9) * 1000000000)::HUGEINT)", f"count({value}) * 1000000000")
+    billionths = f"({value}::VARCHAR::DECIMAL(24, 9) * 1000000000)::HUGEINT"
+    return rounded_ratio(f"sum({billionths})", f"count({value}) * 1000000000")

@@ -1,11 +1,14 @@
 """Text cleaning. White space always means Unicode white space, the no-break space included."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The code points with the Unicode property White_Space.
-WHITE_SPACE = "".join(
-    map(chr, [*range(0x9, 0xE), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000])
+# The characters with the Unicode property White_Space.
+WHITE_SPACE = (
+    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
 )
 SPACE_PATTERN = r"\p{IsWhite_Space}"
 
@@ -38,6 +41,19 @@ def non_empty(name: str) -> Column:
     return F.col(name).isNotNull() & (F.col(name) != "")
 
 
+def mentions(text: Column, phrases: Sequence[str]) -> Column:
+    """Whether the text contains one of the ``phrases``, whatever the case of their ASCII letters. Null text does not.
+
+    If every phrase has a space, the search stops only at spaces and looks around from there. On
+    page sources that is several times quicker than lower-casing them or trying every position.
+    """
+    if all(" " in phrase for phrase in phrases):
+        pattern = " (?i:" + "|".join(rf"\Q{phrase.partition(' ')[2]}\E(?<=\Q{phrase}\E)" for phrase in phrases) + ")"
+    else:
+        pattern = "(?i)" + "|".join(rf"\Q{phrase}\E" for phrase in phrases)
+    return text.isNotNull() & text.rlike(pattern)
+
+
 def single_spaced(text: Column | str) -> Column:
     """The text with each run of white space made one space."""
     return F.regexp_replace(text, f"{SPACE_PATTERN}+", " ")

@@ -8,7 +8,7 @@ from scoreloom.functions.numbers import clamp
 from scoreloom.functions.points import Scale, points_of, rated_marks
 from scoreloom.functions.results import ABSENT_GRADES
 from scoreloom.models.training import MAX_POINTS, SCORE, TEST, TRAIN, is_test_student
-from scoreloom.operators.joins import broadcast_if_small
+from scoreloom.operators.joins import join_summary
 from scoreloom.records.scorecards import long_marks
 from scoreloom.schemas import KEY, STUDENT
 from scoreloom.session import checkpointed, task_count
@@ -45,13 +45,25 @@ def subject_levels(cards: DataFrame, scale: Scale, iterations: int = ITERATIONS)
     try:
         levels = fit_levels(grades.withColumn("ability", F.lit(0.0)))
         for _ in range(iterations - 1):
-            known = broadcast_if_small(levels.select("subject_code", "adjusted_mean"))
-            levels = fit_levels(grades.join(known, "subject_code").withColumn("ability", ability))
+            levelled = join_summary(grades, levels.select("subject_code", "adjusted_mean"), ["subject_code"])
+            levels = fit_levels(levelled.withColumn("ability", ability))
         return checkpointed(levels)
     finally:
         grades.unpersist()
 
 
+def _shrunk_levels(grades: DataFrame) -> DataFrame:
+    """Per ``subject_code`` a first ``estimate``: the mean ``known`` points of all its spellings, shrunk."""
+    by_code = checkpointed(
+        grades.groupBy("subject_code").agg(F.zeroifnull(F.sum("known")).alias("total"), F.count("known").alias("count"))
+    )
+    overall = by_code.agg(F.coalesce(F.try_divide(F.sum("total"), F.sum("count")), F.lit(MAX_POINTS / 2))).first()[0]
+    spellings = Window.partitionBy(subject_identity("subject_code"))
+    total = F.sum("total").over(spellings) + overall * SUBJECT_SHRINKAGE
+    count = F.sum("count").over(spellings) + SUBJECT_SHRINKAGE
+    return by_code.select("subject_code", (total / count).alias("estimate"))
+
+
 def absent_estimates(cards: DataFrame, scale: Scale) -> DataFrame:
     """An ``estimate`` of the points for every absence (``split`` score), and for grades held back to test it.
 
@@ -72,18 +84,12 @@ def absent_estimates(cards: DataFrame, scale: Scale) -> DataFrame:
         .withColumn("known", F.when(F.col("split") == TRAIN, F.col("label")))
     )
 
-    by_code = checkpointed(grades.groupBy("subject_code").agg(F.zeroifnull(F.sum("known")).alias("total"), F.count("known").alias("count")))
-    overall = by_code.agg(F.coalesce(F.try_divide(F.sum("total"), F.sum("count")), F.lit(MAX_POINTS / 2))).first()[0]
-    spellings = Window.partitionBy(subject_identity("subject_code"))
-    level = (F.sum("total").over(spellings) + overall * SUBJECT_SHRINKAGE) / (F.sum("count").over(spellings) + SUBJECT_SHRINKAGE)
-    levels = broadcast_if_small(by_code.select("subject_code", level.alias("estimate")))
-
     def corrected(group: list[str], shrinkage: int) -> Column:
         window, error = Window.partitionBy(*group), F.col("known") - F.col("estimate")
         return F.col("estimate") + F.zeroifnull(F.sum(error).over(window)) / (F.count(error).over(window) + shrinkage)
 
     return (
-        grades.join(levels, "subject_code")
+        join_summary(grades, _shrunk_levels(grades), ["subject_code"])
         .withColumn("estimate", corrected(STUDENT, STUDENT_SHRINKAGE))
         .withColumn("estimate", corrected([*STUDENT, "semester"], SEMESTER_SHRINKAGE))
         .where(F.col("split").isin(SCORE, TEST))

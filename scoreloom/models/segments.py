@@ -35,9 +35,10 @@ def profiles(cards: DataFrame, scale: Scale) -> DataFrame:
 
 def _centres(students: DataFrame, segments: int, seed: int) -> list[list[float]]:
     """Centres found by k-means over the cells of a fine grid, whose size does not grow with the students."""
+    position = F.array(*[F.round(F.avg(measure), 9) for measure in MEASURES])
     cells = checkpointed(
         students.groupBy(*[F.floor(F.col(measure) * CELLS_PER_POINT) for measure in MEASURES])
-        .agg(F.array(*[F.round(F.avg(measure), 9) for measure in MEASURES]).alias("position"), F.count("*").alias("students"))
+        .agg(position.alias("position"), F.count("*").alias("students"))
         .repartition(1)
         .sortWithinPartitions("position")
         .select(array_to_vector("position").alias("features"), "students")

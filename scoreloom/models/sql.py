@@ -9,7 +9,8 @@ levels_{step} AS (
     FROM observed JOIN abilities_{step - 1} USING (program, roll_no) GROUP BY ALL
 ),
 abilities_{step} AS (
-    SELECT program, roll_no, avg(points - adjusted_mean) AS ability FROM observed JOIN levels_{step} USING (subject_code) GROUP BY ALL
+    SELECT program, roll_no, avg(points - adjusted_mean) AS ability
+    FROM observed JOIN levels_{step} USING (subject_code) GROUP BY ALL
 )"""
     for step in range(1, 11)
 )

@@ -27,6 +27,7 @@ def _with_zero_for_fails(scale: Scale) -> Scale:
 
 def backlog_risk(cards: DataFrame, scale: Scale) -> DataFrame:
     """For each registered student and semester, the ``risk`` of being in backlog in the next one."""
+    weak_grades = F.filter("points", lambda points: points <= WEAK_POINTS)
     rows = (
         cards.where(~is_stub())
         .withColumn("points", rated_marks(_with_zero_for_fails(scale))["points"])
@@ -36,7 +37,7 @@ def backlog_risk(cards: DataFrame, scale: Scale) -> DataFrame:
             F.size(subjects_graded()).alias("fails"),
             F.coalesce(on_scale("sgpa"), array_mean("points")).alias("level"),
             on_scale("cgpa").alias("cgpa"),
-            F.try_divide(F.size(F.filter("points", lambda points: points <= WEAK_POINTS)), F.size("points")).alias("weak"),
+            F.try_divide(F.size(weak_grades), F.size("points")).alias("weak"),
         )
     )
     level_so_far = F.coalesce(_mean_so_far("level"), F.col("cgpa"))
@@ -56,7 +57,7 @@ def backlog_risk(cards: DataFrame, scale: Scale) -> DataFrame:
 
 
 def sgpa_forecast(cards: DataFrame, scale: Scale) -> DataFrame:
-    """For each record with an SGPA, a ``forecast`` of the next semester's: this one, drawn towards the student's usual level."""
+    """For each record with an SGPA, a ``forecast`` of the next: this one, drawn towards the student's usual level."""
     passing_points = F.filter(rated_marks(scale)["points"], lambda points: points > 0)
     rows = cards.where(on_scale("sgpa").isNotNull()).withColumn("points", passing_points)
     rows = rows.select(*KEY, "sgpa", on_scale("cgpa").alias("cgpa"), array_mean("points").alias("passing_mean"))
@@ -71,7 +72,8 @@ def sgpa_forecast(cards: DataFrame, scale: Scale) -> DataFrame:
         "to_passing_mean_so_far": _mean_so_far("passing_mean") - sgpa,
     }
     table = with_features(rows, [*KEY, "sgpa"], in_next_semester(sgpa), features)
-    return table.select(*KEY, "sgpa", "split", "label", clamp(fitted_value(table, sgpa), 0.0, MAX_POINTS).alias("forecast"))
+    forecast = clamp(fitted_value(table, sgpa), 0.0, MAX_POINTS)
+    return table.select(*KEY, "sgpa", "split", "label", forecast.alias("forecast"))
 
 
 def sgpa_from_grades(cards: DataFrame, scale: Scale) -> DataFrame:

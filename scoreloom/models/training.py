@@ -34,8 +34,10 @@ def with_features(rows: DataFrame, kept: list[str], label: Column, features: Map
 
 
 def _fitted_sum(rows: DataFrame, estimator: LinearRegression | LogisticRegression, target: Column) -> Column | float:
-    """The fitted intercept plus weighted features; or, if the training rows teach nothing more, their one target value."""
-    training = rows.where(F.col("split") == TRAIN).select(target.cast("double").alias("label"), array_to_vector("features").alias("features"))
+    """The fitted intercept plus weighted features; or the target itself, if all training rows have the same."""
+    training = rows.where(F.col("split") == TRAIN).select(
+        target.cast("double").alias("label"), array_to_vector("features").alias("features")
+    )
     lowest, highest = training.agg(F.min("label"), F.max("label")).first()
     if lowest == highest:
         return lowest or 0.0
@@ -45,8 +47,9 @@ def _fitted_sum(rows: DataFrame, estimator: LinearRegression | LogisticRegressio
 
 
 def fitted_value(rows: DataFrame, baseline: Column) -> Column:
-    """A prediction of ``label`` for rows made by ``with_features``: ``baseline`` plus a ridge regression of the rest."""
-    return baseline + _fitted_sum(rows, LinearRegression(regParam=REGULARISATION, solver="normal"), F.col("label") - baseline)
+    """A prediction of ``label`` for rows of ``with_features``: ``baseline`` plus a ridge regression of the rest."""
+    regression = LinearRegression(regParam=REGULARISATION, solver="normal")
+    return baseline + _fitted_sum(rows, regression, F.col("label") - baseline)
 
 
 def fitted_probability(rows: DataFrame) -> Column:

@@ -30,7 +30,8 @@ def _bit(key: Sequence[str], word: str) -> Column:
 def write_filter(rows: DataFrame, key: Sequence[str], folder: str) -> None:
     """Write the filter of the rows' keys to the new ``folder``; it takes under three bytes per distinct key."""
     block_count = max(1, math.ceil(rows.agg(F.approx_count_distinct(F.xxhash64(*key))).first()[0] / KEYS_PER_BLOCK))
-    blocks = rows.groupBy(_block(key, block_count).alias("block")).agg(*[F.bit_or(_bit(key, word)).alias(word) for word in WORDS])
+    words = [F.bit_or(_bit(key, word)).alias(word) for word in WORDS]
+    blocks = rows.groupBy(_block(key, block_count).alias("block")).agg(*words)
     sized = blocks.withColumn("block_count", F.lit(block_count).cast("long"))
     sized.repartition(math.ceil(block_count / BLOCKS_PER_FILE), "block").write.parquet(folder)
 

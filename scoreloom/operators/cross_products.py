@@ -1,14 +1,17 @@
 """Sums over the rows in which two labels occur together, by matrix products."""
 
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+Products = Mapping[str, tuple[str, str]]
 
-def cross_products(rows: DataFrame, by: Sequence[str], labels: str, products: Mapping[str, tuple[str, str]]) -> DataFrame:
+
+def cross_products(rows: DataFrame, by: Sequence[str], labels: str, products: Products) -> DataFrame:
     """For labels ``a`` before ``b`` that share a row: per product, the sum over such rows of ``left[a] * right[b]``.
 
     ``labels`` is a sorted array column, and each product names two integer array columns that run
@@ -16,37 +19,43 @@ def cross_products(rows: DataFrame, by: Sequence[str], labels: str, products: Ma
     together and multiplies them as one matrix, so only partial sums of the result are shuffled, and a
     hot group simply stays spread over the tasks that hold it.
     """
-    by, products = list(by), dict(products)
-    factors = sorted({name for pair in products.values() for name in pair})
 
     def multiply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            offsets = batch[labels].offsets.to_numpy()
-            offsets = offsets - offsets[0]
-            values = {name: batch[name].flatten().to_numpy().astype(np.int64) for name in factors}
-            lefts = np.stack([values[left] for left, _ in products.values()])
-            rights = np.stack([values[right] for _, right in products.values()])
-            kinds = batch["kind"].dictionary_encode().indices.to_numpy()
-            starts = np.flatnonzero(np.diff(kinds, prepend=-1))
-            parts = []
-            for start, stop in zip(starts, [*starts[1:], len(batch)]):
-                first, width = offsets[start], offsets[start + 1] - offsets[start]
-                left, right = (side[:, first : offsets[stop]].reshape(len(products), -1, width) for side in (lefts, rights))
-                a, b = np.nonzero(np.less.outer(range(width), range(width)))
-                parts.append(np.vstack([np.full(len(a), start), first + a, first + b, (left.mT @ right)[:, a, b]]))
-            row, a, b, *sums = np.hstack(parts)
-            keys = {**{name: batch[name].take(row) for name in by}, "a": batch[labels].flatten().take(a), "b": batch[labels].flatten().take(b)}
-            partial = pa.table({**keys, **dict(zip(products, sums))}).group_by(list(keys), use_threads=False)
-            summed = partial.aggregate([(name, "sum") for name in products])
-            yield from summed.select([*keys, *[f"{name}_sum" for name in products]]).rename_columns([*keys, *products]).to_batches()
-
-    label = F.col(labels)[0]
-    result = rows.select(*by, label.alias("a"), label.alias("b"), *[F.lit(None).cast("long").alias(name) for name in products])
+            yield from _batch_sums(batch, by, products).to_batches()
+
+    factors = sorted({name for pair in products.values() for name in pair})
+    label, total = F.col(labels)[0], F.lit(None).cast("long")
+    result = rows.select(*by, label.alias("a"), label.alias("b"), *[total.alias(name) for name in products])
     return (
         rows.where(F.size(labels) > 1)
-        .select(*by, labels, *factors, F.to_json(F.struct(*by, labels)).alias("kind"))
+        .select(*by, F.col(labels).alias("labels"), *factors, F.to_json(F.struct(*by, labels)).alias("kind"))
         .sortWithinPartitions(F.hash("kind"))
         .mapInArrow(multiply, result.schema)
         .groupBy(*by, "a", "b")
         .agg(*[F.sum(name).alias(name) for name in products])
     )
+
+
+def _batch_sums(batch: pa.RecordBatch, by: Sequence[str], products: Products) -> pa.Table:
+    """The result for one batch, in which rows of one ``kind``, the same group and labels, mostly lie together."""
+    labels = batch["labels"].flatten()
+    offsets = np.append(0, np.cumsum(batch["labels"].value_lengths()))
+    lefts, rights = (
+        np.stack([batch[name].flatten().to_numpy() for name in side], dtype=np.int64)
+        for side in zip(*products.values())
+    )
+    kinds = batch["kind"].dictionary_encode().indices.to_numpy()
+
+    parts = []
+    for start, stop in pairwise(np.flatnonzero(np.diff(kinds, prepend=-1, append=-1))):
+        first, end = offsets[start], offsets[stop]
+        left, right = (side[:, first:end].reshape(len(products), stop - start, -1) for side in (lefts, rights))
+        a, b = np.triu_indices(left.shape[-1], 1)
+        parts.append(np.vstack([np.full(len(a), start), first + a, first + b, (left.mT @ right)[:, a, b]]))
+    row, a, b, *sums = np.hstack(parts)
+
+    keys = {**{name: batch[name].take(row) for name in by}, "a": labels.take(a), "b": labels.take(b)}
+    pairs = pa.table({**keys, **dict(zip(products, sums))}).group_by(list(keys), use_threads=False)
+    totals = pairs.aggregate([(name, "sum") for name in products])
+    return totals.rename_columns({f"{name}_sum": name for name in products}).select([*keys, *products])

@@ -1,22 +1,23 @@
-"""Choosing one row per key."""
+"""Choosing the first rows of each group."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def first_per_key(rows: DataFrame, key: Sequence[str], order: Column | str) -> DataFrame:
-    """The row with the lowest ``order`` for each key. Rows of equal key and order must be copies.
+def top_per_group(
+    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], count: int, name: str
+) -> DataFrame:
+    """The first ``count`` rows of each group, with their position as ``name``.
 
-    As an aggregate it reduces a hot key to one row per task before the shuffle. Each column is
-    picked on its own, so those that nobody selects later are never read.
+    For a small ``count`` Spark applies the limit in every task before the shuffle (``WindowGroupLimit``
+    in the plan), so a hot group sends only ``count`` rows per task to the window.
     """
-    picks = [F.min_by(name, order).alias(name) for name in rows.columns if name not in key]
-    return rows.groupBy(*key).agg(*picks)
+    position = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
+    return rows.withColumn(name, position).where(F.col(name) <= count).withColumn(name, F.col(name).cast("long"))
 
 
-def last_per_key(rows: DataFrame, key: Sequence[str], order: Column | str) -> DataFrame:
-    """Like ``first_per_key``, with the highest ``order`` winning."""
-    picks = [F.max_by(name, order).alias(name) for name in rows.columns if name not in key]
-    return rows.groupBy(*key).agg(*picks)
+def first_per_key(rows: DataFrame, key: Sequence[str], *order: Column | str) -> DataFrame:
+    """For each key the row that comes first in ``order``. Rows of equal key and order must be copies."""
+    return top_per_group(rows, key, order, 1, "_position").drop("_position")

@@ -44,6 +44,7 @@ def frequent_sets(baskets: DataFrame, by: Sequence[str], max_items_at_once: int
 
     choices = F.sequence(F.lit(1), F.call_function("shiftleft", F.lit(1), F.size(rest)) - 1)
     chosen = F.filter(rest, lambda _, index: F.getbit("choice", index) == 1)
-    found.append(growing.where(F.size(rest) > 0).withColumn("choice", F.explode(choices)).withColumn("items", F.concat(items, chosen)))
+    completions = growing.where(F.size(rest) > 0).withColumn("choice", F.explode(choices))
+    found.append(completions.withColumn("items", F.concat(items, chosen)))
     candidates = reduce(DataFrame.union, [rows.select(*group, "items", "count") for rows in found])
     return frequent_among(candidates).drop("min_count")

@@ -1,23 +1,53 @@
-"""Broadcasts that happen only after the size of their data has been measured."""
+"""Joins that choose their method by measuring: a broadcast for what is small, salt for keys that are hot."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scoreloom.session import task_count
+
 MAX_SUMMARY_ROWS = 100_000
 MAX_SUMMARY_BYTES = 32 * 1024 * 1024
 MAX_BROADCAST_KEYS = 1_000_000
 
+# A key is hot from this many rows on, as estimated from a sample. Beyond the hottest
+# thousand no key can hold more than a thousandth of the rows, and the join takes them as they are.
+HOT_KEY_ROWS = 20_000
+HOT_KEY_SAMPLE = 0.01
+MAX_HOT_KEYS = 1_000
 
-def broadcast_if_small(summary: DataFrame) -> DataFrame:
-    """Compute an aggregate now and broadcast it if it is small; otherwise leave it to a shuffle join.
 
-    Spark estimates an aggregate by the size of its input, and would shuffle the large side of the
-    join, by the very keys that are hot, before it finds out that there was no need.
+def join_summary(rows: DataFrame, summary: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join to an aggregate of one row per key that is usually small: by broadcast if it is, else by ``join_salted``.
+
+    Spark estimates an aggregate by the size of its input, and would shuffle ``rows``, by the very keys
+    that are hot, before it found out that there was no need.
     """
     head = summary.limit(MAX_SUMMARY_ROWS + 1).toArrow()
     if head.num_rows > MAX_SUMMARY_ROWS or head.nbytes > MAX_SUMMARY_BYTES:
-        return summary.hint("merge")
-    return F.broadcast(summary.sparkSession.createDataFrame(head, summary.schema))
+        return join_salted(rows, summary, key, how)
+    return rows.join(F.broadcast(rows.sparkSession.createDataFrame(head, summary.schema)), list(key), how)
+
+
+def join_salted(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner or left join to a ``lookup`` of one row per key, in which no task gets a hot key of ``rows`` whole.
+
+    Spark's own handling of skew does not apply when one side of a join is an aggregate. ``rows`` is
+    read twice, so it should be a scan or a checkpoint. The sample only steers the work, never the result.
+    """
+    fingerprint = F.xxhash64(*key)
+    counts = rows.select(*key).sample(HOT_KEY_SAMPLE, seed=0).groupBy(fingerprint.alias("fingerprint")).count()
+    hottest = counts.where(F.col("count") >= HOT_KEY_ROWS * HOT_KEY_SAMPLE).orderBy(F.desc("count"))
+    hot = [row.fingerprint for row in hottest.take(MAX_HOT_KEYS)]
+    if not hot:
+        return rows.join(lookup, list(key), how)
+
+    ways = F.when(fingerprint.isin(hot), task_count(rows.sparkSession)).otherwise(1)
+    # Unlike a random salt this one is the same when a task is run again, and unlike a hash it also spreads copies.
+    salted = rows.withColumn("_salt", F.spark_partition_id() % ways)
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
+    return salted.join(copies, [*key, "_salt"], how).drop("_salt")
 
 
 def few_keys(count: int) -> bool:

@@ -13,7 +13,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scoreloom.operators.joins import broadcast_if_small
+from scoreloom.operators.joins import join_summary
 from scoreloom.session import checkpointed
 
 Order = Sequence[Column | str]
@@ -44,7 +44,7 @@ def with_position(
     if group_size:
         corrections.append(F.sum("rows").over(group).alias(group_size))
     return (
-        slices.join(broadcast_if_small(pieces.select(*piece, *corrections)), piece)
+        join_summary(slices, pieces.select(*piece, *corrections), piece)
         .withColumn(name, F.col("_row") + F.col("_shift"))
         .drop("_shift", *SLICE_COLUMNS)
     )
@@ -83,12 +83,3 @@ def _with_running(
         .withColumn(name, combine(F.col("_carried"), over_rows.over(earlier_rows)))
         .drop("_carried")
     )
-
-
-def top_per_group(rows: DataFrame, by: Sequence[str], order: Order, count: int, name: str) -> DataFrame:
-    """The first ``count`` rows of each group, with their position as ``name``.
-
-    For a small ``count`` Spark applies the limit in every task before the shuffle, so a hot group is no burden.
-    """
-    position = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
-    return rows.withColumn(name, position).where(F.col(name) <= count).withColumn(name, F.col(name).cast("long"))

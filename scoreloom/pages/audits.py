@@ -2,13 +2,13 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoreloom.functions.text import non_empty, null_if_empty
 from scoreloom.operators.intervals import with_block_start
-from scoreloom.operators.joins import broadcast_if_small
-from scoreloom.pages.extract import from_code_cell, grade_in, last_cell_where, with_markup, with_page_marks
+from scoreloom.operators.joins import join_summary
+from scoreloom.pages.extract import from_code_cell, grade_in, last_cell_where, with_markup
 from scoreloom.pages.outcomes import FOUND, MAX_ATTEMPTS, NOT_FOUND, classified, is_blocked, may_show_result
 from scoreloom.session import checkpointed
 
@@ -19,8 +19,8 @@ def misfiled_pages(pages: DataFrame) -> DataFrame:
     """Results that show another roll number than the one asked for, and whether the run asked for that one too."""
     shown = F.upper("shown_roll_no")
     stale = (
-        classified(pages.where(non_empty("roll_no") & may_show_result()), ["shown_roll_no"])
-        .where((F.col("outcome") == FOUND) & (shown != "") & (shown != F.upper("roll_no")))
+        with_markup(pages.where(non_empty("roll_no") & may_show_result()), fields=["name", "shown_roll_no"])
+        .where((F.col("name") != "") & (shown != "") & (shown != F.upper("roll_no")))
         .select("capture_id", "run_id", "roll_no", "shown_roll_no", "name", shown.alias("asked"))
         .distinct()
     )
@@ -32,16 +32,18 @@ def misfiled_pages(pages: DataFrame) -> DataFrame:
 
 def unknown_grades(pages: DataFrame) -> DataFrame:
     """Per program, the texts that stand where a subject row lacks a known grade, and the subjects lost to them."""
-    ungraded = F.transform(
-        F.filter(F.transform("rows", from_code_cell), lambda cells: cells.isNotNull() & grade_in(cells).isNull()),
-        lambda cells: F.struct(
-            F.upper(cells[0]).alias("subject_code"),
-            F.coalesce(last_cell_where(cells, lambda cell: cell != ""), F.lit("")).alias("token"),
-        ),
-    )
+
+    def subject_row(cells: Column) -> Column:
+        token = F.coalesce(last_cell_where(cells, lambda cell: cell != ""), F.lit(""))
+        return F.struct(F.upper(cells[0]).alias("subject_code"), F.when(grade_in(cells).isNull(), token).alias("token"))
+
+    ungraded = F.filter("subjects", lambda row: row["token"].isNotNull())
+    graded_codes = F.filter("subjects", lambda row: row["token"].isNull())["subject_code"]
     return (
-        with_page_marks(with_markup(pages, rows=True).withColumn("ungraded", ungraded))
-        .select("capture_id", "program", "ungraded", F.when(F.size("ungraded") > 0, F.col("listed.subject_code")).alias("graded"))
+        with_markup(pages, rows=True)
+        .withColumn("subjects", F.transform(F.array_compact(F.transform("rows", from_code_cell)), subject_row))
+        .withColumn("ungraded", ungraded)
+        .select("capture_id", "program", "ungraded", F.when(F.size("ungraded") > 0, graded_codes).alias("graded"))
         .dropDuplicates(["capture_id"])
         .select("capture_id", "program", "graded", F.inline("ungraded"))
         .groupBy("program", "token")
@@ -77,7 +79,7 @@ def funnel(settled: DataFrame) -> DataFrame:
     """Per program and attempt, how many keys got that far and how many the attempt settled."""
     decided_at, attempt = F.col("decided_at"), F.col("attempt")
 
-    def keys_where(condition):
+    def keys_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("keys")).otherwise(0))
 
     steps = (
@@ -91,8 +93,8 @@ def funnel(settled: DataFrame) -> DataFrame:
             keys_where((decided_at == attempt) & (F.col("outcome") == NOT_FOUND)).alias("not_found"),
         )
     )
-    answered = F.col("found") + F.col("not_found")
-    return steps.withColumns({"remaining": F.col("reached") - answered, "settle_rate": F.try_divide(answered, "reached")})
+    reached, answered = F.col("reached"), F.col("found") + F.col("not_found")
+    return steps.withColumns({"remaining": reached - answered, "settle_rate": F.try_divide(answered, reached)})
 
 
 def outages(pages: DataFrame, gap: timedelta = EPISODE_GAP) -> DataFrame:
@@ -105,13 +107,14 @@ def outages(pages: DataFrame, gap: timedelta = EPISODE_GAP) -> DataFrame:
     time = F.unix_micros("captured_at")
     blocked = checkpointed(
         pages.where(is_blocked())
-        .select("capture_id", "run_id", "roll_no", "captured_at", (time - F.pmod(time, F.lit(gap_micros))).alias("stretch"))
+        .select("capture_id", "run_id", "roll_no", "captured_at")
         .distinct()
+        .withColumn("stretch", time - F.pmod(time, F.lit(gap_micros)))
     )
     stretches = blocked.groupBy("stretch").agg(F.min(time).alias("first"), F.max(time).alias("last"))
     episodes = with_block_start(stretches, [], "first", "last", gap_micros).select("stretch", "block_start")
     return (
-        blocked.join(broadcast_if_small(episodes), "stretch")
+        join_summary(blocked, episodes, ["stretch"])
         .groupBy("block_start")
         .agg(
             F.min("captured_at").alias("started_at"),

@@ -5,19 +5,16 @@ shuffled. Copies of a page are removed afterwards, from the small results.
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoreloom.functions.results import GRADES
 from scoreloom.functions.text import SPACE_PATTERN, null_if_empty, title_case
-from scoreloom.pages import markup
-
-# Sent along with each task, so that executors need no copy of this package.
-cloudpickle.register_pickle_by_value(markup)
+from scoreloom.pages.markup import PageBatch
+from scoreloom.schemas import RESULT_FIELDS
 
 # For each field, the labels to look for in element ids. The first with a text wins.
 FIELD_LABELS = {
@@ -39,90 +36,49 @@ UNKNOWN_TITLE = "Unknown Subject"
 
 
 def with_markup(
-    pages: DataFrame, html: Column | str = "html", fields: Sequence[str] = (), rows: bool = False, ids: bool = False
+    pages: DataFrame, html: Column | str = "html", *, fields: Sequence[str] = (), rows: bool = False, ids: bool = False
 ) -> DataFrame:
     """Add the named ``fields`` (empty if missing) and, on request, the page's table ``rows`` and element ``ids``.
 
-    Only what is asked for comes back from Python. Pass an ``html`` that is null for pages of no
-    interest. Copies of a page that lie close together are dropped unread, as a heap of them
-    compresses so well that it all falls to one task.
+    Only what is asked for comes back from Python. Pass an ``html`` that is null for pages of no interest.
     """
-    labels = [label.lower() for field in fields for label in FIELD_LABELS[field]]
-    texts = pa.list_(pa.string())
-    result_type = pa.struct([("labels", texts), ("rows", pa.list_(texts)), ("ids", texts)])
-    blank, read_page = ([""] * len(labels), [], []), markup.Page
-
-    def parts(source: str) -> tuple:
-        page = read_page(source)
-        return [page.label_text(label) for label in labels], page.rows() if rows else [], page.ids() if ids else []
-
-    @F.arrow_udf("labels array<string>, rows array<array<string>>, ids array<string>")
-    def read_markup(capture_ids: pa.Array, sources: pa.Array) -> pa.Array:
-        firsts = pc.index_in(capture_ids.unique(), capture_ids)
-        read = pa.array([parts(source) if source else blank for source in sources.take(firsts).to_pylist()], result_type)
-        return read.take(pc.index_in(pa.array(range(len(sources)), firsts.type), firsts))
-
-    def value(field: str) -> Column:
-        found = [null_if_empty(F.get("_page.labels", labels.index(label.lower()))) for label in FIELD_LABELS[field]]
-        return F.coalesce(*found, F.lit(""))
-
-    added = {field: value(field) for field in fields}
-    added.update({part: F.col(f"_page.{part}") for part, wanted in (("rows", rows), ("ids", ids)) if wanted})
+    labels = [label for field in fields for label in FIELD_LABELS[field]]
+    parts = {label: ("string", partial(PageBatch.label_texts, label=label)) for label in labels}
+    if rows:
+        parts["rows"] = ("array<array<string>>", PageBatch.rows)
+    if ids:
+        parts["ids"] = ("array<string>", PageBatch.ids)
+
+    @F.arrow_udf(", ".join(f"{name} {data_type}" for name, (data_type, _) in parts.items()))
+    def read_markup(sources: pa.Array) -> pa.Array:
+        coded = sources.cast(pa.string()).fill_null("").dictionary_encode()
+        batch = PageBatch(coded.dictionary)
+        return pa.StructArray.from_arrays([read(batch) for _, read in parts.values()], list(parts)).take(coded.indices)
+
+    def first_text(field: str) -> Column:
+        return F.coalesce(*[null_if_empty(f"_page.{label}") for label in FIELD_LABELS[field]], F.lit(""))
+
+    added = {field: first_text(field) for field in fields}
+    added.update({name: F.col(f"_page.{name}") for name in parts if name not in labels})
     # Declared non-deterministic only to stop Spark from copying the call into later filters.
-    read_pages = pages.withColumn("_page", read_markup.asNondeterministic()("capture_id", html))
-    return read_pages.where(F.col("_page").isNotNull()).withColumns(added).drop("_page")
-
-
-def plain_label_pattern(label: str) -> str:
-    """A pattern whose group 4 is the label's text, for pages so plainly written that nothing else can be meant.
-
-    From the start of the page it steps over text, comments, raw elements and simple tags that do not
-    mention the label. The next tag must then have the label in its id and enclose bare text.
-    """
-    attribute = r"""\s++[a-z-]++(?:=(?:"[^"<>]*+"|'[^'<>]*+'|[\w.-]++))?+"""
-    other_tag = rf"<(?![^>]*?{label})"
-    steps = [
-        r"[^<]++",
-        r"<!doctype[^<>]*+>",
-        r"<!--(?![->])(?>.*?--!?>)",
-        rf"{other_tag}(script|style|title)(?:{attribute})*+>(?:[^<]++|<(?!/\1[\s/>]))*+</\1>",
-        rf"{other_tag}/?(?!script|style|title|textarea)[a-z][a-z0-9]*+(?:{attribute})*+\s*+/?>",
-    ]
-    labelled = rf"""<(span|font|b|i|div)(?:(?!\s++id\b){attribute})*+\s++id=(["']?+)[\w-]*?{label}[\w-]*+\3"""
-    return rf"(?is)\A(?:{'|'.join(steps)})*+{labelled}(?:{attribute})*+>([^<&\r\x1c-\x1f]*+)</\2>"
-
-
-def with_fields(pages: DataFrame, wanted: Column, fields: Sequence[str]) -> DataFrame:
-    """What ``with_markup`` gives for ``fields`` alone on the ``wanted`` pages; the plain ones never leave the JVM."""
-
-    def plain_text(labels: Sequence[str]) -> Column:
-        return F.coalesce(*[tidy(f"_text_{label}") for label in labels])
-
-    found = {}
-    for field in fields:
-        worth_trying = wanted
-        for label in FIELD_LABELS[field]:
-            found[f"_text_{label}"] = F.when(worth_trying, F.regexp_extract("html", plain_label_pattern(label), 4))
-            worth_trying &= ~F.col("html").rlike(f"(?i){label}")
-    plain = {f"_plain_{field}": plain_text(FIELD_LABELS[field]) for field in fields}
-    in_doubt = F.size(F.array_compact(F.array(*plain))) < len(plain)
-    read = with_markup(pages.withColumns(found).withColumns(plain), F.when(wanted & in_doubt, F.col("html")), fields)
-    return read.withColumns({field: F.coalesce(f"_plain_{field}", field) for field in fields}).drop(*found, *plain)
+    return pages.withColumn("_page", read_markup.asNondeterministic()(html)).withColumns(added).drop("_page")
 
 
 def from_code_cell(cells: Column) -> Column:
     """The cells of a subject row from its code onwards; null for any other row."""
-    size = F.size(cells)
-    return F.when(
-        size >= MIN_CELLS,
-        F.when(cells[0].rlike(SUBJECT_CODE_PATTERN), cells).when(cells[1].rlike(SUBJECT_CODE_PATTERN), F.slice(cells, 2, size)),
+    return (
+        F.when(F.size(cells) < MIN_CELLS, None)
+        .when(cells[0].rlike(SUBJECT_CODE_PATTERN), cells)
+        .when(cells[1].rlike(SUBJECT_CODE_PATTERN), F.slice(cells, 2, F.size(cells)))
     )
 
 
 def last_cell_where(subject_cells: Column, condition: Callable[[Column], Column]) -> Column:
     """The right-most cell after the code that, in upper case, meets ``condition``; null if none does."""
+    last = F.upper(F.element_at(subject_cells, -1))
     matching = F.filter(subject_cells, lambda cell, index: (index > 0) & condition(F.upper(cell)))
-    return F.upper(F.try_element_at(matching, F.lit(-1)))
+    # It is nearly always the very last cell, and then the others need not be looked at.
+    return F.when(condition(last), last).otherwise(F.upper(F.try_element_at(matching, F.lit(-1))))
 
 
 def grade_in(subject_cells: Column) -> Column:
@@ -135,7 +91,7 @@ def _mark(subject_cells: Column) -> list[Column]:
 
 
 def with_page_marks(pages: DataFrame) -> DataFrame:
-    """Turn a page's ``rows`` into ``listed``, its graded rows from last to first, and ``marks``, where the last one wins."""
+    """Turn a page's ``rows`` into ``listed``, its graded rows from last to first, and ``marks``, the last of each."""
     rows = F.transform(F.transform("rows", from_code_cell), lambda subject_cells: F.struct(*_mark(subject_cells)))
     last_listed = F.filter("listed", lambda mark, index: F.array_position("_codes", mark["subject_code"]) == index + 1)
     return (
@@ -153,35 +109,32 @@ def page_fields(pages: DataFrame) -> DataFrame:
         .select(
             "capture_id",
             F.coalesce(null_if_empty("roll_no"), "shown_roll_no").alias("roll_no"),
-            "name",
-            "result_status",
-            "sgpa",
-            "cgpa",
+            *RESULT_FIELDS,
             F.size(F.array_distinct("listed.subject_code")).cast("long").alias("subjects"),
         )
-        .dropDuplicates(["capture_id"])
         .where((F.col("name") != "") | (F.col("subjects") > 0))
+        .distinct()
     )
 
 
-def table_rows(pages: DataFrame, *carried: str) -> DataFrame:
-    """``capture_id``, ``row_pos`` and ``cells`` of each table row of three cells or more; copies of a page may repeat them."""
+def table_rows(pages: DataFrame) -> DataFrame:
+    """``capture_id``, ``row_pos`` and ``cells`` of each table row of three cells or more; copies of a page stay."""
     return (
         with_markup(pages, rows=True)
-        .select("capture_id", *carried, F.posexplode("rows").alias("row_pos", "cells"))
+        .select("capture_id", F.posexplode("rows").alias("row_pos", "cells"))
         .withColumn("row_pos", F.col("row_pos") + 1)
         .where(F.size("cells") >= MIN_CELLS)
     )
 
 
 def subject_rows(rows: DataFrame) -> DataFrame:
-    """The ``table_rows`` that name a subject, with ``subject_code``, ``title``, ``grade`` and ``subject_cells``."""
+    """The ``table_rows`` that name a subject, with ``subject_code``, ``title`` and ``grade``."""
     subject_cells = F.col("subject_cells")
-    title = F.when(F.length(subject_cells[1]) >= MIN_TITLE_LENGTH, title_case(subject_cells[1])).otherwise(UNKNOWN_TITLE)
+    title = F.when(F.length(subject_cells[1]) >= MIN_TITLE_LENGTH, title_case(subject_cells[1]))
     return (
         rows.withColumn("subject_cells", from_code_cell(F.col("cells")))
         .where(subject_cells.isNotNull())
-        .select("*", title.alias("title"), *_mark(subject_cells))
+        .select(*rows.columns, title.otherwise(UNKNOWN_TITLE).alias("title"), *_mark(subject_cells))
     )
 
 
@@ -190,8 +143,10 @@ def subject_grades(pages: DataFrame) -> DataFrame:
     listings = F.size("codes") - F.size(F.array_remove("codes", F.col("subject_code")))
     return (
         with_page_marks(with_markup(pages, rows=True))
-        .select("capture_id", F.col("listed.subject_code").alias("codes"), "marks")
-        .dropDuplicates(["capture_id"])
-        .select("capture_id", "codes", F.inline("marks"))
+        .select("capture_id", "listed")
+        .distinct()
+        .select("capture_id", F.col("listed.subject_code").alias("codes"), F.col("listed.grade").alias("grades"))
+        .withColumn("subject_code", F.explode(F.array_distinct("codes")))
+        .withColumn("grade", F.element_at("grades", F.array_position("codes", F.col("subject_code")).cast("int")))
         .select("capture_id", "subject_code", "grade", listings.cast("long").alias("listings"))
     )

@@ -1,204 +1,140 @@
-"""Finding the extent of HTML elements, the one step that regular expressions in SQL cannot take.
+"""The texts of HTML elements, taken from a whole Arrow batch of page sources at a time.
 
-Where an element ends depends on the elements still open around it: tables nest, end tags are left
-out, pages are cut off. ``Page`` follows the HTML standard's rules for that with a stack, in one
-pass and without building a tree. What the texts *mean* is decided by Spark, in ``extract``.
-
-Two repairs that browsers make are not followed: content that stands in a table outside any cell
-stays where it is, and a formatting element such as ``<b>`` is not reopened after an early end.
+Arrow cuts the batch into tags and texts. A portal fills a few templates, so these repeat from page
+to page, and Python looks only at each distinct tag, each distinct text and each distinct sequence
+of tags. What the texts *mean* is decided by Spark, in ``extract``.
 """
 
 import re
-from collections.abc import Set
+from collections.abc import Callable
 from html import unescape
+from typing import Any
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from scoreloom.functions.text import WHITE_SPACE
+from scoreloom.pages.nesting import Outline
+
+# For Arrow: what shows no text, and a page on which nothing but plain tags is left once that is gone.
+_UNSHOWN = r"(?is)<!doctype[^>]*>|<!--(?:-?>|.*?(?:--!?>|\z))" + "".join(
+    rf'|<{tag}(?:\s+(?:type|src)="[^"]*")*>.*?(?:</{tag}(?:[\s/][^>]*)?>|\z)' for tag in ("script", "style")
+)
+_PLAIN_PAGE = r"""(?i)\A(?:[^<]|<!>|</?[a-z]\w*(?:\s+[\w:-]+(?:=(?:"[^<>"]*"|'[^<>']*'|[^\s<>"']+))?)*\s*/?>)*\z"""
 
+# For all other pages: any "<" with what it begins. That is a tag, with its raw content if it has any, or no markup.
+_RAW_TAGS = "script|style|title|textarea"
 _FLAGS = re.ASCII | re.IGNORECASE | re.DOTALL | re.VERBOSE
-_ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+))*+"""
-_PLAIN_ATTRIBUTES = r"""(?:\s(?!id=)[a-z]++="[^"<>]*+")*+"""
-
-# One match is a stretch of text and the markup that ends it. That is a whole row of plain cells (most
-# of a result page, and so worth a shortcut), an element with raw content, a tag, or something to skip.
-_TOKEN = re.compile(
-    rf"""([^<]*+(?:<(?![a-z!?]|/.)[^<]*+)*+)
-    (?: <(?: tr{_PLAIN_ATTRIBUTES}>((?:\s*+<t[dh]{_PLAIN_ATTRIBUTES}>[^<]*+</t[dh]>)++\s*+)</tr>
-           | (script|style|title|textarea)(?=[\s/>])({_ATTRIBUTES})>((?:[^<]++|<(?!/\3[\s/>]))*+)[^>]*+>?
-           | (/?[a-z][^\s/>]*+)({_ATTRIBUTES})>
-           | !--(?:-?>|.*?(?:--!?>|\Z)) | /?[a-z].* | [!?/][^>]*+>? )
-      | \Z )""",
+_MARKUP = re.compile(
+    rf"""<(?: (?P<tag> (?:(?P<raw>{_RAW_TAGS})(?=[\s/>]) | /?[a-z][^\s/>]*+)
+                       (?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+))*+ )>
+              (?(raw)(?P<content>(?:[^<]++|<(?!/(?P=raw)[\s/>]))*+))
+            | (?P<unshown> !--(?:-?>|.*?(?:--!?>|\Z)) | /?[a-z].* | (?:[!?]|/(?=.))[^>]*+>? ) )?""",
     _FLAGS,
 )
-_PLAIN_CELL = re.compile(r"<[^>]*+>([^<]*+)<[^>]*+>", _FLAGS)
-_FIRST_ID = re.compile(
-    r"""(?:[\s/]*+(?!id(?![^\s/=]))[^\s/=]++(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|\S*+))?)*+
-    [\s/]*+id\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+))""",
+_NAME_AND_FIRST_ID = re.compile(
+    r"""(?P<name>/?[^\s/]++)
+    (?: (?:[\s/]*+(?!id(?![^\s/=]))[^\s/=]++(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|\S*+))?)*+
+        [\s/]*+id\s*+=\s*+(?P<quote>["'])?(?P<id>(?(quote).*?(?=(?P=quote))|\S*+)) )?""",
     _FLAGS,
 )
 
-# Browsers nest no deeper than this, which also bounds the work that one stray tag can cause.
-_MAX_DEPTH = 512
-
-# Kinds of element, after the HTML standard.
-_VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_CELLS = frozenset(("td", "th"))
-_SECTIONS = frozenset(("tbody", "thead", "tfoot"))
-_TABLE_PARTS = _CELLS | _SECTIONS | {"tr", "caption", "colgroup"}
-_ROW_PARENTS = _SECTIONS | {"table"}
-_CELL_PARENTS = _ROW_PARENTS | {"tr"}
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_FORMATTING = frozenset("a b big code em font i nobr s small strike strong tt u".split())
-_BLOCKS = _HEADINGS | frozenset(
-    "address article aside blockquote center dd details div dl dt fieldset figure footer form header hr li "
-    "main nav ol p pre section table ul".split()
-)
-# Elements that shield what is open around them: from any tag but a table's, from inline end tags, from a new item.
-_SCOPE = _CELLS | {"table", "caption"}
-_INLINE_SCOPE = _SCOPE | _BLOCKS
-_ITEM_SCOPE = _INLINE_SCOPE - {"address", "div", "p"}
-# For a start tag, the open elements that it ends and those that shield them.
-_ENDED_BY = {
-    "li": ({"li"}, _ITEM_SCOPE),
-    "dd": ({"dd", "dt"}, _ITEM_SCOPE),
-    "dt": ({"dd", "dt"}, _ITEM_SCOPE),
-    "option": ({"option"}, _SCOPE | {"select"}),
-    "a": ({"a"}, _SCOPE),
-    "table": ({"table"}, _SCOPE),
-}
-
-
-class Page:
-    """The elements with an id, and the table rows, of one document. Scripts, styles and comments do not count.
-
-    An element is held as the span ``[first, end]`` of the text nodes inside it.
+_TAG_TYPE = pa.struct({"name": pa.string(), "id": pa.string()})
+_OUTLINE_TYPE = pa.struct({"extents": pa.list_(pa.int32()), "rows": pa.list_(pa.list_(pa.int32()))})
+
+
+class PageBatch:
+    """The elements with an id, and the table rows, of many pages. Scripts, styles and comments do not count.
+
+    The batch is held as pieces, each a tag with the text that follows it. An element is known by the
+    number of its first piece, and its text is the texts inside it, each decoded and stripped, run together.
     """
 
-    def __init__(self, html: str):
-        self._texts: list[str] = []
-        self._tags: list[str] = []
-        self._spans: list[list] = []
-        self._open_rows: list[list] = []
-        self._rows: list[list] = []
-        self._identified: list[tuple[str, list]] = []
-        self._read(html.replace("\r\n", "\n").replace("\r", "\n"))
-        self._texts = [(unescape(text) if "&" in text else text).strip() for text in self._texts]
-
-    def ids(self) -> list[str]:
-        """The non-empty ids in lower case, in document order."""
-        return [element_id for element_id, _ in self._identified]
-
-    def label_text(self, label: str) -> str:
-        """The text of the first element whose id contains the lower-case ``label``; empty if there is none."""
-        for element_id, (first, end) in self._identified:
-            if label in element_id:
-                return "".join(self._texts[first:end])
-        return ""
-
-    def rows(self) -> list[list[str]]:
-        """For every table row the texts of all cells inside it, those of nested tables included."""
-        texts = self._texts
-        return [["".join(texts[first:end]) for first, end in row] for row in self._rows]
-
-    def _read(self, html: str) -> None:
-        texts, tags = self._texts, self._tags
-        in_text = False
-        for text, plain_cells, raw_tag, raw_attributes, raw_text, tag, attributes in _TOKEN.findall(html):
-            if in_text:
-                texts[-1] += text
-            elif text:
-                texts.append(text)
-                in_text = True
-            took_effect = True
-            if tag:
-                tag = tag.lower()
-                took_effect = self._end(tag[1:]) if tag[0] == "/" else self._start(tag, attributes)
-            elif plain_cells:
-                if not (took_effect := self._plain_row(_PLAIN_CELL.findall(plain_cells))):
-                    texts.append((texts.pop() if in_text else "") + _PLAIN_CELL.sub(r"\1", plain_cells))
-                    in_text = True
-            elif raw_tag:
-                self._open(raw_tag, raw_attributes)
-                if raw_tag.lower() in ("title", "textarea"):
-                    texts.append(raw_text)
-                self._close()
-            # A tag that a browser ignores does not divide the text around it.
-            if took_effect:
-                in_text = False
-
-    def _plain_row(self, cells: list[str]) -> bool:
-        if not self._start("tr", ""):
-            return False
-        spans = [(index, index + 1) for index in range(len(self._texts), len(self._texts) + len(cells))]
-        self._texts += cells
-        for row in self._open_rows:
-            row += spans
-        self._close()
-        return True
-
-    def _start(self, tag: str, attributes: str) -> bool:
-        tags = self._tags
-        if tag in _TABLE_PARTS:
-            if "table" not in tags:
-                return False
-            self._make_room_in_table(tag)
-        elif tag in ("html", "body", "form") and tag in tags:
-            return False
-        else:
-            if tag in _ENDED_BY:
-                self._close_nearest(*_ENDED_BY[tag])
-            if tag in _BLOCKS and "p" in tags:
-                self._close_nearest({"p"}, _SCOPE)
-        span = self._open(tag, attributes)
-        if tag in _CELLS:
-            for row in self._open_rows:
-                row.append(span)
-        elif tag in _VOID or (len(tags) > _MAX_DEPTH and tag not in _TABLE_PARTS):
-            self._close()
-        return True
-
-    def _make_room_in_table(self, tag: str) -> None:
-        """End what a new part of the innermost table cannot stand in, and supply the parts it needs."""
-        tags = self._tags
-        parents = _CELL_PARENTS if tag in _CELLS else _ROW_PARENTS if tag == "tr" else ("table",)
-        while tags[-1] not in parents:
-            self._close()
-        if tags[-1] == "table" and "tbody" in parents:
-            self._open("tbody", "")
-        if tags[-1] != "tr" and "tr" in parents:
-            self._open("tr", "")
-
-    def _end(self, tag: str) -> bool:
-        if tag in ("html", "body"):
-            return False
-        if self._tags and self._tags[-1] == tag:
-            self._close()
-            return True
-        if tag == "table" or tag in _TABLE_PARTS:
-            return self._close_nearest({tag}, {"table"})
-        if tag in _BLOCKS or tag in _FORMATTING:
-            return self._close_nearest(_HEADINGS if tag in _HEADINGS else {tag}, _SCOPE) or tag == "p"
-        return self._close_nearest({tag}, _INLINE_SCOPE) or tag == "br"
-
-    def _open(self, tag: str, attributes: str) -> list:
-        span = [len(self._texts), None]
-        self._tags.append(tag)
-        self._spans.append(span)
-        if tag == "tr":
-            self._open_rows.append([])
-            self._rows.append(self._open_rows[-1])
-        if attributes and (found := _FIRST_ID.match(attributes)) and (element_id := found[found.lastindex]):
-            self._identified.append((unescape(element_id).lower(), span))
-        return span
-
-    def _close_nearest(self, wanted: Set[str], shields: Set[str]) -> bool:
-        if wanted.isdisjoint(self._tags):
-            return False
-        nearest = next(tag for tag in reversed(self._tags) if tag in wanted or tag in shields)
-        if nearest in wanted:
-            while self._close() != nearest:
-                pass
-        return nearest in wanted
-
-    def _close(self) -> str:
-        self._spans.pop()[1] = len(self._texts)
-        if (tag := self._tags.pop()) == "tr":
-            self._open_rows.pop()
-        return tag
+    def __init__(self, sources: pa.Array):
+        pages = pc.split_pattern(_plain(sources), "<")
+        pieces = pages.values.dictionary_encode()
+        halves = pc.split_pattern(pieces.dictionary, ">", max_splits=1)
+        names, ids = _each_distinct(pc.list_element(halves, 0), _name_and_id, _TAG_TYPE).flatten()
+        outlines = _each_distinct(_joined(names.take(pieces.indices), pages.offsets, "<"), _outline, _OUTLINE_TYPE)
+        extents = outlines.field("extents").values
+
+        self._page_starts = pages.offsets.to_numpy()
+        self._codes = pieces.indices.to_numpy()
+        self._texts = pc.list_element(halves, 1)
+        self._effective = extents.is_valid().to_numpy(zero_copy_only=False)
+        self._extents = extents.fill_null(0).to_numpy()
+        self._rows = outlines.field("rows")
+        self._identified = np.flatnonzero(self._effective & ids.is_valid().to_numpy(zero_copy_only=False)[self._codes])
+        self._ids = ids.take(self._codes[self._identified])
+
+    def ids(self) -> pa.Array:
+        """For each page its non-empty ids in lower case, in document order."""
+        return pa.ListArray.from_arrays(np.searchsorted(self._identified, self._page_starts), self._ids)
+
+    def label_texts(self, label: str) -> pa.Array:
+        """For each page the text of the first element whose id contains ``label``; empty if there is none."""
+        starts, ends = self._page_starts[:-1], self._page_starts[1:]
+        labelled = self._identified[pc.match_substring(self._ids, label.lower()).to_numpy(zero_copy_only=False)]
+        first = np.append(labelled, ends[-1:])[np.searchsorted(labelled, starts)]
+        return self._texts_of(np.where(first < ends, first, starts))
+
+    def rows(self) -> pa.Array:
+        """For each page its table rows, each with the texts of all cells inside it, those of nested tables included."""
+        rows = self._rows.values
+        cells_per_page = np.diff(rows.offsets.take(self._rows.offsets))
+        cells = rows.values.to_numpy() + np.repeat(self._page_starts[:-1], cells_per_page)
+        cell_texts = pa.ListArray.from_arrays(rows.offsets, self._texts_of(cells))
+        return pa.ListArray.from_arrays(self._rows.offsets, cell_texts)
+
+    def _texts_of(self, elements: np.ndarray) -> pa.Array:
+        extents = self._extents[elements]
+        offsets = np.append(0, np.cumsum(extents))
+        inside = np.repeat(elements - offsets[:-1], extents) + np.arange(offsets[-1])
+        # A tag that a browser ignores does not divide the text around it.
+        breaks = np.append(np.flatnonzero(self._effective[inside]), len(inside))
+        texts = _joined(self._texts.take(self._codes[inside]), breaks)
+        return _joined(_each_distinct(texts, _clean_text, pa.string()), np.searchsorted(breaks, offsets))
+
+
+def _each_distinct(texts: pa.Array, function: Callable[[str], Any], result_type: pa.DataType) -> pa.Array:
+    coded = texts.dictionary_encode()
+    return pa.array(map(function, coded.dictionary.to_numpy(zero_copy_only=False)), result_type).take(coded.indices)
+
+
+def _joined(texts: pa.Array, offsets: pa.Array | np.ndarray, separator: str = "") -> pa.Array:
+    return pc.binary_join(pa.ListArray.from_arrays(offsets, texts), separator)
+
+
+def _plain(sources: pa.Array) -> pa.Array:
+    """The pages as ``!>text<tag>text<tag>text``, in which each "<" begins a tag that ends at the next ">"."""
+    shown = pc.replace_substring_regex(sources, _UNSHOWN, "<!>")
+    shown = pc.replace_substring_regex(shown, "<title>([^<]*)</title>", r"<!>\1<!>")
+    is_plain = pc.and_not(
+        pc.match_substring_regex(shown, _PLAIN_PAGE), pc.match_substring_regex(shown, f"(?i)<(?:{_RAW_TAGS})")
+    )
+    others = pc.invert(is_plain)
+    rewritten = _each_distinct(sources.filter(others), lambda source: _MARKUP.sub(_plain_markup, source), pa.string())
+    return pc.binary_join_element_wise("!>", pc.replace_with_mask(shown, others, rewritten), "")
+
+
+def _plain_markup(found: re.Match) -> str:
+    tag, raw, content, unshown = found.groups("")
+    if not tag:
+        return "<!>" if unshown else "&lt;"
+    text = content.replace("<", "&lt;") if raw.lower() in ("title", "textarea") else ""
+    return f"<{tag.replace('<', '&lt;').replace('>', '&gt;')}>{text}"
+
+
+def _name_and_id(tag: str) -> tuple[str, str | None]:
+    found = _NAME_AND_FIRST_ID.match(tag)
+    return found["name"].lower(), unescape(found["id"]).lower() if found["id"] else None
+
+
+def _outline(names: str) -> tuple[list, list]:
+    outline = Outline(names.split("<"))
+    return outline.extents, outline.rows
+
+
+def _clean_text(text: str) -> str:
+    return unescape(text.replace("\r\n", "\n").replace("\r", "\n")).strip(WHITE_SPACE)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoreloom.functions.results import NOT_REGISTERED
-from scoreloom.functions.text import non_empty
+from scoreloom.functions.text import mentions, non_empty
 from scoreloom.operators.dedup import first_per_key
 from scoreloom.pages.extract import with_markup, with_page_marks
 from scoreloom.records.scorecards import no_marks, typed_fields
@@ -27,28 +27,20 @@ BLOCK_KEYWORDS = ("service unavailable", "access denied", "403 forbidden", "too
 SKIP_REASONS = {NOT_FOUND: "No result found on portal", FAILED: "Failed after retries"}
 
 
-def _contains_any(text: Column, phrases: Sequence[str]) -> Column:
-    return reduce(or_, [text.contains(phrase) for phrase in phrases])
+def is_blocked(keywords: Sequence[str] = BLOCK_KEYWORDS) -> Column:
+    """Whether ``html`` shows a block notice anywhere."""
+    return mentions(F.col("html"), keywords)
 
 
 def block_keyword(keywords: Sequence[str] = BLOCK_KEYWORDS) -> Column:
-    """The first of the lower-case ``keywords`` that occurs anywhere in ``html``; null if the page is not blocked."""
-
-    def first_in(source: Column) -> Column:
-        return F.coalesce(*[F.when(source.contains(keyword), keyword) for keyword in keywords])
-
-    # Going through a one-element array lower-cases the source once rather than once per keyword.
-    return F.transform(F.array(F.lower("html")), first_in)[0]
-
-
-def is_blocked() -> Column:
-    """Whether the page shows a block notice."""
-    return block_keyword().isNotNull()
+    """The first of the ``keywords`` that occurs in ``html``; null if the page is not blocked."""
+    first = F.coalesce(*[F.when(is_blocked([keyword]), keyword) for keyword in keywords])
+    return F.when(is_blocked(keywords), first)
 
 
 def may_show_result() -> Column:
     """Whether a page is FOUND provided that it has a name. No other page needs its markup read."""
-    return F.col("alert_text").isNull() & _contains_any(F.col("html"), RESULT_MARKERS)
+    return F.col("alert_text").isNull() & reduce(or_, map(F.col("html").contains, RESULT_MARKERS))
 
 
 def attempt_counts() -> Column:
@@ -61,75 +53,62 @@ def is_answer() -> Column:
     return non_empty("roll_no") & attempt_counts() & (F.col("outcome") != RETRY)
 
 
-def classified(pages: DataFrame, fields: Sequence[str] = (), rows: bool = False, ids: bool = False) -> DataFrame:
-    """Replace ``html`` by ``outcome``, the ``rule_no`` that gave it, ``name``, and what else ``with_markup`` is asked for.
+def classified(pages: DataFrame, *, fields: Sequence[str] = (), rows: bool = False, ids: bool = False) -> DataFrame:
+    """Add ``outcome``, the ``rule_no`` that gave it, ``name``, and what else ``with_markup`` is asked for.
 
     In order: 1, a pop-up says the roll number is unknown; 2, any other pop-up calls for a retry;
     3, a result with a name is FOUND; 4, the page says there is no result; 5, anything else is retried.
     Unless ``ids`` are wanted, the markup is read only of pages that may show a result.
     """
-    html, alert = F.col("html"), F.col("alert_text")
-    without_result = (
-        F.when(_contains_any(F.lower(alert), UNKNOWN_KEY_ALERTS), 1)
+    html, alert, named = F.col("html"), F.col("alert_text"), F.col("name") != ""
+    source, found = (html, named & may_show_result()) if ids else (F.when(may_show_result(), html), named)
+    rule = (
+        F.when(mentions(alert, UNKNOWN_KEY_ALERTS), 1)
         .when(alert.isNotNull(), 2)
-        .when(html.contains("No Result") | F.lower(html).contains("not found"), 4)
+        .when(found, 3)
+        .when(html.contains("No Result") | mentions(html, ["not found"]), 4)
         .otherwise(5)
     )
-    sifted = pages.withColumns({"rule_no": without_result, "_candidate": may_show_result()})
-    candidate, rule, fields = F.col("_candidate"), F.col("rule_no"), list(dict.fromkeys(["name", *fields]))
-    if rows or ids:
-        read = with_markup(sifted, html if ids else F.when(candidate, html), fields, rows, ids)
-    else:
-        read = with_fields(sifted, candidate, fields)
     return (
-        read.withColumn("rule_no", F.when(candidate & (F.col("name") != ""), 3).otherwise(rule))
-        .withColumn("outcome", F.when(rule == 3, FOUND).when(rule.isin(1, 4), NOT_FOUND).otherwise(RETRY))
-        .drop("html", "_candidate")
+        with_markup(pages, source, fields=list(dict.fromkeys(["name", *fields])), rows=rows, ids=ids)
+        .withColumn("rule_no", rule)
+        .withColumn("outcome", F.element_at(F.lit([NOT_FOUND, RETRY, FOUND, NOT_FOUND, RETRY]), F.col("rule_no")))
     )
 
 
 def page_scorecards(pages: DataFrame) -> DataFrame:
-    """All that ingest needs, from one pass over the sources: ``outcome``, block ``keyword``, and a result or else a stub."""
+    """All that ingest needs, from one pass over the sources: ``outcome``, block ``keyword``, and a result or stub."""
     found = F.col("outcome") == FOUND
     shown = {field: F.when(found, F.col(field)) for field in RESULT_FIELDS}
     shown["result_status"] = shown["result_status"].otherwise(NOT_REGISTERED)
-    read = with_page_marks(classified(pages.withColumn("keyword", block_keyword()), RESULT_FIELDS, rows=True))
-    cards = read.withColumns({**shown, "marks": F.when(found, F.col("marks")).otherwise(no_marks())})
-    return typed_fields(cards).drop("listed", "alert_text", "rule_no")
-
-
-def _deciding(name: str) -> Column:
-    """An aggregate for a column of the deciding page: the answer of the lowest attempt, then the first to arrive."""
-    return F.min_by(name, F.when(is_answer(), F.struct("attempt", "capture_id")))
+    shown["marks"] = F.when(found, F.col("marks")).otherwise(no_marks())
+    read = with_page_marks(classified(pages, fields=RESULT_FIELDS, rows=True))
+    return typed_fields(read.withColumns(shown)).select(
+        "capture_id", *RUN_KEY, "attempt", "captured_at", "outcome", block_keyword().alias("keyword"), *shown
+    )
 
 
-def settle_attempts(attempts: DataFrame, carried: Sequence[str] = (), *aggregates: Column) -> DataFrame:
-    """One row per run and key of classified pages, with the deciding page's ``outcome`` or else FAILED.
+def settle_attempts(attempts: DataFrame) -> DataFrame:
+    """Of classified pages, the deciding one of each run and key: the answer of the lowest attempt to arrive first.
 
-    ``capture_id``, ``attempt`` and the ``carried`` columns are the deciding page's. So is
-    ``captured_at``, which for FAILED is the time of the last try. Copies of a page change nothing.
+    A key without an answer keeps its latest page, with the ``outcome`` FAILED and neither
+    ``capture_id`` nor ``attempt``. Copies of a page change nothing.
     """
-    return (
-        attempts.where(non_empty("roll_no"))
-        .groupBy(*RUN_KEY)
-        .agg(
-            F.coalesce(_deciding("outcome"), F.lit(FAILED)).alias("outcome"),
-            *[_deciding(name).alias(name) for name in ["capture_id", "attempt", *carried]],
-            F.coalesce(_deciding("captured_at"), F.max("captured_at")).alias("captured_at"),
-            *aggregates,
-        )
+    answer = is_answer()
+    tries = attempts.where(non_empty("roll_no")).withColumns(
+        {
+            "outcome": F.when(answer, F.col("outcome")).otherwise(FAILED),
+            "capture_id": F.when(answer, F.col("capture_id")),
+            "attempt": F.when(answer, F.col("attempt")),
+        }
     )
-
-
-def settled_scorecards(attempts: DataFrame) -> DataFrame:
-    """``settle_attempts`` for ``page_scorecards``, keeping the deciding page's scorecard."""
-    return settle_attempts(attempts, [*RESULT_FIELDS, "marks"])
+    return first_per_key(tries, RUN_KEY, F.asc_nulls_last("attempt"), "capture_id", F.desc("captured_at"))
 
 
 def first_answers(answers: DataFrame, results_first: bool = False) -> DataFrame:
-    """Per key, the FOUND or NOT_FOUND row whose page arrived first; with ``results_first``, a FOUND one if there is any."""
-    order = F.struct(F.col("outcome") != FOUND, "capture_id") if results_first else "capture_id"
-    return first_per_key(answers.where(F.col("outcome").isin(FOUND, NOT_FOUND)), KEY, order)
+    """Per key the FOUND or NOT_FOUND page that arrived first; with ``results_first``, a FOUND one if there is any."""
+    preference = [F.col("outcome") != FOUND] if results_first else []
+    return first_per_key(answers.where(F.col("outcome").isin(FOUND, NOT_FOUND)), KEY, *preference, "capture_id")
 
 
 def skip_entries(settled: DataFrame) -> DataFrame:
@@ -141,11 +120,12 @@ def skip_entries(settled: DataFrame) -> DataFrame:
 
 
 def unusable_pages(attempts: DataFrame) -> DataFrame:
-    """Of ``page_scorecards``, those without a roll number (``reason`` NO_KEY) and the blocked that are no answer (BLOCKED).
+    """Of ``page_scorecards``, those without a roll number (``reason`` NO_KEY) and the BLOCKED that are no answer.
 
     ``capture_id`` leads to the source. It is not copied, because it may name a student's parent.
     """
     keyless = ~non_empty("roll_no")
+    reason = F.when(keyless, "NO_KEY").otherwise("BLOCKED")
     return attempts.where(keyless | (F.col("keyword").isNotNull() & ~is_answer())).select(
-        "capture_id", *RUN_KEY, "attempt", "captured_at", "keyword", F.when(keyless, "NO_KEY").otherwise("BLOCKED").alias("reason")
+        "capture_id", *RUN_KEY, "attempt", "captured_at", "keyword", reason.alias("reason")
     )

@@ -5,11 +5,12 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scoreloom.functions.text import mentions
 from scoreloom.pages import audits, extract
-from scoreloom.pages.outcomes import block_keyword, classified, settle_attempts
-from scoreloom.sinks.output import Output
+from scoreloom.pages.outcomes import block_keyword, classified, is_blocked, settle_attempts
 from scoreloom.schemas import RUN_KEY
 from scoreloom.session import run_together
+from scoreloom.sinks.output import Output
 from scoreloom.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -49,13 +50,12 @@ def blocked_page_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     A quarantined page keeps its source unless that names a student's parent.
     """
     pages, output = Tables(spark, data_dir).read("captured_pages"), Output.fresh(spark, "blocked-pages")
-    names_parent = F.lower("html").contains(extract.PARENT_LABEL.lower())
-    flagged = pages.withColumns({"keyword": block_keyword(), "html": F.when(~names_parent, F.col("html"))})
+    html = F.col("html")
+    harmless_source = F.when(~mentions(html, [extract.PARENT_LABEL]), html)
+    notices = pages.where(is_blocked()).withColumns({"keyword": block_keyword(), "html": harmless_source})
     captures = pages.select("capture_id", "run_id", "roll_no").distinct()
     blocked, total = run_together(
-        spark,
-        lambda: output.quarantine("blocked_pages", flagged.where(F.col("keyword").isNotNull()), ["capture_id"]),
-        captures.count,
+        spark, lambda: output.quarantine("blocked_pages", notices, ["capture_id"]), captures.count
     )
     log.info("%d pages are blocked and %d are clean.", blocked.row_count, total - blocked.row_count)
     return captures.join(blocked.read().select("capture_id", "keyword"), "capture_id", "left").select(
@@ -65,9 +65,10 @@ def blocked_page_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attempt_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of each run's attempts at a roll number, five attempts being allowed."""
-    attempts = classified(Tables(spark, data_dir).pages())
-    distinct_attempts = attempts.select(*RUN_KEY, "capture_id", "attempt", "captured_at", "outcome").distinct()
-    return settle_attempts(distinct_attempts, (), F.count("*").alias("page_count")).drop("captured_at")
+    tables = Tables(spark, data_dir)
+    counts = tables.read("captured_pages").groupBy(RUN_KEY).agg(F.count_distinct("capture_id").alias("page_count"))
+    settled = settle_attempts(classified(tables.pages()))
+    return settled.select(*RUN_KEY, "outcome", "capture_id", "attempt").join(counts, RUN_KEY)
 
 
 def attempt_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,8 +78,7 @@ def attempt_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_identity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stale pages: results that would be filed under one roll number but show another."""
-    tables = Tables(spark, data_dir)
-    return audits.misfiled_pages(tables.pages())
+    return audits.misfiled_pages(Tables(spark, data_dir).pages())
 
 
 def unknown_grade_audit(spark: SparkSession, data_dir: str) -> DataFrame:

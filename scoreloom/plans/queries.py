@@ -5,6 +5,7 @@ there. To keep the output somewhere else, call the job itself with an ``Output``
 """
 
 from datetime import timedelta
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,18 +13,18 @@ from pyspark.sql import functions as F
 from scoreloom.functions.names import cohort_folder
 from scoreloom.functions.results import failed_subjects, grade_listing, subject_count
 from scoreloom.functions.text import null_if_empty
-from scoreloom.operators.joins import broadcast_if_small
+from scoreloom.operators.joins import join_summary
 from scoreloom.pages.outcomes import classified, settle_attempts, skip_entries
 from scoreloom.plans.export import export_class_workbooks
 from scoreloom.plans.loading import ingest_pages, load_sheets, merge_queue, upsert_latest
-from scoreloom.sinks.output import Output
 from scoreloom.plans.result_run import run_results
-from scoreloom.records.scorecards import read_scorecards
+from scoreloom.records.scorecards import arrival_span, read_scorecards
 from scoreloom.records.sheets import sheet_records, unreadable_sheet_parts
 from scoreloom.reports.results import with_rank
 from scoreloom.reports.wide import with_subject_columns
 from scoreloom.schemas import COHORT, KEY, RESULT_FIELDS, RUN_KEY
 from scoreloom.session import checkpointed
+from scoreloom.sinks.output import Output
 from scoreloom.sinks.sheet_files import write_sheet_files
 from scoreloom.sinks.skip_log import append_skips, read_skip_log
 from scoreloom.sources.sheet_files import read_sheet_files
@@ -38,11 +39,8 @@ def result_run_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the main job; return every stored record with its origin, rank and failed subjects."""
     output = Output.fresh(spark, "result-run")
     run_results(Tables(spark, data_dir), output)
-    return (
-        output.reports()
-        .read("results")
-        .select(*KEY, "origin", "rank", *RESULT_FIELDS, subject_count().alias("subjects"), failed_subjects().alias("failed_subjects"))
-    )
+    from_marks = [subject_count().alias("subjects"), failed_subjects().alias("failed_subjects")]
+    return output.reports().read("results").select(*KEY, "origin", "rank", *RESULT_FIELDS, *from_marks)
 
 
 def page_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,21 +57,22 @@ def resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     time = F.unix_micros("captured_at")
     spans = tables.read("captured_pages").groupBy("run_id").agg((F.min(time) + F.max(time)).alias("twice_midpoint"))
     pages = tables.pages()
-    before_stop = pages.join(broadcast_if_small(spans), "run_id").where(time * 2 <= F.col("twice_midpoint"))
+    before_stop = join_summary(pages, spans, ["run_id"]).where(time * 2 <= F.col("twice_midpoint"))
 
     ingest_pages(before_stop.select(pages.columns), output)
     version_at_stop = output.store().version
     ingest_pages(pages, output)
 
-    session = F.when(F.col("version") <= version_at_stop, 1).otherwise(2)
-    return output.store().read().select(*KEY, session.alias("session"), "run_id", "capture_id", "outcome", "result_status")
+    session = F.when(F.col("version") <= version_at_stop, 1).otherwise(2).alias("session")
+    return output.store().read().select(*KEY, session, "run_id", "capture_id", "outcome", "result_status")
 
 
 def sheet_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the saved sheets into a store; return every student row they hold, repeated keys included."""
     sheet_rows = Tables(spark, data_dir).read("sheet_rows")
     load_sheets(sheet_rows, Output.fresh(spark, "sheet-reload"))
-    return sheet_records(sheet_rows).select("sheet_id", "row_no", *KEY, *RESULT_FIELDS, subject_count().alias("subjects"))
+    reloaded = sheet_records(sheet_rows)
+    return reloaded.select("sheet_id", "row_no", *KEY, *RESULT_FIELDS, subject_count().alias("subjects"))
 
 
 def cumulative_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,11 +85,14 @@ def cumulative_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_result_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the queue, some runs at a time, to a table in which newer and real results replace older ones and stubs."""
+    """Apply the queue, load by load, to a table in which newer and real results replace older ones and stubs."""
     tables, output = Tables(spark, data_dir), Output.fresh(spark, "latest-results")
-    load_of_run = F.pmod(F.xxhash64("run_id"), F.lit(UPSERT_LOADS))
-    for load in range(UPSERT_LOADS):
-        upsert_latest(tables.read("result_records").where(load_of_run == load), tables.read("marks"), output)
+    records, marks = tables.read("result_records"), tables.read("marks")
+    first, last = arrival_span(records)
+    cuts = [first + (last + 1 - first) * load // UPSERT_LOADS for load in range(UPSERT_LOADS + 1)]
+    for start, end in pairwise(cuts):
+        in_load = F.col("arrival_seq").between(start, end - 1)
+        upsert_latest(records.where(in_load), marks.where(in_load), output)
     return output.store().read().select(*KEY, "arrival_seq", "result_status", "sgpa", grade_listing().alias("grades"))
 
 
@@ -113,15 +115,20 @@ def report_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     results = (
         reports.read("results")
         .groupBy(*COHORT)
-        .agg(F.count("*").alias("result_rows"), F.sum(subject_count()).alias("grade_cells"), F.min_by("roll_no", "rank").alias("top_roll_no"))
+        .agg(
+            F.count("*").alias("result_rows"),
+            F.sum(subject_count()).alias("grade_cells"),
+            F.min_by("roll_no", "rank").alias("top_roll_no"),
+        )
     )
+    sizes = ["result_rows", "subject_rows", "backlog_rows", "grade_cells"]
     return (
         reports.read("summary")
         .join(results, COHORT)
         .join(row_counts("subjects", "subject_rows"), COHORT, "left")
         .join(row_counts("backlog", "backlog_rows"), COHORT, "left")
-        .fillna(0, ["subject_rows", "backlog_rows"])
-        .select(*COHORT, "title", "result_rows", "subject_rows", "backlog_rows", "grade_cells", "passed", "pass_pct", "avg_sgpa", "top_roll_no")
+        .fillna(0, sizes)
+        .select(*COHORT, "title", *sizes, "passed", "pass_pct", "avg_sgpa", "top_roll_no")
     )
 
 
@@ -146,7 +153,10 @@ def incremental_report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         reports.read("results")
         .join(before, KEY, "left")
         .groupBy(*COHORT)
-        .agg(F.count("rank_before").alias("total_before"), F.count_if(F.col("rank") != F.col("rank_before")).alias("moved"))
+        .agg(
+            F.count("rank_before").alias("total_before"),
+            F.count_if(F.col("rank") != F.col("rank_before")).alias("moved"),
+        )
     )
     return (
         reports.read("summary")
@@ -178,12 +188,14 @@ def sheet_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def workbook_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the class workbooks and read the records back from their Results sheets; ranks are within the class."""
     output = Output.fresh(spark, "workbook-round-trip")
-    export_class_workbooks(read_scorecards(spark, data_dir), Tables(spark, data_dir).grade_points(), output.path("workbooks"))
-    return _records_as_saved(read_workbooks(spark, output.path("workbooks")), output)
+    folder = output.path("workbooks")
+    export_class_workbooks(read_scorecards(spark, data_dir), Tables(spark, data_dir).grade_points(), folder)
+    return _records_as_saved(read_workbooks(spark, folder), output)
 
 
 def _records_as_saved(sheet_rows: DataFrame, output: Output) -> DataFrame:
     """The records of files that nobody has edited, so that a roll number or name is taken letter for letter."""
     sheet_rows = checkpointed(sheet_rows)
     output.quarantine("sheet_files", unreadable_sheet_parts(sheet_rows, null_if_empty), ["sheet_id", "row_no"])
-    return sheet_records(sheet_rows, null_if_empty).select(*KEY, "rank", *RESULT_FIELDS, grade_listing().alias("grades"))
+    reloaded = sheet_records(sheet_rows, null_if_empty)
+    return reloaded.select(*KEY, "rank", *RESULT_FIELDS, grade_listing().alias("grades"))

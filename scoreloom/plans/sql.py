@@ -14,7 +14,9 @@ LATEST_RESULT_UPSERT = f"""
 WITH {KEPT_TABLES},
 current AS (
     SELECT * FROM typed WHERE roll_no <> ''
-    QUALIFY row_number() OVER (PARTITION BY program, semester, roll_no ORDER BY {IS_STUB}, captured_at DESC, arrival_seq DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY program, semester, roll_no ORDER BY {IS_STUB}, captured_at DESC, arrival_seq DESC
+    ) = 1
 )
 SELECT program, semester, roll_no, arrival_seq, result_status, sgpa, {_GRADE_LISTING} AS grades
 FROM current LEFT JOIN graded USING (arrival_seq) GROUP BY 1, 2, 3, 4, 5, 6
@@ -42,11 +44,14 @@ final AS (
 ),
 ranked AS (
     SELECT *, {COHORT_RANK} AS rank_after,
-           row_number() OVER (PARTITION BY program, semester, recent ORDER BY sgpa DESC NULLS LAST, roll_no) AS rank_before
+           row_number() OVER (PARTITION BY program, semester, recent ORDER BY sgpa DESC NULLS LAST, roll_no)
+               AS rank_before
     FROM final
 )
-SELECT program, semester, count(*) FILTER (NOT recent) AS total_before, count(*) AS total_after, bool_or(recent) AS refreshed,
-       count(*) FILTER ({STATUS_PASSES}) AS passed_after, count(*) FILTER (NOT recent AND rank_before <> rank_after) AS moved
+SELECT program, semester, count(*) FILTER (NOT recent) AS total_before, count(*) AS total_after,
+       bool_or(recent) AS refreshed,
+       count(*) FILTER ({STATUS_PASSES}) AS passed_after,
+       count(*) FILTER (NOT recent AND rank_before <> rank_after) AS moved
 FROM ranked GROUP BY ALL
 """
 
@@ -63,8 +68,13 @@ WORKBOOK_ROUND_TRIP = f"SELECT * REPLACE ({_CLASS_RANK} AS rank) FROM ({SHEET_RO
 # What ``class_workbook_export`` returns, but for the paths.
 WORKBOOK_CONTENTS = f"""
 WITH {KEPT_TABLES},
-codes AS (SELECT program, semester, left(roll_no, 8) AS class_code, count(DISTINCT subject_code) AS codes FROM kept_marks GROUP BY ALL)
+codes AS (
+    SELECT program, semester, left(roll_no, 8) AS class_code, count(DISTINCT subject_code) AS codes FROM kept_marks
+    GROUP BY ALL
+)
 SELECT program, semester, class_code, count(*) AS students, coalesce(max(codes), 0) AS subject_columns,
-       count(*) FILTER ({STATUS_PASSES}) AS passed, count(*) FILTER (backlog) AS backlog_rows, arg_min(roll_no, rank) AS top_roll_no
-FROM (SELECT *, left(roll_no, 8) AS class_code FROM cards) LEFT JOIN codes USING (program, semester, class_code) GROUP BY 1, 2, 3
+       count(*) FILTER ({STATUS_PASSES}) AS passed, count(*) FILTER (backlog) AS backlog_rows,
+       arg_min(roll_no, rank) AS top_roll_no
+FROM (SELECT *, left(roll_no, 8) AS class_code FROM cards) LEFT JOIN codes USING (program, semester, class_code)
+GROUP BY 1, 2, 3
 """

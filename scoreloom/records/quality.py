@@ -4,14 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoreloom.functions.numbers import decimal_number
-from scoreloom.functions.results import clean_grade, GRADES, is_stub
+from scoreloom.functions.results import GRADES, clean_grade, is_stub
 from scoreloom.functions.text import non_empty, single_spaced, stripped, tidy, tidy_upper
+from scoreloom.operators.joins import join_salted, join_summary
 from scoreloom.records.scorecards import typed_fields, with_marks
 from scoreloom.schemas import KEY, RESULT_FIELDS
 from scoreloom.session import checkpointed
 
-CAPTURES_PER_SHARE = 10_000
-
 
 def validate_records(records: DataFrame, marks: DataFrame, programs: DataFrame) -> DataFrame:
     """Every queued record, typed, with its ``problems`` as a comma-separated list that is empty if it has none."""
@@ -21,11 +20,12 @@ def validate_records(records: DataFrame, marks: DataFrame, programs: DataFrame)
 
     known_grade = F.coalesce(clean_grade().isin(*GRADES), F.lit(False))
     mark_checks = marks.groupBy("arrival_seq").agg(F.bool_and(known_grade).alias("grades_known"))
-    flagged = records.withColumns({"no_key": ~non_empty("roll_no"), "bad_sgpa": unreadable("sgpa"), "bad_cgpa": unreadable("cgpa")})
+    flags = {"no_key": ~non_empty("roll_no"), "bad_sgpa": unreadable("sgpa"), "bad_cgpa": unreadable("cgpa")}
     checked = (
-        typed_fields(flagged)
+        typed_fields(records.withColumns(flags))
         .join(programs.select("program", F.lit(True).alias("program_known")), "program", "left")
-        .dropDuplicates(["arrival_seq"])
+        .select("arrival_seq", *RESULT_FIELDS, *flags, "program_known")
+        .distinct()
         .join(mark_checks, "arrival_seq", "left")
     )
     problems = {
@@ -47,33 +47,31 @@ def keyless_records(records: DataFrame) -> DataFrame:
 
 
 def orphan_marks(marks: DataFrame, records: DataFrame) -> DataFrame:
-    """The marks whose record never reached the queue."""
+    """The marks whose record never reached the queue. Few records are lost, so the marks need no shuffle."""
     arrived = records.select("arrival_seq").distinct()
-    return marks.join(arrived, "arrival_seq", "left_anti").withColumn("reason", F.lit("NO_RECORD"))
+    lost = marks.select("arrival_seq").distinct().join(arrived, "arrival_seq", "left_anti")
+    return join_summary(marks, lost, ["arrival_seq"]).withColumn("reason", F.lit("NO_RECORD"))
 
 
 def discarded_differences(records: DataFrame, marks: DataFrame) -> DataFrame:
     """Each field and grade in which a later capture of a key differs from the kept one, compared as clean text.
 
-    Keys captured only once, which are most, drop out before their marks are joined. The kept record
-    of a key with very many captures is copied, so that several tasks share the comparisons.
+    Keys captured only once, which are most, drop out before their marks are joined. The
+    comparisons for a key with very many captures are shared among all tasks.
     """
     keyed = records.where(non_empty("roll_no"))
     recaptured = (
         keyed.groupBy(*KEY)
-        .agg(
-            F.min("arrival_seq").alias("kept_seq"),
-            F.max("arrival_seq").alias("last_seq"),
-            F.ceil(F.count("*") / CAPTURES_PER_SHARE).alias("shares"),
-        )
+        .agg(F.min("arrival_seq").alias("kept_seq"), F.max("arrival_seq").alias("last_seq"))
         .where(F.col("kept_seq") < F.col("last_seq"))
         .drop("last_seq")
     )
-    cleaned = keyed.select("arrival_seq", *KEY, *[tidy_upper(field).alias(field) for field in RESULT_FIELDS])
-    captures = checkpointed(with_marks(cleaned.join(recaptured, KEY).dropDuplicates(["arrival_seq"]), marks))
+    cleaned = join_salted(keyed.select("arrival_seq", *KEY, *RESULT_FIELDS), recaptured, KEY).withColumns(
+        {field: tidy_upper(field) for field in RESULT_FIELDS}
+    )
+    captures = checkpointed(with_marks(cleaned.dropDuplicates(["arrival_seq"]), marks))
     is_kept = F.col("arrival_seq") == F.col("kept_seq")
-    every_share = F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share")
-    kept = captures.where(is_kept).select("kept_seq", every_share, F.struct(*RESULT_FIELDS, "marks").alias("kept"))
+    kept = captures.where(is_kept).select("kept_seq", F.struct(*RESULT_FIELDS, "marks").alias("kept"))
 
     def item(field: str, code: Column, kept_value: Column, later_value: Column) -> Column:
         return F.struct(
@@ -90,9 +88,7 @@ def discarded_differences(records: DataFrame, marks: DataFrame) -> DataFrame:
         lambda code, kept_grade, later_grade: item("grade", code, kept_grade, later_grade),
     )
     return (
-        captures.where(~is_kept)
-        .withColumn("share", F.pmod(F.xxhash64("arrival_seq"), "shares"))
-        .join(kept, ["kept_seq", "share"])
+        join_salted(captures.where(~is_kept), kept, ["kept_seq"])
         .select("arrival_seq", *KEY, "kept_seq", F.inline(F.concat(fields, F.map_values(grades))))
         .where(~F.col("kept_value").eqNullSafe(F.col("later_value")))
         .select("arrival_seq", "field", "subject_code", *KEY, "kept_seq", "kept_value", "later_value")
@@ -101,21 +97,20 @@ def discarded_differences(records: DataFrame, marks: DataFrame) -> DataFrame:
 
 def conflicting_names(records: DataFrame) -> DataFrame:
     """Roll numbers that appear under several names, the usual name, and how far the others stray from it."""
-    variants = (
+    variants = checkpointed(
         records.where(non_empty("roll_no"))
         .select("arrival_seq", "roll_no", single_spaced(tidy_upper("name")).alias("name"))
         .where(F.col("name").isNotNull())
         .groupBy("roll_no", "name")
         .agg(F.count_distinct("arrival_seq").alias("records"))
     )
-    variants = checkpointed(variants)
     conflicts = (
         variants.groupBy("roll_no")
         .agg(F.count("*").alias("variants"), F.min_by("name", F.struct(-F.col("records"), "name")).alias("usual_name"))
         .where(F.col("variants") > 1)
     )
     return (
-        variants.join(conflicts, "roll_no")
+        join_salted(variants, conflicts, ["roll_no"])
         .groupBy("roll_no", "variants", "usual_name")
         .agg(F.sum("records").alias("record_count"), F.max(F.levenshtein("usual_name", "name")).alias("max_distance"))
         .select("roll_no", "record_count", "variants", "usual_name", "max_distance")

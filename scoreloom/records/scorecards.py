@@ -60,6 +60,14 @@ def with_marks(records: DataFrame, marks: DataFrame, only_grades: Sequence[str]
     return records.join(per_record, "arrival_seq", "left").withColumn("marks", F.coalesce("marks", no_marks()))
 
 
+def arrival_span(records: DataFrame) -> tuple[int, int]:
+    """The lowest and highest ``arrival_seq`` of some records; (0, 0) if there are none.
+
+    Marks are written in order of arrival, so a filter on this span lets their scan skip most files.
+    """
+    return tuple(records.agg(F.zeroifnull(F.min("arrival_seq")), F.zeroifnull(F.max("arrival_seq"))).first())
+
+
 def long_marks(cards: DataFrame, *columns: Column | str) -> DataFrame:
     """One row per mark of the scorecards: ``columns``, then ``subject_code`` and ``grade``."""
     # With a plain inline Spark adds a filter for empty arrays, and computes derived marks twice for it.

@@ -38,7 +38,10 @@ cards AS (
 SHEET_TABLES = f"""
 headers AS (
     SELECT sheet_id, header, min(position) AS position
-    FROM (SELECT sheet_id, unnest(cells) AS header, generate_subscripts(cells, 1) AS position FROM sheet_rows WHERE row_no = 2)
+    FROM (
+        SELECT sheet_id, unnest(cells) AS header, generate_subscripts(cells, 1) AS position
+        FROM sheet_rows WHERE row_no = 2
+    )
     WHERE {stripped("header")} <> '' GROUP BY ALL
 ),
 sheet_values AS (
@@ -55,14 +58,16 @@ sheet_records AS (
            max({number("value")}) FILTER (header = 'SGPA') AS sgpa,
            max({number("value")}) FILTER (header = 'CGPA') AS cgpa,
            count(*) FILTER (is_subject) AS subjects,
-           coalesce(string_agg(header, ', ' ORDER BY header) FILTER (is_subject AND upper(value) = 'F'), '') AS failed_subjects
+           coalesce(string_agg(header, ', ' ORDER BY header) FILTER (is_subject AND upper(value) = 'F'), '')
+               AS failed_subjects
     FROM sheet_values GROUP BY sheet_id, row_no, program, semester HAVING roll_no IS NOT NULL
 )"""
 
 # Common table expressions: the above, and the store that sheets and then the queue fill.
 STORE_TABLES = f"""{KEPT_TABLES}, {SHEET_TABLES},
 stored AS (
-    SELECT program, semester, roll_no, origin, sheet_id, arrival_seq, name, result_status, sgpa, cgpa, subjects, failed_subjects
+    SELECT program, semester, roll_no, origin, sheet_id, arrival_seq, name, result_status, sgpa, cgpa, subjects,
+           failed_subjects
     FROM (SELECT *, 'sheet' AS origin FROM sheet_records UNION ALL BY NAME SELECT *, 'queue' AS origin FROM cards)
     QUALIFY row_number() OVER (PARTITION BY program, semester, roll_no ORDER BY sheet_id NULLS LAST, row_no) = 1
 )"""
@@ -103,7 +108,8 @@ later AS (
     FROM typed JOIN kept USING (program, semester, roll_no) WHERE typed.arrival_seq <> kept.arrival_seq
 ),
 sides AS (
-    SELECT later.*, field, subject_code, value AS kept_text, NULL AS later_text FROM later JOIN items ON items.arrival_seq = kept_seq
+    SELECT later.*, field, subject_code, value AS kept_text, NULL AS later_text
+    FROM later JOIN items ON items.arrival_seq = kept_seq
     UNION ALL
     SELECT later.*, field, subject_code, NULL, value FROM later JOIN items USING (arrival_seq)
 )
@@ -128,7 +134,8 @@ encoded AS (
     FROM compared
 )
 SELECT roll_no, sum(records)::BIGINT AS record_count, count(*) AS variants, usual_name,
-       max(levenshtein(translate(variant, alphabet, bytes), translate(usual_name, alphabet, bytes)))::INT AS max_distance
+       max(levenshtein(translate(variant, alphabet, bytes), translate(usual_name, alphabet, bytes)))::INT
+           AS max_distance
 FROM encoded GROUP BY ALL HAVING variants > 1
 """
 

@@ -18,7 +18,8 @@ from scoreloom.functions.results import (
     status_passes,
     subjects_graded,
 )
-from scoreloom.operators.ordering import top_per_group, with_position
+from scoreloom.operators.dedup import top_per_group
+from scoreloom.operators.ordering import with_position
 from scoreloom.records.scorecards import long_marks
 from scoreloom.schemas import COHORT, KEY, RESULT_FIELDS
 

@@ -1,6 +1,14 @@
 """The results of ``queries`` stated in DuckDB SQL."""
 
-from scoreloom.functions.sql import IS_STUB, SPACE_CLASS, STATUS_FAILS, STATUS_PASSES, TITLE, rounded_mean, rounded_ratio
+from scoreloom.functions.sql import (
+    IS_STUB,
+    SPACE_CLASS,
+    STATUS_FAILS,
+    STATUS_PASSES,
+    TITLE,
+    rounded_mean,
+    rounded_ratio,
+)
 from scoreloom.records.sql import KEPT_TABLES
 
 RESULTS_RANKED = f"""
@@ -10,7 +18,8 @@ SELECT program, semester, roll_no, rank, name, result_status, sgpa, cgpa FROM ke
 
 RESULTS_GLOBAL_RANK = f"""
 WITH {KEPT_TABLES}
-SELECT program, semester, roll_no, sgpa, row_number() OVER (ORDER BY sgpa DESC NULLS LAST, roll_no, program, semester) AS rank
+SELECT program, semester, roll_no, sgpa,
+       row_number() OVER (ORDER BY sgpa DESC NULLS LAST, roll_no, program, semester) AS rank
 FROM kept
 """
 
@@ -36,14 +45,18 @@ SELECT program, semester, subject_code,
        count(*) OVER same_subject AS spellings,
        first_value(subject_code) OVER (same_subject ORDER BY students DESC, subject_code) AS usual_code
 FROM (SELECT program, semester, subject_code, count(*) AS students FROM kept_marks GROUP BY ALL)
-WINDOW same_subject AS (PARTITION BY program, semester, regexp_replace(upper(subject_code), '[{SPACE_CLASS}-]', '', 'g'))
+WINDOW same_subject AS (
+    PARTITION BY program, semester, regexp_replace(upper(subject_code), '[{SPACE_CLASS}-]', '', 'g')
+)
 """
 
 BATCH_SUMMARY = f"""
 WITH {KEPT_TABLES}
-SELECT program, semester, total, passed, total - passed AS failed, {rounded_ratio("100 * passed", "total")} AS pass_pct, avg_sgpa
+SELECT program, semester, total, passed, total - passed AS failed, {rounded_ratio("100 * passed", "total")} AS pass_pct,
+       avg_sgpa
 FROM (
-    SELECT program, semester, count(*) AS total, count(*) FILTER ({STATUS_PASSES}) AS passed, {rounded_mean("sgpa")} AS avg_sgpa
+    SELECT program, semester, count(*) AS total, count(*) FILTER ({STATUS_PASSES}) AS passed,
+           {rounded_mean("sgpa")} AS avg_sgpa
     FROM kept GROUP BY program, semester
 )
 """
@@ -91,7 +104,8 @@ cells AS (
            unnest([{TITLE}, rank::VARCHAR, roll_no, name, result_status, sgpa::VARCHAR, cgpa::VARCHAR]) AS text
     FROM kept
     UNION ALL
-    SELECT program, semester, 6 + dense_rank() OVER (PARTITION BY program, semester ORDER BY subject_code), subject_code, grade
+    SELECT program, semester, 6 + dense_rank() OVER (PARTITION BY program, semester ORDER BY subject_code),
+           subject_code, grade
     FROM kept_marks
 )
 SELECT program, semester, column_no, header, max(greatest(length(header), length(text)))::INT AS max_length,

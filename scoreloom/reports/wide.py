@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from scoreloom.functions.names import cohort_title, subject_identity
 from scoreloom.functions.numbers import clamp, plain_decimal
-from scoreloom.operators.joins import broadcast_if_small
+from scoreloom.operators.joins import join_summary
 from scoreloom.records.scorecards import long_marks
 from scoreloom.schemas import COHORT, SHEET_HEADERS, SUBJECT
 
@@ -22,10 +22,31 @@ MAX_WIDTH = 40
 
 
 def with_subject_columns(cards: DataFrame, by: Sequence[str] = COHORT) -> DataFrame:
-    """Add ``subject_codes``, the ascending subject columns of the sheet that each scorecard is on."""
-    codes = cards.select(*by, F.explode_outer("marks.subject_code").alias("subject_code"))
-    headers = codes.groupBy(*by).agg(F.sort_array(F.collect_set("subject_code")).alias("subject_codes"))
-    return cards.join(broadcast_if_small(headers), list(by))
+    """Add the subject columns of each scorecard's sheet: ``subject_codes``, ascending, and their ``column_numbers``.
+
+    Spark searches a map entry by entry, so the numbers are dealt by hash into an array of short maps.
+    """
+    codes = cards.select(*by, F.explode_outer("marks.subject_code").alias("code")).distinct()
+    bucket_count = F.sqrt(F.size("subject_codes")).cast("int") + 1
+
+    def numbers_in(bucket: Column) -> Column:
+        def entry(code: Column, index: Column) -> Column:
+            return F.when(F.pmod(F.hash(code), bucket_count) == bucket, F.struct(code, index + 1))
+
+        return F.map_from_entries(F.array_compact(F.transform("subject_codes", entry)))
+
+    headers = (
+        codes.groupBy(*by)
+        .agg(F.sort_array(F.collect_list("code")).alias("subject_codes"))
+        .withColumn("column_numbers", F.transform(F.sequence(F.lit(0), bucket_count - 1), numbers_in))
+    )
+    return join_summary(cards, headers, by)
+
+
+def column_number(code: Column) -> Column:
+    """The position from 1 of a subject among the columns that ``with_subject_columns`` has added."""
+    buckets = F.col("column_numbers")
+    return buckets[F.pmod(F.hash(code), F.size(buckets))][code]
 
 
 def fixed_cells() -> list[Column]:
@@ -45,7 +66,7 @@ def with_grade_cells(wide: DataFrame, separator: str, render: Callable[[Column],
 
     A student takes few of a cohort's subjects, so the empty cells between two grades are written in one step.
     """
-    positions = F.transform("marks.subject_code", lambda code: F.array_position("subject_codes", code))
+    positions = F.transform("marks.subject_code", column_number)
     stops = F.col("_stops")
 
     def cell(grade: Column, index: Column) -> Column:
@@ -53,7 +74,7 @@ def with_grade_cells(wide: DataFrame, separator: str, render: Callable[[Column],
 
     trailing = F.repeat(F.lit(separator), F.size("subject_codes") - F.element_at(stops, -1))
     return (
-        wide.withColumn("_stops", F.array_prepend(positions.cast("array<int>"), 0))
+        wide.withColumn("_stops", F.array_prepend(positions, 0))
         .withColumn("grade_cells", F.concat(F.array_join(F.transform("marks.grade", cell), ""), trailing))
         .drop("_stops")
     )

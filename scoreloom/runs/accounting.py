@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from scoreloom.functions.results import is_stub
 from scoreloom.functions.text import non_empty
+from scoreloom.operators.joins import join_salted
 from scoreloom.pages.outcomes import FAILED, NOT_FOUND, SKIP_REASONS
 from scoreloom.records.scorecards import typed_fields
 from scoreloom.runs.ranges import checked_requests, requested_program
@@ -39,8 +40,8 @@ def reconcile(requested: DataFrame, records: DataFrame, skips: DataFrame, pages:
     first_stored = records.groupBy(*KEY).agg(F.min("captured_at").alias("stored_at"))
     untraced = F.when(F.col("stored_at") < F.col("started_at"), "ALREADY_STORED").otherwise("UNACCOUNTED")
     return (
-        requested.join(traces, own, "left")
-        .join(first_stored, KEY, "left")
+        join_salted(requested, first_stored, KEY, "left")
+        .join(traces, own, "left")
         .select(
             "run_id",
             "idx",
@@ -61,7 +62,8 @@ def outcome_counts(key_ranges: DataFrame, records: DataFrame, skips: DataFrame)
         .agg(F.count_if(~F.col("stub")).alias("captured"), F.count_if("stub").alias("stubs"))
     )
     reason = F.coalesce("reason", F.lit(""))
-    no_result, gave_up, no_worker = reason == SKIP_REASONS[NOT_FOUND], reason == SKIP_REASONS[FAILED], reason.startswith(WORKER_FAILURE)
+    no_result, gave_up = reason == SKIP_REASONS[NOT_FOUND], reason == SKIP_REASONS[FAILED]
+    no_worker = reason.startswith(WORKER_FAILURE)
     skipped = (
         skips.distinct()
         .groupBy("run_id")
@@ -78,7 +80,7 @@ def outcome_counts(key_ranges: DataFrame, records: DataFrame, skips: DataFrame)
 
 def never_captured(skips: DataFrame, key_ranges: DataFrame, records: DataFrame, min_runs: int = 2) -> DataFrame:
     """Keys that at least ``min_runs`` runs skipped and that have no record at all, with the latest reason."""
-    runs = key_ranges.where(F.col("semester").isNotNull()).select("run_id", requested_program().alias("program"), "semester")
+    runs = key_ranges.select("run_id", requested_program().alias("program"), "semester").dropna()
     latest_then_smallest = F.struct(-F.unix_micros("logged_at"), F.col("reason").isNull(), "reason")
     return (
         skips.where(non_empty("roll_no"))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scoreloom.functions.text import stripped
+from scoreloom.functions.text import null_if_empty, stripped
 
 # A line is "[HH:MM:SS] [source] message", and the start of the message gives its kind.
 LINE_PATTERN = r"\A\[(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\] \[(engine|Thread-[0-9]+)\] "
@@ -24,15 +24,17 @@ LINES_PER_BLOCK = 2**16
 def log_events(lines: DataFrame) -> DataFrame:
     """Each line with its ``kind``, ``second_of_day``, ``source``, ``roll_no`` and ``detail``; copies stay."""
     line, message, rest, kind = map(F.col, ["line", "message", "rest", "kind"])
-    source = F.when(line.rlike(LINE_PATTERN), F.regexp_extract(line, LINE_PATTERN, 1))
     hours, minutes, seconds = (F.substring(line, position, 2).cast("int") for position in (2, 5, 8))
     kind_of, rest_of = F.when(message.isNull(), "MALFORMED"), F.when(message.isNull(), None)
     for name, start in MESSAGE_STARTS.items():
         kind_of = kind_of.when(message.startswith(start), name)
         rest_of = rest_of.when(message.startswith(start), F.substr(message, F.lit(len(start) + 1)))
     names_both, colon = kind.isin("ERROR", "MERGE_FAILED"), F.instr(rest, ": ")
+    roll_no = F.when(kind.isin("START", "SUCCESS"), rest).when(names_both, F.substring_index(rest, ": ", 1))
+    detail = F.when(kind.isin("FATAL", "OTHER"), rest).when(names_both & (colon > 0), F.substr(rest, colon + 2))
     return (
-        lines.withColumn("source", source)
+        lines.withColumn("source", F.regexp_extract(line, LINE_PATTERN, 1))
+        .withColumn("source", null_if_empty("source"))
         .withColumn("message", F.substr(line, F.length("source") + len("[HH:MM:SS] [] ") + 1))
         .withColumns({"kind": kind_of.otherwise("OTHER"), "rest": rest_of.otherwise(message)})
         .select(
@@ -41,8 +43,8 @@ def log_events(lines: DataFrame) -> DataFrame:
             "kind",
             F.when(F.col("source").isNotNull(), hours * 3600 + minutes * 60 + seconds).alias("second_of_day"),
             "source",
-            F.when(kind.isin("START", "SUCCESS"), rest).when(names_both, F.substring_index(rest, ": ", 1)).alias("roll_no"),
-            F.when(kind.isin("FATAL", "OTHER"), rest).when(names_both & (colon > 0), F.substr(rest, colon + 2)).alias("detail"),
+            roll_no.alias("roll_no"),
+            detail.alias("detail"),
         )
     )
 
@@ -55,7 +57,8 @@ def _events_of_kind(lines: DataFrame, *kinds: str) -> DataFrame:
 
 def _seconds_taken(event: Column, following: Column) -> Column:
     """How long a START took if the worker's next event is its SUCCESS, even across midnight; else null."""
-    completed = (event["kind"] == "START") & (following["kind"] == "SUCCESS") & (event["roll_no"] == following["roll_no"])
+    same_student = event["roll_no"] == following["roll_no"]
+    completed = (event["kind"] == "START") & (following["kind"] == "SUCCESS") & same_student
     return F.when(completed, F.pmod(following["second_of_day"] - event["second_of_day"], F.lit(SECONDS_PER_DAY)))
 
 
@@ -73,7 +76,8 @@ def throughput(lines: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> Data
         log_events(lines.where(F.col("line").rlike(LINE_PATTERN)))
         .drop("detail")
         .distinct()
-        .withColumns({"block": F.floor(line_no / lines_per_block), "event": F.struct("kind", "roll_no", "second_of_day")})
+        .withColumn("block", F.floor(line_no / lines_per_block))
+        .withColumn("event", F.struct("kind", "roll_no", "second_of_day"))
         .withColumn("seconds", _seconds_taken(event, F.lead(event).over(in_block)))
         .groupBy(*worker, "block")
         .agg(
@@ -101,7 +105,7 @@ def throughput(lines: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> Data
 
 
 def signatures(lines: DataFrame) -> DataFrame:
-    """Errors grouped by their wording. Workers cut messages at 50 characters, so signatures do too; numbers become #."""
+    """Errors grouped by wording. Workers cut messages at 50 characters, so signatures do too; numbers become #."""
     wording = F.substring(F.coalesce("detail", F.lit("")), 1, SIGNATURE_LENGTH)
     first = F.min(F.struct("run_id", "line_no"))
     return (

@@ -60,8 +60,8 @@ def range_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of every roll number that a run requested."""
     tables = Tables(spark, data_dir)
-    requested = requested_keys(tables.read("key_ranges"))
-    return accounting.reconcile(requested, tables.read("result_records"), tables.read("skips"), tables.read("captured_pages"))
+    records, skips, pages = map(tables.read, ["result_records", "skips", "captured_pages"])
+    return accounting.reconcile(requested_keys(tables.read("key_ranges")), records, skips, pages)
 
 
 def run_outcome_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,7 +60,7 @@ def checked_requests(key_ranges: DataFrame) -> DataFrame:
             {
                 "width": F.when(prefix == "", 0).otherwise(F.col("width")),
                 "key_count": F.when(F.col("verdict") == ACCEPTED, last - first + 1).otherwise(0),
-                "prefix_differs": F.coalesce((prefix != "") & (end_prefix != "") & (prefix != end_prefix), F.lit(False)),
+                "prefix_differs": ((prefix != "") & (end_prefix != "") & (prefix != end_prefix)).eqNullSafe(True),
             }
         )
         .drop("end_prefix")
@@ -82,7 +82,8 @@ def requested_keys(key_ranges: DataFrame) -> DataFrame:
     widest, *narrower = BLOCK_LENGTHS
 
     def subdivided(blocks: DataFrame, length: int, step: int) -> DataFrame:
-        return blocks.withColumn("idx", F.explode(F.sequence(idx, F.least(idx + (length - 1), last_idx), F.lit(step).cast("long"))))
+        block_end = F.least(idx + (length - 1), last_idx)
+        return blocks.withColumn("idx", F.explode(F.sequence(idx, block_end, F.lit(step).cast("long"))))
 
     starts = F.when(last_idx >= 0, F.sequence(F.lit(0).cast("long"), last_idx, F.lit(widest)))
     blocks = checked_requests(key_ranges).withColumn("idx", F.explode(starts))

@@ -6,25 +6,30 @@ from scoreloom.records.sql import KEPT_TABLES, SHEET_TABLES
 # Common table expressions: the checked requests and their keys.
 REQUEST_TABLES = f"""
 typed_requests AS (
-    SELECT run_id, started_at, coalesce({tidy("program")}, 'B.Tech') AS program, semester, coalesce(threads, 2) AS threads,
+    SELECT run_id, started_at, coalesce({tidy("program")}, 'B.Tech') AS program, semester,
+           coalesce(threads, 2) AS threads,
            {stripped("start_key")} AS low, {stripped("end_key")} AS high
     FROM key_ranges
 ),
 requests AS (
     SELECT *,
-           coalesce(regexp_matches(low, '[A-Za-z][0-9]{{1,18}}$') AND regexp_matches(high, '[A-Za-z][0-9]{{1,18}}$'), false) AS lettered,
-           coalesce(regexp_full_match(low, '[0-9]{{1,18}}') AND regexp_full_match(high, '[0-9]{{1,18}}'), false) AS plain,
+           coalesce(regexp_matches(low, '[A-Za-z][0-9]{{1,18}}$') AND regexp_matches(high, '[A-Za-z][0-9]{{1,18}}$'),
+               false) AS lettered,
+           coalesce(regexp_full_match(low, '[0-9]{{1,18}}') AND regexp_full_match(high, '[0-9]{{1,18}}'),
+               false) AS plain,
            rtrim(low, '0123456789') AS prefix,
            try_cast(regexp_extract(low, '[0-9]+$') AS BIGINT) AS first_number,
            try_cast(regexp_extract(high, '[0-9]+$') AS BIGINT) AS last_number,
            CASE WHEN NOT (lettered OR plain) THEN 'BAD_KEYS' WHEN semester IS NULL THEN 'NO_SEMESTER'
-                WHEN threads < 1 THEN 'BAD_THREADS' WHEN last_number < first_number THEN 'EMPTY' ELSE 'OK' END AS verdict,
+                WHEN threads < 1 THEN 'BAD_THREADS' WHEN last_number < first_number THEN 'EMPTY'
+                    ELSE 'OK' END AS verdict,
            if(verdict = 'OK', last_number - first_number + 1, 0) AS key_count
     FROM typed_requests
 ),
 requested AS (
     SELECT run_id, idx, program, semester, threads, started_at,
-           prefix || if(lettered, repeat('0', length(low) - length(prefix || (first_number + idx))), '') || (first_number + idx) AS roll_no
+           prefix || if(lettered, repeat('0', length(low) - length(prefix || (first_number + idx))), '')
+               || (first_number + idx) AS roll_no
     FROM (SELECT *, unnest(range(key_count)) AS idx FROM requests)
 )"""
 
@@ -47,7 +52,9 @@ messages AS (
 log_events AS (
     SELECT run_id, line_no,
            CASE WHEN part.source = '' THEN 'MALFORMED' WHEN part.opening = '' THEN 'OTHER'
-                ELSE MAP {'P': 'START', 'S': 'SUCCESS', 'E': 'ERROR', 'M': 'MERGE_FAILED', 'F': 'FATAL'}[part.opening[1]] END AS kind,
+                WHEN part.opening = 'Processing roll: ' THEN 'START' WHEN part.opening = 'Success: ' THEN 'SUCCESS'
+                WHEN part.opening = 'Error for ' THEN 'ERROR' WHEN part.opening = 'FATAL: ' THEN 'FATAL'
+                ELSE 'MERGE_FAILED' END AS kind,
            epoch(try_cast(part.clock AS TIME))::INT AS second_of_day, nullif(part.source, '') AS source,
            CASE WHEN kind IN ('START', 'SUCCESS') THEN part.rest
                 WHEN kind IN ('ERROR', 'MERGE_FAILED') THEN split_part(part.rest, ': ', 1) END AS roll_no,
@@ -60,7 +67,8 @@ KEY_RANGE_GENERATE = f"WITH {REQUEST_TABLES} SELECT run_id, idx, program, semest
 
 RUN_PARAMETER_CHECK = f"""
 WITH {REQUEST_TABLES}
-SELECT run_id, program, semester, threads, verdict, key_count, lettered AND prefix <> rtrim(high, '0123456789') AS prefix_differs
+SELECT run_id, program, semester, threads, verdict, key_count,
+       lettered AND prefix <> rtrim(high, '0123456789') AS prefix_differs
 FROM requests
 """
 
@@ -89,12 +97,14 @@ RANGE_COVERAGE = f"""
 WITH {REQUEST_TABLES},
 openings AS (
     SELECT *, coalesce(first_number > 1 + max(last_number) OVER (
-        PARTITION BY program, semester, prefix ORDER BY first_number, run_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+        PARTITION BY program, semester, prefix ORDER BY first_number, run_id
+            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
     ), true) AS opens
     FROM requests WHERE key_count > 0
 ),
 blocks AS (
-    SELECT *, sum(opens::INT) OVER (PARTITION BY program, semester, prefix ORDER BY first_number, run_id) AS block FROM openings
+    SELECT *, sum(opens::INT) OVER (PARTITION BY program, semester, prefix ORDER BY first_number, run_id) AS block
+    FROM openings
 )
 SELECT program, semester, prefix, min(first_number) AS first_number, max(last_number) AS last_number, count(*) AS runs,
        max(last_number) - min(first_number) + 1 AS distinct_keys, sum(key_count)::BIGINT AS requested_keys
@@ -114,7 +124,8 @@ settled AS (
         ELSE 'UNACCOUNTED' END AS disposition
     FROM requested r
 )
-SELECT *, (SELECT min(reason) FROM skips s WHERE s.run_id = r.run_id AND s.roll_no = r.roll_no AND disposition = 'SKIPPED') AS reason
+SELECT *, (SELECT min(reason) FROM skips s WHERE s.run_id = r.run_id AND s.roll_no = r.roll_no
+            AND disposition = 'SKIPPED') AS reason
 FROM settled r
 """
 
@@ -123,7 +134,8 @@ WITH {REQUEST_TABLES}, {KEPT_TABLES},
 outcomes AS (
     SELECT run_id, if({IS_STUB}, 'stub', 'captured') AS outcome FROM typed
     UNION ALL
-    SELECT run_id, CASE WHEN reason = 'No result found on portal' THEN 'no result' WHEN reason = 'Failed after retries' THEN 'retries'
+    SELECT run_id, CASE WHEN reason = 'No result found on portal' THEN 'no result' WHEN reason = 'Failed after retries'
+                THEN 'retries'
                         WHEN reason LIKE 'Thread init failed%' THEN 'worker' ELSE 'other' END
     FROM (SELECT DISTINCT * FROM skips)
 )
@@ -153,7 +165,8 @@ timings AS (
     FROM log_events WHERE kind <> 'MALFORMED' WINDOW worker AS (PARTITION BY run_id, source ORDER BY line_no)
 )
 SELECT run_id, source, count(*) FILTER (kind = 'START') AS started, count(*) FILTER (kind = 'SUCCESS') AS succeeded,
-       count(*) FILTER (kind = 'ERROR') AS errors, count(taken) AS timed, avg(taken) AS mean_seconds, max(taken) AS max_seconds
+       count(*) FILTER (kind = 'ERROR') AS errors, count(taken) AS timed, avg(taken) AS mean_seconds,
+       max(taken) AS max_seconds
 FROM timings GROUP BY ALL HAVING started > 0
 """
 
@@ -168,7 +181,8 @@ FROM log_events WHERE kind IN ('ERROR', 'MERGE_FAILED', 'FATAL') GROUP BY ALL
 SILENT_LOSSES = f"""
 WITH {_EVENT_TABLES}
 SELECT run_id, roll_no, min(line_no) FILTER (kind = 'START') AS line_no,
-       CASE WHEN bool_or(kind = 'ERROR') THEN 'ERROR' WHEN bool_or(kind = 'SUCCESS') THEN 'LOST_AFTER_SUCCESS' ELSE 'DROPPED' END AS cause,
+       CASE WHEN bool_or(kind = 'ERROR') THEN 'ERROR' WHEN bool_or(kind = 'SUCCESS') THEN 'LOST_AFTER_SUCCESS'
+            ELSE 'DROPPED' END AS cause,
        first(detail ORDER BY line_no) FILTER (kind = 'ERROR') AS detail
 FROM log_events ANTI JOIN result_records USING (run_id, roll_no) ANTI JOIN skips USING (run_id, roll_no)
 GROUP BY run_id, roll_no HAVING bool_or(kind = 'START')

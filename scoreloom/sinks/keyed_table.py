@@ -1,7 +1,7 @@
 """A Parquet table with one row per key, into which loads are merged.
 
-A merge appends only the rows that are new or better. A better row names the version it replaces,
-and reading leaves the replaced rows out, so one changed record never rewrites a cohort.
+A merge is a join that appends only the rows that are new or better. A better row names the version
+it replaces, and reading leaves the replaced rows out, so one changed record never rewrites a cohort.
 """
 
 from collections.abc import Collection, Mapping, Sequence
@@ -14,35 +14,47 @@ from pyspark.sql.types import StructType
 
 from scoreloom.functions.names import cohort_folder
 from scoreloom.operators.joins import counted_keys, few_keys
-from scoreloom.schemas import COHORT
 from scoreloom.session import checkpointed, run_together
 from scoreloom.sinks.manifest import Manifest
 
+ALL_COHORTS = "all"
+
 
 @dataclass(frozen=True)
 class MergeCounts:
-    """What a merge did with the keys it was offered."""
+    """How many keys a merge added, and how many it gave a new row."""
 
     inserted: int = 0
     replaced: int = 0
-    ignored: int = 0
 
 
 class KeyedTable:
     """Rows under ``<folder>/<name>``, each with the ``version`` of the table that brought it.
 
-    A table whose key begins with the cohort has a folder per cohort, and a merge then reads only
-    the cohorts that it is offered.
+    With ``by_cohort`` there is a folder per cohort. ``remembered`` names the columns of a replaced
+    row that its successor keeps, in the struct ``replaced``.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, key: Sequence[str], name: str = "rows"):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        key: Sequence[str],
+        *,
+        name: str = "rows",
+        by_cohort: bool = False,
+        remembered: Sequence[str] = (),
+    ):
         self.spark = spark
         self.manifest = Manifest(spark, folder)
         self.name = name
         self.key = list(key)
-        self.columns = StructType.fromDDL(schema).names
-        self._stored_schema = StructType.fromDDL(f"{schema}, version int, replaces int")
-        self._by_cohort = self.key[: len(COHORT)] == COHORT
+        versioned = StructType.fromDDL(f"{schema}, version int")
+        self.columns = versioned.names[:-1]
+        self._replaced_type = StructType([versioned[column] for column in (*remembered, "version")])
+        self._stored_schema = versioned.add("replaced", self._replaced_type)
+        self._by_cohort = by_cohort
 
     @property
     def version(self) -> int:
@@ -65,109 +77,116 @@ class KeyedTable:
 
     def read(self, cohorts: Collection[str] | None = None) -> DataFrame:
         """The current rows, of all cohorts or of the named cohort folders."""
-        return self._current(self._written(self.name, self._stored_schema, cohorts), cohorts).drop("replaces")
+        return self._without_replaced(self._stored(cohorts), cohorts).drop("replaced")
 
-    def merge(
-        self,
-        offered: DataFrame,
-        replace_when: Column | None = None,
-        update: Mapping[str, Column] | None = None,
-        batch_id: int | None = None,
-        insert_when: Column | None = None,
-    ) -> MergeCounts:
-        """Insert the offered rows, one per key, whose key is absent and that meet ``insert_when``, if given.
-
-        A stored row is replaced where ``replace_when`` holds, by the offered row with the columns of
-        ``update`` recomputed. Both see the stored row as the struct ``held``. A merge that must not
-        be repeated, such as adding to a total, passes its stream's ``batch_id``.
+    def merge(self, offered: DataFrame, replace_when: Column | None = None) -> MergeCounts:
+        """Store the ``changes`` that the offered rows, one per key, make."""
+        return self.append(self.changes(offered, replace_when))
+
+    def changes(
+        self, offered: DataFrame, replace_when: Column | None = None, update: Mapping[str, Column] | None = None
+    ) -> DataFrame:
+        """The offered rows whose key is absent or that meet ``replace_when``; the latter with what they ``replaced``.
+
+        In a row that replaces another the columns of ``update`` are recomputed. Both expressions see
+        the stored row as the struct ``held``.
         """
-        offered = checkpointed(offered.select(*self.columns, self._folder().alias("cohort")))
-        if batch_id is not None and batch_id <= self.manifest.state.get("batch_id", -1):
+        offered, held = self._with_held(offered)
+        absent = F.col("held.version").isNull()
+        updated = {name: F.when(absent, F.col(name)).otherwise(value) for name, value in (update or {}).items()}
+        replaced = F.when(~absent, F.struct(*[f"held.{name}" for name in self._replaced_type.names]))
+        return (
+            offered.join(held.select(*self.key, F.struct(held.columns).alias("held")), self.key, "left")
+            .where(absent if replace_when is None else absent | replace_when)
+            .withColumns({**updated, "replaced": replaced})
+            .drop("held")
+        )
+
+    def append(self, changes: DataFrame, batch_id: int | None = None) -> MergeCounts:
+        """Store ``changes``, or other rows whose keys are known to be absent, all or nothing.
+
+        Columns that the rows lack are null. A write that must not be repeated, such as one that adds
+        to a total, passes its stream's ``batch_id``.
+        """
+        state, version, load = self.manifest.state, self.version + 1, self.manifest.new_load()
+        if batch_id is not None and batch_id <= state.get("batch_id", -1):
+            # The stream's own state advances only if the batch is computed.
+            changes.count()
             return MergeCounts()
-        offers = dict(offered.groupBy("cohort").count().collect())
-        offer_count = sum(offers.values())
-        held = self.read(offers)
-        if few_keys(offer_count):
-            # A small load then costs a scan of the table, not a shuffle of it.
-            held = held.join(F.broadcast(offered.select(*self.key)), self.key, "left_semi")
-        changes = self._changes(offered, held, replace_when, update or {})
-        if insert_when is not None:
-            changes = changes.where(F.col("held").isNotNull() | insert_when)
-        if self.row_count == 0 and insert_when is None:
-            tallies = [(cohort, rows, 0) for cohort, rows in offers.items()]
-        else:
-            changes = checkpointed(changes)
-            tallies = changes.groupBy("cohort").agg(F.count("*"), F.count("held")).collect()
-
-        changed, replaced = sum(tally[1] for tally in tallies), sum(tally[2] for tally in tallies)
-        if changed:
-            state, version, cohorts = self.manifest.state, self.version + 1, sorted(tally[0] for tally in tallies)
-            load = self._write(changes.withColumns({"version": F.lit(version), "replaces": F.col("held.version")}))
+        cohorts, counts = self._write(changes.withColumn("version", F.lit(version)), load)
+        if cohorts:
             self.manifest.commit(
                 {
                     "loads": {**self.loads, load: cohorts},
                     "changed": {**state.get("changed", {}), **dict.fromkeys(cohorts, version)},
-                    "rows": self.row_count + changed - replaced,
-                    "replaced_rows": state.get("replaced_rows", 0) + replaced,
+                    "rows": self.row_count + counts.inserted,
+                    "replaced_rows": state.get("replaced_rows", 0) + counts.replaced,
                     **({} if batch_id is None else {"batch_id": batch_id}),
                 }
             )
-        return MergeCounts(inserted=changed - replaced, replaced=replaced, ignored=offer_count - changed)
+        return counts
 
     def compact(self) -> None:
         """Rewrite the current rows as one load, after many small merges have made reading slow."""
         if len(self.loads) > 1:
-            rows = self.read().withColumns({"cohort": self._folder(), "replaces": F.lit(None).cast("int")})
-            load = self._write(rows.withColumn("held", F.struct(*self.columns, "version")))
-            self.manifest.commit({"loads": {load: self.cohorts_changed_since(0)}, "replaced_rows": 0})
+            load = self.manifest.new_load()
+            cohorts, _ = self._write(self.read(), load)
+            self.manifest.commit({"loads": {load: cohorts}, "replaced_rows": 0})
 
     def unused_folders(self) -> list[str]:
         """Folders that the table no longer needs."""
         return self.manifest.unused_folders(self.loads)
 
     def side_tables(self, changes: DataFrame) -> Mapping[str, DataFrame]:
-        """Further tables for a subclass to derive from a load's rows. They are committed together with it."""
+        """Further tables, each with ``cohort``, that a subclass derives from a load's rows and commits with them."""
         return {}
 
     def _folder(self) -> Column:
-        return cohort_folder() if self._by_cohort else F.lit("")
+        return (cohort_folder() if self._by_cohort else F.lit(ALL_COHORTS)).alias("cohort")
 
-    def _changes(
-        self, offered: DataFrame, held: DataFrame, replace_when: Column | None, update: Mapping[str, Column]
-    ) -> DataFrame:
-        held = held.select(*self.key, F.struct(*self.columns, "version").alias("held"))
-        if replace_when is None:
-            nothing = F.lit(None).cast(held.schema["held"].dataType)
-            return offered.join(held, self.key, "left_anti").withColumn("held", nothing)
-        absent = F.col("held").isNull()
-        updated = {name: F.when(absent, F.col(name)).otherwise(value) for name, value in update.items()}
-        return offered.join(held, self.key, "left").where(absent | replace_when).withColumns(updated)
-
-    def _write(self, changes: DataFrame) -> str:
-        load = self.manifest.new_load()
+    def _with_held(self, offered: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The offered rows, and the stored rows that they may meet.
+
+        Of a large table only the offered cohorts are read, and a small load costs a scan of those, not a shuffle.
+        """
+        if few_keys(self.row_count):
+            return offered, self.read()
+        offered = checkpointed(offered)
+        offers = dict(offered.groupBy(self._folder()).count().collect())
+        held = self.read(offers)
+        if few_keys(sum(offers.values())):
+            held = held.join(F.broadcast(offered.select(self.key)), self.key, "left_semi")
+        return offered, held
+
+    def _write(self, changes: DataFrame, load: str) -> tuple[list[str], MergeCounts]:
+        """Write a load and its side tables; return its cohort folders and what was counted in its files."""
+        given = set(changes.columns)
+        nulls = {f.name: F.lit(None).cast(f.dataType) for f in self._stored_schema if f.name not in given}
+        rows = changes.withColumns(nulls).select(*self._stored_schema.names, self._folder())
         # Rebalancing gathers a small cohort into one file and spreads a large one over many tasks.
-        changes = changes.hint("rebalance", "cohort") if self._by_cohort else changes.drop("cohort")
-        tables = {self.name: changes.drop("held"), **self.side_tables(changes)}
-        run_together(self.spark, *[partial(self.manifest.write, rows, name, load) for name, rows in tables.items()])
-        return load
-
-    def _written(self, table: str, schema: StructType, cohorts: Collection[str] | None) -> DataFrame:
-        paths = []
-        for load, present in self.loads.items():
-            folder = self.manifest.path(table, load)
-            if cohorts is None or not self._by_cohort:
-                paths.append(folder)
-            else:
-                paths.extend(f"{folder}/cohort={cohort}" for cohort in present if cohort in cohorts)
-        return self.manifest.read(table, schema, paths)
-
-    def _current(self, rows: DataFrame, cohorts: Collection[str] | None) -> DataFrame:
-        replaced_rows = self.manifest.state.get("replaced_rows", 0)
-        if not replaced_rows:
-            return rows
-        replaced = (
-            self._written(self.name, self._stored_schema, cohorts)
-            .where(F.col("replaces").isNotNull())
-            .select(*self.key, F.col("replaces").alias("version"))
+        cohorts = self.manifest.write(rows.hint("rebalance", "cohort") if self._by_cohort else rows, self.name, load)
+        if not cohorts:
+            return [], MergeCounts()
+        written = self.manifest.read_loads(self.name, self._stored_schema, [load]).select("*", self._folder())
+        (total, replaced), *_ = run_together(
+            self.spark,
+            written.agg(F.count("*"), F.count("replaced.version")).first,
+            *[partial(self.manifest.write, table, name, load) for name, table in self.side_tables(written).items()],
         )
-        return rows.join(counted_keys(replaced, replaced_rows), [*self.key, "version"], "left_anti").select(rows.columns)
+        return cohorts, MergeCounts(inserted=total - replaced, replaced=replaced)
+
+    def _stored(self, cohorts: Collection[str] | None) -> DataFrame:
+        paths = [
+            self.manifest.path(self.name, load, cohort)
+            for load, present in self.loads.items()
+            for cohort in present
+            if cohorts is None or cohort in cohorts
+        ]
+        return self.manifest.read(self._stored_schema, paths)
+
+    def _without_replaced(self, rows: DataFrame, cohorts: Collection[str] | None = None) -> DataFrame:
+        count = self.manifest.state.get("replaced_rows", 0)
+        if not count:
+            return rows
+        replaced = self._stored(cohorts).select(*self.key, "replaced.version").where(F.col("version").isNotNull())
+        return rows.join(counted_keys(replaced, count), [*self.key, "version"], "left_anti").select(rows.columns)

@@ -1,8 +1,8 @@
-"""All-or-nothing writes on plain files.
+"""All-or-nothing writes of several Parquet tables at once.
 
-Every write goes to folders of its own, ``<table>/load=<name>``. It counts only once a small
-numbered note under ``_manifest`` names it. Readers follow the newest note, so a job that stops
-halfway changes nothing they can see, and no file is ever overwritten or deleted.
+Every write goes to folders of its own, ``<table>/load=<name>/cohort=<cohort>``. It counts only once
+a small numbered note under ``_manifest`` names it. Readers follow the newest note, so a job that
+stops halfway changes nothing they can see, and no file is ever overwritten or deleted.
 """
 
 import json
@@ -31,20 +31,36 @@ class Manifest:
         """A name for the next write that no earlier attempt, finished or not, has used."""
         return f"v{self.version + 1:06d}-{uuid.uuid4().hex[:8]}"
 
-    def path(self, table: str, load: str) -> str:
-        """The folder of one table of one load."""
-        return f"{self.folder}/{table}/load={load}"
+    def path(self, table: str, load: str, cohort: str | None = None) -> str:
+        """The folder of one table of one load, or of one cohort in it."""
+        folder = f"{self.folder}/{table}/load={load}"
+        return folder if cohort is None else f"{folder}/cohort={cohort}"
 
-    def write(self, rows: DataFrame, table: str, load: str) -> None:
-        """Write one table of a load as Parquet, with a folder per ``cohort`` if it has that column."""
-        rows.write.partitionBy([name for name in rows.columns if name == "cohort"]).parquet(self.path(table, load))
+    def cohorts(self, table: str, load: str) -> list[str]:
+        """The cohorts for which a load has written rows to a table."""
+        names = files.list_names(self.spark, self.path(table, load))
+        return [name.removeprefix("cohort=") for name in names if name.startswith("cohort=")]
 
-    def read(self, table: str, schema: StructType, paths: Iterable[str]) -> DataFrame:
-        """Rows of a table from the given load or cohort folders."""
+    def write(self, rows: DataFrame, table: str, load: str) -> list[str]:
+        """Write one table of a new load, with a folder per value of ``cohort``; return those. No rows, no folder."""
+        folder = self.path(table, load)
+        writer = rows.write.partitionBy("cohort").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+        writer.parquet(folder, mode="errorifexists")
+        if not (cohorts := self.cohorts(table, load)):
+            files.remove_empty_folder(self.spark, folder)
+        return cohorts
+
+    def read(self, schema: StructType | str, paths: Iterable[str]) -> DataFrame:
+        """The rows in the given folders of loads or cohorts."""
         if not (paths := list(paths)):
             return empty_table(self.spark, schema)
         return self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
 
+    def read_loads(self, table: str, schema: StructType | str, loads: Iterable[str]) -> DataFrame:
+        """The rows, if any, that the given loads have written to a table."""
+        paths = [self.path(table, load) for load in loads]
+        return self.read(schema, [path for path in paths if files.exists(self.spark, path)])
+
     def commit(self, changes: Mapping[str, Any]) -> None:
         """Make a write visible. Raises ``FileExistsError`` if another writer got there first."""
         state = {**self.state, **changes}

@@ -4,14 +4,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from scoreloom import files
 from scoreloom.functions.names import cohort_folder, cohort_title
 from scoreloom.functions.points import Scale
 from scoreloom.reports.results import backlog, with_rank
 from scoreloom.reports.summary import analyse_subjects, summarise
 from scoreloom.reports.wide import with_subject_columns
+from scoreloom.schemas import COHORT
 from scoreloom.session import run_together
 from scoreloom.sinks.manifest import Manifest
 from scoreloom.sinks.sheet_files import write_sheet_files
@@ -57,7 +56,7 @@ class ReportSet:
     def refresh(self, store: ResultStore, scale: Scale) -> list[str]:
         """Publish the cohorts that have changed in the store since the last refresh; return their folders.
 
-        The reports remember how far they have followed the store, so a refresh that was cut short is made up by the next.
+        The reports remember how far they have followed the store, so the next refresh makes up for one cut short.
         """
         stale = store.cohorts_changed_since(self.manifest.state.get("store_version", 0))
         return self._publish(store.read(stale), scale, {"store_version": store.version}) if stale else []
@@ -69,14 +68,14 @@ class ReportSet:
             wanted = self.spark.range(1).select(cohort_folder(*map(F.lit, cohort))).first()[0]
             editions = {name: edition for name, edition in editions.items() if name == wanted}
         return [
-            f"{self.manifest.path(report, edition['load'])}/cohort={name}"
+            self.manifest.path(report, edition["load"], name)
             for name, edition in editions.items()
             if report in edition["reports"]
         ]
 
     def read(self, report: str, cohort: tuple[str, int] | None = None) -> DataFrame:
         """The current rows of a Parquet report, for all cohorts or for one ``(program, semester)``."""
-        return self.manifest.read(report, StructType.fromDDL(REPORT_SCHEMAS[report]), self.folders(report, cohort))
+        return self.manifest.read(REPORT_SCHEMAS[report], self.folders(report, cohort))
 
     def unused_folders(self) -> list[str]:
         """Folders of editions that are no longer current for any cohort."""
@@ -87,26 +86,26 @@ class ReportSet:
         if ranked.isEmpty():
             return []
         load = self.manifest.new_load()
+
+        def write_sheets() -> list[str]:
+            write_sheet_files(with_subject_columns(ranked), self.manifest.path("sheets", load))
+            return self.manifest.cohorts("sheets", load)
+
+        def write_table(report: str, rows: DataFrame) -> list[str]:
+            return self.manifest.write(rows.withColumn("cohort", cohort_folder()), report, load)
+
         # The ranked rows lie in cohort order already, so they go to their folders without another shuffle.
+        writers = self.spark.sparkContext.defaultParallelism
         tables = {
-            "results": lambda: ranked,
-            "summary": lambda: summarise(ranked).withColumn("title", cohort_title()),
-            "subjects": lambda: analyse_subjects(ranked, scale).repartition("program", "semester"),
-            "backlog": lambda: backlog(ranked),
+            "results": ranked,
+            "summary": summarise(ranked).withColumn("title", cohort_title()).repartition(writers, *COHORT),
+            "subjects": analyse_subjects(ranked, scale).repartition(writers, *COHORT),
+            "backlog": backlog(ranked),
         }
-
-        def write(report: str) -> list[str]:
-            if report == "sheets":
-                write_sheet_files(with_subject_columns(ranked), self.manifest.path(report, load))
-            else:
-                self.manifest.write(tables[report]().withColumn("cohort", cohort_folder()), report, load)
-            names = files.list_names(self.spark, self.manifest.path(report, load))
-            return [name.removeprefix("cohort=") for name in names if name.startswith("cohort=")]
-
-        reports = ["sheets", *tables]
-        written = dict(zip(reports, run_together(self.spark, *[partial(write, report) for report in reports])))
+        actions = {"sheets": write_sheets, **{name: partial(write_table, name, rows) for name, rows in tables.items()}}
+        written = dict(zip(actions, run_together(self.spark, *actions.values())))
         editions = {
-            cohort: {"load": load, "reports": [report for report in reports if cohort in written[report]]}
+            cohort: {"load": load, "reports": [report for report in written if cohort in written[report]]}
             for cohort in written["results"]
         }
         self.manifest.commit({"editions": {**self.editions, **editions}, **progress})

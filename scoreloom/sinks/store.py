@@ -2,12 +2,11 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from scoreloom.schemas import KEY, MARKS_TYPE
-from scoreloom.sinks.keyed_table import KeyedTable, MergeCounts
+from scoreloom.sinks.keyed_table import KeyedTable
 
 RECORD_SCHEMA = (
     "program string, semester int, roll_no string, "
@@ -18,6 +17,11 @@ RECORD_SCHEMA = (
 MARK_SCHEMA = "program string, semester int, roll_no string, subject_code string, grade string, version int"
 
 
+def with_origin(cards: DataFrame, origin: str) -> DataFrame:
+    """Mark scorecards as coming from a ``sheet``, the ``queue`` or a ``page``."""
+    return cards.withColumn("origin", F.lit(origin))
+
+
 class ResultStore(KeyedTable):
     """A record table and a long mark table, both organised by cohort and always changed together.
 
@@ -27,20 +31,12 @@ class ResultStore(KeyedTable):
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder, RECORD_SCHEMA, KEY, name="records")
-
-    def add(self, cards: DataFrame, origin: str, replace_when: Column | None = None) -> MergeCounts:
-        """Merge scorecards, one per key. Without ``replace_when`` what is stored first stays for good."""
-        missing = {
-            field.name: F.lit(None).cast(field.dataType)
-            for field in StructType.fromDDL(RECORD_SCHEMA)
-            if field.name not in cards.columns
-        }
-        return self.merge(cards.withColumns({**missing, "origin": F.lit(origin)}), replace_when)
+        super().__init__(spark, folder, RECORD_SCHEMA, KEY, name="records", by_cohort=True)
 
     def read_marks(self) -> DataFrame:
         """The marks of the current records, one row per key and subject."""
-        return self._current(self._written("marks", StructType.fromDDL(MARK_SCHEMA), None), None)
+        return self._without_replaced(self.manifest.read_loads("marks", MARK_SCHEMA, self.loads))
 
     def side_tables(self, changes: DataFrame) -> Mapping[str, DataFrame]:
+        """The long mark table of a load."""
         return {"marks": changes.select(*KEY, F.inline("marks"), "version", "cohort")}

@@ -42,6 +42,10 @@ class Tables:
         """A table that must exist."""
         return self.spark.read.schema(INPUT_SCHEMAS[name]).parquet(self.path(name))
 
+    def optional(self, name: str) -> DataFrame:
+        """A table that counts as empty if it was not supplied."""
+        return self.read(name) if self.has(name) else empty_table(self.spark, INPUT_SCHEMAS[name])
+
     def pages(self) -> DataFrame:
         """``captured_pages``, for work that reads their markup and so takes long even for few bytes."""
         return spread(self.read("captured_pages"))

@@ -4,21 +4,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from scoreloom.functions.results import clean_grade, FAIL_GRADES
+from scoreloom.functions.results import FAIL_GRADES, clean_grade
 from scoreloom.functions.text import non_empty, tidy
 from scoreloom.pages.outcomes import FAILED, MAX_ATTEMPTS, RETRY, SKIP_REASONS, attempt_counts, classified, is_blocked
-from scoreloom.sinks.output import Output
 from scoreloom.schemas import KEY, RUN_KEY
 from scoreloom.sinks.keyed_table import KeyedTable
+from scoreloom.sinks.output import Output
 from scoreloom.streaming.batches import start
 
 
 def _alert_table(output: Output) -> KeyedTable:
-    schema = "arrival_seq bigint, subject_code string, program string, semester int, roll_no string, name string, captured_at timestamp"
+    schema = (
+        "arrival_seq bigint, subject_code string, program string, semester int, roll_no string, "
+        "name string, captured_at timestamp"
+    )
     return KeyedTable(output.spark, output.path("backlog_alerts"), schema, ["arrival_seq", "subject_code"])
 
 
-def raise_backlog_alerts(records: DataFrame, marks: DataFrame, output: Output, poll: str | None = None) -> StreamingQuery:
+def raise_backlog_alerts(
+    records: DataFrame, marks: DataFrame, output: Output, poll: str | None = None
+) -> StreamingQuery:
     """Append one alert per F once both the mark and its record are in.
 
     The two streams meet in one state entry per record. That does the work of a stream-stream join
@@ -35,8 +40,8 @@ def raise_backlog_alerts(records: DataFrame, marks: DataFrame, output: Output, p
     )
 
     def handle(batch: DataFrame, _: int) -> None:
-        complete = batch.where(F.col("record").isNotNull())
-        _alert_table(output).merge(complete.select("arrival_seq", F.explode("failed").alias("subject_code"), "record.*"))
+        complete = batch.where(F.col("record").isNotNull()).withColumn("subject_code", F.explode("failed"))
+        _alert_table(output).merge(complete.select("arrival_seq", "subject_code", "record.*"))
 
     return start(evidence, "backlog_alerts", output, handle, poll)
 
@@ -80,7 +85,9 @@ def report_exhausted_keys(pages: DataFrame, output: Output, poll: str | None = N
         }
         complete = batch.where(F.forall("tries", lambda attempt: attempt.isNotNull())).withColumns(details)
         differs = F.struct(*details) != F.struct(*[f"held.{name}" for name in details])
-        _exhaustion_table(output).merge(complete, replace_when=differs, insert_when=F.col("reason").isNotNull())
+        table = _exhaustion_table(output)
+        changes = table.changes(complete.drop("tries"), replace_when=differs)
+        table.append(changes.where(F.col("reason").isNotNull() | F.col("replaced").isNotNull()))
 
     return start(attempts, "exhausted_keys", output, handle, poll)
 

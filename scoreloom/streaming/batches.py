@@ -40,7 +40,7 @@ def tracked(stream: DataFrame, key: Sequence[str | Column], *aggregates: Column)
 
 
 def first_seen(condition: Column | None = None) -> Column:
-    """An aggregate for ``tracked``: the time of the first batch with a row of the key, or with one meeting ``condition``."""
+    """An aggregate for ``tracked``: the time of the first batch with a row of the key that meets ``condition``."""
     return F.min("batch_time" if condition is None else F.when(condition, F.col("batch_time")))
 
 

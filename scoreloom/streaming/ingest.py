@@ -12,9 +12,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from scoreloom.functions.points import Scale
 from scoreloom.pages.outcomes import first_answers, is_answer, page_scorecards, unusable_pages
-from scoreloom.sinks.output import Output
-from scoreloom.records.scorecards import kept_records, with_marks
+from scoreloom.plans.loading import queue_changes
+from scoreloom.records.scorecards import arrival_span, kept_records
 from scoreloom.session import checkpointed, run_together
+from scoreloom.sinks.output import Output
+from scoreloom.sinks.store import with_origin
 from scoreloom.sources.tables import Tables, spread
 from scoreloom.streaming.batches import start
 
@@ -31,19 +33,17 @@ def merge_record_stream(records: DataFrame, tables: Tables, output: Output, poll
     scale = tables.grade_points()
 
     def handle(batch: DataFrame, _: int) -> None:
-        first, last = batch.agg(F.min("arrival_seq"), F.max("arrival_seq")).first()
-        # Marks are written in order of arrival, so this range lets the scan skip most of their files.
-        marks = tables.read("marks").where(F.col("arrival_seq").between(first, last))
+        marks = tables.read("marks").where(F.col("arrival_seq").between(*arrival_span(batch)))
         store = output.store()
         earlier = F.col("arrival_seq") < F.col("held.arrival_seq")
-        store.add(with_marks(kept_records(batch), marks), "queue", replace_when=earlier)
+        store.append(queue_changes(store, kept_records(batch), marks, replace_when=earlier))
         output.reports().refresh(store, scale)
 
     return start(records, "records", output, handle, poll)
 
 
 def ingest_page_stream(pages: DataFrame, scale: Scale, output: Output, poll: str | None = None) -> StreamingQuery:
-    """Store for each key the answer with the lowest ``capture_id``, quarantine useless pages, and refresh the reports."""
+    """Store each key's answer with the lowest ``capture_id``, quarantine useless pages, and refresh the reports."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         read = checkpointed(page_scorecards(spread(batch)))
@@ -51,7 +51,7 @@ def ingest_page_stream(pages: DataFrame, scale: Scale, output: Output, poll: str
         def store_answers() -> None:
             store = output.store()
             earlier = F.col("capture_id") < F.col("held.capture_id")
-            store.add(first_answers(read.where(is_answer())), "page", replace_when=earlier)
+            store.merge(with_origin(first_answers(read.where(is_answer())), "page"), replace_when=earlier)
             output.reports().refresh(store, scale)
 
         distinct_pages = read.select("capture_id", is_answer().alias("answer"), "keyword").distinct()

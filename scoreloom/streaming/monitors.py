@@ -6,16 +6,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from scoreloom.functions.text import non_empty
 from scoreloom.pages.outcomes import is_blocked
-from scoreloom.sinks.output import Output
 from scoreloom.runs.ranges import checked_requests
 from scoreloom.sinks.keyed_table import KeyedTable
+from scoreloom.sinks.output import Output
 from scoreloom.streaming.batches import first_seen, is_new, start, tracked
 
 PERIOD = "15 minutes"
 
 
-def _added_up(*names: str) -> dict[str, Column]:
-    return {name: F.col(name) + F.col(f"held.{name}") for name in names}
+def _add_up(table: KeyedTable, gains: DataFrame, batch_id: int, **other_updates: Column) -> None:
+    """Add a batch's gains to the stored counts of their keys, once only."""
+    sums = {name: F.col(name) + F.col(f"held.{name}") for name in gains.columns if name not in table.key}
+    table.append(table.changes(gains, F.lit(True), {**sums, **other_updates}), batch_id)
 
 
 def _progress_table(output: Output) -> KeyedTable:
@@ -27,7 +29,8 @@ def track_run_progress(records: DataFrame, skips: DataFrame, output: Output, pol
     """Count, from the two streams, the distinct roll numbers that each run has queued or skipped."""
 
     def sightings(stream: DataFrame, time: str, queued: bool) -> DataFrame:
-        return stream.where(non_empty("roll_no")).select("run_id", "roll_no", F.col(time).alias("seen_at"), F.lit(queued).alias("queued"))
+        keyed = stream.where(non_empty("roll_no"))
+        return keyed.select("run_id", "roll_no", F.col(time).alias("seen_at"), F.lit(queued).alias("queued"))
 
     rolls = tracked(
         sightings(records, "captured_at", True).union(sightings(skips, "logged_at", False)),
@@ -43,8 +46,7 @@ def track_run_progress(records: DataFrame, skips: DataFrame, output: Output, pol
             F.count_if(is_new("first_queued")).alias("queued"),
             F.max("seen_at").alias("last_seen"),
         )
-        update = {**_added_up("done", "queued"), "last_seen": F.greatest("last_seen", "held.last_seen")}
-        _progress_table(output).merge(gains, F.lit(True), update, batch_id)
+        _add_up(_progress_table(output), gains, batch_id, last_seen=F.greatest("last_seen", "held.last_seen"))
 
     return start(rolls, "run_progress", output, handle, poll)
 
@@ -83,7 +85,7 @@ def track_blocked_rate(pages: DataFrame, output: Output, poll: str | None = None
             .groupBy(F.window("captured_at", PERIOD)["start"].alias("period_start"), "program")
             .agg(F.count("*").alias("page_count"), F.count_if("blocked").alias("blocked"))
         )
-        _period_table(output).merge(gains, F.lit(True), _added_up("page_count", "blocked"), batch_id)
+        _add_up(_period_table(output), gains, batch_id)
 
     return start(captures, "blocked_rate", output, handle, poll)
 

@@ -38,7 +38,8 @@ FROM typed JOIN graded USING (arrival_seq) WHERE grade = 'F' AND roll_no <> ''
 STREAM_RUN_PROGRESS = f"""
 WITH {REQUEST_TABLES}
 SELECT run_id, coalesce(key_count, 0) AS requested, count(DISTINCT roll_no) AS done,
-       count(DISTINCT roll_no) FILTER (on_queue) AS queued, 100 * done / nullif(key_count, 0) AS done_pct, max(seen_at) AS last_seen
+       count(DISTINCT roll_no) FILTER (on_queue) AS queued, 100 * done / nullif(key_count, 0) AS done_pct,
+       max(seen_at) AS last_seen
 FROM (
     SELECT run_id, roll_no, captured_at AS seen_at, true AS on_queue FROM result_records
     UNION ALL SELECT run_id, roll_no, logged_at, false FROM skips
@@ -48,7 +49,8 @@ WHERE roll_no <> '' GROUP BY run_id, key_count
 
 STREAM_BLOCKED_RATE = f"""
 WITH {FLAGGED_PAGES}
-SELECT time_bucket(INTERVAL 15 MINUTE, captured_at) AS period_start, program, count(*) AS page_count, count(keyword) AS blocked,
+SELECT time_bucket(INTERVAL 15 MINUTE, captured_at) AS period_start, program, count(*) AS page_count,
+       count(keyword) AS blocked,
        blocked / page_count AS blocked_rate, blocked > 0 AS pause
 FROM flagged GROUP BY 1, 2
 """

@@ -8,7 +8,7 @@ displace, and the tallies are committed together with the rows: never recounted,
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -16,12 +16,12 @@ from scoreloom.functions.points import Scale
 from scoreloom.functions.results import clean_grade, is_stub
 from scoreloom.functions.text import non_empty
 from scoreloom.operators.dedup import first_per_key
-from scoreloom.sinks.output import Output
 from scoreloom.records.scorecards import gathered_marks, kept_records
 from scoreloom.reports.results import leaders
 from scoreloom.reports.summary import subject_figures, subject_tallies, summary_figures, summary_tallies
 from scoreloom.schemas import COHORT, KEY, MARKS_TYPE, SUBJECT
 from scoreloom.sinks.keyed_table import KeyedTable
+from scoreloom.sinks.output import Output
 from scoreloom.sources.tables import empty_table
 from scoreloom.streaming.batches import start
 
@@ -29,37 +29,39 @@ KEY_AND_ARRIVAL = "program string, semester int, roll_no string, arrival_seq big
 
 
 class _TalliedTable(KeyedTable, ABC):
-    """Rows by key, of which every load also writes the up-to-date ``tallies`` per ``group``."""
+    """Each key's first record, of which every load also writes the up-to-date ``tallies`` per ``group``."""
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, group: Sequence[str]):
-        super().__init__(spark, folder, schema, KEY)
-        self._group = list(group)
-        self._no_rows = empty_table(spark, schema)
+    def __init__(self, output: Output, name: str, counted: Mapping[str, str], group: Sequence[str]):
+        schema = ", ".join([KEY_AND_ARRIVAL, *map(" ".join, counted.items())])
+        super().__init__(output.spark, output.path(name), schema, KEY, remembered=list(counted))
+        self._counted, self._group = list(counted), list(group)
+        self._no_rows = empty_table(output.spark, schema)
 
     @abstractmethod
     def _tally(self, weighted: DataFrame) -> DataFrame:
         """Additive columns per group, from rows with a ``weight`` of 1 or -1."""
 
     def _latest(self, name: str, like: DataFrame) -> DataFrame:
-        paths = [self.manifest.path(name, load) for load in list(self.loads)[-1:]]
-        return self.manifest.read(name, like.schema, paths)
+        return self.manifest.read_loads(name, like.schema, list(self.loads)[-1:])
 
     def _tallies(self) -> DataFrame:
         return self._latest("tallies", self._tally(self._no_rows.withColumn("weight", F.lit(1))))
 
     def side_tables(self, changes: DataFrame) -> Mapping[str, DataFrame]:
-        added = changes.select(*self.columns, F.lit(1).alias("weight"))
-        displaced = changes.where(F.col("held").isNotNull()).select("held.*").select(*self.columns, F.lit(-1))
+        """The earlier tallies plus the load's rows, less the rows that those displace."""
+        added = changes.select(*KEY, *self._counted, F.lit(1).alias("weight"))
+        displaced = changes.where(F.col("replaced").isNotNull()).select(*KEY, "replaced.*", F.lit(-1)).drop("version")
         difference = self._tally(added.union(displaced))
-        sums = [F.sum(name).cast(data_type).alias(name) for name, data_type in difference.dtypes if name not in self._group]
-        return {"tallies": self._tallies().union(difference).groupBy(*self._group).agg(*sums)}
+        sums = [F.sum(name).cast(kind).alias(name) for name, kind in difference.drop(*self._group).dtypes]
+        tallies = self._latest("tallies", difference).union(difference).groupBy(self._group).agg(*sums)
+        return {"tallies": tallies.select("*", self._folder())}
 
 
 class SubjectTotals(_TalliedTable):
     """Pass and fail totals per cohort and subject."""
 
     def __init__(self, output: Output, scale: Scale):
-        super().__init__(output.spark, output.path("subject_totals"), f"{KEY_AND_ARRIVAL}, marks {MARKS_TYPE}", SUBJECT)
+        super().__init__(output, "subject_totals", {"marks": MARKS_TYPE}, SUBJECT)
         self._scale = scale
 
     def _tally(self, weighted: DataFrame) -> DataFrame:
@@ -76,11 +78,12 @@ class SubjectTotals(_TalliedTable):
         arrival, held_arrival = F.col("arrival_seq"), F.col("held.arrival_seq")
         united = F.sort_array(F.array_union("marks", "held.marks"))
         completes = (arrival == held_arrival) & (F.size(united) > F.size("held.marks"))
-        self.merge(
+        changes = self.changes(
             first_per_key(per_record, KEY, "arrival_seq"),
             replace_when=(arrival < held_arrival) | completes,
             update={"marks": F.when(arrival == held_arrival, united).otherwise(F.col("marks"))},
         )
+        self.append(changes)
 
     def figures(self) -> DataFrame:
         """The subject analysis as of the last batch."""
@@ -91,8 +94,7 @@ class CohortDashboard(_TalliedTable):
     """The summary and the top three of each cohort."""
 
     def __init__(self, output: Output):
-        schema = f"{KEY_AND_ARRIVAL}, result_status string, sgpa double"
-        super().__init__(output.spark, output.path("cohort_dashboard"), schema, COHORT)
+        super().__init__(output, "cohort_dashboard", {"result_status": "string", "sgpa": "double"}, COHORT)
 
     def _tally(self, weighted: DataFrame) -> DataFrame:
         return summary_tallies(weighted)
@@ -101,12 +103,13 @@ class CohortDashboard(_TalliedTable):
         return self._latest("leaders", leaders(self._no_rows))
 
     def side_tables(self, changes: DataFrame) -> Mapping[str, DataFrame]:
-        """Adds ``leaders``. New rows compete with the old three; a cohort is searched again only if one of those is displaced."""
-        standing = self._leaders()
-        unseated = changes.join(standing, KEY, "left_semi").select("cohort").distinct()
-        runners_up = self.read([row.cohort for row in unseated.collect()]).join(standing, KEY, "left_anti")
-        unchanged = standing.select(*self.columns).union(runners_up.select(*self.columns)).join(changes, KEY, "left_anti")
-        return {**super().side_tables(changes), "leaders": leaders(unchanged.union(changes.select(*self.columns)))}
+        """Also ``leaders``. New rows compete with the old three, or with all rows if one of those is displaced."""
+        standing = self._leaders().select(self.columns)
+        displacing = changes.where(F.col("replaced.version").isNotNull())
+        if not displacing.join(standing, KEY, "left_semi").isEmpty():
+            standing = self.read().join(displacing, KEY, "left_anti").select(self.columns)
+        top = leaders(standing.union(changes.select(self.columns)))
+        return {**super().side_tables(changes), "leaders": top.select("*", self._folder())}
 
     def add(self, records: DataFrame) -> None:
         """Count a batch of queued records."""

@@ -49,13 +49,16 @@ def _regular_students():
             result = chance.choice(["PASS", "PASS", "Fail", "Not Cleared", "WITHHELD"])
             averages = {"sgpa": f"{chance.randint(8, 19) / 2:.2f}", "cgpa": f"{chance.uniform(4, 9):.2f}"}
             roll_no = f"200{student % 2}{branch}211{student:03d}"
-            queued = record(arrival_seq, roll_no, result_status=result, semester=semester, captured_at=at(days=-student * 3), **averages)
+            when = {"semester": semester, "captured_at": at(days=-student * 3)}
+            queued = record(arrival_seq, roll_no, result_status=result, **when, **averages)
             codes = [f"{branch}-{semester}0{paper} [T]" for paper in range(1, 5) if chance.random() > 0.04]
             yield queued, {**{code: chance.choice(grades) for code in codes}, "GP-100": "A"}
 
 
 def _odd_students():
-    yield record(1, "1001KS211001", " 8.5 ", name=f"{NBSP}Ann  O'Test\n"), {"KS-301": " a+ ", "KS301": "F", "KS-302": None}
+    padded_name, hostile_name = f"{NBSP}Ann  O'Test\n", 'Q "Quote", Jr.\r\nline\rtwo <&> _x000D_ \x01'
+    foreign_codes = {"ÉS-301": "B", "𝒜S-301": "B", "ＡS-301": "C"}
+    yield record(1, "1001KS211001", " 8.5 ", name=padded_name), {"KS-301": " a+ ", "KS301": "F", "KS-302": None}
     yield record(2, "1001KS211001", "8.50", "Fail", name="ANN OTEST", run_id=2), {"KS-301": "A+", "KS-303": "f"}
     yield record(3, "1001KS211001", " 8.5 ", name="Ánn O'Test", captured_at=at(days=-90)), {}
     yield record(4, "1001ks211001", "7.1"), {"KS 301": "nan"}
@@ -64,11 +67,11 @@ def _odd_students():
     yield record(7, "1001KS211002", "9.99", run_id=2), {"KS-301": "O"}
     yield record(8, "1001KS211003", "nan", "Fail in theory, pass in practical"), {"KS-301": "FAIL", "KS-309": "P"}
     yield record(9, "1001KS211003", "", "NOT REGISTERED", name=None), {}
-    yield record(10, "1001KS211004", "750e-2", " f ", name='Q "Quote", Jr.\r\nline\rtwo <&> _x000D_ \x01'), {"KS-301": ""}
+    yield record(10, "1001KS211004", "750e-2", " f ", name=hostile_name), {"KS-301": ""}
     yield record(11, "1001KS211005", "+7.", None, name="nan", cgpa="7,5"), {'K"S,\n304': 'A"|,', "KS-301": "EX"}
     yield record(12, "1001KS211006", "7.5d", "", name=WIDE_SPACE, cgpa="1e999"), {"KS-301": "AB"}
     yield record(13, "1001KS211007", "12.5", "NOT REGISTERED", cgpa=".5"), {"KS-301": "F"}
-    yield record(14, "1001KS211008", "-1", "Not Cleared", name="परीक्षा 𝒜", cgpa="٧"), {"ÉS-301": "B", "𝒜S-301": "B", "ＡS-301": "C"}
+    yield record(14, "1001KS211008", "-1", "Not Cleared", name="परीक्षा 𝒜", cgpa="٧"), foreign_codes
     yield record(15, "", "10"), {"KS-301": "F"}
     yield record(16, " 1001KS211008 ", "inf"), {"KS-301": "B"}
     yield record(17, "1001KS211016", "6.5", run_id=99), {"KS-301": "A", "KS-302": "A"}
@@ -88,11 +91,12 @@ def _records_and_marks():
 
 
 def _sheet_rows():
+    added_by_hand = ["TEST PARENT", "x", "x", "A", "late", "x", "extra"]
     return [
         *sheet(
             1,
             [*HEADER, "KS-301", "Father's Name", None, " ", "KS-301", "Remarks", "Name"],
-            ["1", " 1001KS211005 ", "OLD NAME", "PASS", "9.0", "nan", " f ", "TEST PARENT", "x", "x", "A", "late", "x", "extra"],
+            ["1", " 1001KS211005 ", "OLD NAME", "PASS", "9.0", "nan", " f ", *added_by_hand],
             ["2", "1001KS211005", "PASTED TWICE"],
             ["3", "1001KS211009", "NaN", None, "7,0", "", "NAN"],
             ["4", "nan", "NO KEY"],
@@ -135,13 +139,18 @@ def _captured_pages():
         page(13, "P08", "No Result", 0, run_id=16),
         page(14, "P09", None, run_id=16),
         page(15, "P09", "", 2, run_id=16),
-        page(16, "P09", result_html("WITH A NOTICE") + "too many requests, not found", run_id=17, captured_at=at(days=2)),
+        page(
+            16, "P09", result_html("WITH A NOTICE") + "too many requests, not found", run_id=17, captured_at=at(days=2)
+        ),
         page(17, None, result_html("NO KEY", roll_no="SHOWN1")),
         page(18, "", BLOCKED, captured_at=at(minutes=-10)),
         page(19, "P10 ", result_html("PADDED KEY"), run_id=16),
         page(20, "UNASKED", result_html("NOT REQUESTED"), program=""),
         page(21, 'tab\t"quote"\r\nline', FORM, program=""),
-        *[page(30 + n, "P11", BLOCKED if n % 2 else FORM, n, run_id=16, captured_at=at(minutes=5 * (n - 1))) for n in range(1, 6)],
+        *[
+            page(30 + n, "P11", BLOCKED if n % 2 else FORM, n, run_id=16, captured_at=at(minutes=5 * (n - 1)))
+            for n in range(1, 6)
+        ],
         page(36, "P11", BLOCKED, 5, run_id=16, captured_at=at(minutes=30, microseconds=1)),
         *[page(40 + n, "P12", FORM, n, run_id=17) for n in range(1, 6)],
         page(40, "P12", result_html("DOUBLED ATTEMPT"), 4, run_id=17),

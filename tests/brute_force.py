@@ -11,6 +11,7 @@ from tests.rows import read_rows
 GRADES = {*"O A+ A B+ B C+ C D+ D P F EX AB F(ABS) FAIL".split(), "F (ABS)"}
 KEY = ("program", "semester", "roll_no")
 RUN_KEY = ("run_id", *KEY)
+STUB = {"name": "", "result_status": "NOT REGISTERED", "sgpa": "", "cgpa": "", "marks": {}}
 
 
 class Element:
@@ -158,7 +159,7 @@ def stored_from(answers):
     """By key, the typed record of the answer that arrived first."""
     records = {}
     for page in sorted(filter(None, answers), key=lambda answer: -answer["capture_id"]):
-        shown = page if page["outcome"] == "FOUND" else {"name": "", "result_status": "NOT REGISTERED", "sgpa": "", "cgpa": "", "marks": {}}
+        shown = page if page["outcome"] == "FOUND" else STUB
         marks = sorted(shown["marks"].items())
         records[key_of(page)] = {
             **page,

@@ -45,7 +45,9 @@ def assert_matches_sql(frame, folder, statement):
 
 def file_states(folder):
     """Every file under a folder with its size and time of change."""
-    return {str(path): (path.stat().st_size, path.stat().st_mtime_ns) for path in Path(folder).rglob("*") if path.is_file()}
+    return {
+        str(path): (path.stat().st_size, path.stat().st_mtime_ns) for path in Path(folder).rglob("*") if path.is_file()
+    }
 
 
 def _columns(table):

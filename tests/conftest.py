@@ -9,11 +9,16 @@ from scoreloom.sinks.output import Output
 from tests import awkward
 from tests.rows import write_tables
 
+TEST_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.driver.memory": "4g",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g", "spark.ui.showConsoleProgress": "false"}
-    session = build_session("local[*]", settings)
+    session = build_session("local[*]", TEST_SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
@@ -36,10 +41,12 @@ def settings(spark):
 
 @pytest.fixture
 def as_if_large(settings, monkeypatch):
-    """Make small data take the paths of large data: groups cut into many slices, and nothing small enough to broadcast."""
+    """Make small data take the paths of large data: many slices, nothing to broadcast, and hot keys everywhere."""
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
     monkeypatch.setattr("scoreloom.operators.joins.MAX_SUMMARY_ROWS", 0)
     monkeypatch.setattr("scoreloom.operators.joins.MAX_BROADCAST_KEYS", 0)
+    monkeypatch.setattr("scoreloom.operators.joins.HOT_KEY_ROWS", 2)
+    monkeypatch.setattr("scoreloom.operators.joins.HOT_KEY_SAMPLE", 1.0)
 
 
 @pytest.fixture(scope="session")

@@ -36,7 +36,15 @@ def request(run_id, start_key, end_key, **other):
 
 def record(arrival_seq, roll_no, sgpa="7.00", result_status="PASS", **other):
     fields = {"name": "TEST STUDENT", "result_status": result_status, "sgpa": sgpa, "cgpa": "7.00"}
-    return {"arrival_seq": arrival_seq, "run_id": 1, **COHORT, "roll_no": roll_no, **fields, "captured_at": at(seconds=arrival_seq), **other}
+    return {
+        "arrival_seq": arrival_seq,
+        "run_id": 1,
+        **COHORT,
+        "roll_no": roll_no,
+        **fields,
+        "captured_at": at(seconds=arrival_seq),
+        **other,
+    }
 
 
 def marks_of(queued, grades):
@@ -50,9 +58,17 @@ def page(capture_id, roll_no, html, attempt=1, **other):
 
 
 def result_html(name="TEST STUDENT", sgpa="7.00", grades=None, result="PASS", roll_no=""):
-    labels = {"lblNameGrading": name, "lblFnameGrading": "TEST PARENT", "lblRollNo": roll_no, "lblResultNew": result, "lblSGPA": sgpa}
+    labels = {
+        "lblNameGrading": name,
+        "lblFnameGrading": "TEST PARENT",
+        "lblRollNo": roll_no,
+        "lblResultNew": result,
+        "lblSGPA": sgpa,
+    }
     spans = "".join(f'<span id="x_{label}">{text}</span>' for label, text in labels.items())
-    rows = "".join(f"<tr><td>{code}</td><td>Some Title</td><td>{grade}</td></tr>" for code, grade in (grades or {}).items())
+    rows = "".join(
+        f"<tr><td>{code}</td><td>Some Title</td><td>{grade}</td></tr>" for code, grade in (grades or {}).items()
+    )
     return f'<html><body><div id="x_pnlGrading">{spans}<table>{rows}</table></div></body></html>'
 
 

@@ -31,7 +31,8 @@ def test_one_request_is_run_exported_and_imported_elsewhere(command, awkward_dir
 def test_watch_drains_a_folder_of_pages(command, awkward_dir, tmp_path):
     (tmp_path / "captured_pages.parquet").mkdir()
     shutil.copy(f"{awkward_dir}/captured_pages.parquet", tmp_path / "captured_pages.parquet")
-    assert json.loads(command("watch", "captured_pages", "--input", tmp_path, "--output", tmp_path / "out"))["stored"] > 0
+    printed = command("watch", "captured_pages", "--input", tmp_path, "--output", tmp_path / "out")
+    assert json.loads(printed)["stored"] > 0
 
 
 def test_queries_are_listed_and_shown(command, awkward_dir):

@@ -15,7 +15,8 @@ from tests.brute_force import grouped, key_of
 from tests.compare import assert_matches_sql, assert_same_rows, file_states, rows_of, run_sql, tuples
 from tests.rows import marks_of, read_rows, record, write_tables
 
-SPLIT = "CASE WHEN label IS NULL THEN 'score' WHEN right(roll_no, 1) IN ('0', '5') THEN 'test' ELSE 'train' END AS split"
+HELD_BACK = "right(roll_no, 1) IN ('0', '5')"
+SPLIT = f"CASE WHEN label IS NULL THEN 'score' WHEN {HELD_BACK} THEN 'test' ELSE 'train' END AS split"
 
 # For each model, its learned column and the rest of its result.
 EXACT_PARTS = {
@@ -42,11 +43,11 @@ EXACT_PARTS = {
     ),
     models.absent_grade_estimate: (
         "estimate",
-        """SELECT program, semester, roll_no, subject_code, 'score' AS split, NULL::INT AS label
+        f"""SELECT program, semester, roll_no, subject_code, 'score' AS split, NULL::INT AS label
         FROM kept_marks WHERE grade IN ('AB', 'F(ABS)', 'F (ABS)')
         UNION ALL
         SELECT program, semester, roll_no, max(subject_code), 'test', arg_max(points, subject_code)
-        FROM kept_marks WHERE points IS NOT NULL AND grade <> 'AB' AND right(roll_no, 1) IN ('0', '5') GROUP BY 1, 2, 3""",
+        FROM kept_marks WHERE points IS NOT NULL AND grade <> 'AB' AND {HELD_BACK} GROUP BY 1, 2, 3""",
     ),
     models.student_segments: (
         "segment",
@@ -102,9 +103,13 @@ def test_imputed_sgpa_beats_the_mean_of_the_points(spark, sample_dir):
 
 def test_absent_estimate_beats_the_mean_of_the_subject(spark, sample_dir):
     _, test = held_out(models.absent_grade_estimate(spark, sample_dir))
-    rated = run_sql(sample_dir, f"WITH {KEPT_TABLES} FROM kept_marks WHERE points IS NOT NULL AND grade <> 'AB'").to_pandas()
+    rated = run_sql(
+        sample_dir, f"WITH {KEPT_TABLES} FROM kept_marks WHERE points IS NOT NULL AND grade <> 'AB'"
+    ).to_pandas()
     remaining = rated.merge(test, how="left").loc[lambda marks: marks.split.isna()]
-    subject_mean = test.subject_code.map(remaining.groupby("subject_code").points.mean()).fillna(remaining.points.mean())
+    subject_mean = test.subject_code.map(remaining.groupby("subject_code").points.mean()).fillna(
+        remaining.points.mean()
+    )
     assert rmse(test.estimate, test.label) <= 0.8 * rmse(subject_mean, test.label)
 
 
@@ -133,7 +138,8 @@ def test_later_results_of_test_students_change_no_earlier_prediction(spark, samp
     ]
     changed_dir = write_tables(tmp_path, result_records=records, marks=read_rows(sample_dir, "marks"))
     before, after = (
-        [row for row in rows_of(model(spark, folder).drop("split", "label")) if not spoiled(row)] for folder in (sample_dir, changed_dir)
+        [row for row in rows_of(model(spark, folder).drop("split", "label")) if not spoiled(row)]
+        for folder in (sample_dir, changed_dir)
     )
     assert_same_rows(after, before)
 
@@ -142,7 +148,9 @@ def test_cutoffs_are_within_one_percent_in_rank(spark, data_dir):
     rated = run_sql(data_dir, f"WITH {KEPT_TABLES} FROM kept WHERE sgpa IS NOT NULL").to_pylist()
     cohorts = {key_of(rows[0])[:2]: [row["sgpa"] for row in rows] for rows in grouped(rated, ["program", "semester"])}
     cutoffs = tuples(analytics.approx_sgpa_quantiles(spark, data_dir))
-    assert [row[:3] for row in cutoffs] == [(*cohort, p) for cohort in sorted(cohorts) for p in (10, 25, 50, 75, 90, 99)]
+    assert [row[:3] for row in cutoffs] == [
+        (*cohort, p) for cohort in sorted(cohorts) for p in (10, 25, 50, 75, 90, 99)
+    ]
     assert cutoffs == sorted(cutoffs, key=lambda row: (row[:2], row[-1]))
     for program, semester, percentile, students, cutoff in cutoffs:
         values = cohorts[program, semester]
@@ -164,7 +172,9 @@ def test_distinct_student_estimates_are_close(spark, data_dir):
 
 
 def test_key_filter_never_misses_a_stored_key(spark, data_dir):
-    requested = run_sql(data_dir, f"WITH {REQUEST_TABLES} SELECT DISTINCT program, semester, roll_no FROM requested").to_pylist()
+    requested = run_sql(
+        data_dir, f"WITH {REQUEST_TABLES} SELECT DISTINCT program, semester, roll_no FROM requested"
+    ).to_pylist()
     stored = {key_of(row) for row in read_rows(data_dir, "result_records")}
     answers = tuples(analytics.captured_key_filter(spark, data_dir))
     assert [row[:3] for row in answers] == sorted(map(key_of, requested))
@@ -184,14 +194,17 @@ def test_key_filter_stays_small_and_sharp_with_many_keys(spark, tmp_path):
 
 def test_audit_sample_takes_a_twentieth_of_every_stratum(spark, data_dir):
     sample = analytics.audit_sample(spark, data_dir)
-    eligible = f"WITH {KEPT_TABLES} SELECT program, semester, roll_no, arrival_seq, {STATUS_PASSES} AS passed FROM kept WHERE NOT {IS_STUB}"
+    eligible = f"""WITH {KEPT_TABLES}
+        SELECT program, semester, roll_no, arrival_seq, {STATUS_PASSES} AS passed FROM kept WHERE NOT {IS_STUB}"""
     assert_matches_sql(
         sample.distinct().groupBy("program", "semester", "passed", "stratum_size", "weight").count(),
         data_dir,
         f"""SELECT program, semester, passed, count(*) AS stratum_size, count(*) / ceil(count(*) / 20) AS weight,
                    ceil(count(*) / 20)::BIGINT AS count FROM ({eligible}) GROUP BY ALL""",
     )
-    assert {row[:5] for row in tuples(sample)} <= {tuple(row.values()) for row in run_sql(data_dir, eligible).to_pylist()}
+    assert {row[:5] for row in tuples(sample)} <= {
+        tuple(row.values()) for row in run_sql(data_dir, eligible).to_pylist()
+    }
 
 
 def test_audit_sample_is_spread_out_and_ignores_row_order(spark, tmp_path):

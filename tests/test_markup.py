@@ -7,13 +7,18 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
-from scoreloom.pages.extract import plain_label_pattern, with_fields, with_markup
-from scoreloom.pages.markup import Page
+from scoreloom.pages.extract import with_markup
+from scoreloom.pages.markup import PageBatch
 from tests.compare import tuples
 
 
+def read(*sources, label="lblx"):
+    """For each page the text of the label, the table rows and the ids."""
+    batch = PageBatch(pa.array(sources, pa.string()))
+    return pa.table({"text": batch.label_texts(label), "rows": batch.rows(), "ids": batch.ids()}).to_pylist()
+
+
 @pytest.mark.parametrize(
     ("html", "text"),
     [
@@ -46,7 +51,7 @@ from tests.compare import tuples
     ],
 )
 def test_text_of_a_label(html, text):
-    assert Page(html).label_text("lblx") == text
+    assert read(html)[0]["text"] == text
 
 
 @pytest.mark.parametrize(
@@ -63,53 +68,62 @@ def test_text_of_a_label(html, text):
     ],
 )
 def test_table_rows(html, rows):
-    assert Page(html).rows() == rows
+    assert read(html)[0]["rows"] == rows
 
 
 def test_ids_are_listed_in_lower_case():
-    assert Page('<HTML ID=A><script id="s">"<i id=no>"</script><i id=""><b id=R&amp;D data-id=no>').ids() == ["a", "s", "r&d"]
+    html = '<HTML ID=A><script id="s">"<i id=no>"</script><i id=""><b id=R&amp;D data-id=no>'
+    assert read(html)[0]["ids"] == ["a", "s", "r&d"]
 
 
-PIECES = (
-    "<table> </table> <tr> </tr> <td> </td> <tbody> </tbody> <caption> <p> </p> <li> <a> </a> <form> </form> <html> <body> "
-    "</body> <div> </div> <script> </script> <!-- --> < </ > = \" ' <span id=x &#x110000; &#0; text"
-).split()
+PIECES = [
+    *"<table> </table> <tr> </tr> <td> </td> <tbody> </tbody> <caption> <p> </p> <li> <a> </a> <form> </form>".split(),
+    *"<html> <body> </body> <div> </div> <script> </script> <style> </style> <title> </title> <textarea>".split(),
+    *"<!DOCTYPE <!-- --> < </ > = \" ' <span id=lblx &#x110000; &#0; &amp; text".split(),
+    *(" ", "<i id=lblx>", '<b title="', "<table><td>"),
+]
 
 
-@settings(max_examples=1000, derandomize=True, database=None)
-@given(st.lists(st.sampled_from([*PIECES, " "]), max_size=40).map("".join))
+@settings(max_examples=1000, deadline=None, derandomize=True, database=None)
+@given(st.lists(st.sampled_from(PIECES), max_size=40).map("".join))
 def test_no_markup_is_too_broken_to_read(html):
-    page = Page(html)
-    assert all(isinstance(text, str) for text in [page.label_text("x"), *page.ids(), *sum(page.rows(), [])])
+    (page,) = read(html)
+    assert all(isinstance(text, str) for text in [page["text"], *page["ids"], *sum(page["rows"], [])])
+
+
+def random_pages(count):
+    chance = random.Random(5)
+    return ["".join(chance.choices(PIECES, k=chance.randint(0, 12))) for _ in range(count)]
+
 
+def test_a_page_reads_the_same_whatever_else_is_in_its_batch():
+    pages = random_pages(1_000)
+    assert read(*pages) == [read(page)[0] for page in pages]
+    assert read() == []
 
-@settings(max_examples=1000, derandomize=True, database=None)
-@given(st.lists(st.sampled_from(["<table>", "</table>", "<td>", "<i id=x>", "</i>", " text ", "ROW", "ROW"]), max_size=12).map("".join))
-def test_the_shortcut_for_plain_rows_changes_nothing(html):
-    cells = ' <td align="left"> a </td>\n<th></th><td>b</th> </tr>'
-    quick, slow = (Page(html.replace("ROW", opening + cells)) for opening in ("<tr>", "<tr >"))
-    assert (quick.rows(), quick.label_text("x")) == (slow.rows(), slow.label_text("x"))
 
+def test_the_shortcut_for_plain_pages_changes_nothing():
+    pages = random_pages(50_000)
+    # A leading "<" is text outside every element, and keeps a page from counting as plain.
+    assert read(*pages) == read(*[f"< {page}" for page in pages])
 
-@pytest.mark.parametrize("piece", ["<", "<a ", '<a b="', "<!--", "<script ", "<script>", "<b>", "<b></i>", "x</i>", "<div><li>", "<b><td>"])
+
+@pytest.mark.parametrize(
+    "piece",
+    [
+        *("<", "<a ", '<a b="', "<!--", "<!--<style></style>", "<script ", "<script>", "<title>"),
+        *("<b>", "<b></i>", "x</i>", "<div><li>", "<b><td>"),
+    ],
+)
 def test_time_stays_in_proportion_on_hostile_pages(piece):
     started = time.process_time()
-    Page(piece * 100_000)
+    read(piece * 100_000)
     assert time.process_time() - started < 3
 
 
-def test_fields_read_inside_the_jvm_equal_those_read_in_python(spark):
-    labelled = [
-        f"<{tag}{before} id={quote}x_{label}{quote}{after}>{text}</{tag}>"
-        for tag, quote in (("span", '"'), ("B", "'"), ("font", ""))
-        for label in ("lblNameGrading", "LBLNAME", "lblRollNo")
-        for before, after in (("", ""), (' class="a"', " hidden"), (" id=first", ""), (" data-id=x", " id=second"))
-        for text in ("", " \xa0", " Plain  Test\n", "A&amp;B", "a<i> b</i>")
-    ]
-    decoys = ["<!DOCTYPE html>", '<a href="#lblName">', "<title>", "</title>", "<textarea>", "<style>", "</style >", "<br/>"]
-    chance = random.Random(5)
-    sources = ["".join(chance.choice(chance.choice([labelled, PIECES + decoys])) for _ in range(5)) for _ in range(20_000)]
-    pages = spark.createDataFrame(pa.table({"capture_id": range(len(sources)), "html": sources}))
-    for fields in (["name"], ["name", "shown_roll_no"]):
-        assert tuples(with_fields(pages, F.lit(True), fields)) == tuples(with_markup(pages, fields=fields))
-    assert pages.where(F.col("html").rlike(plain_label_pattern("lblName"))).count() > 2_000
+def test_fields_fall_back_to_their_second_label_and_are_empty_without_a_page(spark):
+    fallback = "<i id=lblName>SECOND</i><i id=lblNameGrading> </i>"
+    sources = [fallback, None, "<i id=lblNameGrading>FIRST</i><i id=lblSGPA>7</i>", "", fallback]
+    pages = spark.createDataFrame(list(enumerate(sources)), "number int, html string").coalesce(1)
+    fields = tuples(with_markup(pages, fields=["name", "sgpa"]), "number", "name", "sgpa")
+    assert [row[1:] for row in fields] == [("SECOND", ""), ("", ""), ("FIRST", "7"), ("", ""), ("SECOND", "")]

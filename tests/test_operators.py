@@ -14,12 +14,15 @@ from scoreloom.operators.cross_products import cross_products
 from scoreloom.operators.dedup import first_per_key
 from scoreloom.operators.intervals import with_block_start
 from scoreloom.operators.itemsets import frequent_sets
+from scoreloom.operators.joins import join_salted
 from scoreloom.operators.ordering import sliced, with_position, with_sum_before
 from tests.compare import tuples
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
-some_examples = hypothesis_settings(max_examples=8, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck))
+some_examples = hypothesis_settings(
+    max_examples=8, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck)
+)
 groups = st.sampled_from(["hot", "hot", "hot", "a", "b"])
 
 
@@ -47,7 +50,10 @@ def test_a_hot_group_with_one_value_is_still_cut_into_even_slices(spark):
 
 
 @some_examples
-@given(rows=st.lists(st.tuples(groups, st.integers(0, 200), st.sampled_from([0, 0, 1, 3, 8, 70])), min_size=30), gap=st.integers(0, 2))
+@given(
+    rows=st.lists(st.tuples(groups, st.integers(0, 200), st.sampled_from([0, 0, 1, 3, 8, 70])), min_size=30),
+    gap=st.integers(0, 2),
+)
 def test_interval_blocks(spark, rows, gap):
     intervals = sorted((group, low, low + length) for group, low, length in rows)
     start, end, expected = {}, {}, []
@@ -74,12 +80,17 @@ def test_components(spark, links):
 
 
 @some_examples
-@given(baskets=st.lists(st.tuples(groups, st.sets(st.sampled_from("abcde")), st.integers(1, 3)), min_size=15), at_once=st.integers(0, 4))
+@given(
+    baskets=st.lists(st.tuples(groups, st.sets(st.sampled_from("abcde")), st.integers(1, 3)), min_size=15),
+    at_once=st.integers(0, 4),
+)
 def test_frequent_sets(spark, baskets, at_once):
     threshold, counts = {"hot": 6, "a": 2, "b": 3}, Counter()
     for group, items, count in baskets:
         counts.update({(group, subset): count for size in range(1, 6) for subset in combinations(sorted(items), size)})
-    expected = sorted((group, list(subset), count) for (group, subset), count in counts.items() if count >= threshold[group])
+    expected = sorted(
+        (group, list(subset), count) for (group, subset), count in counts.items() if count >= threshold[group]
+    )
     rows = [(group, sorted(items), count, threshold[group]) for group, items, count in baskets]
     table = spark.createDataFrame(rows, "group string, items array<string>, count long, min_count long")
     assert tuples(frequent_sets(table, ["group"], at_once)) == expected
@@ -102,10 +113,28 @@ def test_cross_products(spark, settings, rows):
             expected[group, a, b] += values[a] * (values[b] + 1)
     arrays = [(group, sorted(values), [values[label] for label in sorted(values)]) for group, values in rows]
     table = spark.createDataFrame(arrays, "group string, labels array<string>, x array<int>").coalesce(2)
-    sums = cross_products(table.withColumn("y", F.transform("x", lambda x: x + 1)), ["group"], "labels", {"xy": ("x", "y")})
+    sums = cross_products(
+        table.withColumn("y", F.transform("x", lambda x: x + 1)), ["group"], "labels", {"xy": ("x", "y")}
+    )
     assert tuples(sums) == sorted((*pair, total) for pair, total in expected.items())
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_join_gives_the_rows_of_a_plain_one(spark, how):
+    keys = ["hot"] * 40 + ["hot and unknown"] * 20 + [None] * 5 + ["a", "b"]
+    rows = spark.createDataFrame([(key, number % 3) for number, key in enumerate(keys)], "key string, value int")
+    lookup = spark.createDataFrame([("hot", 1), ("a", 2), ("unused", 3), (None, 4)], "key string, found int")
+    assert tuples(join_salted(rows, lookup, ["key"], how)) == tuples(rows.join(lookup, "key", how))
+
+
+def test_a_salted_join_gives_no_task_a_whole_heap_of_copies(spark):
+    rows = spark.range(80_000, numPartitions=8).select(F.lit("hot").alias("key"), (F.col("id") * 0).alias("value"))
+    joined = join_salted(rows, rows.groupBy("key").count(), ["key"])
+    assert tuples(joined.groupBy(F.spark_partition_id()).count(), "count")[-1][0] <= 40_000
+
+
 def test_the_first_row_wins_with_its_nulls(spark):
-    table = spark.createDataFrame([("k", 2, "late"), ("k", 1, None), ("k", 1, None)], "key string, turn int, value string")
+    table = spark.createDataFrame(
+        [("k", 2, "late"), ("k", 1, None), ("k", 1, None)], "key string, turn int, value string"
+    )
     assert tuples(first_per_key(table, ["key"], "turn")) == [("k", 1, None)]

@@ -31,7 +31,9 @@ def test_range_expansion(spark, start, end, verdict, keys):
 
 def test_one_huge_range_is_whole_and_shared_by_all_tasks(spark):
     keys = requested_keys(frame(spark, "key_ranges", [request(1, "K1", "K3000000")]))
-    assert tuple(keys.agg(F.count("*"), F.count_distinct("idx"), F.max_by("roll_no", "idx")).first()) == (3e6, 3e6, "K3000000")
+    assert tuple(keys.agg(F.count("*"), F.count_distinct("idx"), F.max_by("roll_no", "idx")).first()) == (
+        3e6, 3e6, "K3000000"
+    )
     shares = tuples(keys.groupBy(F.spark_partition_id()).count(), "count")
     assert shares[-1][0] < 600_000
 

@@ -18,7 +18,7 @@ from scoreloom.reports.results import with_rank
 from scoreloom.reports.wide import with_subject_columns
 from scoreloom.reports.workbook import STYLES
 from scoreloom.sinks.sheet_files import write_sheet_files
-from scoreloom.sinks.xlsx import RELATION_NAMESPACE, SHEET_NAMESPACE
+from scoreloom.sinks.xlsx_format import RELATION_NAMESPACE, SHEET_NAMESPACE
 from scoreloom.sources.sheet_files import read_sheet_files
 from scoreloom.sources.workbooks import read_workbooks
 from tests.awkward import HEADER
@@ -39,7 +39,9 @@ def cards(spark, tmp_path):
         (record(5, "000000000005", "", "NOT REGISTERED", name="", cgpa=""), {}),
     ]
     marks = [mark for queued, grades in students for mark in marks_of(queued, grades)]
-    return read_scorecards(spark, write_tables(tmp_path / "input", result_records=[queued for queued, _ in students], marks=marks))
+    return read_scorecards(
+        spark, write_tables(tmp_path / "input", result_records=[queued for queued, _ in students], marks=marks)
+    )
 
 
 class Workbook:
@@ -50,14 +52,22 @@ class Workbook:
     def find(self, sheet_no, tag):
         return self.parts[f"xl/worksheets/sheet{sheet_no}.xml"].findall(f".//{{*}}{tag}")
 
+    def grid(self, sheet_no, read):
+        """What ``read`` gives for each cell, placed by its address; None where a row has no cell."""
+        grid = []
+        for row_no, row in enumerate(self.find(sheet_no, "row"), 1):
+            cells = {ord(cell.get("r").removesuffix(str(row_no))) - ord("A"): read(cell) for cell in row}
+            grid.append([cells.get(column) for column in range(max(cells, default=-1) + 1)])
+        return grid
+
     def values(self, sheet_no):
         def value(cell):
             return float(cell.findtext("{*}v")) if cell.findtext("{*}v") else cell.findtext("{*}is/{*}t")
 
-        return [[value(cell) for cell in row] for row in self.find(sheet_no, "row")]
+        return self.grid(sheet_no, value)
 
     def styles(self, sheet_no):
-        return [[list(STYLES)[int(cell.get("s")) - 1] for cell in row] for row in self.find(sheet_no, "row")]
+        return self.grid(sheet_no, lambda cell: list(STYLES)[int(cell.get("s")) - 1])
 
 
 def test_export_lists_every_class_with_a_file_of_its_own(spark, data_dir):
@@ -69,28 +79,33 @@ def test_export_lists_every_class_with_a_file_of_its_own(spark, data_dir):
 
 def test_workbook_has_the_three_sheets_with_their_figures_and_markings(cards, tmp_path):
     book = Workbook(export_class_workbooks(cards, GRADE_POINTS, str(tmp_path / "100% new books")).first().path)
-    assert [tab.get("name") for tab in book.parts["xl/workbook.xml"].findall(".//{*}sheet")] == ["Results", "Analytics", "Backlog List"]
+    assert [tab.get("name") for tab in book.parts["xl/workbook.xml"].findall(".//{*}sheet")] == [
+        "Results", "Analytics", "Backlog List"
+    ]
     assert book.values(1) == [
         [TITLE],
         [*HEADER, "S1", "S2"],
         [1, "000000000001", ODD_NAME, "PASS", 9.5, 7, "O", "P"],
-        [2, "000000000002", "TEST STUDENT", "WITHHELD", 8, 7, "A", None],
-        [3, "000000000003", "TEST STUDENT", "PASS", 7, 7, "F", None],
+        [2, "000000000002", "TEST STUDENT", "WITHHELD", 8, 7, "A"],
+        [3, "000000000003", "TEST STUDENT", "PASS", 7, 7, "F"],
         [4, "000000000004", "TEST STUDENT", "Fail", 6, 7, None, "P"],
-        [5, "000000000005", None, "NOT REGISTERED", None, None, None, None],
+        [5, "000000000005", None, "NOT REGISTERED", None, None],
     ]
     assert [(row[0], row[3], *row[6:]) for row in book.styles(1)[2:]] == [
         ("PLAIN_TOP", "PASS", "OK_TOP", "OK_TOP"),
-        ("ALT_TOP", "ALT_TOP", "OK_TOP", "PLAIN_TOP"),
-        ("PLAIN_TOP", "PASS", "FAIL", "PLAIN_TOP"),
-        ("ALT", "FAIL", "PLAIN", "OK"),
-        ("NOT_REGISTERED",) * 4,
+        ("ALT_TOP", "ALT_TOP", "OK_TOP"),
+        ("PLAIN_TOP", "PASS", "FAIL"),
+        ("ALT", "FAIL", None, "OK"),
+        ("NOT_REGISTERED",) * 2,
     ]
     assert [int(column.get("width")) for column in book.find(1, "col")] == [38, 15, 20, 17, 8, 8, 8, 8]
-    assert book.values(2)[3:8] == [["Total Students", 5], ["Passed", 2], ["Failed", 3], ["Pass Percentage", "40.0%"], ["Average SGPA", 7.62]]
+    assert book.values(2)[3:8] == [
+        ["Total Students", 5], ["Passed", 2], ["Failed", 3], ["Pass Percentage", "40.0%"], ["Average SGPA", 7.62]
+    ]
     assert book.values(2)[12:] == [["S1", 3, 2, 1, "66.67%", 6], ["S2", 2, 2, 0, "100.0%", None]]
     assert [row[3] for row in book.styles(2)[12:]] == ["FAIL", "PLAIN"]
     assert [(row[0], row[5]) for row in book.values(3)[2:]] == [("000000000003", "S1"), ("000000000004", "")]
+    assert [merged.get("ref") for merged in book.find(1, "mergeCell")] == ["A1:H1"]
     assert len(book.parts["xl/styles.xml"].find("{*}cellXfs")) == len(STYLES) + 1
 
 
@@ -136,8 +151,12 @@ def test_sheet_files_are_read_each_by_its_header_and_bad_ones_set_aside(spark, o
         (tmp_path / "saved" / name).write_bytes(text.encode("utf-8"))
         os.utime(tmp_path / "saved" / name, (1e9 + age, 1e9 + age))
     load_sheet_files(read_sheet_files(spark, str(tmp_path / "saved")), output)
-    assert tuples(output.store().read(), "semester", "roll_no", "name", grade_listing()) == [(3, "R1", "Test, A", "S1=B+"), (3, "R2", None, "S2=O")]
-    assert reasons_by_file(output) == {"no_key.csv": "NO_KEY_HEADER", "no_title.csv": "NO_COHORT", "one_line.csv": "NO_HEADER"}
+    assert tuples(output.store().read(), "semester", "roll_no", "name", grade_listing()) == [
+        (3, "R1", "Test, A", "S1=B+"), (3, "R2", None, "S2=O")
+    ]
+    assert reasons_by_file(output) == {
+        "no_key.csv": "NO_KEY_HEADER", "no_title.csv": "NO_COHORT", "one_line.csv": "NO_HEADER"
+    }
 
 
 def test_workbooks_of_other_programs_are_read_and_damaged_ones_set_aside(spark, output, tmp_path):
@@ -145,7 +164,8 @@ def test_workbooks_of_other_programs_are_read_and_damaged_ones_set_aside(spark,
     rows = (
         '<row r="1"><c r="A1" t="s"><v>0</v></c></row>'
         '<row r="2"><c r="B2" t="s"><v>1</v></c><c r="C2" t="s"><v>2</v></c><c r="AB2" t="s"><v>3</v></c></row>'
-        '<row r="9"><c r="A9"/><c r="B9" t="s"><v>4</v></c><c r="C9"><f>7+0.5</f><v>7.5</v></c><c r="AB9" t="str"><v>A</v></c></row>'
+        '<row r="9"><c r="A9"/><c r="B9" t="s"><v>4</v></c><c r="C9"><f>7+0.5</f><v>7.5</v></c>'
+        '<c r="AB9" t="str"><v>A</v></c></row>'
     )
     parts = {
         "xl/workbook.xml": (
@@ -167,5 +187,7 @@ def test_workbooks_of_other_programs_are_read_and_damaged_ones_set_aside(spark,
     (tmp_path / "saved" / "damaged.xlsx").write_bytes((tmp_path / "saved" / "good.xlsx").read_bytes()[:200])
 
     load_sheet_files(read_workbooks(spark, str(tmp_path / "saved")), output)
-    assert tuples(output.store().read(), "program", "roll_no", "sgpa", grade_listing()) == [("B.Tech", "007", 7.5, "S1=A")]
+    assert tuples(output.store().read(), "program", "roll_no", "sgpa", grade_listing()) == [
+        ("B.Tech", "007", 7.5, "S1=A")
+    ]
     assert reasons_by_file(output) == {"damaged.xlsx": "NO_HEADER"}

@@ -3,10 +3,9 @@
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from scoreloom.functions.results import GRADE_POINTS, grade_listing
-from scoreloom.plans.loading import merge_queue, upsert_latest
+from scoreloom.plans.loading import QueueCounts, merge_queue, upsert_latest
 from scoreloom.plans.sql import LATEST_RESULT_UPSERT
 from scoreloom.records.scorecards import long_marks, read_scorecards
 from scoreloom.reports import sql
@@ -26,12 +25,14 @@ def queue(spark, *students):
 
 
 def fail_to_write(patch, table):
+    """Let the write of one table fail when its files are on disk already."""
     write = Manifest.write
 
     def failing(manifest, rows, name, load):
+        cohorts = write(manifest, rows, name, load)
         if name == table:
             raise OSError("disk full")
-        write(manifest, rows, name, load)
+        return cohorts
 
     patch.setattr(Manifest, "write", failing)
 
@@ -44,18 +45,18 @@ def test_a_missing_store_is_empty(output):
 def test_merging_keeps_the_first_record_and_counts_the_rest(spark, output):
     first = queue(spark, (record(5, "A", "", "NOT REGISTERED"), {}), (record(6, "A"), {"S1": "A"}), (record(7, ""), {}))
     second = queue(spark, (record(1, "A"), {"S1": "O"}), (record(8, "a"), {"S1": " f"}))
-    assert merge_queue(*first, output) == MergeCounts(inserted=1, ignored=2)
-    assert merge_queue(*second, output) == MergeCounts(inserted=1, ignored=1)
+    assert merge_queue(*first, output) == QueueCounts(inserted=1, ignored=2)
+    assert merge_queue(*second, output) == QueueCounts(inserted=1, ignored=1)
     assert tuples(output.store().read(), "roll_no", "arrival_seq") == [("A", 5), ("a", 8)]
     assert tuples(output.store().read_marks(), "roll_no", "subject_code", "grade") == [("a", "S1", "F")]
 
     before = file_states(output.folder)
-    assert merge_queue(*second, output) == MergeCounts(ignored=2)
+    assert merge_queue(*second, output) == QueueCounts(inserted=0, ignored=2)
     assert file_states(output.folder) == before
 
 
-@pytest.mark.parametrize("table", ["records", "marks"])
-def test_a_failed_load_leaves_the_store_as_it_was_and_can_be_repeated(spark, output, monkeypatch, table):
+@pytest.mark.parametrize(("table", "leftovers"), [("records", 1), ("marks", 2)])
+def test_a_failed_load_leaves_the_store_as_it_was_and_can_be_repeated(spark, output, monkeypatch, table, leftovers):
     upsert_latest(*queue(spark, (record(1, "A"), {"S1": "F", "S2": "B"})), output)
     load = queue(spark, (record(2, "A"), {"S1": "C"}), (record(3, "B"), {"S1": "A"}))
     with monkeypatch.context() as patch, pytest.raises(OSError):
@@ -65,15 +66,17 @@ def test_a_failed_load_leaves_the_store_as_it_was_and_can_be_repeated(spark, out
     assert tuples(output.store().read_marks(), "grade") == [("B",), ("F",)]
 
     assert upsert_latest(*load, output) == MergeCounts(inserted=1, replaced=1)
-    assert tuples(output.store().read_marks(), "roll_no", "subject_code", "grade") == [("A", "S1", "C"), ("B", "S1", "A")]
-    assert len(output.store().unused_folders()) == 1
+    assert tuples(output.store().read_marks(), "roll_no", "subject_code", "grade") == [
+        ("A", "S1", "C"), ("B", "S1", "A")
+    ]
+    assert len(output.store().unused_folders()) == leftovers
 
 
 def test_a_writer_that_was_overtaken_is_refused(spark, output, awkward_dir):
     cards, overtaken = read_scorecards(spark, awkward_dir), output.store()
-    output.store().add(cards, "queue")
+    output.store().merge(cards)
     with pytest.raises(FileExistsError):
-        overtaken.add(cards, "queue")
+        overtaken.merge(cards)
     assert output.store().read().count() == cards.count()
 
 
