@@ -20,9 +20,3 @@ def all_queries() -> dict[str, Query]:
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
     }
-
-
-def sql_of(query: Query) -> str | None:
-    """The DuckDB statement of a query's result, if SQL can state it."""
-    statements = import_module(query.__module__.removesuffix("queries") + "sql")
-    return getattr(statements, query.__name__.upper(), None)

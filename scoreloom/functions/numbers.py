@@ -5,7 +5,7 @@ import sys
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from scoreloom.functions.text import SPACE_PATTERN, stripped
+from scoreloom.functions.text import SPACE_PATTERN, as_column, stripped
 
 DECIMAL_PATTERN = rf"\A{SPACE_PATTERN}*+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?{SPACE_PATTERN}*+\z"
 # The form that nearly every average has, and that needs no further checks.
@@ -17,7 +17,7 @@ EXACT_TYPE = "decimal(22, 15)"
 
 def decimal_number(text: Column | str) -> Column:
     """The stripped text as a finite double; null for anything else, such as ``nan``, ``7,5`` or ``7.5d``."""
-    text = F.col(text) if isinstance(text, str) else text
+    text = as_column(text)
     # A failing cast is an exception inside the JVM, so unreadable text is made null before it.
     value = F.when(text.rlike(DECIMAL_PATTERN), stripped(text).cast("double"))
     finite = F.when(F.abs(value) <= sys.float_info.max, value)

@@ -13,6 +13,11 @@ WHITE_SPACE = (
 SPACE_PATTERN = r"\p{IsWhite_Space}"
 
 
+def as_column(column: Column | str) -> Column:
+    """A column given as itself or by name."""
+    return F.col(column) if isinstance(column, str) else column
+
+
 def stripped(text: Column | str) -> Column:
     """The text without white space at either end; Spark's own ``trim`` removes plain spaces only."""
     return F.btrim(text, F.lit(WHITE_SPACE))
@@ -25,7 +30,7 @@ def null_if_empty(text: Column | str) -> Column:
 
 def tidy(text: Column | str) -> Column:
     """The stripped text, or null if it is blank."""
-    text = F.col(text) if isinstance(text, str) else text
+    text = as_column(text)
     # Nearly every text begins and ends in visible ASCII, which is far quicker to see than to strip.
     clean = text.between("!", "~") & F.substring(text, -1, 1).between("!", "~")
     return F.when(clean, text).otherwise(null_if_empty(stripped(text)))
@@ -63,8 +68,11 @@ def title_case(text: Column | str) -> Column:
     """Each run of letters capitalised and otherwise lower case: ``drawing-II`` gives ``Drawing-Ii``.
 
     ``initcap`` starts words at spaces only, so each run is lent a space that is taken back afterwards.
+    That is slow, and is skipped for plain words that are capitalised already.
     """
-    return F.regexp_replace(F.initcap(F.regexp_replace(text, r"\p{L}+", " $0")), r" (?=\p{L})", "")
+    text = as_column(text)
+    recased = F.regexp_replace(F.initcap(F.regexp_replace(text, r"\p{L}+", " $0")), r" (?=\p{L})", "")
+    return F.when(text.rlike(r"\A(?:[A-Z][a-z]*+(?: |\z))*+\z"), text).otherwise(recased)
 
 
 def zero_padded(number: Column, width: Column) -> Column:

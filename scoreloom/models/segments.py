@@ -13,6 +13,8 @@ from scoreloom.session import checkpointed
 SEGMENTS = 4
 MEASURES = ["mean_points", "spread", "fail_score"]
 CELLS_PER_POINT = 10
+# Fixed, so that the same seed finds the same centres on any cluster.
+GRID_PARTITIONS = 4
 
 
 def profiles(cards: DataFrame, scale: Scale) -> DataFrame:
@@ -39,7 +41,7 @@ def _centres(students: DataFrame, segments: int, seed: int) -> list[list[float]]
     cells = checkpointed(
         students.groupBy(*[F.floor(F.col(measure) * CELLS_PER_POINT) for measure in MEASURES])
         .agg(position.alias("position"), F.count("*").alias("students"))
-        .repartition(1)
+        .repartition(GRID_PARTITIONS, "position")
         .sortWithinPartitions("position")
         .select(array_to_vector("position").alias("features"), "students")
     )

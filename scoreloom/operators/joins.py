@@ -34,7 +34,7 @@ def join_salted(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str
     """An inner or left join to a ``lookup`` of one row per key, in which no task gets a hot key of ``rows`` whole.
 
     Spark's own handling of skew does not apply when one side of a join is an aggregate. ``rows`` is
-    read twice, so it should be a scan or a checkpoint. The sample only steers the work, never the result.
+    read twice, so it should be cheap to compute. The sample only steers the work, never the result.
     """
     fingerprint = F.xxhash64(*key)
     counts = rows.select(*key).sample(HOT_KEY_SAMPLE, seed=0).groupBy(fingerprint.alias("fingerprint")).count()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from scoreloom.functions.text import non_empty, null_if_empty
 from scoreloom.operators.intervals import with_block_start
-from scoreloom.operators.joins import join_summary
+from scoreloom.operators.joins import join_salted, join_summary
 from scoreloom.pages.extract import from_code_cell, grade_in, last_cell_where, with_markup
 from scoreloom.pages.outcomes import FOUND, MAX_ATTEMPTS, NOT_FOUND, classified, is_blocked, may_show_result
 from scoreloom.session import checkpointed
@@ -18,14 +18,14 @@ EPISODE_GAP = timedelta(minutes=10)
 def misfiled_pages(pages: DataFrame) -> DataFrame:
     """Results that show another roll number than the one asked for, and whether the run asked for that one too."""
     shown = F.upper("shown_roll_no")
-    stale = (
+    stale = checkpointed(
         with_markup(pages.where(non_empty("roll_no") & may_show_result()), fields=["name", "shown_roll_no"])
         .where((F.col("name") != "") & (shown != "") & (shown != F.upper("roll_no")))
         .select("capture_id", "run_id", "roll_no", "shown_roll_no", "name", shown.alias("asked"))
         .distinct()
     )
     asked = pages.select("run_id", F.upper("roll_no").alias("asked"), F.lit(True).alias("hit")).distinct()
-    return stale.join(asked, ["run_id", "asked"], "left").select(
+    return join_salted(stale, asked, ["run_id", "asked"], "left").select(
         "capture_id", "run_id", "roll_no", "shown_roll_no", "name", F.col("hit").isNotNull().alias("asked_in_run")
     )
 

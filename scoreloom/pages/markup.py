@@ -17,9 +17,9 @@ import pyarrow.compute as pc
 from scoreloom.functions.text import WHITE_SPACE
 from scoreloom.pages.nesting import Outline
 
-# For Arrow: what shows no text, and a page on which nothing but plain tags is left once that is gone.
+# For Arrow: what has neither a text nor an id, and a page on which only plain tags are left once that is gone.
 _UNSHOWN = r"(?is)<!doctype[^>]*>|<!--(?:-?>|.*?(?:--!?>|\z))" + "".join(
-    rf'|<{tag}(?:\s+(?:type|src)="[^"]*")*>.*?(?:</{tag}(?:[\s/][^>]*)?>|\z)' for tag in ("script", "style")
+    rf'|<{tag}(?:\s+[a-z]{{3,}}(?:="[^"]*")?)*>.*?(?:</{tag}(?:[\s/][^>]*)?>|\z)' for tag in ("script", "style")
 )
 _PLAIN_PAGE = r"""(?i)\A(?:[^<]|<!>|</?[a-z]\w*(?:\s+[\w:-]+(?:=(?:"[^<>"]*"|'[^<>']*'|[^\s<>"']+))?)*\s*/?>)*\z"""
 

@@ -5,7 +5,15 @@ from pyspark.sql import functions as F
 
 from scoreloom.functions.results import FAIL_GRADES, is_stub
 from scoreloom.records.scorecards import read_kept_records, read_scorecards
-from scoreloom.reports.results import backlog, classified_marks, leaders, with_global_rank, with_highlights, with_rank
+from scoreloom.reports.results import (
+    backlog,
+    classified_marks,
+    leaders,
+    with_cell_counts,
+    with_global_rank,
+    with_highlights,
+    with_rank,
+)
 from scoreloom.reports.summary import analyse_subjects, summarise
 from scoreloom.reports.wide import column_widths, subject_columns, with_grade_cells, with_subject_columns
 from scoreloom.schemas import COHORT, KEY, RESULT_FIELDS
@@ -68,7 +76,8 @@ def backlog_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def result_highlights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The colour coding of each row of the results sheet, as data."""
-    ranked = with_rank(read_scorecards(spark, data_dir).select(*KEY, "sgpa", "result_status", "marks"))
+    counted = with_cell_counts(read_scorecards(spark, data_dir))
+    ranked = with_rank(counted.select(*KEY, "sgpa", "result_status", "fail_cells", "ok_cells"))
     return with_highlights(ranked).select(*KEY, "rank", "result_class", "top3", "banded", "fail_cells", "ok_cells")
 
 

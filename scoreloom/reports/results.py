@@ -56,7 +56,6 @@ def backlog(ranked: DataFrame, by: Sequence[str] = COHORT, fail_grades: Sequence
 def with_highlights(ranked: DataFrame) -> DataFrame:
     """Add how each row of the results sheet is marked. A stub is greyed out and gets no other marking."""
     registered, even = ~is_stub(), F.col("rank") % 2 == 0
-    fails = F.size(subjects_graded())
     return ranked.withColumns(
         {
             "result_class": F.when(~registered, "NOT_REGISTERED")
@@ -66,12 +65,17 @@ def with_highlights(ranked: DataFrame) -> DataFrame:
             .otherwise("PLAIN"),
             "top3": registered & (F.col("rank") <= TOP_PLACES),
             "banded": registered & even,
-            "fail_cells": F.when(registered, fails).otherwise(0).cast("long"),
-            "ok_cells": F.when(registered, F.size("marks") - fails).otherwise(0).cast("long"),
         }
     )
 
 
+def with_cell_counts(cards: DataFrame) -> DataFrame:
+    """Add how many of a row's grades are marked as failed, ``fail_cells``, and as good, ``ok_cells``."""
+    fails = F.size(subjects_graded())
+    counts = {"fail_cells": fails, "ok_cells": F.size("marks") - fails}
+    return cards.withColumns({name: F.when(is_stub(), 0).otherwise(n).cast("long") for name, n in counts.items()})
+
+
 def classified_marks(cards: DataFrame, scale: Scale) -> DataFrame:
     """One row per grade cell of the results sheet, with its points and its marking: FAIL, OK, or NONE on a stub."""
     grade = F.col("grade")

@@ -17,7 +17,10 @@ from scoreloom.operators.joins import counted_keys, few_keys
 from scoreloom.session import checkpointed, run_together
 from scoreloom.sinks.manifest import Manifest
 
+# The one cohort folder of a table that is not organised by cohort.
 ALL_COHORTS = "all"
+# Beyond this many loads a table is compacted, so that a stream which runs for months does not slow down.
+MAX_LOADS = 200
 
 
 @dataclass(frozen=True)
@@ -113,7 +116,7 @@ class KeyedTable:
             # The stream's own state advances only if the batch is computed.
             changes.count()
             return MergeCounts()
-        cohorts, counts = self._write(changes.withColumn("version", F.lit(version)), load)
+        cohorts, counts = self._write(changes.withColumn("version", F.lit(version)), load, list(self.loads))
         if cohorts:
             self.manifest.commit(
                 {
@@ -124,20 +127,22 @@ class KeyedTable:
                     **({} if batch_id is None else {"batch_id": batch_id}),
                 }
             )
+        if len(self.loads) > MAX_LOADS:
+            self.compact()
         return counts
 
     def compact(self) -> None:
         """Rewrite the current rows as one load, after many small merges have made reading slow."""
         if len(self.loads) > 1:
             load = self.manifest.new_load()
-            cohorts, _ = self._write(self.read(), load)
+            cohorts, _ = self._write(self.read(), load, earlier_loads=[])
             self.manifest.commit({"loads": {load: cohorts}, "replaced_rows": 0})
 
     def unused_folders(self) -> list[str]:
         """Folders that the table no longer needs."""
         return self.manifest.unused_folders(self.loads)
 
-    def side_tables(self, changes: DataFrame) -> Mapping[str, DataFrame]:
+    def side_tables(self, changes: DataFrame, earlier_loads: Sequence[str]) -> Mapping[str, DataFrame]:
         """Further tables, each with ``cohort``, that a subclass derives from a load's rows and commits with them."""
         return {}
 
@@ -158,7 +163,7 @@ class KeyedTable:
             held = held.join(F.broadcast(offered.select(self.key)), self.key, "left_semi")
         return offered, held
 
-    def _write(self, changes: DataFrame, load: str) -> tuple[list[str], MergeCounts]:
+    def _write(self, changes: DataFrame, load: str, earlier_loads: Sequence[str]) -> tuple[list[str], MergeCounts]:
         """Write a load and its side tables; return its cohort folders and what was counted in its files."""
         given = set(changes.columns)
         nulls = {f.name: F.lit(None).cast(f.dataType) for f in self._stored_schema if f.name not in given}
@@ -168,10 +173,11 @@ class KeyedTable:
         if not cohorts:
             return [], MergeCounts()
         written = self.manifest.read_loads(self.name, self._stored_schema, [load]).select("*", self._folder())
+        side_tables = self.side_tables(written, earlier_loads)
         (total, replaced), *_ = run_together(
             self.spark,
             written.agg(F.count("*"), F.count("replaced.version")).first,
-            *[partial(self.manifest.write, table, name, load) for name, table in self.side_tables(written).items()],
+            *[partial(self.manifest.write, table, name, load) for name, table in side_tables.items()],
         )
         return cohorts, MergeCounts(inserted=total - replaced, replaced=replaced)
 

@@ -2,7 +2,8 @@
 
 Every write goes to folders of its own, ``<table>/load=<name>/cohort=<cohort>``. It counts only once
 a small numbered note under ``_manifest`` names it. Readers follow the newest note, so a job that
-stops halfway changes nothing they can see, and no file is ever overwritten or deleted.
+stops halfway changes nothing they can see, and no file is ever overwritten or deleted. Older
+notes are history only, and may be expired.
 """
 
 import json

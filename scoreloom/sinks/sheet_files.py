@@ -7,7 +7,8 @@ from scoreloom.functions.names import cohort_folder, cohort_title
 from scoreloom.reports.wide import fixed_cells, with_grade_cells
 from scoreloom.schemas import SHEET_HEADERS
 
-STUDENTS_PER_SHEET = 50_000
+# A file is written and read by one task, and this bounds its work.
+STUDENTS_PER_SHEET = 20_000
 
 
 def _field(text: Column) -> Column:

@@ -1,6 +1,6 @@
 """The result store: the cumulative set of scorecards, one per key."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +37,6 @@ class ResultStore(KeyedTable):
         """The marks of the current records, one row per key and subject."""
         return self._without_replaced(self.manifest.read_loads("marks", MARK_SCHEMA, self.loads))
 
-    def side_tables(self, changes: DataFrame) -> Mapping[str, DataFrame]:
+    def side_tables(self, changes: DataFrame, earlier_loads: Sequence[str]) -> Mapping[str, DataFrame]:
         """The long mark table of a load."""
         return {"marks": changes.select(*KEY, F.inline("marks"), "version", "cohort")}

@@ -21,9 +21,9 @@ def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal a scan that has fewer splits than there are cores out to all of them. A larger one is left as it is."""
+    """Deal a scan that would leave most cores idle out to all of them. A larger one is left as it is."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() * 2 <= cores else rows
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() * 2 < cores else rows
 
 
 @dataclass(frozen=True)

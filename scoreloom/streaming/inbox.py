@@ -9,6 +9,7 @@ from scoreloom.session import new_folder
 from scoreloom.sources.tables import Tables
 
 REPLAY_BATCHES = 3
+COPIED_FILES_PER_BATCH = 4
 MAX_FILES_PER_BATCH = 10_000
 
 
@@ -26,7 +27,8 @@ def replay(tables: Tables, table: str, batches: int = REPLAY_BATCHES) -> DataFra
     rows, folder = tables.read(table), tables.path(table)
     if len(rows.inputFiles()) < batches:
         folder = new_folder(tables.spark, f"inbox-{table}")
-        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
+        rows_per_file = math.ceil(rows.count() / (batches * COPIED_FILES_PER_BATCH))
+        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
         rows = tables.spark.read.schema(rows.schema).parquet(folder)
     files_per_batch = min(math.ceil(len(rows.inputFiles()) / batches), MAX_FILES_PER_BATCH)
     return read_inbox(tables.spark, table, folder, max(files_per_batch, 1))

@@ -6,7 +6,7 @@ displace, and the tallies are committed together with the rows: never recounted,
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -41,19 +41,20 @@ class _TalliedTable(KeyedTable, ABC):
     def _tally(self, weighted: DataFrame) -> DataFrame:
         """Additive columns per group, from rows with a ``weight`` of 1 or -1."""
 
-    def _latest(self, name: str, like: DataFrame) -> DataFrame:
-        return self.manifest.read_loads(name, like.schema, list(self.loads)[-1:])
+    def _latest(self, name: str, like: DataFrame, loads: Iterable[str]) -> DataFrame:
+        """A side table with the columns of ``like``, as the last of the ``loads`` wrote it."""
+        return self.manifest.read_loads(name, like.schema, list(loads)[-1:])
 
     def _tallies(self) -> DataFrame:
-        return self._latest("tallies", self._tally(self._no_rows.withColumn("weight", F.lit(1))))
+        return self._latest("tallies", self._tally(self._no_rows.withColumn("weight", F.lit(1))), self.loads)
 
-    def side_tables(self, changes: DataFrame) -> Mapping[str, DataFrame]:
+    def side_tables(self, changes: DataFrame, earlier_loads: Sequence[str]) -> Mapping[str, DataFrame]:
         """The earlier tallies plus the load's rows, less the rows that those displace."""
         added = changes.select(*KEY, *self._counted, F.lit(1).alias("weight"))
         displaced = changes.where(F.col("replaced").isNotNull()).select(*KEY, "replaced.*", F.lit(-1)).drop("version")
         difference = self._tally(added.union(displaced))
         sums = [F.sum(name).cast(kind).alias(name) for name, kind in difference.drop(*self._group).dtypes]
-        tallies = self._latest("tallies", difference).union(difference).groupBy(self._group).agg(*sums)
+        tallies = self._latest("tallies", difference, earlier_loads).union(difference).groupBy(self._group).agg(*sums)
         return {"tallies": tallies.select("*", self._folder())}
 
 
@@ -99,17 +100,14 @@ class CohortDashboard(_TalliedTable):
     def _tally(self, weighted: DataFrame) -> DataFrame:
         return summary_tallies(weighted)
 
-    def _leaders(self) -> DataFrame:
-        return self._latest("leaders", leaders(self._no_rows))
-
-    def side_tables(self, changes: DataFrame) -> Mapping[str, DataFrame]:
+    def side_tables(self, changes: DataFrame, earlier_loads: Sequence[str]) -> Mapping[str, DataFrame]:
         """Also ``leaders``. New rows compete with the old three, or with all rows if one of those is displaced."""
-        standing = self._leaders().select(self.columns)
+        standing = self._latest("leaders", self._no_rows, earlier_loads)
         displacing = changes.where(F.col("replaced.version").isNotNull())
         if not displacing.join(standing, KEY, "left_semi").isEmpty():
             standing = self.read().join(displacing, KEY, "left_anti").select(self.columns)
         top = leaders(standing.union(changes.select(self.columns)))
-        return {**super().side_tables(changes), "leaders": top.select("*", self._folder())}
+        return {**super().side_tables(changes, earlier_loads), "leaders": top.select("*", self._folder())}
 
     def add(self, records: DataFrame) -> None:
         """Count a batch of queued records."""
@@ -118,7 +116,8 @@ class CohortDashboard(_TalliedTable):
     def figures(self) -> DataFrame:
         """The batch summary as of the last batch, with the roll numbers of the top three as ``top3``."""
         named = F.sort_array(F.collect_list(F.when(~is_stub(), F.struct("rank", "roll_no"))))
-        top = self._leaders().groupBy(*COHORT).agg(F.array_join(named["roll_no"], ", ").alias("top3"))
+        standing = self._latest("leaders", leaders(self._no_rows), self.loads)
+        top = standing.groupBy(*COHORT).agg(F.array_join(named["roll_no"], ", ").alias("top3"))
         return summary_figures(self._tallies()).join(top, COHORT)
 
 

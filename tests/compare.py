@@ -1,6 +1,9 @@
 """Comparing results, whatever the order of their rows."""
 
+import io
 import math
+import re
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -38,9 +41,22 @@ def assert_same_rows(actual, expected):
 
 
 def assert_matches_sql(frame, folder, statement):
+    """The frame has the columns and rows of the statement's result; returns how many rows those are."""
     actual, expected = frame.toArrow(), run_sql(folder, statement)
     assert _columns(actual) == _columns(expected)
     assert_same_rows(actual.to_pylist(), expected.to_pylist())
+    return actual.num_rows
+
+
+def plan_of(frame):
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
+def assert_no_unscalable_step(frame):
+    """The plan has no join without a key, and calls no Python row by row."""
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(frame))
 
 
 def file_states(folder):

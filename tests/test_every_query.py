@@ -1,4 +1,4 @@
-"""What holds for all queries: they cope with empty tables, and their plans have no step that cannot scale."""
+"""Every query copes with empty tables."""
 
 import pytest
 

@@ -14,6 +14,7 @@ from scoreloom.plans.export import export_class_workbooks
 from scoreloom.plans.loading import load_sheet_files
 from scoreloom.plans.queries import class_workbook_export
 from scoreloom.records.scorecards import read_scorecards
+from scoreloom.records.sheets import sheet_records
 from scoreloom.reports.results import with_rank
 from scoreloom.reports.wide import with_subject_columns
 from scoreloom.reports.workbook import STYLES
@@ -124,6 +125,16 @@ def test_a_class_too_large_for_one_workbook_continues_in_further_ones(cards, tmp
     assert all(book.values(2) == books[0].values(2) for book in books)
 
 
+def test_a_very_wide_class_gets_cells_only_where_there_are_grades(spark, tmp_path):
+    records = [record(number, f"00000000{number:03d}") for number in range(800)]
+    marks = [mark for queued in records for mark in marks_of(queued, {f"S{queued['roll_no']}": "A"})]
+    cards = read_scorecards(spark, write_tables(tmp_path / "input", result_records=records, marks=marks))
+    cells = Workbook(export_class_workbooks(cards, GRADE_POINTS, str(tmp_path / "books")).first().path).find(1, "c")
+    assert len(cells) == 1 + 806 + 800 * 7 and cells[-1].get("r") == "ADZ802"
+    reloaded = sheet_records(read_workbooks(spark, str(tmp_path / "books")))
+    assert tuples(reloaded, "roll_no", grade_listing()) == tuples(cards, "roll_no", grade_listing())
+
+
 def test_a_large_cohort_continues_on_sheet_files_that_each_stand_alone(cards, tmp_path):
     write_sheet_files(with_subject_columns(with_rank(cards)), str(tmp_path / "sheets"), students_per_sheet=2)
     paths = sorted((tmp_path / "sheets").rglob("part-*"))
