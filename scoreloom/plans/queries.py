@@ -16,13 +16,13 @@ from scoreloom.functions.text import null_if_empty
 from scoreloom.operators.joins import join_summary
 from scoreloom.pages.outcomes import classified, settle_attempts, skip_entries
 from scoreloom.plans.export import export_class_workbooks
-from scoreloom.plans.loading import ingest_pages, load_sheets, merge_queue, upsert_latest
+from scoreloom.plans.loading import ingest_pages, load_sheets, merge_queue, reload_sheets, upsert_latest
 from scoreloom.plans.result_run import run_results
 from scoreloom.records.scorecards import arrival_span, read_scorecards
 from scoreloom.records.sheets import sheet_records, unreadable_sheet_parts
 from scoreloom.reports.results import with_rank
 from scoreloom.reports.wide import with_subject_columns
-from scoreloom.schemas import COHORT, KEY, RESULT_FIELDS, RUN_KEY
+from scoreloom.schemas import COHORT, KEY, RESULT_FIELDS, RUN_KEY, SHEET_ROW
 from scoreloom.session import checkpointed
 from scoreloom.sinks.output import Output
 from scoreloom.sinks.sheet_files import write_sheet_files
@@ -68,11 +68,9 @@ def resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sheet_reload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the saved sheets into a store; return every student row they hold, repeated keys included."""
-    sheet_rows = Tables(spark, data_dir).read("sheet_rows")
-    load_sheets(sheet_rows, Output.fresh(spark, "sheet-reload"))
-    reloaded = sheet_records(sheet_rows)
-    return reloaded.select("sheet_id", "row_no", *KEY, *RESULT_FIELDS, subject_count().alias("subjects"))
+    """Turn the saved sheets, each read by its own header, into typed records and marks; repeated keys all stay."""
+    reloaded = reload_sheets(Tables(spark, data_dir).read("sheet_rows"), Output.fresh(spark, "sheet-reload"))
+    return reloaded.read().select(*SHEET_ROW, *KEY, *RESULT_FIELDS, subject_count().alias("subjects"))
 
 
 def cumulative_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -196,6 +194,6 @@ def workbook_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def _records_as_saved(sheet_rows: DataFrame, output: Output) -> DataFrame:
     """The records of files that nobody has edited, so that a roll number or name is taken letter for letter."""
     sheet_rows = checkpointed(sheet_rows)
-    output.quarantine("sheet_files", unreadable_sheet_parts(sheet_rows, null_if_empty), ["sheet_id", "row_no"])
+    output.quarantine("sheet_files", unreadable_sheet_parts(sheet_rows, null_if_empty), SHEET_ROW)
     reloaded = sheet_records(sheet_rows, null_if_empty)
     return reloaded.select(*KEY, "rank", *RESULT_FIELDS, grade_listing().alias("grades"))

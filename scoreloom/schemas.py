@@ -6,6 +6,7 @@ RUN_KEY = ["run_id", *KEY]
 CLASS = [*COHORT, "class_code"]
 SUBJECT = [*COHORT, "subject_code"]
 STUDENT = ["program", "roll_no"]
+SHEET_ROW = ["sheet_id", "row_no"]
 
 RESULT_FIELDS = ["name", "result_status", "sgpa", "cgpa"]
 

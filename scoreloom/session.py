@@ -5,6 +5,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -42,16 +43,22 @@ def shared_folder(spark: SparkSession) -> str:
     Only a single-machine session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if folder is None:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
-            raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach.")
-        folder = tempfile.mkdtemp(prefix="scoreloom-")
+    if named := spark.conf.get(CHECKPOINT_SETTING, None):
+        folder = named
+    elif re.fullmatch(r"local(\[.*\])?", context.master):
+        folder = _temporary_folder()
+    elif (folder := context.getCheckpointDir()) is None:
+        raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach.")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
+@cache
+def _temporary_folder() -> str:
+    return tempfile.mkdtemp(prefix="scoreloom-")
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder, for a job that was given no output folder."""
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"

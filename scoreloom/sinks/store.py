@@ -1,20 +1,21 @@
-"""The result store: the cumulative set of scorecards, one per key."""
+"""Tables of scorecards: the cumulative result store, and the rows reloaded from saved sheets."""
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoreloom.schemas import KEY, MARKS_TYPE
+from scoreloom.schemas import KEY, MARKS_TYPE, SHEET_ROW
 from scoreloom.sinks.keyed_table import KeyedTable
 
-RECORD_SCHEMA = (
+SCORECARD_SCHEMA = (
     "program string, semester int, roll_no string, "
-    f"name string, result_status string, sgpa double, cgpa double, marks {MARKS_TYPE}, "
-    "origin string, sheet_id bigint, sheet_file string, arrival_seq bigint, run_id bigint, capture_id bigint, "
-    "outcome string, captured_at timestamp"
+    f"name string, result_status string, sgpa double, cgpa double, marks {MARKS_TYPE}"
+)
+RECORD_SCHEMA = (
+    f"{SCORECARD_SCHEMA}, origin string, sheet_id bigint, sheet_file string, arrival_seq bigint, "
+    "run_id bigint, capture_id bigint, outcome string, captured_at timestamp"
 )
-MARK_SCHEMA = "program string, semester int, roll_no string, subject_code string, grade string, version int"
 
 
 def with_origin(cards: DataFrame, origin: str) -> DataFrame:
@@ -22,21 +23,38 @@ def with_origin(cards: DataFrame, origin: str) -> DataFrame:
     return cards.withColumn("origin", F.lit(origin))
 
 
-class ResultStore(KeyedTable):
-    """A record table and a long mark table, both organised by cohort and always changed together.
+class ScorecardTable(KeyedTable):
+    """A record table and a long mark table that are always changed together.
+
+    A record also keeps its own marks, which spares every report a join.
+    """
+
+    def read_marks(self) -> DataFrame:
+        """The marks of the current records, one row per record and subject."""
+        schema = self._long_marks(self.read(cohorts=[])).schema
+        return self._without_replaced(self.manifest.read_loads("marks", schema, self.loads))
+
+    def side_tables(self, changes: DataFrame, earlier_loads: Sequence[str]) -> Mapping[str, DataFrame]:
+        """The long mark table of a load."""
+        return {"marks": self._long_marks(changes, "cohort")}
+
+    def _long_marks(self, records: DataFrame, *carried: str) -> DataFrame:
+        return records.select(*dict.fromkeys([*self.key, *KEY]), F.inline("marks"), "version", *carried)
+
+
+class ResultStore(ScorecardTable):
+    """One scorecard per key, organised by cohort. A folder that does not exist is an empty store.
 
     A record says where it came from: ``origin`` is ``sheet`` (with ``sheet_id`` or ``sheet_file``),
-    ``queue`` (with ``arrival_seq``) or ``page`` (with ``capture_id`` and ``outcome``). It also keeps its
-    own marks, which spares every report a join. A folder that does not exist is an empty store.
+    ``queue`` (with ``arrival_seq``) or ``page`` (with ``capture_id`` and ``outcome``).
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder, RECORD_SCHEMA, KEY, name="records", by_cohort=True)
 
-    def read_marks(self) -> DataFrame:
-        """The marks of the current records, one row per key and subject."""
-        return self._without_replaced(self.manifest.read_loads("marks", MARK_SCHEMA, self.loads))
 
-    def side_tables(self, changes: DataFrame, earlier_loads: Sequence[str]) -> Mapping[str, DataFrame]:
-        """The long mark table of a load."""
-        return {"marks": changes.select(*KEY, F.inline("marks"), "version", "cohort")}
+class ReloadedSheets(ScorecardTable):
+    """One scorecard per student row of the saved sheets, including the rows that repeat a key."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder, f"sheet_id bigint, row_no int, {SCORECARD_SCHEMA}", SHEET_ROW, name="records")
