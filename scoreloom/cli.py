@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from scoreloom.catalog import all_queries
-from scoreloom.plans.export import export_class_workbooks
+from scoreloom.plans.export import export_class_workbooks, export_cohort_workbooks
 from scoreloom.plans.loading import load_sheet_files
 from scoreloom.plans.result_run import run_results
 from scoreloom.schemas import INPUT_SCHEMAS
@@ -77,11 +77,12 @@ def _import_sheets(spark: SparkSession, args: argparse.Namespace) -> dict:
 
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> dict:
-    """Write a workbook for every class in the store."""
+    """Write a workbook for every class, or every cohort, in the store."""
     output = Output(spark, args.output)
     folder = args.to or output.path("workbooks")
-    classes = export_class_workbooks(output.store().read(), _tables(spark, args).grade_points(), folder)
-    return {"classes": classes.count(), "folder": folder}
+    export = export_class_workbooks if args.per == "class" else export_cohort_workbooks
+    workbooks = export(output.store().read(), _tables(spark, args).grade_points(), folder)
+    return {"workbooks": workbooks.count(), "folder": folder}
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> dict:
@@ -152,6 +153,7 @@ def _parser() -> argparse.ArgumentParser:
     sheets.add_argument("--semester", type=int)
 
     export = add("export", _export, inputs, locations, output)
+    export.add_argument("--per", choices=["class", "cohort"], default="class")
     export.add_argument("--to", help="default: workbooks in the output folder")
 
     add("compact", _compact, output)

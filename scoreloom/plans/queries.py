@@ -15,7 +15,7 @@ from scoreloom.functions.results import failed_subjects, grade_listing, subject_
 from scoreloom.functions.text import null_if_empty
 from scoreloom.operators.joins import join_summary
 from scoreloom.pages.outcomes import classified, settle_attempts, skip_entries
-from scoreloom.plans.export import export_class_workbooks
+from scoreloom.plans.export import export_class_workbooks, export_cohort_workbooks
 from scoreloom.plans.loading import ingest_pages, load_sheets, merge_queue, reload_sheets, upsert_latest
 from scoreloom.plans.result_run import run_results
 from scoreloom.records.scorecards import arrival_span, read_scorecards
@@ -176,6 +176,12 @@ def class_workbook_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_class_workbooks(read_scorecards(spark, data_dir), Tables(spark, data_dir).grade_points(), folder)
 
 
+def cohort_workbook_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the same three sheets for every cohort as a whole, for the examination office; return where each is."""
+    folder = Output.fresh(spark, "export").path("workbooks")
+    return export_cohort_workbooks(read_scorecards(spark, data_dir), Tables(spark, data_dir).grade_points(), folder)
+
+
 def sheet_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the results as sheet files and read the records back from those files alone."""
     output = Output.fresh(spark, "sheet-round-trip")

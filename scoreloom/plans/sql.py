@@ -66,7 +66,7 @@ _CLASS_RANK = "row_number() OVER (PARTITION BY program, semester, left(roll_no,
 WORKBOOK_ROUND_TRIP = f"SELECT * REPLACE ({_CLASS_RANK} AS rank) FROM ({SHEET_ROUND_TRIP})"
 
 # What ``class_workbook_export`` returns, but for the paths.
-WORKBOOK_CONTENTS = f"""
+CLASS_WORKBOOK_CONTENTS = f"""
 WITH {KEPT_TABLES},
 codes AS (
     SELECT program, semester, left(roll_no, 8) AS class_code, count(DISTINCT subject_code) AS codes FROM kept_marks
@@ -78,3 +78,9 @@ SELECT program, semester, class_code, count(*) AS students, coalesce(max(codes),
 FROM (SELECT *, left(roll_no, 8) AS class_code FROM cards) LEFT JOIN codes USING (program, semester, class_code)
 GROUP BY 1, 2, 3
 """
+
+# What ``cohort_workbook_export`` returns, but for the paths.
+COHORT_WORKBOOK_CONTENTS = f"""
+SELECT program, semester, result_rows AS students, subject_rows AS subject_columns, passed, backlog_rows, top_roll_no
+FROM ({REPORT_PUBLISH})
+"""

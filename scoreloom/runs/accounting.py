@@ -19,7 +19,7 @@ TRACES = ("CAPTURED", "NOT_REGISTERED", "SKIPPED", "PAGES_WAITING")
 
 
 def reconcile(requested: DataFrame, records: DataFrame, skips: DataFrame, pages: DataFrame) -> DataFrame:
-    """The ``disposition`` of every requested key, and the ``reason`` if it was skipped.
+    """Add the ``disposition`` of every requested key, and the ``reason`` if it was skipped.
 
     A key of which its run left no trace is ALREADY_STORED if some record had been captured before
     the run began, and otherwise UNACCOUNTED.
@@ -43,15 +43,46 @@ def reconcile(requested: DataFrame, records: DataFrame, skips: DataFrame, pages:
         join_salted(requested, first_stored, KEY, "left")
         .join(traces, own, "left")
         .select(
-            "run_id",
-            "idx",
-            *KEY,
+            *requested.columns,
             F.coalesce(F.get(F.lit(list(TRACES)), "trace"), untraced).alias("disposition"),
             F.when(F.col("trace") == trace("SKIPPED"), F.col("reason")).alias("reason"),
         )
     )
 
 
+def pace(requested: DataFrame, records: DataFrame, skips: DataFrame, pages: DataFrame) -> DataFrame:
+    """Per run: the keys it had ``to_fetch``, how many are ``done``, its speed, and the time that the rest would take.
+
+    The speed is measured from the run's start to the last trace it left, and is null until there is one.
+    """
+    disposition, done = F.col("disposition"), F.col("done")
+    counts = (
+        reconcile(requested, records, skips, pages)
+        .groupBy("run_id", "started_at")
+        .agg(
+            F.count_if(disposition != "ALREADY_STORED").alias("to_fetch"),
+            F.count_if(disposition.isin(*TRACES)).alias("done"),
+        )
+    )
+    activity = (
+        records.select("run_id", "captured_at")
+        .union(pages.select("run_id", "captured_at"))
+        .union(skips.select("run_id", "logged_at"))
+        .groupBy("run_id")
+        .agg(F.max("captured_at").alias("last_seen"))
+    )
+    seconds = (F.unix_micros("last_seen") - F.unix_micros("started_at")) / 1e6
+    per_key = F.when(seconds >= 0, F.try_divide(seconds, done))
+    return counts.join(activity, "run_id", "left").select(
+        "run_id",
+        "to_fetch",
+        done,
+        "last_seen",
+        per_key.alias("seconds_per_key"),
+        (per_key * (F.col("to_fetch") - done)).alias("seconds_left"),
+    )
+
+
 def outcome_counts(key_ranges: DataFrame, records: DataFrame, skips: DataFrame) -> DataFrame:
     """Per run: keys requested, results and stubs queued, and skips by reason."""
     queued = (

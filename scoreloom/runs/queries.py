@@ -61,7 +61,15 @@ def run_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of every roll number that a run requested."""
     tables = Tables(spark, data_dir)
     records, skips, pages = map(tables.read, ["result_records", "skips", "captured_pages"])
-    return accounting.reconcile(requested_keys(tables.read("key_ranges")), records, skips, pages)
+    reconciled = accounting.reconcile(requested_keys(tables.read("key_ranges")), records, skips, pages)
+    return reconciled.select("run_id", "idx", *KEY, "disposition", "reason")
+
+
+def run_pace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fast each run worked, and how long the roll numbers that it never reached would take at that speed."""
+    tables = Tables(spark, data_dir)
+    records, skips, pages = map(tables.read, ["result_records", "skips", "captured_pages"])
+    return accounting.pace(requested_keys(tables.read("key_ranges")), records, skips, pages)
 
 
 def run_outcome_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -129,6 +129,27 @@ SELECT *, (SELECT min(reason) FROM skips s WHERE s.run_id = r.run_id AND s.roll_
 FROM settled r
 """
 
+RUN_PACE = f"""
+WITH counts AS (
+    SELECT run_id, count(*) FILTER (disposition <> 'ALREADY_STORED') AS to_fetch,
+           count(*) FILTER (disposition = 'UNACCOUNTED') AS unreached
+    FROM ({RUN_RECONCILIATION}) GROUP BY ALL
+),
+activity AS (
+    SELECT run_id, started_at, greatest(
+        (SELECT max(captured_at) FROM result_records WHERE run_id = runs.run_id),
+        (SELECT max(captured_at) FROM captured_pages WHERE run_id = runs.run_id),
+        (SELECT max(logged_at) FROM skips WHERE run_id = runs.run_id)
+    ) AS last_seen
+    FROM key_ranges runs
+)
+SELECT run_id, to_fetch, to_fetch - unreached AS done, last_seen,
+       CASE WHEN last_seen >= started_at AND done > 0
+            THEN (epoch_us(last_seen) - epoch_us(started_at)) / 1e6 / done END AS seconds_per_key,
+       seconds_per_key * unreached AS seconds_left
+FROM counts JOIN activity USING (run_id)
+"""
+
 RUN_OUTCOME_COUNTS = f"""
 WITH {REQUEST_TABLES}, {KEPT_TABLES},
 outcomes AS (

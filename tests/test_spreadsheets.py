@@ -12,7 +12,7 @@ from scoreloom.functions.results import GRADE_POINTS, grade_listing
 from scoreloom.plans import sql
 from scoreloom.plans.export import export_class_workbooks
 from scoreloom.plans.loading import load_sheet_files
-from scoreloom.plans.queries import class_workbook_export
+from scoreloom.plans.queries import class_workbook_export, cohort_workbook_export
 from scoreloom.records.scorecards import read_scorecards
 from scoreloom.records.sheets import sheet_records
 from scoreloom.reports.results import with_rank
@@ -71,10 +71,15 @@ class Workbook:
         return self.grid(sheet_no, lambda cell: list(STYLES)[int(cell.get("s")) - 1])
 
 
-def test_export_lists_every_class_with_a_file_of_its_own(spark, data_dir):
-    classes = class_workbook_export(spark, data_dir)
-    assert_matches_sql(classes.drop("path"), data_dir, sql.WORKBOOK_CONTENTS)
-    paths = [path for (path,) in tuples(classes, "path")]
+@pytest.mark.parametrize(
+    ("export", "contents"),
+    [(class_workbook_export, sql.CLASS_WORKBOOK_CONTENTS), (cohort_workbook_export, sql.COHORT_WORKBOOK_CONTENTS)],
+    ids=["class", "cohort"],
+)
+def test_export_lists_every_workbook_with_a_file_of_its_own(spark, data_dir, export, contents):
+    workbooks = export(spark, data_dir)
+    assert_matches_sql(workbooks.drop("path"), data_dir, contents)
+    paths = [path for (path,) in tuples(workbooks, "path")]
     assert len(set(paths)) == len(paths) == spark.read.format("binaryFile").load(paths).count()
 
 
