@@ -5,8 +5,8 @@ from scoreloom.records.sql import KEPT_TABLES, STORE_TABLES
 
 SUMMARY_ROLLUP = f"""
 WITH {KEPT_TABLES}
-SELECT CASE grouping(program, semester, college) WHEN 0 THEN 'college' WHEN 1 THEN 'cohort' WHEN 3 THEN 'program'
-            ELSE 'all' END AS level,
+SELECT CASE grouping(program, semester, college)
+            WHEN 0 THEN 'college' WHEN 1 THEN 'cohort' WHEN 3 THEN 'program' ELSE 'all' END AS level,
        program, semester, college, count(*) AS total, count(DISTINCT roll_no) AS students,
        count(*) FILTER ({STATUS_PASSES}) AS passed, 100 * passed / total AS pass_pct, avg(sgpa) AS avg_sgpa
 FROM (SELECT *, left(roll_no, 4) AS college FROM kept) GROUP BY ROLLUP (program, semester, college) HAVING total > 0
@@ -28,8 +28,10 @@ WITH {KEPT_TABLES}
 SELECT program, semester, {IS_STUB} AS stub, NOT {STATUS_PASSES} AS summary_fail, {STATUS_FAILS} AS status_fail,
        fails > 0 AS grade_fail, hidden_fail, count(*) AS students, min(roll_no) AS example_roll_no
 FROM (
-    SELECT *, arrival_seq IN (SELECT arrival_seq
-                FROM graded WHERE grade IN ('FAIL', 'AB', 'F(ABS)', 'F (ABS)')) AS hidden_fail FROM cards
+    SELECT *, arrival_seq IN (
+        SELECT arrival_seq FROM graded WHERE grade IN ('FAIL', 'AB', 'F(ABS)', 'F (ABS)')
+    ) AS hidden_fail
+    FROM cards
 )
 GROUP BY ALL
 """
@@ -48,8 +50,9 @@ GROUP BY program, semester, subject_code, own.grade, own.students, own.points
 HARDEST_SUBJECTS = f"""
 WITH {KEPT_TABLES}
 SELECT program, semester,
-       row_number() OVER (PARTITION BY program, semester
-           ORDER BY not_passed / appeared DESC, appeared DESC, subject_code) AS place,
+       row_number() OVER (
+           PARTITION BY program, semester ORDER BY not_passed / appeared DESC, appeared DESC, subject_code
+       ) AS place,
        subject_code, appeared, failed, not_passed, not_passed / appeared AS not_passed_rate
 FROM (
     SELECT program, semester, subject_code, count(*) AS appeared, count(*) FILTER (grade = 'F') AS failed,

@@ -13,16 +13,15 @@ typed_requests AS (
 ),
 requests AS (
     SELECT *,
-           coalesce(regexp_matches(low, '[A-Za-z][0-9]{{1,18}}$') AND regexp_matches(high, '[A-Za-z][0-9]{{1,18}}$'),
-               false) AS lettered,
-           coalesce(regexp_full_match(low, '[0-9]{{1,18}}') AND regexp_full_match(high, '[0-9]{{1,18}}'),
-               false) AS plain,
+           (regexp_matches(low, '[A-Za-z][0-9]{{1,18}}$') AND regexp_matches(high, '[A-Za-z][0-9]{{1,18}}$')) IS TRUE
+               AS lettered,
+           (regexp_full_match(low, '[0-9]{{1,18}}') AND regexp_full_match(high, '[0-9]{{1,18}}')) IS TRUE AS plain,
            rtrim(low, '0123456789') AS prefix,
            try_cast(regexp_extract(low, '[0-9]+$') AS BIGINT) AS first_number,
            try_cast(regexp_extract(high, '[0-9]+$') AS BIGINT) AS last_number,
            CASE WHEN NOT (lettered OR plain) THEN 'BAD_KEYS' WHEN semester IS NULL THEN 'NO_SEMESTER'
                 WHEN threads < 1 THEN 'BAD_THREADS' WHEN last_number < first_number THEN 'EMPTY'
-                    ELSE 'OK' END AS verdict,
+                ELSE 'OK' END AS verdict,
            if(verdict = 'OK', last_number - first_number + 1, 0) AS key_count
     FROM typed_requests
 ),
@@ -98,7 +97,7 @@ WITH {REQUEST_TABLES},
 openings AS (
     SELECT *, coalesce(first_number > 1 + max(last_number) OVER (
         PARTITION BY program, semester, prefix ORDER BY first_number, run_id
-            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
     ), true) AS opens
     FROM requests WHERE key_count > 0
 ),
@@ -124,8 +123,9 @@ settled AS (
         ELSE 'UNACCOUNTED' END AS disposition
     FROM requested r
 )
-SELECT *, (SELECT min(reason) FROM skips s WHERE s.run_id = r.run_id AND s.roll_no = r.roll_no
-            AND disposition = 'SKIPPED') AS reason
+SELECT *, (
+    SELECT min(reason) FROM skips s WHERE s.run_id = r.run_id AND s.roll_no = r.roll_no AND disposition = 'SKIPPED'
+) AS reason
 FROM settled r
 """
 
@@ -155,8 +155,8 @@ WITH {REQUEST_TABLES}, {KEPT_TABLES},
 outcomes AS (
     SELECT run_id, if({IS_STUB}, 'stub', 'captured') AS outcome FROM typed
     UNION ALL
-    SELECT run_id, CASE WHEN reason = 'No result found on portal' THEN 'no result' WHEN reason = 'Failed after retries'
-                THEN 'retries'
+    SELECT run_id, CASE WHEN reason = 'No result found on portal' THEN 'no result'
+                        WHEN reason = 'Failed after retries' THEN 'retries'
                         WHEN reason LIKE 'Thread init failed%' THEN 'worker' ELSE 'other' END
     FROM (SELECT DISTINCT * FROM skips)
 )

@@ -103,13 +103,10 @@ def test_imputed_sgpa_beats_the_mean_of_the_points(spark, sample_dir):
 
 def test_absent_estimate_beats_the_mean_of_the_subject(spark, sample_dir):
     _, test = held_out(models.absent_grade_estimate(spark, sample_dir))
-    rated = run_sql(
-        sample_dir, f"WITH {KEPT_TABLES} FROM kept_marks WHERE points IS NOT NULL AND grade <> 'AB'"
-    ).to_pandas()
-    remaining = rated.merge(test, how="left").loc[lambda marks: marks.split.isna()]
-    subject_mean = test.subject_code.map(remaining.groupby("subject_code").points.mean()).fillna(
-        remaining.points.mean()
-    )
+    rated = run_sql(sample_dir, f"WITH {KEPT_TABLES} FROM kept_marks WHERE points IS NOT NULL AND grade <> 'AB'")
+    remaining = rated.to_pandas().merge(test, how="left").loc[lambda marks: marks.split.isna()]
+    means = remaining.groupby("subject_code").points.mean()
+    subject_mean = test.subject_code.map(means).fillna(remaining.points.mean())
     assert rmse(test.estimate, test.label) <= 0.8 * rmse(subject_mean, test.label)
 
 
