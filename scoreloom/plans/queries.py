@@ -13,10 +13,17 @@ from pyspark.sql import functions as F
 from scoreloom.functions.names import cohort_folder
 from scoreloom.functions.results import failed_subjects, grade_listing, subject_count
 from scoreloom.functions.text import null_if_empty
-from scoreloom.operators.joins import join_summary
 from scoreloom.pages.outcomes import classified, settle_attempts, skip_entries
 from scoreloom.plans.export import export_class_workbooks, export_cohort_workbooks
-from scoreloom.plans.loading import ingest_pages, load_sheets, merge_queue, reload_sheets, upsert_latest
+from scoreloom.plans.loading import (
+    ingest_pages,
+    load_sheets,
+    merge_queue,
+    reload_sheets,
+    store_attempts,
+    upsert_latest,
+    wanted_attempts,
+)
 from scoreloom.plans.result_run import run_results
 from scoreloom.records.scorecards import arrival_span, read_scorecards
 from scoreloom.records.sheets import sheet_records, unreadable_sheet_parts
@@ -55,11 +62,12 @@ def resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the first half of every run's time, then resume with all pages; show which session stored each key."""
     tables, output = Tables(spark, data_dir), Output.fresh(spark, "resume")
     time = F.unix_micros("captured_at")
-    spans = tables.read("captured_pages").groupBy("run_id").agg((F.min(time) + F.max(time)).alias("twice_midpoint"))
+    runs = tables.read("captured_pages").groupBy(F.col("run_id").alias("stopped_run"))
+    stops = checkpointed(runs.agg((F.min(time) + F.max(time)).alias("twice_midpoint")))
+    before_stop = (F.col("run_id") == F.col("stopped_run")) & (time * 2 <= F.col("twice_midpoint"))
     pages = tables.pages()
-    before_stop = join_summary(pages, spans, ["run_id"]).where(time * 2 <= F.col("twice_midpoint"))
 
-    ingest_pages(before_stop.select(pages.columns), output)
+    store_attempts(wanted_attempts(pages, stops, stops.count(), before_stop), output)
     version_at_stop = output.store().version
     ingest_pages(pages, output)
 
