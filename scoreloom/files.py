@@ -4,6 +4,21 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Hadoop's scheme for a store, and PyArrow's.
+ARROW_SCHEMES = {
+    "file": "file",
+    "hdfs": "hdfs",
+    "viewfs": "viewfs",
+    "s3": "s3",
+    "s3a": "s3",
+    "s3n": "s3",
+    "gs": "gs",
+    "abfs": "abfs",
+    "abfss": "abfss",
+    "wasb": "abfs",
+    "wasbs": "abfss",
+}
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -16,10 +31,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def as_uri(spark: SparkSession, path: str) -> str:
-    """The path with its scheme, so that other libraries find the place that Spark means by it."""
+def arrow_uri(spark: SparkSession, path: str) -> str:
+    """The place that Spark means by ``path``, as PyArrow names it, for tasks that write files of their own."""
     file_system, location = _locate(spark, path)
-    return file_system.makeQualified(location).toUri().toASCIIString()
+    return with_arrow_scheme(file_system.makeQualified(location).toUri().toASCIIString())
+
+
+def with_arrow_scheme(uri: str) -> str:
+    """A Hadoop URI under PyArrow's scheme for the same store. A store that PyArrow cannot reach is an error."""
+    scheme, rest = uri.split(":", 1)
+    if scheme not in ARROW_SCHEMES:
+        raise ValueError(f"Tasks cannot write files to {uri}; use one of the schemes {', '.join(ARROW_SCHEMES)}.")
+    return f"{ARROW_SCHEMES[scheme]}:{rest}"
 
 
 def create_folder(spark: SparkSession, folder: str) -> None:

@@ -1,13 +1,14 @@
 """Joins that choose their method by measuring: a broadcast for what is small, salt for keys that are hot."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
-from scoreloom.session import task_count
+from scoreloom.session import checkpointed, task_count
 
-MAX_SUMMARY_ROWS = 100_000
 MAX_SUMMARY_BYTES = 32 * 1024 * 1024
 MAX_BROADCAST_KEYS = 1_000_000
 
@@ -18,20 +19,54 @@ HOT_KEY_SAMPLE = 0.01
 MAX_HOT_KEYS = 1_000
 
 
+@dataclass(frozen=True)
+class Measured:
+    """Rows computed once into the shared folder, with their number and size as the executors found them."""
+
+    rows: DataFrame
+    count: int
+    size: int
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> "Measured":
+        """Compute and measure ``rows`` in one pass. Tasks that ran twice may count twice."""
+        seen, width = Observation(), sum(map(_field_bytes, rows.schema), F.lit(16).cast("long"))
+        kept = checkpointed(rows.observe(seen, F.count("*").alias("count"), F.sum(width).alias("size")))
+        return cls(kept, seen.get["count"], seen.get["size"] or 0)
+
+    @property
+    def is_small(self) -> bool:
+        """Whether the rows may be sent to every executor."""
+        return self.size <= MAX_SUMMARY_BYTES
+
+    @property
+    def hinted(self) -> DataFrame:
+        """The rows, marked for a broadcast join if they are small and for a sort-merge join if not."""
+        return F.broadcast(self.rows) if self.is_small else self.rows.hint("merge")
+
+    def join_to(self, rows: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+        """Join ``rows`` to these, which hold each key once: by broadcast if they are small, else with salt."""
+        return rows.join(self.hinted, list(key), how) if self.is_small else join_salted(rows, self.rows, key, how)
+
+
+def _field_bytes(field: StructField) -> Column | int:
+    value = F.col(field.name)
+    if isinstance(field.dataType, StringType | BinaryType):
+        return 8 + F.zeroifnull(F.octet_length(value))
+    return 8 if isinstance(field.dataType, AtomicType) else 8 + F.zeroifnull(F.octet_length(F.to_json(value)))
+
+
 def join_summary(rows: DataFrame, summary: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """Join to an aggregate of one row per key that is usually small: by broadcast if it is, else by ``join_salted``.
 
     Spark estimates an aggregate by the size of its input, and would shuffle ``rows``, by the very keys
     that are hot, before it found out that there was no need.
     """
-    head = summary.limit(MAX_SUMMARY_ROWS + 1).toArrow()
-    if head.num_rows > MAX_SUMMARY_ROWS or head.nbytes > MAX_SUMMARY_BYTES:
-        return join_salted(rows, summary, key, how)
-    return rows.join(F.broadcast(rows.sparkSession.createDataFrame(head, summary.schema)), list(key), how)
+    return Measured.of(summary).join_to(rows, key, how)
 
 
 def join_salted(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner or left join to a ``lookup`` of one row per key, in which no task gets a hot key of ``rows`` whole.
+    """A join to a ``lookup`` of one row per key, in which no task gets a hot key of ``rows`` whole.
 
     Spark's own handling of skew does not apply when one side of a join is an aggregate. ``rows`` is
     read twice, so it should be cheap to compute. The sample only steers the work, never the result.

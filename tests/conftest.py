@@ -43,7 +43,7 @@ def settings(spark):
 def as_if_large(settings, monkeypatch):
     """Make small data take the paths of large data: many slices, nothing to broadcast, and hot keys everywhere."""
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
-    monkeypatch.setattr("scoreloom.operators.joins.MAX_SUMMARY_ROWS", 0)
+    monkeypatch.setattr("scoreloom.operators.joins.MAX_SUMMARY_BYTES", 0)
     monkeypatch.setattr("scoreloom.operators.joins.MAX_BROADCAST_KEYS", 0)
     monkeypatch.setattr("scoreloom.operators.joins.HOT_KEY_ROWS", 2)
     monkeypatch.setattr("scoreloom.operators.joins.HOT_KEY_SAMPLE", 1.0)
