@@ -10,6 +10,9 @@ import duckdb
 
 from scoreloom.schemas import INPUT_SCHEMAS
 
+# A join without a key, and Python called row by row.
+UNSCALABLE_STEPS = "CartesianProduct|NestedLoopJoin|BatchEvalPython"
+
 
 def rows_of(frame):
     return frame.toArrow().to_pylist()
@@ -56,7 +59,7 @@ def plan_of(frame):
 
 def assert_no_unscalable_step(frame):
     """The plan has no join without a key, and calls no Python row by row."""
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(frame))
+    assert not re.search(UNSCALABLE_STEPS, plan_of(frame))
 
 
 def file_states(folder):

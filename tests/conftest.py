@@ -13,7 +13,9 @@ TEST_SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
     "spark.driver.memory": "4g",
     "spark.ui.showConsoleProgress": "false",
+    "spark.sql.maxMetadataStringLength": "1000",
 }
+ROWS_METRIC = "number of output rows"
 
 
 @pytest.fixture(scope="session")
@@ -49,6 +51,50 @@ def as_if_large(settings, monkeypatch):
     monkeypatch.setattr("scoreloom.operators.joins.HOT_KEY_SAMPLE", 1.0)
 
 
+@pytest.fixture
+def executed_plans(spark):
+    """A function that gives the plans of all that the test has run so far, the work ahead of checkpoints included."""
+    store, bus = spark._jsparkSession.sharedState().statusStore(), spark.sparkContext._jsc.sc().listenerBus()
+
+    def latest():
+        bus.waitUntilEmpty()
+        count = store.executionsCount()
+        return store.executionsList(count - 1, 1).head().executionId() if count else -1
+
+    def plans():
+        found = map(store.execution, range(before + 1, latest() + 1))
+        return "\n".join(execution.get().physicalPlanDescription() for execution in found if execution.isDefined())
+
+    before = latest()
+    return plans
+
+
+@pytest.fixture
+def rows_read(spark):
+    """A function that runs an action and tells how many rows its scans of files read under a folder."""
+    store, bus = spark._jsparkSession.sharedState().statusStore(), spark.sparkContext._jsc.sc().listenerBus()
+
+    def listed(sequence):
+        return [sequence.apply(index) for index in range(sequence.size())]
+
+    def latest():
+        bus.waitUntilEmpty()
+        return store.executionsList(store.executionsCount() - 1, 1).head().executionId()
+
+    def measure(folder, action):
+        before, total = latest(), 0
+        action()
+        for execution in range(before + 1, latest() + 1):
+            values = store.executionMetrics(execution).mkString("\n").split("\n")
+            scans = [node for node in listed(store.planGraph(execution).allNodes()) if node.name().startswith("Scan")]
+            metrics = [metric for node in scans if str(folder) in node.desc() for metric in listed(node.metrics())]
+            wanted = tuple(f"{metric.accumulatorId()} -> " for metric in metrics if metric.name() == ROWS_METRIC)
+            total += sum(int(value.split()[-1].replace(",", "")) for value in values if value.startswith(wanted))
+        return total
+
+    return measure
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
