@@ -68,9 +68,10 @@ class WordTokenizer:
     def _split(self, word: str) -> list[str]:
         """Added tokens are set apart first, before or after normalising as each asks, and are pre-tokens themselves."""
         found = []
-        for raw in self._raw_added.split(word):
-            for part in [raw] if raw in self._added else self._normalised_added.split(self._normalise(raw)):
-                if part in self._added:
+        for place, raw in enumerate(self._raw_added.split(word)):
+            parts = ["", raw] if place % 2 else self._normalised_added.split(self._normalise(raw))
+            for inner_place, part in enumerate(parts):
+                if inner_place % 2:
                     found.append(part)
                 elif part:
                     found += [pre_token for pre_token, _ in self._pre_tokenizer.pre_tokenize_str(part)]
