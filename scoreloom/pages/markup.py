@@ -17,14 +17,17 @@ import pyarrow.compute as pc
 from scoreloom.functions.text import WHITE_SPACE
 from scoreloom.pages.nesting import Outline
 
+# Their ids belong to a page's layout, but they are no labels and their content is no markup.
+_CODE_TAGS = ("script", "style")
+
 # For Arrow: what has neither a text nor an id, and a page on which only plain tags are left once that is gone.
 _UNSHOWN = r"(?is)<!doctype[^>]*>|<!--(?:-?>|.*?(?:--!?>|\z))" + "".join(
-    rf'|<{tag}(?:\s+[a-z]{{3,}}(?:="[^"]*")?)*>.*?(?:</{tag}(?:[\s/][^>]*)?>|\z)' for tag in ("script", "style")
+    rf'|<{tag}(?:\s+[a-z]{{3,}}(?:="[^"]*")?)*>.*?(?:</{tag}(?:[\s/][^>]*)?>|\z)' for tag in _CODE_TAGS
 )
 _PLAIN_PAGE = r"""(?i)\A(?:[^<]|<!>|</?[a-z]\w*(?:\s+[\w:-]+(?:=(?:"[^<>"]*"|'[^<>']*'|[^\s<>"']+))?)*\s*/?>)*\z"""
 
 # For all other pages: any "<" with what it begins. That is a tag, with its raw content if it has any, or no markup.
-_RAW_TAGS = "script|style|title|textarea"
+_RAW_TAGS = "script|style|title|textarea|iframe|noembed|noframes"
 _FLAGS = re.ASCII | re.IGNORECASE | re.DOTALL | re.VERBOSE
 _MARKUP = re.compile(
     rf"""<(?: (?P<tag> (?:(?P<raw>{_RAW_TAGS})(?=[\s/>]) | /?[a-z][^\s/>]*+)
@@ -41,7 +44,13 @@ _NAME_AND_FIRST_ID = re.compile(
 )
 
 _TAG_TYPE = pa.struct({"name": pa.string(), "id": pa.string()})
-_OUTLINE_TYPE = pa.struct({"extents": pa.list_(pa.int32()), "rows": pa.list_(pa.list_(pa.int32()))})
+_OUTLINE_TYPE = pa.struct(
+    {
+        **dict.fromkeys(["ranks", "firsts", "sizes", "order"], pa.list_(pa.int32())),
+        "divides": pa.list_(pa.bool_()),
+        "rows": pa.list_(pa.list_(pa.int32())),
+    }
+)
 
 
 class PageBatch:
@@ -57,42 +66,45 @@ class PageBatch:
         halves = pc.split_pattern(pieces.dictionary, ">", max_splits=1)
         names, ids = _each_distinct(pc.list_element(halves, 0), _name_and_id, _TAG_TYPE).flatten()
         outlines = _each_distinct(_joined(names.take(pieces.indices), pages.offsets, "<"), _outline, _OUTLINE_TYPE)
-        extents = outlines.field("extents").values
+        ranks, *per_piece, self._rows = outlines.flatten()
 
         self._page_starts = pages.offsets.to_numpy()
         self._codes = pieces.indices.to_numpy()
         self._texts = pc.list_element(halves, 1)
-        self._effective = extents.is_valid().to_numpy(zero_copy_only=False)
-        self._extents = extents.fill_null(0).to_numpy()
-        self._rows = outlines.field("rows")
-        self._identified = np.flatnonzero(self._effective & ids.is_valid().to_numpy(zero_copy_only=False)[self._codes])
+        self._firsts, self._sizes, self._order, self._divides = (np.asarray(lists.values) for lists in per_piece)
+        ranks = ranks.values.fill_null(-1).to_numpy()
+        identified = np.flatnonzero((ranks >= 0) & np.asarray(ids.is_valid())[self._codes])
+        self._id_pages = np.searchsorted(self._page_starts, identified, side="right") - 1
+        self._identified = identified[np.argsort(self._page_starts[self._id_pages] + ranks[identified], kind="stable")]
         self._ids = ids.take(self._codes[self._identified])
+        self._is_code = pc.is_in(names, pa.array(_CODE_TAGS)).take(self._codes[self._identified])
 
     def ids(self) -> pa.Array:
         """For each page its non-empty ids in lower case, in document order."""
-        return pa.ListArray.from_arrays(np.searchsorted(self._identified, self._page_starts), self._ids)
+        return pa.ListArray.from_arrays(np.searchsorted(self._id_pages, np.arange(len(self._page_starts))), self._ids)
 
     def label_texts(self, label: str) -> pa.Array:
         """For each page the text of the first element whose id contains ``label``; empty if there is none."""
-        starts, ends = self._page_starts[:-1], self._page_starts[1:]
-        labelled = self._identified[pc.match_substring(self._ids, label.lower()).to_numpy(zero_copy_only=False)]
-        first = np.append(labelled, ends[-1:])[np.searchsorted(labelled, starts)]
-        return self._texts_of(np.where(first < ends, first, starts))
+        labelled = np.flatnonzero(pc.and_not(pc.match_substring(self._ids, label.lower()), self._is_code))
+        pages, first = np.unique(self._id_pages[labelled], return_index=True)
+        # Every page begins with a comment, which holds no text.
+        elements = self._page_starts[:-1].copy()
+        elements[pages] = self._identified[labelled[first]]
+        return self._texts_of(elements, self._page_starts[:-1])
 
     def rows(self) -> pa.Array:
         """For each page its table rows, each with the texts of all cells inside it, those of nested tables included."""
         rows = self._rows.values
-        cells_per_page = np.diff(rows.offsets.take(self._rows.offsets))
-        cells = rows.values.to_numpy() + np.repeat(self._page_starts[:-1], cells_per_page)
-        cell_texts = pa.ListArray.from_arrays(rows.offsets, self._texts_of(cells))
-        return pa.ListArray.from_arrays(self._rows.offsets, cell_texts)
-
-    def _texts_of(self, elements: np.ndarray) -> pa.Array:
-        extents = self._extents[elements]
-        offsets = np.append(0, np.cumsum(extents))
-        inside = np.repeat(elements - offsets[:-1], extents) + np.arange(offsets[-1])
-        # A tag that a browser ignores does not divide the text around it.
-        breaks = np.append(np.flatnonzero(self._effective[inside]), len(inside))
+        page_starts = np.repeat(self._page_starts[:-1], np.diff(rows.offsets.take(self._rows.offsets)))
+        cell_texts = self._texts_of(rows.values.to_numpy() + page_starts, page_starts)
+        return pa.ListArray.from_arrays(self._rows.offsets, pa.ListArray.from_arrays(rows.offsets, cell_texts))
+
+    def _texts_of(self, elements: np.ndarray, page_starts: np.ndarray) -> pa.Array:
+        sizes = self._sizes[elements]
+        offsets = np.append(0, np.cumsum(sizes))
+        places = np.repeat(page_starts + self._firsts[elements] - offsets[:-1], sizes) + np.arange(offsets[-1])
+        inside = self._order[places] + np.repeat(page_starts, sizes)
+        breaks = np.append(np.flatnonzero(self._divides[inside]), len(inside))
         texts = _joined(self._texts.take(self._codes[inside]), breaks)
         return _joined(_each_distinct(texts, _clean_text, pa.string()), np.searchsorted(breaks, offsets))
 
@@ -131,9 +143,9 @@ def _name_and_id(tag: str) -> tuple[str, str | None]:
     return found["name"].lower(), unescape(found["id"]).lower() if found["id"] else None
 
 
-def _outline(names: str) -> tuple[list, list]:
+def _outline(names: str) -> tuple[list, ...]:
     outline = Outline(names.split("<"))
-    return outline.extents, outline.rows
+    return outline.ranks, outline.firsts, outline.sizes, outline.order, outline.divides, outline.rows
 
 
 def _clean_text(text: str) -> str:

@@ -1,15 +1,15 @@
-"""Where the elements of a page end, given nothing but the sequence of its tag names.
+"""Which texts of a page lie in which element, given nothing but the sequence of its tag names.
 
 This is the one step that neither SQL nor Arrow can take, because it depends on the elements still
-open: tables nest, end tags are left out, pages are cut off. The rules are those of the HTML
-standard, less two repairs: content that stands in a table outside any cell stays where it is, and
-a formatting element such as ``<b>`` is not reopened after an early end.
+open: tables nest, end tags are left out, pages are cut off. The rules are those of the HTML standard,
+except that a formatting element such as ``<b>`` is not reopened after an early end. Elements may nest
+to any depth, and the time stays in proportion to the number of tags.
 """
 
-from collections.abc import Set
-
-# Browsers nest no deeper than this, which also bounds the work that one stray tag can cause.
-_MAX_DEPTH = 512
+from bisect import bisect
+from collections import defaultdict
+from dataclasses import dataclass, field
+from operator import attrgetter
 
 # Kinds of element, after the HTML standard. "!" stands for a comment.
 _VOID = frozenset("! area base br col embed hr img input link meta param source track wbr".split())
@@ -24,102 +24,185 @@ _BLOCKS = _HEADINGS | frozenset(
     "address article aside blockquote center dd details div dl dt fieldset figure footer form header hr li "
     "main nav ol p pre section table ul".split()
 )
+_TERMS = frozenset(("dd", "dt"))
 # Elements that shield what is open around them: from any tag but a table's, from inline end tags, from a new item.
 _SCOPE = _CELLS | {"table", "caption"}
 _INLINE_SCOPE = _SCOPE | _BLOCKS
 _ITEM_SCOPE = _INLINE_SCOPE - {"address", "div", "p"}
+_OPTION_SCOPE = _SCOPE | {"select"}
 # For a start tag, the open elements that it ends and those that shield them.
 _ENDED_BY = {
-    "li": ({"li"}, _ITEM_SCOPE),
-    "dd": ({"dd", "dt"}, _ITEM_SCOPE),
-    "dt": ({"dd", "dt"}, _ITEM_SCOPE),
-    "option": ({"option"}, _SCOPE | {"select"}),
-    "a": ({"a"}, _SCOPE),
-    "table": ({"table"}, _SCOPE),
+    "li": ("li", _ITEM_SCOPE),
+    "dd": (_TERMS, _ITEM_SCOPE),
+    "dt": (_TERMS, _ITEM_SCOPE),
+    "option": ("option", _OPTION_SCOPE),
+    "table": ("table", _SCOPE),
 }
+_SOUGHT = (_HEADINGS, _TERMS, _SCOPE, _INLINE_SCOPE, _ITEM_SCOPE, _OPTION_SCOPE)
+_KINDS_OF = {tag: [tag, *(kind for kind in _SOUGHT if tag in kind)] for tag in frozenset.union(*_SOUGHT)}
+
+Kind = str | frozenset[str]
+
+
+@dataclass(slots=True, eq=False)
+class _Element:
+    """A child is an element, or the number of the tag that its text follows. A table has a place for ``strays``."""
+
+    tag: str
+    parent: "_Element | None" = None
+    position: int | None = None
+    opened: int = 0
+    children: list = field(default_factory=list)
+    strays: "_Element | None" = None
+    is_open: bool = True
 
 
 class Outline:
     """The structure that a list of lower-case tag names such as ``["table", "tr", "td", "/table"]`` describes.
 
-    ``extents`` has an entry per tag: how many tags further on the element that it starts comes to an
-    end; 0 if it starts none, and None if a browser ignores it. ``rows`` lists for each table row the
-    start tags of all cells inside it, nested ones included.
+    Each tag is followed by a text, known by the tag's number. ``order`` lists the texts in document order,
+    and ``divides`` tells for each tag whether it ends the text before it, as all do that are not ignored.
+    The element that a tag starts is number ``ranks[tag]`` in the document, or None if there is none, and
+    holds ``sizes[tag]`` texts from place ``firsts[tag]`` of the order on. ``rows`` lists for each table row
+    the start tags of all cells inside it, nested ones included.
     """
 
     def __init__(self, tags: list[str]):
-        self.extents: list[int | None] = []
-        self.rows: list[list[int]] = []
-        self._open_tags: list[str] = []
-        self._opened_at: list[int | None] = []
-        self._open_rows: list[list[int]] = []
-        for tag in tags:
-            took_effect = self._end(tag[1:]) if tag[0] == "/" else self._start(tag)
-            self.extents.append(0 if took_effect else None)
-        while self._open_tags:
-            self._close()
+        self._root = _Element("")
+        self._stack, self._opened = [self._root], 0
+        self._open_by_kind: dict[Kind, list[_Element]] = defaultdict(list)
+        self.divides: list[bool] = []
+        unshown, templates = [], 0
+        for position, tag in enumerate(tags):
+            if templates or tag == "template":
+                templates += (tag == "template") - (tag == "/template")
+                self.divides.append(True)
+            else:
+                self.divides.append(self._end(tag[1:]) if tag[0] == "/" else self._start(tag, position))
+            (unshown if templates else self._place_for_content().children).append(position)
+        self._number(len(tags))
+        self.order += unshown
 
-    def _start(self, tag: str) -> bool:
-        open_tags, position = self._open_tags, len(self.extents)
+    def _start(self, tag: str, position: int) -> bool:
         if tag in _TABLE_PARTS:
-            if "table" not in open_tags:
+            if self._nearest("table") is self._root:
                 return False
             self._make_room_in_table(tag)
-            self._open(tag, position)
-            for row in self._open_rows if tag in _CELLS else ():
-                row.append(position)
-            return True
-        if tag in ("html", "body", "form") and tag in open_tags:
+        elif tag in ("html", "body", "form") and self._nearest(tag) is not self._root:
             return False
-        if tag in _ENDED_BY:
+        elif tag == "a":
+            self._end(tag)
+        elif tag in _ENDED_BY:
             self._close_nearest(*_ENDED_BY[tag])
         if tag in _BLOCKS:
-            self._close_nearest({"p"}, _SCOPE)
-        if tag not in _VOID and len(open_tags) < _MAX_DEPTH:
-            self._open(tag, position)
+            self._close_nearest("p", _SCOPE)
+        self._open(tag, position)
         return True
 
     def _make_room_in_table(self, tag: str) -> None:
         """End what a new part of the innermost table cannot stand in, and supply the parts it needs."""
         parents = _CELL_PARENTS if tag in _CELLS else _ROW_PARENTS if tag == "tr" else ("table",)
-        while self._open_tags[-1] not in parents:
+        while self._stack[-1].tag not in parents:
             self._close()
-        if self._open_tags[-1] == "table" and "tbody" in parents:
+        if self._stack[-1].tag == "table" and "tbody" in parents:
             self._open("tbody")
-        if self._open_tags[-1] != "tr" and "tr" in parents:
+        if self._stack[-1].tag != "tr" and "tr" in parents:
             self._open("tr")
 
     def _end(self, tag: str) -> bool:
         if tag in ("html", "body"):
             return False
-        if self._open_tags and self._open_tags[-1] == tag:
+        if self._stack[-1].tag == tag:
             self._close()
             return True
         if tag == "table" or tag in _TABLE_PARTS:
-            return self._close_nearest({tag}, {"table"})
-        if tag in _BLOCKS or tag in _FORMATTING:
-            return self._close_nearest(_HEADINGS if tag in _HEADINGS else {tag}, _SCOPE) or tag == "p"
-        return self._close_nearest({tag}, _INLINE_SCOPE) or tag == "br"
+            return self._close_nearest(tag, "table")
+        if tag == "form" or tag in _FORMATTING:
+            return self._end_around_blocks(tag)
+        if tag in _BLOCKS:
+            return self._close_nearest(_HEADINGS if tag in _HEADINGS else tag, _SCOPE) or tag == "p"
+        return self._close_nearest(tag, _INLINE_SCOPE) or tag == "br"
+
+    def _end_around_blocks(self, tag: str) -> bool:
+        """End an element but not the blocks that are open in it. A form keeps them; any other hands them on."""
+        if (ended := self._nearest(tag)).opened <= self._nearest(_SCOPE).opened:
+            return False
+        if self._nearest(_INLINE_SCOPE).opened < ended.opened:
+            return self._close_nearest(tag, _SCOPE)
+        blocks = self._open_by_kind[_INLINE_SCOPE]
+        inside = bisect(blocks, ended.opened, key=attrgetter("opened"))
+        ended.is_open = False
+        if tag == "form":
+            del blocks[inside - 1]
+            return self._stack[-1].tag == "p" and self._close_nearest("p", _SCOPE)
+        around = (block := blocks[inside]).parent
+        ended.parent.children.append(around.children.pop())
+        block.parent = ended.parent
+        while around.opened > ended.opened:
+            around.is_open, around = False, around.parent
+        return True
+
+    def _place_for_content(self) -> _Element:
+        """What stands in a table outside any cell is moved ahead of that table."""
+        return self._nearest("table").strays if self._stack[-1].tag in _CELL_PARENTS else self._stack[-1]
 
     def _open(self, tag: str, position: int | None = None) -> None:
-        self._open_tags.append(tag)
-        self._opened_at.append(position)
-        if tag == "tr":
-            self._open_rows.append([])
-            self.rows.append(self._open_rows[-1])
-
-    def _close_nearest(self, wanted: Set[str], shields: Set[str]) -> bool:
-        if wanted.isdisjoint(self._open_tags):
+        parent, self._opened = self._stack[-1] if tag in _TABLE_PARTS else self._place_for_content(), self._opened + 1
+        element = _Element(tag, parent, position, self._opened)
+        if tag == "table":
+            element.strays = _Element("")
+            parent.children.append(element.strays)
+        parent.children.append(element)
+        if tag not in _VOID:
+            self._stack.append(element)
+            for kind in _KINDS_OF.get(tag) or (tag,):
+                self._still_open(kind).append(element)
+
+    def _still_open(self, kind: Kind) -> list[_Element]:
+        """The elements of a kind up to the innermost that is open. Those that have ended are dropped only here."""
+        elements = self._open_by_kind[kind]
+        while elements and not elements[-1].is_open:
+            elements.pop()
+        return elements
+
+    def _nearest(self, kind: Kind) -> _Element:
+        return elements[-1] if (elements := self._still_open(kind)) else self._root
+
+    def _close_nearest(self, wanted: Kind, shields: Kind) -> bool:
+        if (element := self._nearest(wanted)) is self._root or element.opened < self._nearest(shields).opened:
             return False
-        nearest = next(tag for tag in reversed(self._open_tags) if tag in wanted or tag in shields)
-        if nearest in wanted:
-            while self._close() != nearest:
-                pass
-        return nearest in wanted
-
-    def _close(self) -> str:
-        if (position := self._opened_at.pop()) is not None:
-            self.extents[position] = len(self.extents) - position
-        if (tag := self._open_tags.pop()) == "tr":
-            self._open_rows.pop()
-        return tag
+        while element.is_open:
+            self._close()
+        return True
+
+    def _close(self) -> None:
+        self._stack[-1].is_open = False
+        while not self._stack[-1].is_open:
+            self._stack.pop()
+
+    def _number(self, count: int) -> None:
+        """Walk the finished tree in document order, without recursion."""
+        self.ranks: list[int | None] = [None] * count
+        self.firsts, self.sizes, self.order, self.rows = [0] * count, [0] * count, [], []
+        path, open_rows, rank = [(self._root, iter(self._root.children))], [], 0
+        while path:
+            element, children = path[-1]
+            for child in children:
+                if isinstance(child, int):
+                    self.order.append(child)
+                    continue
+                if child.position is not None:
+                    self.ranks[child.position], self.firsts[child.position], rank = rank, len(self.order), rank + 1
+                if child.tag == "tr":
+                    open_rows.append([])
+                    self.rows.append(open_rows[-1])
+                for row in open_rows if child.tag in _CELLS else ():
+                    row.append(child.position)
+                path.append((child, iter(child.children)))
+                break
+            else:
+                path.pop()
+                if element.position is not None:
+                    self.sizes[element.position] = len(self.order) - self.firsts[element.position]
+                if element.tag == "tr":
+                    open_rows.pop()

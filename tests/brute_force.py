@@ -65,7 +65,8 @@ class Document(HTMLParser):
             self.after_text = True
 
     def label(self, label):
-        return next((element.text() for element in self.elements if label.lower() in element.id.lower()), "")
+        shown = (element for element in self.elements if element.tag not in ("script", "style"))
+        return next((element.text() for element in shown if label.lower() in element.id.lower()), "")
 
     def rows(self):
         rows = [element for element in self.elements if element.tag == "tr"]

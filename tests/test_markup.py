@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from scoreloom.pages.extract import with_markup
 from scoreloom.pages.markup import PageBatch
 from tests.compare import tuples
+from tests.rows import result_html
 
 
 def read(*sources, label="lblx"):
@@ -48,6 +49,20 @@ def read(*sources, label="lblx"):
         ('<span id=lblx>cut off<b class="a > b', "cut off"),
         ("<span id=lblx>cut off<!-- in a comment", "cut off"),
         ("<span id=lblx>cut off<script>in a script", "cut off"),
+        ('<script id="tpl_lblX">x</script><STYLE ID=lblx_css>i{}</STYLE><i id=lblx>real</i>', "real"),
+        ("<b><div id=lblx>AN</b>NA</div>after", "ANNA"),
+        ("<form><div id=lblx>AN</form>NA</div>after", "ANNA"),
+        ("<form id=lblx><div>AN</form>NA</div>after", "ANNA"),
+        ("<form><p id=lblx>one</form>two", "one"),
+        ("<b id=lblx>one<span><div>two</b>three</div>", "one"),
+        ("<div id=lblx><i><b>one<p>two</b>three</i>four</p>five</div>six", "onetwothreefourfive"),
+        ("<b><span id=lblx>one</b>two", "one"),
+        ("<iframe><i id=lblx>decoy</i></iframe><i id=lblx>real</i>", "real"),
+        ("<template><template></template><i id=lblx>decoy</i></template><i id=lblx>real</i>", "real"),
+        ("<i id=lblx>one <template>hidden</i></template> two</i>", "onetwo"),
+        ("<table><tr><td id=lblx>cell</td><i id=lblx>stray</i></tr></table>", "stray"),
+        ("<div id=lblx><table><tr><td>cell</td>stray</tr></table>after</div>", "straycellafter"),
+        ("<table id=lblx>stray<tr><b>stray</b><td>cell</table>", "cell"),
     ],
 )
 def test_text_of_a_label(html, text):
@@ -64,6 +79,7 @@ def test_text_of_a_label(html, text):
         ("<table><tr><td>a</td><table><tr><td>b</table>", [["a"], ["b"]]),
         ("<div><table><tr><td><b>a</div></td><td>b</table>", [["a", "b"]]),
         ("<tr><td>no table around</td></tr>", []),
+        ("<table><template><tr><td>decoy</template><tr><td>real</table>", [["real"]]),
         ("<table><tr><td>a</td><td>b</t", [["a", "b"]]),
     ],
 )
@@ -76,10 +92,17 @@ def test_ids_are_listed_in_lower_case():
     assert read(html)[0]["ids"] == ["a", "s", "r&d"]
 
 
+@pytest.mark.parametrize("unclosed", ["<font>", "<div>", "<b><span><div>"])
+def test_a_page_is_read_after_any_number_of_unclosed_tags(unclosed):
+    (page,) = read(unclosed * 5_000 + result_html("ANNA", grades={"KS-301": "A"}), label="lblNameGrading")
+    assert (page["text"], page["rows"]) == ("ANNA", [["KS-301", "Some Title", "A"]])
+
+
 PIECES = [
     *"<table> </table> <tr> </tr> <td> </td> <tbody> </tbody> <caption> <p> </p> <li> <a> </a> <form> </form>".split(),
     *"<html> <body> </body> <div> </div> <script> </script> <style> </style> <title> </title> <textarea>".split(),
     *"<!DOCTYPE <!-- --> < </ > = \" ' <span id=lblx &#x110000; &#0; &amp; text".split(),
+    *"<b> </b> </i> <template> </template> <iframe> </iframe>".split(),
     *(" ", "<i id=lblx>", '<b title="', "<table><td>"),
 ]
 
@@ -112,7 +135,7 @@ def test_the_shortcut_for_plain_pages_changes_nothing():
     "piece",
     [
         *("<", "<a ", '<a b="', "<!--", "<!--<style></style>", "<script ", "<script>", "<title>"),
-        *("<b>", "<b></i>", "x</i>", "<div><li>", "<b><td>"),
+        *("<b>", "<b></i>", "x</i>", "<div><li>", "<b><td>", "<a><div>", "<span></b>"),
     ],
 )
 def test_time_stays_in_proportion_on_hostile_pages(piece):
