@@ -11,7 +11,7 @@ from scoreloom.records.scorecards import read_kept_records, read_scorecards
 from scoreloom.records.sheets import earliest_sheet_records
 from scoreloom.runs.ranges import requested_keys
 from scoreloom.schemas import KEY
-from scoreloom.session import new_folder
+from scoreloom.session import output_folder
 from scoreloom.sources.tables import Tables
 
 
@@ -114,7 +114,7 @@ def cgpa_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def captured_key_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a compact summary of the queued keys, and screen the requested keys against that summary alone."""
-    tables, folder = Tables(spark, data_dir), new_folder(spark, "key-filter")
+    tables, folder = Tables(spark, data_dir), output_folder(spark, "key-filter")
     write_filter(tables.read("result_records"), KEY, folder)
     requested = requested_keys(tables.read("key_ranges")).select(*KEY).distinct()
     return with_filter_answer(requested, KEY, folder, "maybe_stored")

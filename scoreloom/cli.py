@@ -12,16 +12,18 @@ from pyspark.sql import functions as F
 
 from scoreloom.catalog import all_queries
 from scoreloom.plans.export import export_class_workbooks, export_cohort_workbooks
-from scoreloom.plans.loading import load_sheet_files
+from scoreloom.plans.loading import load_sheets
 from scoreloom.plans.result_run import run_results
+from scoreloom.plans.work_list import WorkList, list_remaining_work
 from scoreloom.schemas import INPUT_SCHEMAS
-from scoreloom.session import build_session
+from scoreloom.session import OUTPUT_SETTING, build_session, checkpointed
 from scoreloom.sinks.output import Output
 from scoreloom.sources.sheet_files import read_sheet_files
 from scoreloom.sources.tables import Tables
 from scoreloom.sources.workbooks import read_workbooks
 from scoreloom.streaming.inbox import MAX_FILES_PER_BATCH, read_inbox
-from scoreloom.streaming.ingest import ingest_page_stream, merge_record_stream
+from scoreloom.streaming.ingest import merge_record_stream
+from scoreloom.streaming.watch import run_status, watch_session
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -45,20 +47,35 @@ def _tables(spark: SparkSession, args: argparse.Namespace) -> Tables:
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> dict:
-    """Settle the requested roll numbers from their pages, then update the store and the reports."""
+    """Settle the requested roll numbers from their pages, then update the store, reports and workbooks."""
     requests = None
     if args.run_id is not None:
         typed = (args.run_id, datetime.now(UTC), args.program, args.semester, args.start, args.end, None)
         requests = spark.createDataFrame([typed], INPUT_SCHEMAS["key_ranges"])
-    return asdict(run_results(_tables(spark, args), Output(spark, args.output), requests, args.retry_stubs))
+    saved = read_workbooks(spark, *args.resume_from) if args.resume_from else None
+    output = Output(spark, args.output)
+    return asdict(run_results(_tables(spark, args), output, requests, args.retry_stubs, saved, args.workbooks))
+
+
+def _pending(spark: SparkSession, args: argparse.Namespace) -> dict:
+    """List the requested roll numbers that the store still lacks, dealt to workers and as new requests."""
+    output = Output(spark, args.output)
+    counts = list_remaining_work(_tables(spark, args), output)
+    return asdict(counts) | {table: WorkList(output).folder(table) for table in ("keys", "requests")}
+
+
+def _status(spark: SparkSession, args: argparse.Namespace) -> dict:
+    """Show a run's progress and pause signal, as a watch session last published them."""
+    found = run_status(Output(spark, args.output)).where(F.col("run_id") == args.run_id)
+    return json.loads(text[0]) if (text := found.select(F.to_json(F.struct("*"))).first()) else {"run_id": args.run_id}
 
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> dict:
-    """Update the store and the reports from files of pages or records as they arrive."""
+    """Update the store and reports as files of records or pages arrive; for pages also workbooks and run status."""
     tables, output = _tables(spark, args), Output(spark, args.output)
     arrivals = read_inbox(spark, args.source, tables.path(args.source), args.files_per_batch)
     if args.source == "captured_pages":
-        query = ingest_page_stream(arrivals, tables.grade_points(), output, args.poll)
+        query = watch_session(arrivals, tables, output, args.poll)
     else:
         query = merge_record_stream(arrivals, tables, output, args.poll)
     query.awaitTermination()
@@ -71,7 +88,7 @@ def _import_sheets(spark: SparkSession, args: argparse.Namespace) -> dict:
     if args.program is not None:
         rows = rows.withColumns({"program": F.lit(args.program), "semester": F.lit(args.semester)})
     output = Output(spark, args.output)
-    counts = load_sheet_files(rows, output)
+    counts = load_sheets(checkpointed(rows), output, "workbook" if args.format == "xlsx" else "sheet")
     output.reports().refresh(output.store(), _tables(spark, args).grade_points())
     return asdict(counts)
 
@@ -94,6 +111,9 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> dict:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show or save the result of a named query."""
+    if args.output:
+        spark = spark.newSession()
+        spark.conf.set(OUTPUT_SETTING, args.output)
     result = all_queries()[args.name](spark, args.input)
     if args.save:
         result.write.parquet(args.save)
@@ -138,6 +158,13 @@ def _parser() -> argparse.ArgumentParser:
     single.add_argument("--semester", type=int)
     single.add_argument("--program")
     run.add_argument("--retry-stubs", action="store_true", help="let a result replace a NOT REGISTERED stub")
+    run.add_argument("--resume-from", nargs="+", metavar="PATH", help="saved workbooks whose students are kept")
+    run.add_argument(
+        "--workbooks", action=argparse.BooleanOptionalAction, default=True, help="rewrite those of changed classes"
+    )
+
+    add("pending", _pending, inputs, locations, output)
+    add("status", _status, output).add_argument("run_id", type=int)
 
     watch = add("watch", _watch, inputs, locations, output)
     watch.add_argument("source", choices=["captured_pages", "result_records"], help="the table whose folder is watched")
@@ -161,6 +188,7 @@ def _parser() -> argparse.ArgumentParser:
     query = add("query", _query, inputs)
     query.add_argument("name", choices=all_queries(), metavar="name")
     query.add_argument("--rows", type=int, default=20, help="how many rows to show")
+    query.add_argument("--output", help="where a query that writes files puts them; default: a new, logged folder")
     query.add_argument("--save", help="write the whole result to this new folder as Parquet")
 
     add("list", _list)

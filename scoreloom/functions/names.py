@@ -8,6 +8,8 @@ from scoreloom.functions.text import SPACE_PATTERN
 # The first row of a results sheet, and the pattern that reads program and semester back from it.
 TITLE_FORMAT = "%s — Semester %d Result Analysis"
 TITLE_PATTERN = r"(?s)\A(.*) — Semester (-?[0-9]+) Result Analysis\z"
+# In a title that someone else wrote, the program is the last word after any name of the institution.
+FOREIGN_TITLE_PATTERN = rf"(?U)(?<!\S)(\S++) — Semester (-?[0-9]+) Result Analysis{SPACE_PATTERN}*\z"
 
 
 def college(code: str = "roll_no") -> Column:

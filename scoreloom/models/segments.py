@@ -12,9 +12,6 @@ from scoreloom.session import checkpointed
 
 SEGMENTS = 4
 MEASURES = ["mean_points", "spread", "fail_score"]
-CELLS_PER_POINT = 10
-# Fixed, so that the same seed finds the same centres on any cluster.
-GRID_PARTITIONS = 4
 
 
 def profiles(cards: DataFrame, scale: Scale) -> DataFrame:
@@ -36,18 +33,16 @@ def profiles(cards: DataFrame, scale: Scale) -> DataFrame:
 
 
 def _centres(students: DataFrame, segments: int, seed: int) -> list[list[float]]:
-    """Centres found by k-means over the cells of a fine grid, whose size does not grow with the students."""
-    position = F.array(*[F.round(F.avg(measure), 9) for measure in MEASURES])
-    cells = checkpointed(
-        students.groupBy(*[F.floor(F.col(measure) * CELLS_PER_POINT) for measure in MEASURES])
-        .agg(position.alias("position"), F.count("*").alias("students"))
-        .repartition(GRID_PARTITIONS, "position")
+    """Centres found by k-means over the distinct profiles, each weighted by its number of students."""
+    points = checkpointed(
+        students.groupBy(F.array(*MEASURES).alias("position"))
+        .agg(F.count("*").alias("students"))
         .sortWithinPartitions("position")
         .select(array_to_vector("position").alias("features"), "students")
     )
-    if len(few := cells.take(segments + 1)) <= segments:
-        return [cell.features.toArray().tolist() for cell in few] or [[0.0] * len(MEASURES)]
-    model = KMeans(k=segments, seed=seed, weightCol="students", maxIter=100, tol=1e-3).fit(cells)
+    if len(few := points.take(segments + 1)) <= segments:
+        return [point.features.toArray().tolist() for point in few] or [[0.0] * len(MEASURES)]
+    model = KMeans(k=segments, seed=seed, weightCol="students", maxIter=100, tol=1e-3).fit(points)
     return sorted(centre.tolist() for centre in model.clusterCenters())
 
 

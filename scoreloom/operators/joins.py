@@ -3,11 +3,11 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
-from scoreloom.session import checkpointed, task_count
+from scoreloom.session import checkpointed_with, task_count
 
 MAX_SUMMARY_BYTES = 32 * 1024 * 1024
 MAX_BROADCAST_KEYS = 1_000_000
@@ -29,10 +29,10 @@ class Measured:
 
     @classmethod
     def of(cls, rows: DataFrame) -> "Measured":
-        """Compute and measure ``rows`` in one pass. Tasks that ran twice may count twice."""
-        seen, width = Observation(), sum(map(_field_bytes, rows.schema), F.lit(16).cast("long"))
-        kept = checkpointed(rows.observe(seen, F.count("*").alias("count"), F.sum(width).alias("size")))
-        return cls(kept, seen.get["count"], seen.get["size"] or 0)
+        """Compute and measure ``rows`` in one pass."""
+        width = sum(map(_field_bytes, rows.schema), F.lit(16).cast("long"))
+        kept, totals = checkpointed_with(rows, count=F.count("*"), size=F.zeroifnull(F.sum(width)))
+        return cls(kept, **totals)
 
     @property
     def is_small(self) -> bool:

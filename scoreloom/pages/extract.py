@@ -86,6 +86,11 @@ def grade_in(subject_cells: Column) -> Column:
     return last_cell_where(subject_cells, lambda cell: cell.isin(*GRADES))
 
 
+def title_in(subject_cells: Column) -> Column:
+    """The title of a subject row: the cell after the code, in title case, if it is long enough to be one."""
+    return F.when(F.length(subject_cells[1]) >= MIN_TITLE_LENGTH, title_case(subject_cells[1])).otherwise(UNKNOWN_TITLE)
+
+
 def _mark(subject_cells: Column) -> list[Column]:
     return [F.upper(subject_cells[0]).alias("subject_code"), grade_in(subject_cells).alias("grade")]
 
@@ -130,11 +135,10 @@ def table_rows(pages: DataFrame) -> DataFrame:
 def subject_rows(rows: DataFrame) -> DataFrame:
     """The ``table_rows`` that name a subject, with ``subject_code``, ``title`` and ``grade``."""
     subject_cells = F.col("subject_cells")
-    title = F.when(F.length(subject_cells[1]) >= MIN_TITLE_LENGTH, title_case(subject_cells[1]))
     return (
         rows.withColumn("subject_cells", from_code_cell(F.col("cells")))
         .where(subject_cells.isNotNull())
-        .select(*rows.columns, title.otherwise(UNKNOWN_TITLE).alias("title"), *_mark(subject_cells))
+        .select(*rows.columns, title_in(subject_cells).alias("title"), *_mark(subject_cells))
     )
 
 

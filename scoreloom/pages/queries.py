@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from scoreloom.functions.text import mentions
 from scoreloom.pages import audits, extract
+from scoreloom.pages.catalogue import catalogue_of
 from scoreloom.pages.outcomes import block_keyword, classified, is_blocked, settle_attempts
 from scoreloom.schemas import RUN_KEY
-from scoreloom.session import run_together
+from scoreloom.session import output_folder, run_together
 from scoreloom.sinks.output import Output
 from scoreloom.sources.tables import Tables
 
@@ -39,6 +40,14 @@ def page_subject_map(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract.subject_grades(Tables(spark, data_dir).pages())
 
 
+def subject_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the table ``subject_catalogue``: each subject's usual code, title and credits, as the pages show them."""
+    subjects = catalogue_of(Tables(spark, data_dir).pages())
+    path = f"{output_folder(spark, 'subjects')}/subject_catalogue.parquet"
+    subjects.write.parquet(path)
+    return spark.read.schema(subjects.schema).parquet(path)
+
+
 def page_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each attempt found a result, learnt that there is none, or has to be retried."""
     return classified(Tables(spark, data_dir).pages()).select("capture_id", "outcome", "rule_no").distinct()

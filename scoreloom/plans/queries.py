@@ -1,7 +1,6 @@
 """The batch jobs, run on a folder of input tables.
 
-Each writes to a new folder in the session's shared folder and returns what it reads back from
-there. To keep the output somewhere else, call the job itself with an ``Output``.
+Each writes to the session's ``output_folder`` and returns what it reads back from there.
 """
 
 from datetime import timedelta
@@ -10,33 +9,36 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoreloom.functions.names import cohort_folder
+from scoreloom.functions.names import class_code, cohort_folder
 from scoreloom.functions.results import failed_subjects, grade_listing, subject_count
-from scoreloom.functions.text import null_if_empty
+from scoreloom.operators.joins import Measured
 from scoreloom.pages.outcomes import classified, settle_attempts, skip_entries
-from scoreloom.plans.export import export_class_workbooks, export_cohort_workbooks
+from scoreloom.plans.export import export_class_workbooks, export_cohort_workbooks, refresh_workbooks, workbook_contents
 from scoreloom.plans.loading import (
     ingest_pages,
+    load_earlier_results,
     load_sheets,
     merge_queue,
+    quarantine_sheets,
     reload_sheets,
     store_attempts,
     upsert_latest,
     wanted_attempts,
 )
 from scoreloom.plans.result_run import run_results
+from scoreloom.plans.work_list import WorkList, list_remaining_work
 from scoreloom.records.scorecards import arrival_span, read_scorecards
-from scoreloom.records.sheets import sheet_records, unreadable_sheet_parts
+from scoreloom.records.sheets import ParsedSheets
 from scoreloom.reports.results import with_rank
 from scoreloom.reports.wide import with_subject_columns
-from scoreloom.schemas import COHORT, KEY, RESULT_FIELDS, RUN_KEY, SHEET_ROW
+from scoreloom.schemas import CLASS, COHORT, KEY, RESULT_FIELDS, RUN_KEY, SHEET_ROW
 from scoreloom.session import checkpointed
 from scoreloom.sinks.output import Output
 from scoreloom.sinks.sheet_files import write_sheet_files
 from scoreloom.sinks.skip_log import append_skips, read_skip_log
 from scoreloom.sources.sheet_files import read_sheet_files
 from scoreloom.sources.tables import Tables
-from scoreloom.sources.workbooks import read_workbooks
+from scoreloom.sources.workbooks import read_workbooks, saved_workbook_rows
 
 RECENT_LOAD = timedelta(days=60)
 UPSERT_LOADS = 3
@@ -50,6 +52,58 @@ def result_run_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     return output.reports().read("results").select(*KEY, "origin", "rank", *RESULT_FIELDS, *from_marks)
 
 
+def run_workbook_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the earlier results, then run the main job; return what each workbook holds and whether it was rewritten."""
+    tables, output = Tables(spark, data_dir), Output.fresh(spark, "workbook-refresh")
+    load_earlier_results(tables, output)
+    refresh_workbooks(output, tables.grade_points())
+    before = checkpointed(output.store().read().groupBy(*COHORT, class_code().alias("class_code")).count())
+    run_results(tables, output, workbooks=True)
+
+    books = workbook_contents(spark, output.path("workbooks")).join(before, CLASS, "left").fillna({"count": 0})
+    return books.select(
+        *CLASS,
+        F.col("count").alias("students_before"),
+        "students",
+        (F.col("students") > F.col("count")).alias("refreshed"),
+        *["grade_cells", "subject_columns", "passed", "backlog_rows", "top_roll_no", "path"],
+    )
+
+
+def resume_from_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the main job on a store that starts from the departments' workbooks alone; return every stored record."""
+    tables = Tables(spark, data_dir, ignored=["sheet_rows", "result_records"])
+    output = Output.fresh(spark, "workbook-resume")
+    run_results(tables, output, saved_workbooks=saved_workbook_rows(tables.read("workbook_files")))
+    source = ["origin", F.col("sheet_id").alias("file_id"), "capture_id"]
+    from_marks = [subject_count().alias("subjects"), failed_subjects().alias("failed_subjects")]
+    return output.reports().read("results").select(*KEY, *source, "rank", *RESULT_FIELDS, *from_marks)
+
+
+def remaining_work_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the captured pages, then list each requested roll number that the store still lacks, dealt to a worker."""
+    tables, output = Tables(spark, data_dir), Output.fresh(spark, "work-list")
+    run_results(tables, output)
+    list_remaining_work(tables, output)
+    return WorkList(output).read("keys")
+
+
+def saved_workbook_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say of each workbook that a department handed in how many records it gives, or why it gives none."""
+    workbooks = Tables(spark, data_dir).read("workbook_files")
+    sheets = ParsedSheets(saved_workbook_rows(workbooks))
+    read = sheets.records().groupBy("sheet_id", *COHORT).agg(F.count("*").alias("records"))
+    won = sheets.earliest_records().groupBy("sheet_id").agg(F.count("*").alias("new_records"))
+    keyless = F.col("reason") == "NO_KEY"
+    faults = sheets.unreadable_parts().groupBy("sheet_id").agg(
+        F.count_if(keyless).alias("keyless_rows"), F.min(F.when(~keyless, F.col("reason"))).alias("reason")
+    )
+    audit = workbooks.select(F.col("file_id").alias("sheet_id"), "file_name")
+    for part in (read, won, faults):
+        audit = audit.join(part, "sheet_id", "left")
+    return audit.fillna(0, ["records", "new_records", "keyless_rows"]).withColumnRenamed("sheet_id", "file_id")
+
+
 def page_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a typed record or a stub for every key that the captured pages settle."""
     output = Output.fresh(spark, "page-ingest")
@@ -63,11 +117,11 @@ def resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     tables, output = Tables(spark, data_dir), Output.fresh(spark, "resume")
     time = F.unix_micros("captured_at")
     runs = tables.read("captured_pages").groupBy(F.col("run_id").alias("stopped_run"))
-    stops = checkpointed(runs.agg((F.min(time) + F.max(time)).alias("twice_midpoint")))
+    stops = Measured.of(runs.agg((F.min(time) + F.max(time)).alias("twice_midpoint")))
     before_stop = (F.col("run_id") == F.col("stopped_run")) & (time * 2 <= F.col("twice_midpoint"))
     pages = tables.pages()
 
-    store_attempts(wanted_attempts(pages, stops, stops.count(), before_stop), output)
+    store_attempts(wanted_attempts(pages, stops, before_stop), output)
     version_at_stop = output.store().version
     ingest_pages(pages, output)
 
@@ -194,7 +248,7 @@ def sheet_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the results as sheet files and read the records back from those files alone."""
     output = Output.fresh(spark, "sheet-round-trip")
     write_sheet_files(with_subject_columns(with_rank(read_scorecards(spark, data_dir))), output.path("sheets"))
-    return _records_as_saved(read_sheet_files(spark, output.path("sheets")), output)
+    return _records_as_saved(read_sheet_files(spark, output.path("sheets"), untouched=True), output)
 
 
 def workbook_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -207,7 +261,6 @@ def workbook_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _records_as_saved(sheet_rows: DataFrame, output: Output) -> DataFrame:
     """The records of files that nobody has edited, so that a roll number or name is taken letter for letter."""
-    sheet_rows = checkpointed(sheet_rows)
-    output.quarantine("sheet_files", unreadable_sheet_parts(sheet_rows, null_if_empty), SHEET_ROW)
-    reloaded = sheet_records(sheet_rows, null_if_empty)
-    return reloaded.select(*KEY, "rank", *RESULT_FIELDS, grade_listing().alias("grades"))
+    sheets = ParsedSheets(checkpointed(sheet_rows))
+    quarantine_sheets(sheets, output, "sheet_files")
+    return sheets.records().select(*KEY, "rank", *RESULT_FIELDS, grade_listing().alias("grades"))

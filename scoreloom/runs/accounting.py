@@ -114,8 +114,7 @@ def never_captured(skips: DataFrame, key_ranges: DataFrame, records: DataFrame,
     runs = key_ranges.select("run_id", requested_program().alias("program"), "semester").dropna()
     latest_then_smallest = F.struct(-F.unix_micros("logged_at"), F.col("reason").isNull(), "reason")
     return (
-        skips.where(non_empty("roll_no"))
-        .join(runs, "run_id")
+        join_salted(skips.where(non_empty("roll_no")), runs, ["run_id"])
         .groupBy(*KEY)
         .agg(
             F.count_distinct("run_id").alias("runs"),

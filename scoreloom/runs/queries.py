@@ -8,7 +8,7 @@ from scoreloom.runs import accounting, debug_log
 from scoreloom.runs.pending import dealt_to_workers, folded_into_ranges, still_pending
 from scoreloom.runs.ranges import ACCEPTED, checked_requests, covered_blocks, requested_keys, with_result_form
 from scoreloom.schemas import COHORT, KEY
-from scoreloom.session import new_folder
+from scoreloom.session import output_folder
 from scoreloom.sources.tables import Tables
 
 
@@ -26,7 +26,7 @@ def run_parameter_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's parameters with defaults and a verdict. Accepted and rejected requests are written apart."""
     checked = checked_requests(Tables(spark, data_dir).read("key_ranges"))
     status = F.when(F.col("verdict") == ACCEPTED, "accepted").otherwise("rejected")
-    checked.withColumn("status", status).write.partitionBy("status").parquet(new_folder(spark, "requests"))
+    checked.withColumn("status", status).write.partitionBy("status").parquet(output_folder(spark, "requests"))
     return checked.select("run_id", *COHORT, "threads", "verdict", "key_count", "prefix_differs")
 
 

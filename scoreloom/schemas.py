@@ -8,6 +8,10 @@ SUBJECT = [*COHORT, "subject_code"]
 STUDENT = ["program", "roll_no"]
 SHEET_ROW = ["sheet_id", "row_no"]
 
+# How many consecutive runs, or queued records, share a folder of a table that grows with them.
+RUNS_PER_PART = 1_000
+ARRIVALS_PER_PART = 1_000_000
+
 RESULT_FIELDS = ["name", "result_status", "sgpa", "cgpa"]
 
 # A scorecard's marks: one entry per graded subject, ascending by code.
@@ -22,6 +26,10 @@ SHEET_HEADERS = {
     "SGPA": "sgpa",
     "CGPA": "cgpa",
 }
+HEADER_ROW = 2
+KEY_HEADER = "Roll No"
+# Older sheets have this column. It is neither a subject nor ever read.
+PARENT_HEADER = "Father's Name"
 
 INPUT_SCHEMAS = {
     "key_ranges": (
@@ -38,6 +46,7 @@ INPUT_SCHEMAS = {
     ),
     "marks": "arrival_seq bigint, program string, semester int, roll_no string, subject_code string, grade string",
     "sheet_rows": "sheet_id bigint, program string, semester int, row_no int, cells array<string>",
+    "workbook_files": "file_id bigint, file_name string, content binary",
     "skips": "run_id bigint, roll_no string, reason string, logged_at timestamp",
     "debug_lines": "run_id bigint, line_no int, line string",
     "program_dim": "program string, endpoint string, label string",

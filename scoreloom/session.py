@@ -1,5 +1,6 @@
 """The Spark session, its shared working folder, and running independent actions side by side."""
 
+import logging
 import re
 import tempfile
 import uuid
@@ -9,9 +10,12 @@ from functools import cache
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+
+log = logging.getLogger(__name__)
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+OUTPUT_SETTING = "spark.scoreloom.output"
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -60,16 +64,29 @@ def _temporary_folder() -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder, for a job that was given no output folder."""
+    """An unused path in the shared folder."""
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def output_folder(spark: SparkSession, purpose: str) -> str:
+    """Where a named query writes: the folder in ``spark.scoreloom.output``, or else a ``new_folder``. It is logged."""
+    folder = spark.conf.get(OUTPUT_SETTING, None) or new_folder(spark, purpose)
+    log.info("Writing to %s", folder)
+    return folder.rstrip("/")
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
+def checkpointed_with(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """The ``checkpointed`` rows, and aggregates over them that the executors work out in the same pass."""
+    seen = Observation()
+    return checkpointed(rows.observe(seen, *[value.alias(name) for name, value in aggregates.items()])), seen.get
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks to use for work whose cost Spark cannot tell from the size of its input."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

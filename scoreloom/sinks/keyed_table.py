@@ -4,7 +4,8 @@ A merge is a join that appends only the rows that are new or better. A better ro
 it replaces, and reading leaves the replaced rows out, so one changed record never rewrites a cohort.
 """
 
-from collections.abc import Collection, Mapping, Sequence
+from collections import Counter
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -12,17 +13,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from scoreloom.functions.names import cohort_folder
 from scoreloom.operators.joins import counted_keys, few_keys
-from scoreloom.session import checkpointed, run_together
+from scoreloom.session import checkpointed_with, run_together
 from scoreloom.sinks.manifest import Manifest
 
-# The one cohort folder of a table that is not organised by cohort.
-ALL_COHORTS = "all"
-# Beyond this many loads a table is compacted, so that a stream which runs for months does not slow down.
+# The one folder of a table that is not divided into parts.
+WHOLE = "all"
+# A part that is spread over more loads than this is compacted, so that a stream can run for months.
 MAX_LOADS = 200
 
 
+def number_range(column: str, length: int) -> Column:
+    """A part for each ``length`` consecutive values of a growing number, so that new rows meet only the latest."""
+    return F.concat(F.lit("from"), F.col(column) - F.pmod(column, length))
+
+
 @dataclass(frozen=True)
 class MergeCounts:
     """How many keys a merge added, and how many it gave a new row."""
@@ -34,8 +39,9 @@ class MergeCounts:
 class KeyedTable:
     """Rows under ``<folder>/<name>``, each with the ``version`` of the table that brought it.
 
-    With ``by_cohort`` there is a folder per cohort. ``remembered`` names the columns of a replaced
-    row that its successor keeps, in the struct ``replaced``.
+    ``part`` is an expression of the key that names a row's folder, usually its cohort. A merge reads and
+    compacts only the parts that it touches. ``remembered`` names the columns of a replaced row that its
+    successor keeps, in the struct ``replaced``.
     """
 
     def __init__(
@@ -46,7 +52,7 @@ class KeyedTable:
         key: Sequence[str],
         *,
         name: str = "rows",
-        by_cohort: bool = False,
+        part: Column | None = None,
         remembered: Sequence[str] = (),
     ):
         self.spark = spark
@@ -57,7 +63,7 @@ class KeyedTable:
         self.columns = versioned.names[:-1]
         self._replaced_type = StructType([versioned[column] for column in (*remembered, "version")])
         self._stored_schema = versioned.add("replaced", self._replaced_type)
-        self._by_cohort = by_cohort
+        self._part = part
 
     @property
     def version(self) -> int:
@@ -116,7 +122,7 @@ class KeyedTable:
             # The stream's own state advances only if the batch is computed.
             changes.count()
             return MergeCounts()
-        cohorts, counts = self._write(changes.withColumn("version", F.lit(version)), load, list(self.loads))
+        cohorts, counts = self._write(changes.withColumn("version", F.lit(version)), load, self.side_tables)
         if cohorts:
             self.manifest.commit(
                 {
@@ -127,53 +133,59 @@ class KeyedTable:
                     **({} if batch_id is None else {"batch_id": batch_id}),
                 }
             )
-        if len(self.loads) > MAX_LOADS:
-            self.compact()
+        self.compact(MAX_LOADS)
         return counts
 
-    def compact(self) -> None:
-        """Rewrite the current rows as one load, after many small merges have made reading slow."""
-        if len(self.loads) > 1:
+    def compact(self, max_loads: int = 1) -> None:
+        """Rewrite as one load the parts that many small merges have spread over more than ``max_loads``."""
+        spread_over = Counter(cohort for cohorts in self.loads.values() for cohort in cohorts)
+        if crowded := {cohort for cohort, loads in spread_over.items() if loads > max_loads}:
             load = self.manifest.new_load()
-            cohorts, _ = self._write(self.read(), load, earlier_loads=[])
-            self.manifest.commit({"loads": {load: cohorts}, "replaced_rows": 0})
+            cohorts, _ = self._write(self.read(crowded), load, self.compacted_side_tables)
+            loads = {name: rest for name, held in self.loads.items() if (rest := sorted(set(held) - crowded))}
+            self.manifest.commit({"loads": {**loads, load: cohorts}, **({} if max_loads > 1 else {"replaced_rows": 0})})
 
     def unused_folders(self) -> list[str]:
         """Folders that the table no longer needs."""
         return self.manifest.unused_folders(self.loads)
 
-    def side_tables(self, changes: DataFrame, earlier_loads: Sequence[str]) -> Mapping[str, DataFrame]:
+    def side_tables(self, changes: DataFrame) -> Mapping[str, DataFrame]:
         """Further tables, each with ``cohort``, that a subclass derives from a load's rows and commits with them."""
         return {}
 
+    def compacted_side_tables(self, rows: DataFrame) -> Mapping[str, DataFrame]:
+        """The ``side_tables`` of a load that only rewrites rows which the table holds already."""
+        return self.side_tables(rows)
+
     def _folder(self) -> Column:
-        return (cohort_folder() if self._by_cohort else F.lit(ALL_COHORTS)).alias("cohort")
+        return (F.lit(WHOLE) if self._part is None else self._part).alias("cohort")
 
     def _with_held(self, offered: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The offered rows, and the stored rows that they may meet.
 
-        Of a large table only the offered cohorts are read, and a small load costs a scan of those, not a shuffle.
+        Only the offered parts are read, and a small load costs a scan of those, not a shuffle.
         """
-        if few_keys(self.row_count):
+        if not self.row_count:
             return offered, self.read()
-        offered = checkpointed(offered)
-        offers = dict(offered.groupBy(self._folder()).count().collect())
-        held = self.read(offers)
-        if few_keys(sum(offers.values())):
+        offered, offer = checkpointed_with(offered, rows=F.count("*"), parts=F.collect_set(self._folder()))
+        held = self.read(set(offer["parts"]))
+        if few_keys(offer["rows"]) and not few_keys(self.row_count):
             held = held.join(F.broadcast(offered.select(self.key)), self.key, "left_semi")
         return offered, held
 
-    def _write(self, changes: DataFrame, load: str, earlier_loads: Sequence[str]) -> tuple[list[str], MergeCounts]:
+    def _write(
+        self, changes: DataFrame, load: str, derive: Callable[[DataFrame], Mapping[str, DataFrame]]
+    ) -> tuple[list[str], MergeCounts]:
         """Write a load and its side tables; return its cohort folders and what was counted in its files."""
         given = set(changes.columns)
         nulls = {f.name: F.lit(None).cast(f.dataType) for f in self._stored_schema if f.name not in given}
         rows = changes.withColumns(nulls).select(*self._stored_schema.names, self._folder())
         # Rebalancing gathers a small cohort into one file and spreads a large one over many tasks.
-        cohorts = self.manifest.write(rows.hint("rebalance", "cohort") if self._by_cohort else rows, self.name, load)
+        cohorts = self.manifest.write(rows if self._part is None else rows.hint("rebalance", "cohort"), self.name, load)
         if not cohorts:
             return [], MergeCounts()
         written = self.manifest.read_loads(self.name, self._stored_schema, [load]).select("*", self._folder())
-        side_tables = self.side_tables(written, earlier_loads)
+        side_tables = derive(written)
         (total, replaced), *_ = run_together(
             self.spark,
             written.agg(F.count("*"), F.count("replaced.version")).first,
@@ -181,14 +193,16 @@ class KeyedTable:
         )
         return cohorts, MergeCounts(inserted=total - replaced, replaced=replaced)
 
-    def _stored(self, cohorts: Collection[str] | None) -> DataFrame:
-        paths = [
-            self.manifest.path(self.name, load, cohort)
+    def _paths(self, table: str, cohorts: Collection[str] | None = None) -> list[str]:
+        return [
+            self.manifest.path(table, load, cohort)
             for load, present in self.loads.items()
             for cohort in present
             if cohorts is None or cohort in cohorts
         ]
-        return self.manifest.read(self._stored_schema, paths)
+
+    def _stored(self, cohorts: Collection[str] | None) -> DataFrame:
+        return self.manifest.read(self._stored_schema, self._paths(self.name, cohorts))
 
     def _without_replaced(self, rows: DataFrame, cohorts: Collection[str] | None = None) -> DataFrame:
         count = self.manifest.state.get("replaced_rows", 0)

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scoreloom.session import new_folder
+from scoreloom.session import output_folder
 from scoreloom.sinks.keyed_table import KeyedTable
 from scoreloom.sinks.quarantine import set_aside
 from scoreloom.sinks.report_set import ReportSet
@@ -21,8 +21,8 @@ class Output:
 
     @classmethod
     def fresh(cls, spark: SparkSession, purpose: str) -> "Output":
-        """An empty output in the session's shared folder."""
-        return cls(spark, new_folder(spark, purpose))
+        """The output of a named query: an empty one in the shared folder, unless the session names another."""
+        return cls(spark, output_folder(spark, purpose))
 
     def path(self, name: str) -> str:
         """The place of one of the output's parts."""

@@ -1,10 +1,12 @@
 """Tables of scorecards: the cumulative result store, and the rows reloaded from saved sheets."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scoreloom import files
+from scoreloom.functions.names import cohort_folder
 from scoreloom.schemas import KEY, MARKS_TYPE, SHEET_ROW
 from scoreloom.sinks.keyed_table import KeyedTable
 
@@ -19,7 +21,7 @@ RECORD_SCHEMA = (
 
 
 def with_origin(cards: DataFrame, origin: str) -> DataFrame:
-    """Mark scorecards as coming from a ``sheet``, the ``queue`` or a ``page``."""
+    """Mark scorecards as coming from a ``sheet``, a ``workbook``, the ``queue`` or a ``page``."""
     return cards.withColumn("origin", F.lit(origin))
 
 
@@ -32,9 +34,10 @@ class ScorecardTable(KeyedTable):
     def read_marks(self) -> DataFrame:
         """The marks of the current records, one row per record and subject."""
         schema = self._long_marks(self.read(cohorts=[])).schema
-        return self._without_replaced(self.manifest.read_loads("marks", schema, self.loads))
+        paths = [path for path in self._paths("marks") if files.exists(self.spark, path)]
+        return self._without_replaced(self.manifest.read(schema, paths))
 
-    def side_tables(self, changes: DataFrame, earlier_loads: Sequence[str]) -> Mapping[str, DataFrame]:
+    def side_tables(self, changes: DataFrame) -> Mapping[str, DataFrame]:
         """The long mark table of a load."""
         return {"marks": self._long_marks(changes, "cohort")}
 
@@ -45,12 +48,12 @@ class ScorecardTable(KeyedTable):
 class ResultStore(ScorecardTable):
     """One scorecard per key, organised by cohort. A folder that does not exist is an empty store.
 
-    A record says where it came from: ``origin`` is ``sheet`` (with ``sheet_id`` or ``sheet_file``),
-    ``queue`` (with ``arrival_seq``) or ``page`` (with ``capture_id`` and ``outcome``).
+    A record says where it came from: ``origin`` is ``sheet`` or ``workbook`` (with ``sheet_id`` or
+    ``sheet_file``), ``queue`` (with ``arrival_seq``) or ``page`` (with ``capture_id`` and ``outcome``).
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder, RECORD_SCHEMA, KEY, name="records", by_cohort=True)
+        super().__init__(spark, folder, RECORD_SCHEMA, KEY, name="records", part=cohort_folder())
 
 
 class ReloadedSheets(ScorecardTable):

@@ -1,6 +1,6 @@
 """The input tables, always read with their declared schemas."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,11 +28,15 @@ def spread(rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Tables:
-    """Where the inputs are: ``<folder>/<name>.parquet``, unless ``locations`` names another path."""
+    """Where the inputs are: ``<folder>/<name>.parquet``, unless ``locations`` names another path.
+
+    The tables in ``ignored`` count as not supplied.
+    """
 
     spark: SparkSession
     folder: str
     locations: Mapping[str, str] = field(default_factory=dict)
+    ignored: Collection[str] = ()
 
     def path(self, name: str) -> str:
         """The file or folder of a table."""
@@ -52,7 +56,7 @@ class Tables:
 
     def has(self, name: str) -> bool:
         """Whether a table was supplied. One given by location counts, so that a wrong path fails when read."""
-        return name in self.locations or files.exists(self.spark, self.path(name))
+        return name not in self.ignored and (name in self.locations or files.exists(self.spark, self.path(name)))
 
     def grade_points(self) -> dict[str, int]:
         """The grading scale of ``grade_dim``, or the standard scale if there is no such table."""

@@ -7,8 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 from scoreloom.functions.results import FAIL_GRADES, clean_grade
 from scoreloom.functions.text import non_empty, tidy
 from scoreloom.pages.outcomes import FAILED, MAX_ATTEMPTS, RETRY, SKIP_REASONS, attempt_counts, classified, is_blocked
-from scoreloom.schemas import KEY, RUN_KEY
-from scoreloom.sinks.keyed_table import KeyedTable
+from scoreloom.schemas import ARRIVALS_PER_PART, KEY, RUN_KEY, RUNS_PER_PART
+from scoreloom.sinks.keyed_table import KeyedTable, number_range
 from scoreloom.sinks.output import Output
 from scoreloom.streaming.batches import start
 
@@ -18,7 +18,8 @@ def _alert_table(output: Output) -> KeyedTable:
         "arrival_seq bigint, subject_code string, program string, semester int, roll_no string, "
         "name string, captured_at timestamp"
     )
-    return KeyedTable(output.spark, output.path("backlog_alerts"), schema, ["arrival_seq", "subject_code"])
+    part = number_range("arrival_seq", ARRIVALS_PER_PART)
+    return KeyedTable(output.spark, output.path("backlog_alerts"), schema, ["arrival_seq", "subject_code"], part=part)
 
 
 def raise_backlog_alerts(
@@ -56,7 +57,8 @@ def _exhaustion_table(output: Output) -> KeyedTable:
         "run_id bigint, program string, semester int, roll_no string, "
         "first_at timestamp, last_at timestamp, blocked_attempts bigint, reason string"
     )
-    return KeyedTable(output.spark, output.path("exhausted_keys"), schema, RUN_KEY)
+    part = number_range("run_id", RUNS_PER_PART)
+    return KeyedTable(output.spark, output.path("exhausted_keys"), schema, RUN_KEY, part=part)
 
 
 def report_exhausted_keys(pages: DataFrame, output: Output, poll: str | None = None) -> StreamingQuery:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from scoreloom.functions.points import Scale
+from scoreloom.operators.dedup import first_per_key
 from scoreloom.pages.outcomes import first_answers, is_answer, page_scorecards, unusable_pages
 from scoreloom.plans.loading import queue_changes
 from scoreloom.records.scorecards import arrival_span, kept_records
@@ -46,21 +47,24 @@ def ingest_page_stream(pages: DataFrame, scale: Scale, output: Output, poll: str
     """Store each key's answer with the lowest ``capture_id``, quarantine useless pages, and refresh the reports."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        read = checkpointed(page_scorecards(spread(batch)))
-
-        def store_answers() -> None:
-            store = output.store()
-            earlier = F.col("capture_id") < F.col("held.capture_id")
-            store.merge(with_origin(first_answers(read.where(is_answer())), "page"), replace_when=earlier)
-            output.reports().refresh(store, scale)
-
-        distinct_pages = read.select("capture_id", is_answer().alias("answer"), "keyword").distinct()
-        *_, counts = run_together(
-            output.spark,
-            store_answers,
-            lambda: output.quarantine("pages", unusable_pages(read), ["capture_id"]),
-            distinct_pages.agg(F.count("*"), F.count_if("answer"), F.count("keyword")).first,
-        )
-        log.info("Batch %d: %d pages, %d answers, %d blocked.", batch_id, *counts)
+        store_page_batch(read_page_batch(batch), batch_id, output)
+        output.reports().refresh(output.store(), scale)
 
     return start(pages, "pages", output, handle, poll)
+
+
+def read_page_batch(batch: DataFrame) -> DataFrame:
+    """The ``page_scorecards`` of a batch, each page once."""
+    return checkpointed(first_per_key(page_scorecards(spread(batch)), ["capture_id"], "attempt"))
+
+
+def store_page_batch(read: DataFrame, batch_id: int, output: Output) -> None:
+    """Merge the answers of a ``read_page_batch`` into the store, quarantine its useless pages, and log its counts."""
+    answers = with_origin(first_answers(read.where(is_answer())), "page")
+    *_, counts = run_together(
+        output.spark,
+        lambda: output.store().merge(answers, replace_when=F.col("capture_id") < F.col("held.capture_id")),
+        lambda: output.quarantine("pages", unusable_pages(read), ["capture_id"]),
+        read.agg(F.count("*"), F.count_if(is_answer()), F.count("keyword")).first,
+    )
+    log.info("Batch %d: %d pages, %d answers, %d blocked.", batch_id, *counts)

@@ -7,7 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 from scoreloom.functions.text import non_empty
 from scoreloom.pages.outcomes import is_blocked
 from scoreloom.runs.ranges import checked_requests
-from scoreloom.sinks.keyed_table import KeyedTable
+from scoreloom.schemas import RUNS_PER_PART
+from scoreloom.sinks.keyed_table import KeyedTable, number_range
 from scoreloom.sinks.output import Output
 from scoreloom.streaming.batches import first_seen, is_new, start, tracked
 
@@ -22,7 +23,8 @@ def _add_up(table: KeyedTable, gains: DataFrame, batch_id: int, **other_updates:
 
 def _progress_table(output: Output) -> KeyedTable:
     schema = "run_id bigint, done bigint, queued bigint, last_seen timestamp"
-    return KeyedTable(output.spark, output.path("run_progress"), schema, ["run_id"])
+    part = number_range("run_id", RUNS_PER_PART)
+    return KeyedTable(output.spark, output.path("run_progress"), schema, ["run_id"], part=part)
 
 
 def track_run_progress(records: DataFrame, skips: DataFrame, output: Output, poll: str | None = None) -> StreamingQuery:

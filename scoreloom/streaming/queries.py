@@ -1,6 +1,6 @@
 """The streaming jobs, fed by playing back a folder of input tables.
 
-Each drains its input into a new folder in the session's shared folder and returns what it published last.
+Each drains its input into the session's ``output_folder`` and returns what it published last.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +9,7 @@ from scoreloom.functions.results import subject_count
 from scoreloom.schemas import KEY
 from scoreloom.sinks.output import Output
 from scoreloom.sources.tables import Tables
-from scoreloom.streaming import alerts, ingest, monitors, totals
+from scoreloom.streaming import alerts, ingest, monitors, totals, watch
 from scoreloom.streaming.inbox import replay
 
 
@@ -32,6 +32,13 @@ def stream_page_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return _published_results(output, "capture_id", "outcome")
 
 
+def stream_watch_session(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store arriving pages and keep the class workbooks current; return each run's progress and pause signal."""
+    tables, output = Tables(spark, data_dir), Output.fresh(spark, "session")
+    watch.watch_session(replay(tables, "captured_pages"), tables, output, reports=False).awaitTermination()
+    return watch.run_status(output)
+
+
 def stream_subject_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep pass and fail totals per subject current while marks arrive."""
     tables, output = Tables(spark, data_dir), Output.fresh(spark, "stream-subjects")

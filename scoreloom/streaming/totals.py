@@ -6,12 +6,13 @@ displace, and the tallies are committed together with the rows: never recounted,
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from scoreloom.functions.names import cohort_folder
 from scoreloom.functions.points import Scale
 from scoreloom.functions.results import clean_grade, is_stub
 from scoreloom.functions.text import non_empty
@@ -20,7 +21,7 @@ from scoreloom.records.scorecards import gathered_marks, kept_records
 from scoreloom.reports.results import leaders
 from scoreloom.reports.summary import subject_figures, subject_tallies, summary_figures, summary_tallies
 from scoreloom.schemas import COHORT, KEY, MARKS_TYPE, SUBJECT
-from scoreloom.sinks.keyed_table import KeyedTable
+from scoreloom.sinks.keyed_table import WHOLE, KeyedTable
 from scoreloom.sinks.output import Output
 from scoreloom.sources.tables import empty_table
 from scoreloom.streaming.batches import start
@@ -33,7 +34,7 @@ class _TalliedTable(KeyedTable, ABC):
 
     def __init__(self, output: Output, name: str, counted: Mapping[str, str], group: Sequence[str]):
         schema = ", ".join([KEY_AND_ARRIVAL, *map(" ".join, counted.items())])
-        super().__init__(output.spark, output.path(name), schema, KEY, remembered=list(counted))
+        super().__init__(output.spark, output.path(name), schema, KEY, part=cohort_folder(), remembered=list(counted))
         self._counted, self._group = list(counted), list(group)
         self._no_rows = empty_table(output.spark, schema)
 
@@ -41,21 +42,25 @@ class _TalliedTable(KeyedTable, ABC):
     def _tally(self, weighted: DataFrame) -> DataFrame:
         """Additive columns per group, from rows with a ``weight`` of 1 or -1."""
 
-    def _latest(self, name: str, like: DataFrame, loads: Iterable[str]) -> DataFrame:
-        """A side table with the columns of ``like``, as the last of the ``loads`` wrote it."""
-        return self.manifest.read_loads(name, like.schema, list(loads)[-1:])
+    def _latest(self, name: str, like: DataFrame) -> DataFrame:
+        """A side table with the columns of ``like``, as the last load wrote it."""
+        return self.manifest.read_loads(name, like.schema, list(self.loads)[-1:])
 
     def _tallies(self) -> DataFrame:
-        return self._latest("tallies", self._tally(self._no_rows.withColumn("weight", F.lit(1))), self.loads)
+        return self._latest("tallies", self._tally(self._no_rows.withColumn("weight", F.lit(1))))
 
-    def side_tables(self, changes: DataFrame, earlier_loads: Sequence[str]) -> Mapping[str, DataFrame]:
+    def side_tables(self, changes: DataFrame) -> Mapping[str, DataFrame]:
         """The earlier tallies plus the load's rows, less the rows that those displace."""
         added = changes.select(*KEY, *self._counted, F.lit(1).alias("weight"))
         displaced = changes.where(F.col("replaced").isNotNull()).select(*KEY, "replaced.*", F.lit(-1)).drop("version")
         difference = self._tally(added.union(displaced))
         sums = [F.sum(name).cast(kind).alias(name) for name, kind in difference.drop(*self._group).dtypes]
-        tallies = self._latest("tallies", difference, earlier_loads).union(difference).groupBy(self._group).agg(*sums)
-        return {"tallies": tallies.select("*", self._folder())}
+        tallies = self._latest("tallies", difference).union(difference).groupBy(self._group).agg(*sums)
+        return {"tallies": tallies.withColumn("cohort", F.lit(WHOLE))}
+
+    def compacted_side_tables(self, rows: DataFrame) -> Mapping[str, DataFrame]:
+        """The tallies are carried over as they are."""
+        return self.side_tables(rows.limit(0))
 
 
 class SubjectTotals(_TalliedTable):
@@ -100,14 +105,14 @@ class CohortDashboard(_TalliedTable):
     def _tally(self, weighted: DataFrame) -> DataFrame:
         return summary_tallies(weighted)
 
-    def side_tables(self, changes: DataFrame, earlier_loads: Sequence[str]) -> Mapping[str, DataFrame]:
+    def side_tables(self, changes: DataFrame) -> Mapping[str, DataFrame]:
         """Also ``leaders``. New rows compete with the old three, or with all rows if one of those is displaced."""
-        standing = self._latest("leaders", self._no_rows, earlier_loads)
+        standing = self._latest("leaders", self._no_rows)
         displacing = changes.where(F.col("replaced.version").isNotNull())
         if not displacing.join(standing, KEY, "left_semi").isEmpty():
             standing = self.read().join(displacing, KEY, "left_anti").select(self.columns)
         top = leaders(standing.union(changes.select(self.columns)))
-        return {**super().side_tables(changes, earlier_loads), "leaders": top.select("*", self._folder())}
+        return {**super().side_tables(changes), "leaders": top.withColumn("cohort", F.lit(WHOLE))}
 
     def add(self, records: DataFrame) -> None:
         """Count a batch of queued records."""
@@ -116,7 +121,7 @@ class CohortDashboard(_TalliedTable):
     def figures(self) -> DataFrame:
         """The batch summary as of the last batch, with the roll numbers of the top three as ``top3``."""
         named = F.sort_array(F.collect_list(F.when(~is_stub(), F.struct("rank", "roll_no"))))
-        standing = self._latest("leaders", leaders(self._no_rows), self.loads)
+        standing = self._latest("leaders", leaders(self._no_rows))
         top = standing.groupBy(*COHORT).agg(F.array_join(named["roll_no"], ", ").alias("top3"))
         return summary_figures(self._tallies()).join(top, COHORT)
 

@@ -2,7 +2,7 @@
 
 import random
 
-from tests.rows import at, log_lines, marks_of, page, record, request, result_html, sheet, skip
+from tests.rows import at, log_lines, marks_of, page, record, request, result_html, sheet, skip, workbook_file
 
 NBSP = "\N{NO-BREAK SPACE}"
 WIDE_SPACE = "\N{IDEOGRAPHIC SPACE}"
@@ -111,6 +111,27 @@ def _sheet_rows():
     ]
 
 
+def _workbook_files():
+    title, header = "B.Tech — Semester 3 Result Analysis", ["Name", "Roll No", "Father's Name", "SGPA", "KS-301"]
+    student = ["SAVED_x000D_", "P03", "TEST PARENT", "<c><v>7.1399999999999997</v></c>", " f"]
+    numbered = [
+        ["<c/>", f"<c><v>{number}</v></c>", "<c/>", "nan", '<c t="e"><f>NA()</f><v>#N/A</v></c>']
+        for number in ("100400211001", "100400211002.0", "1.00400211003000E+11")
+    ]
+    return [
+        workbook_file(1, [title], header, ["CUT OFF", "P05"], ["LOST"], damage=lambda xml: xml[:-40]),
+        workbook_file(2, [f"Test MBA Board {title} "], header, student, [], *numbered, ["PASTED TWICE", "P03"]),
+        workbook_file(3, [title], header, ["LATER", "P03"], ["LOWER CASE", "p04"]),
+        workbook_file(4, [f"Board {title.replace('B.T', 'b.t')}"], header, student),
+        workbook_file(5, [title], header, student, tab="Sheet1"),
+        workbook_file(6, header, student, student),
+        workbook_file(7, [title], ["Roll no."], ["P06"]),
+        workbook_file(8, [title], header, ['<c t="s"><v>0</v></c>', "P06"]),
+        {"file_id": 9, "file_name": "text.xlsx", "content": b"Roll No,Name"},
+        {"file_id": 10, "file_name": "nothing.xlsx", "content": None},
+    ]
+
+
 def _captured_pages():
     sloppy = (
         "<DIV ID=pnlGrading><FONT ID=lblName> Sl&oacute;ppy <B>Test</B></FONT><I id='LBLSGPA'>6.5</I><TABLE>"
@@ -212,6 +233,7 @@ TABLES = {
     "result_records": _records,
     "marks": _marks,
     "sheet_rows": _sheet_rows(),
+    "workbook_files": _workbook_files(),
     "captured_pages": _captured_pages(),
     "skips": _skips(),
     "debug_lines": _debug_lines(),

@@ -1,10 +1,13 @@
-"""The page rules in plain Python, page by page, on a document tree built with the standard library's parser."""
+"""The rules for pages and workbooks in plain Python, on document trees built with the standard library's parsers."""
 
+import io
 import math
 import re
+import zipfile
 from collections import Counter, defaultdict
 from functools import cache
 from html.parser import HTMLParser
+from xml.etree import ElementTree
 
 from tests.rows import read_rows
 
@@ -169,6 +172,7 @@ def stored_from(answers):
             "sgpa": number(shown["sgpa"]),
             "cgpa": number(shown["cgpa"]),
             "subjects": len(marks),
+            "codes": [code for code, _ in marks],
             "grades": "; ".join(f"{code}={grade}" for code, grade in marks),
             "failed_subjects": ", ".join(code for code, grade in marks if grade == "F"),
         }
@@ -181,3 +185,65 @@ def ranked(records):
 
     cohorts = grouped(records, ("program", "semester"))
     return [{**record, "rank": rank} for cohort in cohorts for rank, record in enumerate(sorted(cohort, key=merit), 1)]
+
+
+def _results_grid(content):
+    """The texts of the Results sheet by row and column; None if there is no such sheet."""
+    archive = zipfile.ZipFile(io.BytesIO(content or b""))
+
+    @cache
+    def find(member, tag):
+        name = member[1:] if member.startswith("/") else f"xl/{member}"
+        return ElementTree.fromstring(archive.read(name)).findall(f".//{{*}}{tag}")
+
+    links = find("_rels/workbook.xml.rels", "Relationship")
+    targets = {name: link.get("Target") for link in links for name in (link.get("Id"), link.get("Type").split("/")[-1])}
+    tabs = {tab.get("name"): targets[list(tab.attrib.values())[-1]] for tab in find("workbook.xml", "sheet")}
+    if "Results" not in tabs:
+        return None
+    grid, row_no = {}, 0
+    for row in find(tabs["Results"], "row"):
+        row_no, column = int(row.get("r") or row_no + 1), 0
+        grid[row_no] = {}
+        for cell in row:
+            letters, kind, text = re.sub(r"\d", "", cell.get("r", "")), cell.get("t", "n"), cell.findtext("{*}v") or ""
+            column = sum((ord(letter) - 64) * 26**place for place, letter in enumerate(letters[::-1])) or column + 1
+            if kind in ("s", "inlineStr"):
+                item = find(targets["sharedStrings"], "si")[int(text)] if kind == "s" else cell
+                text = "".join(part.text or "" for part in item.findall(".//{*}t")).replace("_x000D_", "\r")
+            elif kind == "n" and text and float(text) % 1 == 0:
+                text = str(int(float(text)))
+            grid[row_no][column] = "" if kind == "e" else text
+    return grid
+
+
+def read_workbook(file):
+    """Why a saved workbook is unusable, or None, and a record for each row below its header."""
+    try:
+        if (grid := _results_grid(file["content"])) is None:
+            return "NO_SHEET", []
+    except (zipfile.BadZipFile, ElementTree.ParseError, KeyError):
+        return "DAMAGED", []
+    if not (title := re.search(r"(\S+) — Semester (\d+) Result Analysis$", grid.get(1, {}).get(1, "").strip())):
+        return "NO_COHORT", []
+    columns = {name: column for column, name in reversed(grid.get(2, {}).items()) if name.strip()}
+    if "Roll No" not in columns:
+        return "NO_KEY_HEADER", []
+    records = []
+    for cells in (cells for row_no, cells in sorted(grid.items()) if row_no > 2):
+        texts = {name: cells.get(column, "").strip() for name, column in columns.items()}
+        texts = {name: text for name, text in texts.items() if text.lower() not in ("", "nan")}
+        fixed = [texts.pop(name, None) for name in ("Roll No", "Name", "Result", "SGPA", "CGPA", "Rank", "Father's Name")]
+        failed = ", ".join(sorted(code for code, grade in texts.items() if grade.upper() == "F"))
+        records.append(
+            dict(zip(("roll_no", "name", "result_status"), fixed), program=title[1], semester=int(title[2]))
+            | {"sgpa": number(fixed[3] or ""), "cgpa": number(fixed[4] or ""), "file_id": file["file_id"]}
+            | {"subjects": len(texts), "failed_subjects": failed, "origin": "workbook", "capture_id": None}
+        )
+    return None, records
+
+
+def saved_records(folder):
+    """By key, the record of the earliest workbook."""
+    files = sorted(read_rows(folder, "workbook_files"), key=lambda file: -file["file_id"])
+    return {key_of(record): record for file in files for record in reversed(read_workbook(file)[1])}

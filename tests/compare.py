@@ -57,9 +57,9 @@ def plan_of(frame):
     return printed.getvalue()
 
 
-def assert_no_unscalable_step(frame):
-    """The plan has no join without a key, and calls no Python row by row."""
-    assert not re.search(UNSCALABLE_STEPS, plan_of(frame))
+def assert_no_unscalable_step(plans):
+    """There are plans, and none has a join without a key or calls Python row by row."""
+    assert "Physical Plan" in plans and not re.search(UNSCALABLE_STEPS, plans)
 
 
 def file_states(folder):

@@ -1,5 +1,7 @@
 """Builders for input rows. Every name, roll number and page that the tests build is made up."""
 
+import io
+import zipfile
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -8,9 +10,11 @@ import pyarrow.parquet as pq
 
 from scoreloom.functions.results import GRADE_POINTS
 from scoreloom.schemas import INPUT_SCHEMAS
+from scoreloom.sinks.xlsx_format import RELATION_NAMESPACE, SHEET_NAMESPACE
 
 ARROW_TYPES = {
     "bigint": pa.int64(),
+    "binary": pa.binary(),
     "int": pa.int32(),
     "string": pa.string(),
     "timestamp": pa.timestamp("us", "UTC"),
@@ -77,6 +81,30 @@ def sheet(sheet_id, header, *students, **other):
     return [{"sheet_id": sheet_id, **COHORT, "row_no": row_no, "cells": cells, **other} for row_no, cells in rows]
 
 
+def workbook_file(file_id, *rows, tab="Results", damage=lambda xml: xml):
+    """A workbook as another program might save it. A cell is a text, or its own XML."""
+
+    def cell(text):
+        return text if text.startswith("<") else f'<c t="inlineStr"><is><t>{text}</t></is></c>'
+
+    body = "".join(f"<row>{''.join(map(cell, row))}</row>" for row in rows)
+    parts = {
+        "xl/workbook.xml": (
+            f'<workbook xmlns="{SHEET_NAMESPACE}" xmlns:r="{RELATION_NAMESPACE}">'
+            f'<sheets><sheet name="{tab}" sheetId="1" r:id="a"/></sheets></workbook>'
+        ),
+        "xl/_rels/workbook.xml.rels": (
+            '<Relationships xmlns="urn:test"><Relationship Id="a" Type="x/worksheet" Target="one.xml"/>'
+            '<Relationship Id="b" Type="x/sharedStrings" Target="missing.xml"/></Relationships>'
+        ),
+        "xl/one.xml": damage(f'<worksheet xmlns="{SHEET_NAMESPACE}"><sheetData>{body}</sheetData></worksheet>'),
+    }
+    with zipfile.ZipFile(content := io.BytesIO(), "w") as archive:
+        for name, xml in parts.items():
+            archive.writestr(name, xml)
+    return {"file_id": file_id, "file_name": "results.xlsx", "content": content.getvalue()}
+
+
 def skip(run_id, roll_no, reason="Failed after retries", **after):
     return {"run_id": run_id, "roll_no": roll_no, "reason": reason, "logged_at": at(**after)}
 

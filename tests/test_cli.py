@@ -23,6 +23,11 @@ def test_one_request_is_run_exported_and_imported_elsewhere(command, awkward_dir
     request = ["--run-id", 16, "--start", "P01", "--end", "P05", "--semester", 3]
     counts = json.loads(command("run", "--input", tmp_path, "--table", pages, "--output", tmp_path / "a", *request))
     assert (counts["pending"], counts["added"]) == (5, 4)
+    resumed = ["--resume-from", tmp_path / "a" / "workbooks", "--no-workbooks", "--table", pages, *request]
+    counts = json.loads(command("run", "--input", tmp_path, "--output", tmp_path / "resumed", *resumed))
+    assert (counts["loaded"], counts["pending"], counts["workbooks_written"]) == (4, 1, 0)
+    left = json.loads(command("pending", "--input", awkward_dir, "--output", tmp_path / "a"))
+    assert (left["stored"], left["missing"]) == (4, left["requested"] - 4)
     exported = json.loads(command("export", "--output", tmp_path / "a"))
     assert json.loads(command("import-sheets", exported["folder"], "--output", tmp_path / "b"))["inserted"] == 4
     assert json.loads(command("compact", "--output", tmp_path / "b")) == {"unused_folders": []}
@@ -33,6 +38,7 @@ def test_watch_drains_a_folder_of_pages(command, awkward_dir, tmp_path):
     shutil.copy(f"{awkward_dir}/captured_pages.parquet", tmp_path / "captured_pages.parquet")
     printed = command("watch", "captured_pages", "--input", tmp_path, "--output", tmp_path / "out")
     assert json.loads(printed)["stored"] > 0
+    assert json.loads(command("status", 16, "--output", tmp_path / "out"))["paused"] is True
 
 
 def test_queries_are_listed_and_shown(command, awkward_dir):
@@ -40,6 +46,11 @@ def test_queries_are_listed_and_shown(command, awkward_dir):
     assert "pass_pct" in command("query", "batch_summary", "--input", awkward_dir)
 
 
+def test_a_query_writes_where_it_is_told(command, awkward_dir, tmp_path):
+    command("query", "run_parameter_check", "--input", awkward_dir, "--output", tmp_path / "requests")
+    assert (tmp_path / "requests" / "status=accepted").is_dir()
+
+
 def test_half_a_request_is_refused(command, tmp_path):
     with pytest.raises(SystemExit):
         command("run", "--output", tmp_path, "--start", "P01")

@@ -3,13 +3,16 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from scoreloom.operators.joins import Measured
 from scoreloom.pages import audits, extract
 from scoreloom.pages.outcomes import classified, page_scorecards, settle_attempts, skip_entries
 from scoreloom.reports import queries as reports
 from scoreloom.runs import queries as runs
+from scoreloom.runs.pending import dealt_to_workers
 from scoreloom.sources.tables import Tables
-from tests.compare import plan_of
+from tests.compare import plan_of, tuples
 
 PAGE_READERS = {
     "fields": extract.page_fields,
@@ -58,6 +61,22 @@ def test_the_filter_on_keys_reaches_the_scan(spark, awkward_dir):
     assert "Not(EqualTo(roll_no,))" in scan
 
 
-@pytest.mark.parametrize("query", [reports.results_ranked, reports.results_global_rank, runs.shard_assign])
+@pytest.mark.parametrize("query", [reports.results_ranked, reports.results_global_rank])
 def test_positions_need_no_window_over_the_rows(spark, awkward_dir, query):
     assert steps(query(spark, awkward_dir), "Window") == []
+
+
+def test_dealing_very_many_runs_broadcasts_a_row_per_slice_at_most(spark, as_if_large, monkeypatch):
+    broadcast, sizes = F.broadcast, []
+    monkeypatch.setattr(F, "broadcast", lambda rows: sizes.append(rows.count()) or broadcast(rows))
+    pending = spark.range(360_000).selectExpr("id div 3 AS run_id", "id % 3 AS idx", "'R' AS roll_no", "2 AS threads")
+    dealt = dealt_to_workers(pending).groupBy("idx", "shard", "slot").count()
+    assert tuples(dealt) == [(0, 0, 0, 120_000), (1, 1, 0, 120_000), (2, 0, 1, 120_000)]
+    assert sum(sizes) < 8
+
+
+def test_a_summary_is_broadcast_by_its_bytes_and_not_its_rows(spark, monkeypatch):
+    monkeypatch.setattr("scoreloom.operators.joins.MAX_SUMMARY_BYTES", 10_000)
+    narrow = spark.range(3)
+    assert Measured.of(narrow).is_small and Measured.of(narrow.limit(0)).count == 0
+    assert not Measured.of(narrow.withColumn("codes", F.array_repeat(F.lit("KS-301"), 1_000))).is_small

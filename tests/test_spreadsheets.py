@@ -7,12 +7,14 @@ from pathlib import Path
 from xml.etree import ElementTree
 
 import pytest
+from pyspark.errors import PythonException
 
+from scoreloom.files import with_arrow_scheme
 from scoreloom.functions.results import GRADE_POINTS, grade_listing
 from scoreloom.plans import sql
-from scoreloom.plans.export import export_class_workbooks
-from scoreloom.plans.loading import load_sheet_files
-from scoreloom.plans.queries import class_workbook_export, cohort_workbook_export
+from scoreloom.plans.export import export_class_workbooks, workbook_contents
+from scoreloom.plans.loading import load_sheets
+from scoreloom.plans.queries import class_workbook_export, cohort_workbook_export, sheet_round_trip, workbook_round_trip
 from scoreloom.records.scorecards import read_scorecards
 from scoreloom.records.sheets import sheet_records
 from scoreloom.reports.results import with_rank
@@ -122,12 +124,48 @@ def test_exporting_again_replaces_the_file(cards, tmp_path):
     assert len(Workbook(path).values(1)) == 4
 
 
-def test_a_class_too_large_for_one_workbook_continues_in_further_ones(cards, tmp_path):
-    classes = export_class_workbooks(cards, GRADE_POINTS, str(tmp_path / "books"), students_per_workbook=2)
-    assert tuples(classes, "students") == [(5,)]
-    books = [Workbook(path) for path in (tmp_path / "books").rglob("*.xlsx")]
-    assert sorted([row[0] for row in book.values(1)[2:]] for book in books) == [[1, 2], [3, 4], [5]]
-    assert all(book.values(2) == books[0].values(2) for book in books)
+def test_a_class_too_large_for_a_worksheet_continues_in_the_same_file(spark, cards, tmp_path, monkeypatch):
+    monkeypatch.setattr("scoreloom.sinks.xlsx.MAX_ROWS", 4)
+    for module in ("sinks.xlsx", "sources.xlsx_cells"):
+        monkeypatch.setattr(f"scoreloom.{module}.MAX_COLUMNS", 7)
+    folder, columns = str(tmp_path / "books"), ["roll_no", "name", grade_listing()]
+    book = Workbook(path := export_class_workbooks(cards, GRADE_POINTS, folder).first().path)
+    tabs = [tab.get("name") for tab in book.parts["xl/workbook.xml"].findall(".//{*}sheet")]
+    assert tabs[:6] == ["Results", "Results 2.1", "Results 3.1", "Results 1.2", "Results 2.2", "Results 3.2"]
+    assert book.values(5)[:2] == [[TITLE], [*HEADER, "S2"]] and [row[0] for row in book.values(5)[2:]] == [3, 4]
+    assert tuples(sheet_records(read_workbooks(spark, folder)), *columns) == tuples(cards, *columns)
+    assert tuples(workbook_contents(spark, folder), "students", "grade_cells", "backlog_rows") == [(5, 5, 2)]
+
+    export_class_workbooks(fewer := cards.where("sgpa > 8"), GRADE_POINTS, folder)
+    assert list(Path(path).parent.iterdir()) == [Path(path)]
+    assert tuples(sheet_records(read_workbooks(spark, folder)), *columns) == tuples(fewer, *columns)
+
+
+@pytest.mark.parametrize("round_trip", [sheet_round_trip, workbook_round_trip])
+def test_any_number_of_subjects_of_any_name_survives_a_round_trip(spark, tmp_path, round_trip):
+    name = "A\x01_x0041_\r<&>\U0000ffff B"
+    records = [record(1, "000000001", "9", name=name, program="Two Words"), record(2, "000000002", program="Two Words")]
+    grades = [{"Name": "B", "SGPA": "A", "Z": "F"}, {f"S{number:05d}": "O" for number in range(16_400)}]
+    folder = write_tables(tmp_path, result_records=records, marks=sum(map(marks_of, records, grades), []))
+    assert tuples(round_trip(spark, folder), "program", "rank", "name", "sgpa", "grades") == [
+        ("Two Words", 1, name, 9.0, "Name=B; SGPA=A; Z=F"),
+        ("Two Words", 2, "TEST STUDENT", 7.0, "; ".join(f"{code}=O" for code in grades[1])),
+    ]
+
+
+def test_a_failed_write_leaves_the_earlier_workbook(cards, tmp_path, monkeypatch):
+    path = export_class_workbooks(cards, GRADE_POINTS, str(tmp_path / "books")).first().path
+    monkeypatch.setattr("scoreloom.sinks.xlsx.fixed_parts", lambda *_: 1 / 0)
+    with pytest.raises(PythonException):
+        export_class_workbooks(cards.where("sgpa > 7"), GRADE_POINTS, str(tmp_path / "books"))
+    assert len(Workbook(path).values(1)) == 7
+
+
+def test_storage_schemes_are_translated_or_refused():
+    assert with_arrow_scheme("s3a://bucket/books") == "s3://bucket/books"
+    assert with_arrow_scheme("wasbs://container@account/books") == "abfss://container@account/books"
+    with pytest.raises(ValueError, match="ftp://host"):
+        with_arrow_scheme("ftp://host/books")
 
 
 def test_a_very_wide_class_gets_cells_only_where_there_are_grades(spark, tmp_path):
@@ -166,7 +204,7 @@ def test_sheet_files_are_read_each_by_its_header_and_bad_ones_set_aside(spark, o
     for age, (name, text) in enumerate(texts.items()):
         (tmp_path / "saved" / name).write_bytes(text.encode("utf-8"))
         os.utime(tmp_path / "saved" / name, (1e9 + age, 1e9 + age))
-    load_sheet_files(read_sheet_files(spark, str(tmp_path / "saved")), output)
+    load_sheets(read_sheet_files(spark, str(tmp_path / "saved")), output)
     assert tuples(output.store().read(), "semester", "roll_no", "name", grade_listing()) == [
         (3, "R1", "Test, A", "S1=B+"), (3, "R2", None, "S2=O")
     ]
@@ -202,8 +240,8 @@ def test_workbooks_of_other_programs_are_read_and_damaged_ones_set_aside(spark,
     # A file damaged on purpose for this test.
     (tmp_path / "saved" / "damaged.xlsx").write_bytes((tmp_path / "saved" / "good.xlsx").read_bytes()[:200])
 
-    load_sheet_files(read_workbooks(spark, str(tmp_path / "saved")), output)
+    load_sheets(read_workbooks(spark, str(tmp_path / "saved")), output)
     assert tuples(output.store().read(), "program", "roll_no", "sgpa", grade_listing()) == [
         ("B.Tech", "007", 7.5, "S1=A")
     ]
-    assert reasons_by_file(output) == {"damaged.xlsx": "NO_HEADER"}
+    assert reasons_by_file(output) == {"damaged.xlsx": "DAMAGED"}

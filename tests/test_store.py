@@ -2,6 +2,7 @@
 
 import random
 
+import pyarrow.parquet as pq
 import pytest
 
 from scoreloom.functions.results import GRADE_POINTS, grade_listing
@@ -15,7 +16,7 @@ from scoreloom.sinks.manifest import Manifest
 from scoreloom.sources.sheet_files import read_sheet_files
 from tests import awkward
 from tests.compare import assert_matches_sql, file_states, tuples
-from tests.rows import at, frame, marks_of, record
+from tests.rows import arrow_table, at, frame, marks_of, record
 
 
 def queue(spark, *students):
@@ -72,6 +73,32 @@ def test_a_failed_load_leaves_the_store_as_it_was_and_can_be_repeated(spark, out
     assert len(output.store().unused_folders()) == leftovers
 
 
+def test_a_small_load_reads_neither_all_marks_nor_other_cohorts(spark, output, tmp_path, rows_read):
+    records = [record(number, f"R{number}", semester=number % 10) for number in range(500)]
+    marks = arrow_table("marks", [mark for queued in records for mark in marks_of(queued, {"S1": "A", "S2": "B"})])
+    pq.write_table(marks, tmp_path / "marks.parquet", row_group_size=20)
+
+    def load(rows):
+        merge_queue(frame(spark, "result_records", rows), spark.read.parquet(str(tmp_path / "marks.parquet")), output)
+
+    load(records[:-2])
+    assert 0 < rows_read(tmp_path / "marks.parquet", lambda: load(records[:-1])) <= 20
+    assert 0 < rows_read(output.path("store/records"), lambda: load(records[-1:])) < 60
+    assert output.store().read_marks().count() == 1_000
+
+
+def test_only_crowded_cohorts_are_compacted(spark, output, monkeypatch):
+    monkeypatch.setattr("scoreloom.sinks.keyed_table.MAX_LOADS", 2)
+    upsert_latest(*queue(spark, (record(1, "A"), {"S1": "F"}), (record(2, "B", program="MBA"), {"M1": "A"})), output)
+    (first_load,) = output.store().loads
+    for number in (3, 4):
+        upsert_latest(*queue(spark, (record(number, "A"), {"S1": "B"})), output)
+    store = output.store()
+    assert [len(cohorts) for cohorts in store.loads.values()] == [1, 1] and first_load in store.loads
+    assert tuples(store.read(), "arrival_seq") == [(2,), (4,)]
+    assert tuples(store.read_marks(), "subject_code", "grade") == [("M1", "A"), ("S1", "B")]
+
+
 def test_a_writer_that_was_overtaken_is_refused(spark, output, awkward_dir):
     cards, overtaken = read_scorecards(spark, awkward_dir), output.store()
     output.store().merge(cards)
