@@ -18,14 +18,14 @@ from functools import reduce
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoreloom.llm.batches import MEGABYTE, by_size, mix, offsets_of, owners_of, per_worker, ranges, sums_of, word_hashes
-from scoreloom.llm.bit_filter import as_array, may_hold
 from scoreloom.llm.corpus import most_frequent
+from scoreloom.operators.bit_filter import as_array, may_hold
 from scoreloom.operators.joins import Measured, join_salted, join_summary
-from scoreloom.session import checkpointed
+from scoreloom.session import checkpointed_with
 
 BATCH_BYTES = 2 * MEGABYTE
 
@@ -101,10 +101,9 @@ class KneserNey:
 
 def _counted(grams: DataFrame, count: Column) -> tuple[DataFrame, dict[str, int]]:
     """The n-grams with their ``count``, and how many have each small count."""
-    seen = Observation()
-    tallies = [F.count_if(F.col("count") == times).alias(str(times)) for times in (1, 2, 3, 4)]
-    tallies += [F.count_if(F.col("count") > 2).alias("more"), F.zeroifnull(F.sum("count")).alias("total")]
-    return checkpointed(grams.withColumn("count", count).drop("n").observe(seen, *tallies)), seen.get
+    tallies = {str(times): F.count_if(F.col("count") == times) for times in (1, 2, 3, 4)}
+    tallies |= {"more": F.count_if(F.col("count") > 2), "total": F.zeroifnull(F.sum("count"))}
+    return checkpointed_with(grams.withColumn("count", count).drop("n"), **tallies)
 
 
 def _discounts(tally: dict[str, int]) -> tuple[float, ...]:

@@ -8,11 +8,12 @@ All steps are Spark expressions. Both counts cover every document, and only one
 and then per document, is shuffled.
 """
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoreloom.llm.corpus import WHITE_SPACE, below, bind, texts_of, words
 from scoreloom.operators.joins import Measured, join_summary
+from scoreloom.session import checkpointed_with
 
 MIN_WORDS = 20
 REPEAT_WINDOW = 8
@@ -37,10 +38,9 @@ def judge_documents(
     marked = Measured.of(trusted.select("doc_id", F.lit(True).alias("is_trusted")).distinct())
     features = _features(texts.join(marked.hinted, "doc_id", "left"), buckets)
     counts = features.groupBy("bucket").agg(F.count("*").alias("raw"), F.count("is_trusted").alias("target"))
-    totals = Observation()
-    counts = checkpointed(counts.observe(totals, F.sum("raw").alias("raw"), F.sum("target").alias("target")))
+    counts, totals = checkpointed_with(counts, raw=F.sum("raw"), target=F.sum("target"))
 
-    share = totals.get["target"] / totals.get["raw"] if totals.get["target"] else 0.0
+    share = totals["target"] / totals["raw"] if totals["target"] else 0.0
     ratio = (F.col("target") / share + smoothing) / (F.col("raw") + smoothing) if share else F.lit(1.0)
     weights = counts.select("bucket", F.rint(F.log(ratio) * MILLION).cast("long").alias("weight"))
 

@@ -19,7 +19,7 @@ from scoreloom.llm.secret_scan import find_secrets
 from scoreloom.llm.sentence_pieces import decode_pieces, encode_pieces
 from scoreloom.llm.token_counts import count_tokens
 from scoreloom.llm.token_files import read_token_files, write_token_files
-from scoreloom.session import new_folder
+from scoreloom.session import output_folder
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -62,7 +62,7 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
     """Write the corpus as token files, and read back where each document lies, with a checksum of its ids."""
-    output = new_folder(spark, "tokens")
+    output = output_folder(spark, "tokens")
     write_token_files(read_table(spark, folder, "documents"), output, tokenizer_path(BYTE_TOKENIZER), END_ID)
     stored = read_token_files(spark, output, packed=True)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

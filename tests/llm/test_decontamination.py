@@ -29,7 +29,7 @@ def test_two_swapped_words_are_tolerated_anywhere_and_three_are_not(spark):
 def test_overlaps_are_those_of_trying_every_alignment(spark, request, monkeypatch, is_large):
     if is_large:
         request.getfixturevalue("as_if_large")
-        monkeypatch.setattr("scoreloom.llm.bit_filter.MAX_BLOCKS", 1)
+        monkeypatch.setattr("scoreloom.operators.bit_filter.MAX_BLOCKS", 1)
     chance = random.Random(1)
     items = dict(enumerate([*(prose(count, count) for count in (5, 8, 10, 12, 13, 25, 40)), "ha " * 14]))
     texts = {}
