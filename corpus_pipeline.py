@@ -19,7 +19,7 @@ from scoreloom.llm.line_dedup import drop_duplicate_lines
 from scoreloom.llm.near_duplicates import drop_near_duplicates
 from scoreloom.llm.perplexity_filter import drop_perplexing
 from scoreloom.llm.queries import PIECE_MODEL, encode_and_verify, tokenizer_path
-from scoreloom.session import build_session, new_folder
+from scoreloom.session import build_session, output_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,9 +59,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply the stages to ``documents``, and return what the last one wrote.
 
-    Each writes Parquet to a folder of its name under ``output``, by default a new folder in the shared one.
+    Each writes Parquet to a folder of its name under ``output``, by default the session's ``output_folder``.
     """
-    output = output or new_folder(spark, "corpus")
+    output = output or output_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         result = stage(spark, docs, sf_dir)
