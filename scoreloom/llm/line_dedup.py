@@ -11,24 +11,29 @@ Boilerplate would make this quadratic, so it is taken apart on the way:
 * The lines on a segment are split further by their letters. An edit touches at most two of ``2 * max_edits + 1``
   classes of characters, so partners agree on all characters of some class, in order.
 * The join drops pairs whose character bigrams differ by more than the edits could explain.
-* A line needs just one earlier partner, so its likeliest is verified first and the others only if that fails.
+* A line needs just one earlier partner, so it first meets only a block of each crowd, and only its likeliest
+  partner there is verified. Lines that find none try again with more, until they have met all.
 """
 
 from functools import reduce
 from operator import add
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scoreloom.llm.corpus import WHITE_SPACE, bind, one_per_id, texts_of
 from scoreloom.llm.edit_distance import banded_distance, characters
 from scoreloom.operators.joins import join_summary
-from scoreloom.session import checkpointed
+from scoreloom.session import checkpointed, checkpointed_with
 
 PLACE = ["doc_id", "line_no"]
 HAS_WORD = f"[^{WHITE_SPACE}]"
 SKETCH_WORDS = 2
 
+# In the first pass a line meets about so many others of a bucket. Each further pass multiplies that.
+FIRST_BLOCK = 256
+PASS_GROWTH = 8
+
 
 def duplicate_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 20) -> DataFrame:
     """``doc_id``, ``line_no`` from 0 and ``exact`` for each line that repeats an earlier one.
@@ -49,13 +54,7 @@ def duplicate_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 20) ->
 
     meetings = checkpointed(_meetings(lines.where(~F.col("exact")), max_edits))
     suspects = checkpointed(_described(texts, meetings, max_edits))
-    pairs = _candidates(meetings, suspects, max_edits)
-    likeliest = pairs.groupBy(*PLACE).agg(F.min(F.struct("difference", "partner"))["partner"].alias("partner"))
-    settled = checkpointed(_verified(likeliest, suspects, max_edits))
-    failed = settled.where(~F.col("is_near")).select(*PLACE, F.col("partner").alias("tried"))
-    others = join_summary(pairs, failed, PLACE).where(F.col("partner") != F.col("tried"))
-    near = settled.union(_verified(others.select(*PLACE, "partner").distinct(), suspects, max_edits))
-    near = near.groupBy(*PLACE).agg(F.bool_or("is_near").alias("is_near")).where("is_near")
+    near = _near_lines(_buckets(meetings, suspects), suspects, max_edits)
     return lines.where("exact").select(*PLACE, "exact").union(near.select(*PLACE, F.lit(False)))
 
 
@@ -156,18 +155,45 @@ def _described(texts: DataFrame, places: DataFrame, max_edits: int) -> DataFrame
     return lines.select("*", F.inline(F.array(bind(F.transform(characters("line"), F.ascii), describe))))
 
 
-def _candidates(meetings: DataFrame, suspects: DataFrame, max_edits: int) -> DataFrame:
-    """Lines with an earlier ``partner`` that may be near, and the ``difference`` of their sketches; with repeats."""
+def _buckets(meetings: DataFrame, suspects: DataFrame) -> DataFrame:
+    """The lines that share a ``key``, now a segment and a class of characters, with the size of that ``crowd``."""
     entries = meetings.join(suspects.drop("line"), PLACE).withColumn("class", F.explode("classes"))
-    entries = entries.select(F.xxhash64("key", "class").alias("key"), F.struct(*PLACE).alias("place"), "indexed", "sketch")
-    one, other = entries.where("indexed").alias("one"), entries.alias("other")
-    flips = [F.col("one.sketch")[word].bitwiseXOR(F.col("other.sketch")[word]) for word in range(SKETCH_WORDS)]
-    difference, places = reduce(add, map(F.bit_count, flips)), (F.col("one.place"), F.col("other.place"))
+    entries = checkpointed(entries.select(F.xxhash64("key", "class").alias("key"), *PLACE, "indexed", "sketch"))
+    crowds = entries.groupBy("key").agg(F.count("*").alias("crowd")).where(F.col("crowd") > 1)
+    return join_summary(entries, crowds, ["key"])
+
+
+def _near_lines(buckets: DataFrame, suspects: DataFrame, max_edits: int) -> DataFrame:
+    """The lines that have a verified earlier partner."""
+    turn = F.dense_rank().over(Window.partitionBy(*PLACE).orderBy("difference", F.desc("partner")))
+    asking, limit, found = buckets, 1, []
+    while True:
+        pairs = _candidates(asking, buckets, limit * FIRST_BLOCK, max_edits)
+        likeliest = pairs.withColumn("turn", turn).where(F.col("turn") <= limit).distinct()
+        crowded = asking.where(F.col("crowd") > limit * FIRST_BLOCK).select(*PLACE, "crowd")
+        tries = _verified(likeliest, suspects, max_edits).unionByName(crowded, allowMissingColumns=True)
+        is_near, has_more = F.count_if("is_near") > 0, (F.count("partner") == limit) | (F.count("crowd") > 0)
+        verdicts = tries.groupBy(*PLACE).agg(is_near.alias("is_near"), (has_more & ~is_near).alias("is_open"))
+        verdicts, still = checkpointed_with(verdicts, open=F.count_if("is_open"))
+        found.append(verdicts.where("is_near"))
+        if not still["open"]:
+            return reduce(DataFrame.union, found)
+        asking, limit = join_summary(buckets, verdicts.where("is_open").select(*PLACE), PLACE), limit * PASS_GROWTH
+
+
+def _candidates(asking: DataFrame, buckets: DataFrame, block: int, max_edits: int) -> DataFrame:
+    """The asking lines with each earlier ``partner`` of their block that may be near, by ``difference`` of sketches."""
+    salt = F.pmod(F.xxhash64("key", *PLACE), F.ceil(F.col("crowd") / block))
+    theirs = F.struct(*PLACE).alias("partner"), F.col("indexed").alias("is_found"), F.col("sketch").alias("theirs")
+    flips = [F.col("sketch")[word].bitwiseXOR(F.col("theirs")[word]) for word in range(SKETCH_WORDS)]
+    difference = reduce(add, map(F.bit_count, flips))
     # An edit takes at most two bigrams away and adds at most two.
-    close = one.join(other, "key").where((difference <= 4 * max_edits) & (places[0] != places[1]))
-    later = F.greatest(*places)
-    return close.select(
-        *[later[name].alias(name) for name in PLACE], F.least(*places).alias("partner"), difference.alias("difference")
+    return (
+        asking.withColumn("salt", salt)
+        .join(buckets.select("key", salt.alias("salt"), *theirs), ["key", "salt"])
+        .where((F.col("indexed") | F.col("is_found")) & (difference <= 4 * max_edits))
+        .where(F.col("partner") < F.struct(*PLACE))
+        .select(*PLACE, "partner", difference.alias("difference"))
     )
 
 

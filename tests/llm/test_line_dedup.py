@@ -25,13 +25,15 @@ def test_banded_distance_is_exact_up_to_its_limit(spark, limit):
     chance, letters = random.Random(limit), "aab🙂é"
     texts = ["".join(chance.choices(letters, k=chance.choice([0, 1, 3, 10, 90]))) for _ in range(600)]
     pairs = [(text, edited(chance, text, chance.randint(0, 2 * limit + 2), letters)) for text in texts]
-    found = spark.createDataFrame(pairs, "a string, b string").select("*", banded_distance(F.col("a"), F.col("b"), limit))
+    table = spark.createDataFrame(pairs, "a string, b string")
+    found = table.withColumn("distance", banded_distance(F.col("a"), F.col("b"), limit))
     assert tuples(found) == sorted((a, b, min(brute_force.edit_distance(a, b), limit + 1)) for a, b in pairs)
 
 
 @pytest.mark.parametrize(("max_edits", "min_chars", "is_large"), [(2, 20, False), (3, 6, True), (1, 2, False), (0, 1, False)])
-def test_duplicates_are_those_of_comparing_all_pairs(spark, request, max_edits, min_chars, is_large):
+def test_duplicates_are_those_of_comparing_all_pairs(spark, request, monkeypatch, max_edits, min_chars, is_large):
     if is_large:
+        monkeypatch.setattr(line_dedup, "FIRST_BLOCK", 1)
         request.getfixturevalue("as_if_large")
     chance, letters = random.Random(max_edits), "abcdefg 🙂é"
     lines = ["".join(chance.choices(letters, k=length)) for length in (2, 5, 7, 19, 20, 21, 22, 30, 45)] + ["ab" * 12]

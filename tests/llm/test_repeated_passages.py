@@ -41,7 +41,7 @@ def patchwork(size):
     chance, texts = random.Random(size), [prose(size, size)]
     for _ in range(40):
         source = chance.choice(texts)
-        start, length = chance.randrange(len(source)), chance.choice([size // 2, size - 1, size, size + 1, 3 * size])
+        start, length = chance.randint(0, len(source)), chance.choice([size // 2, size - 1, size, size + 1, 3 * size])
         fresh = ["".join(chance.choices("abcdéü漢", k=chance.choice([0, 1, size]))) for _ in range(2)]
         texts.append(source[start : start + length].join(fresh) + chance.choice(["", texts[0][: size * 3 // 4]]))
     exact = chance.randbytes(size).hex()
