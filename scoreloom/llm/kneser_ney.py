@@ -21,7 +21,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scoreloom.llm.batches import MEGABYTE, by_size, mix, offsets_of, owners_of, per_worker, ranges, sums_of, word_hashes
+from scoreloom.llm.batches import (
+    MEGABYTE,
+    by_size,
+    mix,
+    offsets_of,
+    owners_of,
+    per_worker,
+    ranges,
+    sums_of,
+    word_hashes,
+)
 from scoreloom.llm.corpus import most_frequent
 from scoreloom.operators.bit_filter import as_array, may_hold
 from scoreloom.operators.joins import Measured, join_salted, join_summary
@@ -55,12 +65,7 @@ class KneserNey:
     def train(cls, texts: DataFrame, order: int = 3) -> "KneserNey":
         """Estimate a model from a column ``text`` without nulls. Without any text, every perplexity is 1."""
         names = [f"word_{place}" for place in range(order)]
-        tables = [_counted(_windows(texts, names).groupBy(*names).agg(F.count("*").alias("demand")), F.col("demand"))]
-        for first in range(1, order):
-            # A shorter n-gram counts the different words before it, unless it begins a text and can have none.
-            grouped = tables[0][0].groupBy(*names[first:]).agg(F.sum("demand").alias("demand"), F.count("*").alias("n"))
-            tables.insert(0, _counted(grouped, F.when(F.col(names[first]) == BEGIN, F.col("demand")).otherwise(F.col("n"))))
-
+        tables = _counts_by_length(_windows(texts, names), names)
         unigrams, tally = tables[0]
         discounts = _discounts(tally)
         freed = discounts[0] * tally["1"] + discounts[1] * tally["2"] + discounts[2] * tally["more"]
@@ -99,11 +104,20 @@ class KneserNey:
         return sums.select("doc_id", "n_tokens", log_perplexity.alias("log_perplexity"))
 
 
-def _counted(grams: DataFrame, count: Column) -> tuple[DataFrame, dict[str, int]]:
-    """The n-grams with their ``count``, and how many have each small count."""
+def _counts_by_length(windows: DataFrame, names: list[str]) -> list[tuple[DataFrame, dict[str, int]]]:
+    """From single words upwards: the n-grams with ``count`` and raw ``demand``, and how many have each small count.
+
+    An n-gram shorter than the order counts the different words before it, unless it begins a text and can have none.
+    """
     tallies = {str(times): F.count_if(F.col("count") == times) for times in (1, 2, 3, 4)}
     tallies |= {"more": F.count_if(F.col("count") > 2), "total": F.zeroifnull(F.sum("count"))}
-    return checkpointed_with(grams.withColumn("count", count).drop("n"), **tallies)
+    tables, longer = [], windows.withColumn("demand", F.lit(1))
+    for first, name in enumerate(names):
+        count = F.when(F.col(name) == BEGIN, F.sum("demand")).otherwise(F.count("*"))
+        grams = longer.groupBy(*names[first:]).agg(F.sum("demand").alias("demand"), count.alias("count"))
+        longer, tally = checkpointed_with(grams, **tallies)
+        tables.insert(0, (longer, tally))
+    return tables
 
 
 def _discounts(tally: dict[str, int]) -> tuple[float, ...]:
@@ -156,11 +170,12 @@ def _terms(texts: DataFrame, order: int, keys: np.ndarray, weights: np.ndarray,
 
     The subtotal's row has a scrambled id for a key, so that such rows spread evenly.
     """
-    local = per_worker(texts.sparkSession, lambda *given: (pd.Index(given[0]), *given[1:]), keys, np.append(weights, 0), bits)
+    index = per_worker(texts.sparkSession, pd.Index, keys)
+    shared = texts.sparkSession.sparkContext.broadcast((np.append(weights, 0), bits))
     names = ["doc_id", "key", "subtotal", "n_tokens"]
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent, frequent_weights, rare_bits = local()
+        frequent, (frequent_weights, rare_bits) = index(), shared.value
         for batch in by_size(batches, BATCH_BYTES):
             ids, (marked, starts, counts) = batch["doc_id"].to_numpy(), _marked_words(batch["text"], order)
             grams, subtotals = np.zeros_like(marked), np.zeros_like(counts)

@@ -107,9 +107,10 @@ def _repeat_words(hashes: Column) -> Column:
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 
     def count(windows: Column) -> Column:
-        ordered = F.sort_array(F.transform(windows, lambda key, start: F.struct(key.alias("key"), start.alias("start"))))
+        placed = F.transform(windows, lambda key, start: F.struct(key.alias("key"), start.alias("start")))
         all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
-        return F.when(all_differ, 0).otherwise(bind(bind(ordered, repeated_starts), covered))
+        return F.when(all_differ, 0).otherwise(bind(bind(F.sort_array(placed), repeated_starts), covered))
 
     starts = below(F.size(hashes) - REPEAT_WINDOW + 1)
-    return bind(F.transform(starts, lambda start: F.xxhash64(*[hashes[start + at] for at in range(REPEAT_WINDOW)])), count)
+    keys = F.transform(starts, lambda start: F.xxhash64(*[hashes[start + at] for at in range(REPEAT_WINDOW)]))
+    return bind(keys, count)

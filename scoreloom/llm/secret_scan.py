@@ -121,7 +121,9 @@ class Scanner:
         for match in CANDIDATE.finditer(text):
             if reach[bisect_right(starts, match.start())] < match.end() and _is_sensitive(match):
                 matches.append(("novel", match))
-        spans = [Span(kind, *match.span(), self.novelty(text, *match.span(match.lastindex or 0))) for kind, match in matches]
+        # Of an assignment only the value, its last group, is measured.
+        novelties = (self.novelty(text, *match.span(match.lastindex or 0)) for _, match in matches)
+        spans = [Span(kind, *match.span(), novelty) for (kind, match), novelty in zip(matches, novelties)]
         reported = [span for span in spans if span.kind != "novel" or span.novelty >= self._min_novelty]
         return sorted(reported, key=lambda span: (span.start, KINDS.index(span.kind)))
 

@@ -30,7 +30,9 @@ def test_banded_distance_is_exact_up_to_its_limit(spark, limit):
     assert tuples(found) == sorted((a, b, min(brute_force.edit_distance(a, b), limit + 1)) for a, b in pairs)
 
 
-@pytest.mark.parametrize(("max_edits", "min_chars", "is_large"), [(2, 20, False), (3, 6, True), (1, 2, False), (0, 1, False)])
+@pytest.mark.parametrize(
+    ("max_edits", "min_chars", "is_large"), [(2, 20, False), (3, 6, True), (1, 2, False), (0, 1, False)]
+)
 def test_duplicates_are_those_of_comparing_all_pairs(spark, request, monkeypatch, max_edits, min_chars, is_large):
     if is_large:
         monkeypatch.setattr(line_dedup, "FIRST_BLOCK", 1)

@@ -36,7 +36,9 @@ def test_each_stage_works_on_what_the_one_before_it_kept(spark, sample_dir, piec
     assert {doc_id: model.decode(row["ids"]) for doc_id, row in result.items()} == clean
 
 
-@pytest.mark.parametrize("query", [queries.deduplicated_lines, queries.benchmark_contamination, queries.quality_verdicts])
+@pytest.mark.parametrize(
+    "query", [queries.deduplicated_lines, queries.benchmark_contamination, queries.quality_verdicts]
+)
 def test_query_runs_no_python_on_the_executors(spark, sample_dir, executed_plans, query):
     query(spark, sample_dir).write.format("noop").mode("append").save()
     plans = executed_plans()

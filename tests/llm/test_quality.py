@@ -28,7 +28,9 @@ def test_the_textbook_probabilities_add_up_to_one():
         assert sum(model.probability((*context, word)) for word in [*model.followers[()], "new"]) == pytest.approx(1)
 
 
-@pytest.mark.parametrize(("order", "max_frequent", "count"), [(3, 99_999, 99), (3, 50, 99), (4, 0, 99), (1, 9, 99), (2, 9, 2)])
+@pytest.mark.parametrize(
+    ("order", "max_frequent", "count"), [(3, 99_999, 99), (3, 50, 99), (4, 0, 99), (1, 9, 99), (2, 9, 2)]
+)
 def test_perplexity_is_that_of_the_textbook_recursion(spark, request, monkeypatch, order, max_frequent, count):
     if order == 4:
         request.getfixturevalue("as_if_large")
@@ -68,13 +70,15 @@ def test_the_ratio_is_that_of_unhashed_counts_where_no_buckets_collide(spark, as
     features = [[*words, *pairwise(words)] for words in map(brute_force.WORD.findall, texts)]
     raw, target = Counter(sum(features, [])), Counter(sum(features[:5], []))
     share = target.total() / raw.total()
-    weights = {feature: math.log((target[feature] + 10 * share) / (count + 10) / share) for feature, count in raw.items()}
+    weights = {gram: math.log((target[gram] + 10 * share) / (count + 10) / share) for gram, count in raw.items()}
     expected = {doc_id: sum(map(weights.get, found)) / max(len(found), 1) for doc_id, found in enumerate(features)}
     judged = judge_documents(documents(spark, texts), ids(spark, [0, 1, 2, 3, 4, 4, None]), buckets=1 << 40)
     assert column(judged, "log_ratio") == pytest.approx(expected, abs=1e-5)
 
 
-@pytest.mark.parametrize(("judge", "good_kept", "junk_dropped"), [(classify_by_perplexity, 0.98, 0.7), (judge_documents, 0.95, 0.9)])
+@pytest.mark.parametrize(
+    ("judge", "good_kept", "junk_dropped"), [(classify_by_perplexity, 0.98, 0.7), (judge_documents, 0.95, 0.9)]
+)
 def test_verdicts_agree_with_labels_that_were_held_out(spark, sample_dir, judge, good_kept, junk_dropped):
     labels = read_rows(sample_dir, "labels")
     good, junk = ([row["doc_id"] for row in labels if row["quality"] == quality] for quality in (1, 0))
@@ -87,6 +91,7 @@ def test_verdicts_agree_with_labels_that_were_held_out(spark, sample_dir, judge,
 
 def test_rule_query_matches_plain_counting(spark, sample_dir):
     verdicts = tuples(queries.quality_verdicts(spark, sample_dir), "doc_id", *STATISTICS, "kept")
-    expected = [(doc_id, *brute_force.text_statistics(text)) for doc_id, text in sorted(stored_texts(sample_dir).items())]
+    texts = sorted(stored_texts(sample_dir).items())
+    expected = [(doc_id, *brute_force.text_statistics(text)) for doc_id, text in texts]
     assert [row[:-1] for row in verdicts] == expected
     assert not any(failed and kept for *_, failed, kept in verdicts)

@@ -65,7 +65,8 @@ def test_context_decides_what_is_measured():
 
 
 def test_names_that_are_common_in_the_corpus_are_not_novel(spark):
-    docs = documents(spark, ["auth(qwyzx_vlokj_bumph_fjord)", "call qwyzx_vlokj_bumph_fjord", f"🙂 key {generated(1, 30)}"])
+    name = "qwyzx_vlokj_bumph_fjord"
+    docs = documents(spark, [f"auth({name})", f"call {name}", f"🙂 key {generated(1, 30)}"])
     with_names, without = (column(find_secrets(docs, max_identifiers=count), "spans") for count in (10, 0))
     assert [[(span["start"], span["end"]) for span in with_names[doc_id]] for doc_id in range(3)] == [[], [], [(6, 36)]]
     assert [span["kind"] for span in without[0]] == ["novel"]

@@ -23,7 +23,7 @@ from tests.llm.texts import ODD_TEXTS, column, documents, prose, stored_texts
 
 TOKENIZERS = ["byte_bpe_50k.json", "word_bpe_49k.json"]
 TEXTS = [*ODD_TEXTS, *[prose(seed, 150) for seed in range(20)]]
-PARTS = [*"ab Zé1.,'\n\t\r\x1f\x85\xa0 　漢", "'s", "'ll", "  ", "<|endoftext|>", "<|ENDOFTEXT|>"]
+PARTS = [*"ab Zé1.,'\n\t\r\x1f\x85\xa0\u2003\u3000漢", "'s", "'ll", "  ", " a", "<|endoftext|>", "<|ENDOFTEXT|>"]
 
 
 @cache
@@ -75,7 +75,7 @@ def test_the_truncation_of_a_tokenizer_file_is_ignored(byte_tokenizer, tmp_path)
 
 
 @pytest.mark.parametrize(("end_id", "dtype"), [(2, "<u2"), (70_000, "<u4")])
-def test_files_can_be_mapped_without_the_library(spark, byte_tokenizer, tmp_path, as_if_large, monkeypatch, end_id, dtype):
+def test_files_can_be_mapped_with_numpy(spark, byte_tokenizer, tmp_path, as_if_large, monkeypatch, end_id, dtype):
     monkeypatch.setattr("scoreloom.llm.token_files.BATCH_BYTES", 1_000)
     monkeypatch.setattr("scoreloom.llm.token_files.TOKENS_PER_READ", 500)
     texts, folder = {7 - 3 * number: text for number, text in enumerate(TEXTS)}, tmp_path / "100% tokens"
@@ -108,7 +108,8 @@ def test_a_corpus_is_not_overwritten_and_damage_is_noticed(spark, byte_tokenizer
 
 
 def test_count_query_matches_the_package(spark, sample_dir, byte_tokenizer):
-    sizes = {doc_id: (len(text.encode()), len(ids_of(byte_tokenizer, text))) for doc_id, text in stored_texts(sample_dir).items()}
+    texts = stored_texts(sample_dir).items()
+    sizes = {doc_id: (len(text.encode()), len(ids_of(byte_tokenizer, text))) for doc_id, text in texts}
     expected = [(doc_id, n_bytes, n_tokens, n_tokens > 512) for doc_id, (n_bytes, n_tokens) in sorted(sizes.items())]
     assert tuples(queries.token_counts(spark, sample_dir), "doc_id", "n_bytes", "n_tokens", "over_limit") == expected
 
