@@ -53,7 +53,7 @@ def result_run_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_workbook_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the earlier results, then run the main job; return what each workbook holds and whether it was rewritten."""
+    """Export the earlier results, then run the main job; return what each workbook holds and has gained."""
     tables, output = Tables(spark, data_dir), Output.fresh(spark, "workbook-refresh")
     load_earlier_results(tables, output)
     refresh_workbooks(output, tables.grade_points())

@@ -126,8 +126,6 @@ def _pauses(notes: DataFrame) -> DataFrame:
     last_clean = notes.groupBy("run_id").agg(F.max(F.when(~F.col("blocked"), moment)).alias("last_clean"))
     closing = F.col("last_clean").isNull() | (moment > F.col("last_clean"))
     since = F.min(F.when(closing, F.col("captured_at")))
-    return (
-        join_summary(notes, last_clean, ["run_id"])
-        .groupBy("run_id")
-        .agg(F.count_if("blocked").alias("blocked_pages"), since.isNotNull().alias("paused"), since.alias("paused_since"))
-    )
+    pause = since.isNotNull().alias("paused"), since.alias("paused_since")
+    runs = join_summary(notes, last_clean, ["run_id"]).groupBy("run_id")
+    return runs.agg(F.count_if("blocked").alias("blocked_pages"), *pause)

@@ -1,0 +1,5 @@
+"""The tests. Assertions in their shared helpers are explained on failure like any others."""
+
+import pytest
+
+pytest.register_assert_rewrite("tests.compare")

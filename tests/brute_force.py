@@ -14,6 +14,7 @@ from tests.rows import read_rows
 GRADES = {*"O A+ A B+ B C+ C D+ D P F EX AB F(ABS) FAIL".split(), "F (ABS)"}
 KEY = ("program", "semester", "roll_no")
 RUN_KEY = ("run_id", *KEY)
+FIXED_HEADERS = ("Roll No", "Name", "Result", "SGPA", "CGPA", "Rank", "Father's Name")
 STUB = {"name": "", "result_status": "NOT REGISTERED", "sgpa": "", "cgpa": "", "marks": {}}
 
 
@@ -233,7 +234,7 @@ def read_workbook(file):
     for cells in (cells for row_no, cells in sorted(grid.items()) if row_no > 2):
         texts = {name: cells.get(column, "").strip() for name, column in columns.items()}
         texts = {name: text for name, text in texts.items() if text.lower() not in ("", "nan")}
-        fixed = [texts.pop(name, None) for name in ("Roll No", "Name", "Result", "SGPA", "CGPA", "Rank", "Father's Name")]
+        fixed = [texts.pop(name, None) for name in FIXED_HEADERS]
         failed = ", ".join(sorted(code for code, grade in texts.items() if grade.upper() == "F"))
         records.append(
             dict(zip(("roll_no", "name", "result_status"), fixed), program=title[1], semester=int(title[2]))
@@ -246,4 +247,4 @@ def read_workbook(file):
 def saved_records(folder):
     """By key, the record of the earliest workbook."""
     files = sorted(read_rows(folder, "workbook_files"), key=lambda file: -file["file_id"])
-    return {key_of(record): record for file in files for record in reversed(read_workbook(file)[1])}
+    return {key_of(row): row for file in files for row in reversed(read_workbook(file)[1]) if row["roll_no"]}

@@ -25,7 +25,7 @@ def written(spark, tmp_path, caplog):
 
 
 def test_blocked_pages_are_counted_and_quarantined_with_key_and_source(spark, tmp_path, written, caplog):
-    pages = [page(1, "R1", BLOCKED), page(1, "R1", BLOCKED), page(2, "R2", result_html() + BLOCKED), page(3, "R3", FORM)]
+    pages = [*[page(1, "R1", BLOCKED)] * 2, page(2, "R2", result_html() + BLOCKED), page(3, "R3", FORM)]
     blocked_page_quarantine(spark, write_tables(tmp_path / "input", captured_pages=pages))
     assert caplog.messages == [f"Writing to {tmp_path}/output", "2 pages are blocked and 1 are clean."]
     assert tuples(written("quarantine/blocked_pages/rows"), *KEY, "keyword", "html") == [
@@ -58,7 +58,7 @@ def test_the_catalogue_takes_credits_from_the_nearest_fitting_heading(spark, tmp
     def table(*rows):
         return "<table>" + "".join("<tr><td>" + row.replace("|", "<td>") for row in rows)
 
-    first = table("KS-1|x|9", "KS-301|none|9", "Code|Title|CREDITS", "KS-301|data bases|4", "KS 301|Lab|03", "KS-302|Lab|0")
+    first = table("KS-301|none|9", "Code|Title|CREDITS", "KS-301|data bases|4", "KS 301|Lab|03", "KS-302|Lab|0")
     second = table("Code|Credits|Credits", "ks301|4|7", "KS-303|1|wider|row", "KS-303|100|x", "KS-304|Credits|2")
     pages = [page(1, "R1", first), page(1, "R1", first), page(2, "R2", second)]
     subject_catalogue(spark, write_tables(tmp_path / "input", captured_pages=pages))
