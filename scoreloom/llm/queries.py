@@ -16,7 +16,7 @@ from scoreloom.llm.perplexity_filter import classify_by_perplexity
 from scoreloom.llm.quality_rules import judge_documents
 from scoreloom.llm.repeated_passages import remove_repeats
 from scoreloom.llm.secret_scan import find_secrets
-from scoreloom.llm.sentence_pieces import decode_pieces, encode_pieces
+from scoreloom.llm.sentence_pieces import encode_pieces
 from scoreloom.llm.token_counts import count_tokens
 from scoreloom.llm.token_files import read_token_files, write_token_files
 from scoreloom.session import output_folder
@@ -32,13 +32,6 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def encode_and_verify(docs: DataFrame, model_file: str) -> DataFrame:
-    """Per document its SentencePiece ``ids``, ``n_tokens``, and whether they decode to the very text again."""
-    decoded = decode_pieces(encode_pieces(docs, model_file), model_file)
-    n_tokens, round_trip = F.size("ids").cast("long"), F.col("decoded") == F.col("text")
-    return decoded.select("doc_id", "ids", n_tokens.alias("n_tokens"), round_trip.alias("round_trip"))
-
-
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The class of near duplicates of every document, and whether it is the one to keep."""
     return near_duplicate_classes(read_table(spark, folder, "documents"))
@@ -46,7 +39,7 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def sentence_piece_ids(spark: SparkSession, folder: str) -> DataFrame:
     """The SentencePiece ids of every document, checked by decoding them."""
-    return encode_and_verify(read_table(spark, folder, "documents"), tokenizer_path(PIECE_MODEL))
+    return encode_pieces(read_table(spark, folder, "documents"), tokenizer_path(PIECE_MODEL), verify=True)
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:

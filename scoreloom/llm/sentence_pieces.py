@@ -23,23 +23,28 @@ from scoreloom.llm.piece_lattice import Lattice, MergeOrder, code_points
 from scoreloom.llm.word_cache import WordCache
 
 BATCH_BYTES = 4 * MEGABYTE
-SEARCH_CHARACTERS = 1 << 19
+SEARCH_CHARACTERS = 1 << 18
 SPACE_SIGN = "▁"
 UNKNOWN_PENALTY = 10
 
 
-def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
-    """Per document its ``text`` and its ``ids``, without begin or end ids. A null or empty text has none.
+def encode_pieces(docs: DataFrame, model_file: str, verify: bool = False) -> DataFrame:
+    """Per document its ``ids``, without begin or end ids, and ``n_tokens``. A null or empty text has none.
 
-    See the package for repeated and missing ids.
+    With ``verify`` the same task decodes the ids again, and ``round_trip`` tells whether that gave the very
+    text. See the package for repeated and missing ids.
     """
     model = per_worker(docs.sparkSession, PieceModel, _checked_model(model_file))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_size(batches, BATCH_BYTES):
-            yield batch.append_column("ids", model().encode(batch["text"]))
+            ids = model().encode(batch["text"])
+            check = {"round_trip": pc.equal(model().decode(ids), batch["text"])} if verify else {}
+            n_tokens = ids.value_lengths().cast(pa.int64())
+            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids, "n_tokens": n_tokens, **check})
 
-    return texts_of(docs).mapInArrow(encode, "doc_id bigint, text string, ids array<int>")
+    schema = "doc_id bigint, ids array<int>, n_tokens bigint" + (", round_trip boolean" if verify else "")
+    return texts_of(docs).mapInArrow(encode, schema)
 
 
 def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:

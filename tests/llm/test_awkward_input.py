@@ -14,7 +14,7 @@ from scoreloom.llm.quality_rules import judge_documents
 from scoreloom.llm.queries import BYTE_TOKENIZER, PIECE_MODEL, tokenizer_path
 from scoreloom.llm.repeated_passages import remove_repeats
 from scoreloom.llm.secret_scan import find_secrets
-from scoreloom.llm.sentence_pieces import encode_pieces
+from scoreloom.llm.sentence_pieces import decode_pieces, encode_pieces
 from scoreloom.llm.token_counts import count_tokens
 from scoreloom.llm.token_files import read_token_files, write_token_files
 from scoreloom.session import new_folder
@@ -46,6 +46,10 @@ def token_files(docs, _):
     return read_token_files(docs.sparkSession, folder)
 
 
+def there_and_back(docs, _):
+    return decode_pieces(encode_pieces(docs, tokenizer_path(PIECE_MODEL)), tokenizer_path(PIECE_MODEL))
+
+
 def trusted(docs, folder):
     return trusted_ids(read_table(docs.sparkSession, folder, "labels"))
 
@@ -57,8 +61,8 @@ OPERATORS = {
         {EMPTY_TEXT: {"class_id": NULL_TEXT}, OTHER_TWIN: {"class_id": TWIN}, REPEATED_ROW: {"kept": True}},
     ),
     "sentence pieces": (
-        lambda docs, _: encode_pieces(docs, tokenizer_path(PIECE_MODEL)),
-        {NULL_TEXT: {"ids": []}, EMPTY_TEXT: {"ids": []}, REPEATED_ID: {"text": "a " + prose("id", 120)}},
+        there_and_back,
+        {NULL_TEXT: {"ids": []}, EMPTY_TEXT: {"ids": []}, REPEATED_ID: {"decoded": "a " + prose("id", 120)}},
     ),
     "lines": (
         lambda docs, _: without_duplicate_lines(docs),
