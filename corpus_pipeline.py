@@ -18,7 +18,8 @@ from scoreloom.llm.decontamination import drop_contaminated
 from scoreloom.llm.line_dedup import drop_duplicate_lines
 from scoreloom.llm.near_duplicates import drop_near_duplicates
 from scoreloom.llm.perplexity_filter import drop_perplexing
-from scoreloom.llm.queries import PIECE_MODEL, encode_and_verify, tokenizer_path
+from scoreloom.llm.queries import PIECE_MODEL, tokenizer_path
+from scoreloom.llm.sentence_pieces import encode_pieces
 from scoreloom.session import build_session, output_folder
 
 
@@ -44,7 +45,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Turn each document into SentencePiece ids, and check them by decoding."""
-    return encode_and_verify(docs, tokenizer_path(PIECE_MODEL))
+    return encode_pieces(docs, tokenizer_path(PIECE_MODEL), verify=True)
 
 
 STAGES = [
