@@ -8,10 +8,6 @@ SUBJECT = [*COHORT, "subject_code"]
 STUDENT = ["program", "roll_no"]
 SHEET_ROW = ["sheet_id", "row_no"]
 
-# How many consecutive runs, or queued records, share a folder of a table that grows with them.
-RUNS_PER_PART = 1_000
-ARRIVALS_PER_PART = 1_000_000
-
 RESULT_FIELDS = ["name", "result_status", "sgpa", "cgpa"]
 
 # A scorecard's marks: one entry per graded subject, ascending by code.

@@ -21,11 +21,9 @@ from scoreloom.sinks.manifest import Manifest
 WHOLE = "all"
 # A part that is spread over more loads than this is compacted, so that a stream can run for months.
 MAX_LOADS = 200
-
-
-def number_range(column: str, length: int) -> Column:
-    """A part for each ``length`` consecutive values of a growing number, so that new rows meet only the latest."""
-    return F.concat(F.lit("from"), F.col(column) - F.pmod(column, length))
+# A range of a ``RangedTable`` is closed at this many rows or, in a large table, at this share of all rows.
+MIN_RANGE_ROWS = 100_000
+RANGE_SHARE = 0.01
 
 
 @dataclass(frozen=True)
@@ -210,3 +208,31 @@ class KeyedTable:
             return rows
         replaced = self._stored(cohorts).select(*self.key, "replaced.version").where(F.col("version").isNotNull())
         return rows.join(counted_keys(replaced, count), [*self.key, "version"], "left_anti").select(rows.columns)
+
+
+class RangedTable(KeyedTable):
+    """A table whose first key column is a number that grows with time, such as a run's id, divided into ranges of it.
+
+    New rows then meet only the latest ranges. The numbers may have gaps of any size, so a range is closed
+    when it has enough rows, and the next one begins just above them.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, schema: str, key: Sequence[str]):
+        super().__init__(spark, folder, schema, key)
+        self._part = self.range_of(self.key[0])
+
+    def range_of(self, number: str) -> Column:
+        """The part in which the named column's value belongs."""
+        starts = F.lit(self.manifest.state.get("starts", [])).cast("array<bigint>")
+        return F.concat(F.lit("range"), F.size(F.filter(starts, lambda start: start <= F.col(number))))
+
+    def append(self, changes: DataFrame, batch_id: int | None = None) -> MergeCounts:
+        """Store ``changes``, and close the latest range if it is full."""
+        counts, starts = super().append(changes, batch_id), self.manifest.state.get("starts", [])
+        gained = self.row_count - self.manifest.state.get("rows_at_last_start", 0)
+        if gained >= max(MIN_RANGE_ROWS, RANGE_SHARE * self.row_count):
+            highest = self.read([f"range{len(starts)}"]).agg(F.max(self.key[0])).first()[0]
+            further = [] if highest is None else [highest + 1]
+            self.manifest.commit({"starts": starts + further, "rows_at_last_start": self.row_count})
+            self._part = self.range_of(self.key[0])
+        return counts

@@ -7,19 +7,18 @@ from pyspark.sql.streaming import StreamingQuery
 from scoreloom.functions.results import FAIL_GRADES, clean_grade
 from scoreloom.functions.text import non_empty, tidy
 from scoreloom.pages.outcomes import FAILED, MAX_ATTEMPTS, RETRY, SKIP_REASONS, attempt_counts, classified, is_blocked
-from scoreloom.schemas import ARRIVALS_PER_PART, KEY, RUN_KEY, RUNS_PER_PART
-from scoreloom.sinks.keyed_table import KeyedTable, number_range
+from scoreloom.schemas import KEY, RUN_KEY
+from scoreloom.sinks.keyed_table import RangedTable
 from scoreloom.sinks.output import Output
 from scoreloom.streaming.batches import start
 
 
-def _alert_table(output: Output) -> KeyedTable:
+def _alert_table(output: Output) -> RangedTable:
     schema = (
         "arrival_seq bigint, subject_code string, program string, semester int, roll_no string, "
         "name string, captured_at timestamp"
     )
-    part = number_range("arrival_seq", ARRIVALS_PER_PART)
-    return KeyedTable(output.spark, output.path("backlog_alerts"), schema, ["arrival_seq", "subject_code"], part=part)
+    return RangedTable(output.spark, output.path("backlog_alerts"), schema, ["arrival_seq", "subject_code"])
 
 
 def raise_backlog_alerts(
@@ -52,13 +51,12 @@ def backlog_alerts(output: Output) -> DataFrame:
     return _alert_table(output).read().drop("version")
 
 
-def _exhaustion_table(output: Output) -> KeyedTable:
+def _exhaustion_table(output: Output) -> RangedTable:
     schema = (
         "run_id bigint, program string, semester int, roll_no string, "
         "first_at timestamp, last_at timestamp, blocked_attempts bigint, reason string"
     )
-    part = number_range("run_id", RUNS_PER_PART)
-    return KeyedTable(output.spark, output.path("exhausted_keys"), schema, RUN_KEY, part=part)
+    return RangedTable(output.spark, output.path("exhausted_keys"), schema, RUN_KEY)
 
 
 def report_exhausted_keys(pages: DataFrame, output: Output, poll: str | None = None) -> StreamingQuery:

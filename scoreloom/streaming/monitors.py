@@ -7,8 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from scoreloom.functions.text import non_empty
 from scoreloom.pages.outcomes import is_blocked
 from scoreloom.runs.ranges import checked_requests
-from scoreloom.schemas import RUNS_PER_PART
-from scoreloom.sinks.keyed_table import KeyedTable, number_range
+from scoreloom.sinks.keyed_table import KeyedTable, RangedTable
 from scoreloom.sinks.output import Output
 from scoreloom.streaming.batches import first_seen, is_new, start, tracked
 
@@ -23,8 +22,7 @@ def _add_up(table: KeyedTable, gains: DataFrame, batch_id: int, **other_updates:
 
 def _progress_table(output: Output) -> KeyedTable:
     schema = "run_id bigint, done bigint, queued bigint, last_seen timestamp"
-    part = number_range("run_id", RUNS_PER_PART)
-    return KeyedTable(output.spark, output.path("run_progress"), schema, ["run_id"], part=part)
+    return RangedTable(output.spark, output.path("run_progress"), schema, ["run_id"])
 
 
 def track_run_progress(records: DataFrame, skips: DataFrame, output: Output, poll: str | None = None) -> StreamingQuery:
@@ -73,7 +71,8 @@ def run_progress(output: Output, key_ranges: DataFrame) -> DataFrame:
 
 def _period_table(output: Output) -> KeyedTable:
     schema = "period_start timestamp, program string, page_count bigint, blocked bigint"
-    return KeyedTable(output.spark, output.path("blocked_rate"), schema, ["period_start", "program"])
+    month = F.date_format(F.convert_timezone(None, F.lit("UTC"), "period_start"), "yyyy-MM")
+    return KeyedTable(output.spark, output.path("blocked_rate"), schema, ["period_start", "program"], part=month)
 
 
 def track_blocked_rate(pages: DataFrame, output: Output, poll: str | None = None) -> StreamingQuery:

@@ -14,9 +14,9 @@ from scoreloom.operators.joins import Measured, join_salted, join_summary
 from scoreloom.pages.outcomes import MAX_ATTEMPTS, attempt_counts, is_answer
 from scoreloom.plans.export import refresh_workbooks
 from scoreloom.runs.ranges import checked_requests, requested_keys
-from scoreloom.schemas import KEY, RUN_KEY, RUNS_PER_PART
+from scoreloom.schemas import KEY, RUN_KEY
 from scoreloom.session import checkpointed_with, run_together
-from scoreloom.sinks.keyed_table import KeyedTable, number_range
+from scoreloom.sinks.keyed_table import RangedTable
 from scoreloom.sinks.output import Output
 from scoreloom.sources.tables import Tables
 from scoreloom.streaming.batches import start
@@ -59,21 +59,18 @@ def run_status(output: Output) -> DataFrame:
     return _status_table(output).read().drop("version")
 
 
-def _by_runs(output: Output, name: str, schema: str, key: list[str]) -> KeyedTable:
-    return KeyedTable(output.spark, output.path(name), schema, key, part=number_range("run_id", RUNS_PER_PART))
-
-
-def _status_table(output: Output) -> KeyedTable:
+def _status_table(output: Output) -> RangedTable:
     numbers = ", ".join(f"{name} bigint" for name in ["run_id", *COUNTS])
-    return _by_runs(output, "run_status", f"{numbers}, paused boolean, paused_since timestamp", ["run_id"])
+    schema = f"{numbers}, paused boolean, paused_since timestamp"
+    return RangedTable(output.spark, output.path("run_status"), schema, ["run_id"])
 
 
-def _page_notes(output: Output) -> KeyedTable:
+def _page_notes(output: Output) -> RangedTable:
     schema = (
         "run_id bigint, capture_id bigint, program string, semester int, roll_no string, attempt int, "
         "captured_at timestamp, answer boolean, blocked boolean, rival_run bigint"
     )
-    return _by_runs(output, "page_notes", schema, ["run_id", "capture_id"])
+    return RangedTable(output.spark, output.path("page_notes"), schema, ["run_id", "capture_id"])
 
 
 def _note_pages(read: DataFrame, output: Output) -> None:
@@ -89,9 +86,9 @@ def _note_pages(read: DataFrame, output: Output) -> None:
 
 def _notes_of(runs: DataFrame, output: Output) -> tuple[Measured, DataFrame]:
     """The distinct runs, and all notes of their pages."""
-    distinct = Measured.of(runs.dropna().distinct())
-    parts = distinct.rows.agg(F.collect_set(number_range("run_id", RUNS_PER_PART))).first()[0]
-    return distinct, distinct.join_to(_page_notes(output).read(set(parts)), ["run_id"])
+    distinct, notes = Measured.of(runs.dropna().distinct()), _page_notes(output)
+    parts = distinct.rows.agg(F.collect_set(notes.range_of("run_id"))).first()[0]
+    return distinct, distinct.join_to(notes.read(set(parts)), ["run_id"])
 
 
 def _publish_status(batch_runs: DataFrame, key_ranges: DataFrame, output: Output) -> None:
