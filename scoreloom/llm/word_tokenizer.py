@@ -1,19 +1,25 @@
 """A tokenizer of the ``tokenizers`` package, applied once to each distinct word instead of to every text."""
 
 import re
-from itertools import chain
+from collections.abc import Callable
+from functools import cached_property, partial
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from scoreloom.llm.batches import as_lists
+from scoreloom.llm.batches import as_lists, offsets_of, utf8_bytes
 from scoreloom.llm.word_cache import WordCache
 
 WORDS_PER_CALL = 1_000
 MARKS = b".,\n"
-PROBE = "It's  12,5 words, e.g. these.\nAnd\n\n (more)   x"
+PROBE = "It's  12,5 words, e.g. these.\nAnd\n\n (more) \N{NO-BREAK SPACE} x"
+
+PerWord = Callable[[pa.Array], pa.ListArray]
 
 
 def checked_tokenizer(tokenizer_file: str) -> str:
@@ -44,7 +50,7 @@ class WordTokenizer:
         self._normalised_added = _any_of([token.content for token in added if token.normalized])
         self._normalise = self.whole.normalizer.normalize_str if self.whole.normalizer is not None else str
         self._pre_tokenizer = self.whole.pre_tokenizer
-        self.ids = WordCache(self._encode_words, MARKS)
+        self.ids = WordCache(partial(self._each_word, self._encode_apart, self._encode_joined), MARKS)
         self.pre_tokens = WordCache(self._split_words, MARKS)
 
     def piece_counts(self, pre_tokens: pa.Array) -> pa.Array:
@@ -52,15 +58,37 @@ class WordTokenizer:
         tokenise, texts = self.whole.model.tokenize, pre_tokens.to_numpy(zero_copy_only=False)
         return pa.array([1 if text in self._added else len(tokenise(text)) for text in texts], pa.int32())
 
-    def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        texts, ids, counts = words.to_numpy(zero_copy_only=False).tolist(), [], []
-        for start in range(0, len(texts), WORDS_PER_CALL):
-            part = texts[start : start + WORDS_PER_CALL]
+    def _each_word(self, apart: PerWord, joined: PerWord, words: pa.Array) -> pa.ListArray:
+        """The package is much faster on one long text than on its words, so words that cannot fuse are run together."""
+        if self.whole.normalizer is not None or not isinstance(self._pre_tokenizer, ByteLevel):
+            return apart(words)
+        is_plain = np.asarray(pc.match_substring_regex(words, r"^ \pL+$"))
+        lists = pa.concat_arrays([apart(words.filter(~is_plain)), joined(words.filter(is_plain))])
+        return lists.take(np.argsort(np.argsort(is_plain, kind="stable"), kind="stable"))
+
+    def _encode_apart(self, words: pa.Array) -> pa.ListArray:
+        ids, counts = [], []
+        for part in batched(words.to_numpy(zero_copy_only=False), WORDS_PER_CALL):
             encoding = self.whole.encode(part, is_pretokenized=True, add_special_tokens=False)
             ids += encoding.ids
             counts += np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(part)).tolist()
         return as_lists(np.array(ids, np.int32), np.array(counts, np.int64))
 
+    def _encode_joined(self, words: pa.Array) -> pa.ListArray:
+        """A byte-level token has a character for each of its bytes, which shows where each word's tokens end."""
+        texts = map("".join, batched(words.to_numpy(zero_copy_only=False), WORDS_PER_CALL))
+        encodings = (self.whole.encode_batch_fast([text], add_special_tokens=False)[0] for text in texts)
+        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.int32)
+        token_bounds, word_bounds = offsets_of(self._token_lengths[ids]), utf8_bytes(words)[1]
+        if token_bounds[-1] != word_bounds[-1]:
+            return self._encode_apart(words)
+        return as_lists(ids, np.diff(np.searchsorted(token_bounds, word_bounds)))
+
+    @cached_property
+    def _token_lengths(self) -> np.ndarray:
+        vocabulary = self.whole.get_vocab()
+        return np.bincount(list(vocabulary.values()), [*map(len, vocabulary)]).astype(np.int64)
+
     def _split_words(self, words: pa.Array) -> pa.ListArray:
         split = [self._split(word) for word in words.to_numpy(zero_copy_only=False)]
         return as_lists(pa.array([*chain.from_iterable(split)], pa.string()), np.array([*map(len, split)], np.int64))
