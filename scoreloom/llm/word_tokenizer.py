@@ -51,7 +51,7 @@ class WordTokenizer:
         self._normalise = self.whole.normalizer.normalize_str if self.whole.normalizer is not None else str
         self._pre_tokenizer = self.whole.pre_tokenizer
         self.ids = WordCache(partial(self._each_word, self._encode_apart, self._encode_joined), MARKS)
-        self.pre_tokens = WordCache(self._split_words, MARKS)
+        self.pre_tokens = WordCache(partial(self._each_word, self._split_apart, self._split_joined), MARKS)
 
     def piece_counts(self, pre_tokens: pa.Array) -> pa.Array:
         """Into how many pieces the model breaks each pre-token."""
@@ -89,7 +89,14 @@ class WordTokenizer:
         vocabulary = self.whole.get_vocab()
         return np.bincount(list(vocabulary.values()), [*map(len, vocabulary)]).astype(np.int64)
 
-    def _split_words(self, words: pa.Array) -> pa.ListArray:
+    def _split_joined(self, words: pa.Array) -> pa.ListArray:
+        texts = map("".join, batched(words.to_numpy(zero_copy_only=False), WORDS_PER_CALL))
+        found = [pre_token for text in texts for pre_token, _ in self._pre_tokenizer.pre_tokenize_str(text)]
+        if len(found) != len(words):
+            return self._split_apart(words)
+        return as_lists(pa.array(found, pa.string()), np.ones(len(words), np.int64))
+
+    def _split_apart(self, words: pa.Array) -> pa.ListArray:
         split = [self._split(word) for word in words.to_numpy(zero_copy_only=False)]
         return as_lists(pa.array([*chain.from_iterable(split)], pa.string()), np.array([*map(len, split)], np.int64))
 
