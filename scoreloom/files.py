@@ -19,6 +19,14 @@ ARROW_SCHEMES = {
     "wasbs": "abfss",
 }
 
+# Options for a writer of many small files. On a mounted file system Hadoop would add a checksum file to each
+# and start a process to set its permissions. Other stores ignore them.
+SMALL_FILE_OPTIONS = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": True,
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": False,
+}
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -15,9 +15,9 @@ from scoreloom.reports.results import (
     with_rank,
 )
 from scoreloom.reports.summary import analyse_subjects, summarise
-from scoreloom.reports.wide import column_widths, subject_columns, with_grade_cells, with_subject_columns
+from scoreloom.reports.wide import column_widths, sheet_headers, subject_columns, with_grade_cells
 from scoreloom.schemas import COHORT, KEY, RESULT_FIELDS
-from scoreloom.session import checkpointed, output_folder
+from scoreloom.session import checkpointed, output_folder, run_together
 from scoreloom.sinks.sheet_files import write_sheet_files
 from scoreloom.sources.tables import Tables
 
@@ -42,7 +42,8 @@ def cohort_top3(spark: SparkSession, data_dir: str) -> DataFrame:
 def results_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each cohort's results sheet, and return its rows with the subject cells joined by ``|``."""
     cards = checkpointed(read_scorecards(spark, data_dir).select(*KEY, *RESULT_FIELDS, "marks"))
-    wide = with_subject_columns(with_rank(cards))
+    ranked, headers = run_together(spark, lambda: with_rank(cards), lambda: sheet_headers(cards))
+    wide = headers.join_to(ranked, COHORT)
     write_sheet_files(wide, output_folder(spark, "sheets"))
     return with_grade_cells(wide, "|").select(
         *KEY,

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from scoreloom.functions.names import cohort_title, subject_identity
 from scoreloom.functions.numbers import clamp, plain_decimal
-from scoreloom.operators.joins import join_summary
+from scoreloom.operators.joins import Measured
 from scoreloom.records.scorecards import long_marks
 from scoreloom.schemas import COHORT, SHEET_HEADERS, SUBJECT
 
@@ -22,7 +22,12 @@ MAX_WIDTH = 40
 
 
 def with_subject_columns(cards: DataFrame, by: Sequence[str] = COHORT) -> DataFrame:
-    """Add the subject columns of each scorecard's sheet: ``subject_codes``, ascending, and their ``column_numbers``.
+    """Add to each scorecard the ``sheet_headers`` of its sheet."""
+    return sheet_headers(cards, by).join_to(cards, by)
+
+
+def sheet_headers(cards: DataFrame, by: Sequence[str] = COHORT) -> Measured:
+    """The subject columns of each sheet: ``subject_codes``, ascending, and their ``column_numbers``.
 
     Spark searches a map entry by entry, so the numbers are dealt by hash into an array of short maps.
     """
@@ -40,7 +45,7 @@ def with_subject_columns(cards: DataFrame, by: Sequence[str] = COHORT) -> DataFr
         .agg(F.sort_array(F.collect_list("code")).alias("subject_codes"))
         .withColumn("column_numbers", F.transform(F.sequence(F.lit(0), bucket_count - 1), numbers_in))
     )
-    return join_summary(cards, headers, by)
+    return Measured.of(headers)
 
 
 def column_number(code: Column) -> Column:

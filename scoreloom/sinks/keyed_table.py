@@ -9,7 +9,7 @@ from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -98,6 +98,8 @@ class KeyedTable:
         In a row that replaces another the columns of ``update`` are recomputed. Both expressions see
         the stored row as the struct ``held``.
         """
+        if not self.row_count:
+            return offered.withColumn("replaced", F.lit(None).cast(self._replaced_type))
         offered, held = self._with_held(offered)
         absent = F.col("held.version").isNull()
         updated = {name: F.when(absent, F.col(name)).otherwise(value) for name, value in (update or {}).items()}
@@ -131,17 +133,15 @@ class KeyedTable:
                     **({} if batch_id is None else {"batch_id": batch_id}),
                 }
             )
-        self.compact(MAX_LOADS)
+        spread_over = Counter(cohort for held in self.loads.values() for cohort in held)
+        if crowded := {cohort for cohort, loads in spread_over.items() if loads > MAX_LOADS}:
+            self._rewrite(crowded)
         return counts
 
-    def compact(self, max_loads: int = 1) -> None:
-        """Rewrite as one load the parts that many small merges have spread over more than ``max_loads``."""
-        spread_over = Counter(cohort for cohorts in self.loads.values() for cohort in cohorts)
-        if crowded := {cohort for cohort, loads in spread_over.items() if loads > max_loads}:
-            load = self.manifest.new_load()
-            cohorts, _ = self._write(self.read(crowded), load, self.compacted_side_tables)
-            loads = {name: rest for name, held in self.loads.items() if (rest := sorted(set(held) - crowded))}
-            self.manifest.commit({"loads": {**loads, load: cohorts}, **({} if max_loads > 1 else {"replaced_rows": 0})})
+    def compact(self) -> None:
+        """Rewrite the current rows as one load, after many small merges have made reading slow."""
+        if len(self.loads) > 1:
+            self._rewrite({cohort for held in self.loads.values() for cohort in held})
 
     def unused_folders(self) -> list[str]:
         """Folders that the table no longer needs."""
@@ -163,8 +163,6 @@ class KeyedTable:
 
         Only the offered parts are read, and a small load costs a scan of those, not a shuffle.
         """
-        if not self.row_count:
-            return offered, self.read()
         offered, offer = checkpointed_with(offered, rows=F.count("*"), parts=F.collect_set(self._folder()))
         held = self.read(set(offer["parts"]))
         if few_keys(offer["rows"]) and not few_keys(self.row_count):
@@ -174,22 +172,29 @@ class KeyedTable:
     def _write(
         self, changes: DataFrame, load: str, derive: Callable[[DataFrame], Mapping[str, DataFrame]]
     ) -> tuple[list[str], MergeCounts]:
-        """Write a load and its side tables; return its cohort folders and what was counted in its files."""
-        given = set(changes.columns)
-        nulls = {f.name: F.lit(None).cast(f.dataType) for f in self._stored_schema if f.name not in given}
-        rows = changes.withColumns(nulls).select(*self._stored_schema.names, self._folder())
-        # Rebalancing gathers a small cohort into one file and spreads a large one over many tasks.
-        cohorts = self.manifest.write(rows if self._part is None else rows.hint("rebalance", "cohort"), self.name, load)
-        if not cohorts:
+        """Write a load and the side tables that are derived from it; return its cohort folders and counts."""
+        given, counted = set(changes.columns), Observation()
+        filled = [
+            field.name if field.name in given else f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}"
+            for field in self._stored_schema
+        ]
+        rows = changes.selectExpr(*filled).select("*", self._folder())
+        # Rebalancing gathers a small part into one file and spreads a large one over many tasks.
+        rows = rows if self._part is None else rows.hint("rebalance", "cohort")
+        rows = rows.observe(counted, F.count("*").alias("rows"), F.count("replaced.version").alias("replaced"))
+        if not (cohorts := self.manifest.write(rows, self.name, load)):
             return [], MergeCounts()
         written = self.manifest.read_loads(self.name, self._stored_schema, [load]).select("*", self._folder())
-        side_tables = derive(written)
-        (total, replaced), *_ = run_together(
-            self.spark,
-            written.agg(F.count("*"), F.count("replaced.version")).first,
-            *[partial(self.manifest.write, table, name, load) for name, table in side_tables.items()],
-        )
-        return cohorts, MergeCounts(inserted=total - replaced, replaced=replaced)
+        side_tables = derive(written).items()
+        run_together(self.spark, *[partial(self.manifest.write, table, name, load) for name, table in side_tables])
+        return cohorts, MergeCounts(counted.get["rows"] - counted.get["replaced"], counted.get["replaced"])
+
+    def _rewrite(self, parts: set[str]) -> None:
+        """Move the current rows of some parts into one new load. The other parts stay where they are."""
+        load = self.manifest.new_load()
+        cohorts, _ = self._write(self.read(parts), load, self.compacted_side_tables)
+        others = {name: rest for name, held in self.loads.items() if (rest := sorted(set(held) - parts))}
+        self.manifest.commit({"loads": {**others, load: cohorts}, **({} if others else {"replaced_rows": 0})})
 
     def _paths(self, table: str, cohorts: Collection[str] | None = None) -> list[str]:
         return [

@@ -45,8 +45,7 @@ class Manifest:
     def write(self, rows: DataFrame, table: str, load: str) -> list[str]:
         """Write one table of a new load, with a folder per value of ``cohort``; return those. No rows, no folder."""
         folder = self.path(table, load)
-        writer = rows.write.partitionBy("cohort").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-        writer.parquet(folder, mode="errorifexists")
+        rows.write.partitionBy("cohort").options(**files.SMALL_FILE_OPTIONS).parquet(folder, mode="errorifexists")
         if not (cohorts := self.cohorts(table, load)):
             files.remove_empty_folder(self.spark, folder)
         return cohorts

@@ -9,9 +9,9 @@ from scoreloom.functions.names import cohort_folder, cohort_title
 from scoreloom.functions.points import Scale
 from scoreloom.reports.results import backlog, with_rank
 from scoreloom.reports.summary import analyse_subjects, summarise
-from scoreloom.reports.wide import with_subject_columns
+from scoreloom.reports.wide import sheet_headers
 from scoreloom.schemas import COHORT
-from scoreloom.session import run_together
+from scoreloom.session import checkpointed_with, run_together
 from scoreloom.sinks.manifest import Manifest
 from scoreloom.sinks.sheet_files import write_sheet_files
 from scoreloom.sinks.store import RECORD_SCHEMA, ResultStore
@@ -51,7 +51,8 @@ class ReportSet:
 
     def publish(self, cards: DataFrame, scale: Scale) -> list[str]:
         """Replace the reports of every cohort among the scorecards; return their folders. No records, no files."""
-        return self._publish(cards, scale, {})
+        cards, found = checkpointed_with(cards, count=F.count("*"))
+        return self._publish(cards, scale, {}) if found["count"] else []
 
     def refresh(self, store: ResultStore, scale: Scale) -> list[str]:
         """Publish the cohorts that have changed in the store since the last refresh; return their folders.
@@ -82,13 +83,11 @@ class ReportSet:
         return self.manifest.unused_folders(edition["load"] for edition in self.editions.values())
 
     def _publish(self, cards: DataFrame, scale: Scale, progress: dict) -> list[str]:
-        ranked = with_rank(cards)
-        if ranked.isEmpty():
-            return []
+        ranked, headers = run_together(self.spark, lambda: with_rank(cards), lambda: sheet_headers(cards))
         load = self.manifest.new_load()
 
         def write_sheets() -> list[str]:
-            write_sheet_files(with_subject_columns(ranked), self.manifest.path("sheets", load))
+            write_sheet_files(headers.join_to(ranked, COHORT), self.manifest.path("sheets", load))
             return self.manifest.cohorts("sheets", load)
 
         def write_table(report: str, rows: DataFrame) -> list[str]:

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scoreloom.files import SMALL_FILE_OPTIONS
 from scoreloom.functions.names import cohort_folder, cohort_title
 from scoreloom.reports.wide import fixed_cells, with_grade_cells
 from scoreloom.schemas import SHEET_HEADERS
@@ -37,6 +38,6 @@ def write_sheet_files(wide: DataFrame, folder: str, students_per_sheet: int = ST
         .sortWithinPartitions("cohort", "sheet", "rank")
         .drop("rank")
         .write.partitionBy("cohort", "sheet")
-        .option("maxRecordsPerFile", 0)
+        .options(maxRecordsPerFile=0, **SMALL_FILE_OPTIONS)
         .text(folder)
     )

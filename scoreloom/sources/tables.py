@@ -4,7 +4,6 @@ from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from scoreloom import files
@@ -17,7 +16,8 @@ MAX_GRADES = 1_000
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A table without rows, which the optimiser removes from joins and unions."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in fields]).limit(0)
+    nulls = [f"CAST(NULL AS {column.dataType.simpleString()}) AS `{column.name}`" for column in fields]
+    return spark.range(0).selectExpr(*nulls).limit(0)
 
 
 def spread(rows: DataFrame) -> DataFrame:
