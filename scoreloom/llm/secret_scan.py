@@ -93,7 +93,8 @@ def find_secrets(docs: DataFrame, min_novelty: float = 0.7, max_identifiers: int
 def common_identifiers(texts: DataFrame, count: int) -> list[str]:
     """The ``count`` identifiers that occur in the most texts, the commonest first."""
     found = texts.select(F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(IDENTIFIER), 0))).alias("name"))
-    return [row.name for row in found.groupBy("name").count().orderBy(F.desc("count"), "name").take(count)]
+    commonest = found.groupBy("name").count().orderBy(F.desc("count"), "name").limit(count)
+    return commonest.agg(F.sort_array(F.collect_list(F.struct(-F.col("count"), "name")))["name"]).first()[0]
 
 
 class Scanner:
