@@ -12,6 +12,8 @@ from tests.rows import write_tables
 TEST_SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
     "spark.driver.memory": "4g",
+    # The tests run thousands of tiny plans once each, for which the optimising compiler costs more than it gains.
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.maxMetadataStringLength": "1000",
 }
