@@ -1,5 +1,6 @@
 """Working on a batch of texts inside a task, with whole-array operations and bounded memory."""
 
+import gc
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 from typing import Any
@@ -23,6 +24,7 @@ def by_size(
     for batch in batches:
         for start, end in runs_of(pc.binary_length(batch[column]).to_numpy() + row_bytes, max_bytes):
             yield batch.slice(start, end - start)
+        pa.default_memory_pool().release_unused()
 
 
 def runs_of(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
@@ -40,6 +42,8 @@ def per_worker[T](spark: SparkSession, build: Callable[..., T], *arguments: Any)
 
     def built() -> T:
         if "built" not in shared.value:
+            # A worker outlives its job, and may still hold what an earlier one built.
+            gc.collect()
             shared.value["built"] = build(*shared.value["arguments"])
         return shared.value["built"]
 

@@ -14,6 +14,9 @@ SCHEMAS = {
     "benchmark": "item_id bigint, text string",
 }
 
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+ARROW_BATCH_BYTES = 3_900_000
+
 WHITE_SPACE = r"\x20\x09-\x0D"
 
 
@@ -40,7 +43,14 @@ def one_per_id(docs: DataFrame) -> DataFrame:
 
 
 def texts_of(docs: DataFrame, *columns: str) -> DataFrame:
-    """``doc_id``, a ``text`` that is never null, and any further ``columns``, once for each id."""
+    """``doc_id``, a ``text`` that is never null, and any further ``columns``, once for each id.
+
+    Unless the session limits the bytes of an Arrow batch itself, this sets a limit. Spark's default suits short
+    rows; with documents it costs each task hundreds of megabytes outside the heap.
+    """
+    settings = docs.sparkSession.conf
+    if settings.get(ARROW_BATCH_SETTING, None) is None:
+        settings.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
     return one_per_id(docs.select("doc_id", "text", *columns)).withColumns(
         {"doc_id": F.col("doc_id").cast("long"), "text": F.coalesce(F.col("text").cast("string"), F.lit(""))}
     )
