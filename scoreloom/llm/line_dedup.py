@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from scoreloom.llm.corpus import WHITE_SPACE, bind, one_per_id, texts_of
 from scoreloom.llm.edit_distance import banded_distance, characters
-from scoreloom.operators.joins import join_summary
+from scoreloom.operators.joins import join_salted, join_summary
 from scoreloom.session import checkpointed, checkpointed_with
 
 PLACE = ["doc_id", "line_no"]
@@ -200,6 +200,6 @@ def _candidates(asking: DataFrame, buckets: DataFrame, block: int, max_edits: in
 def _verified(pairs: DataFrame, suspects: DataFrame, max_edits: int) -> DataFrame:
     """The pairs with ``is_near``."""
     partners = suspects.select(F.struct(*PLACE).alias("partner"), F.col("line").alias("earlier"))
-    both = pairs.join(suspects.select(*PLACE, "line"), PLACE).join(partners, "partner")
+    both = join_salted(checkpointed(pairs), partners, ["partner"]).join(suspects.select(*PLACE, "line"), PLACE)
     is_near = banded_distance(F.col("line"), F.col("earlier"), max_edits) <= max_edits
     return both.select(*PLACE, "partner", is_near.alias("is_near"))

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from scoreloom.llm.batches import MEGABYTE, by_size, utf8_bytes
 from scoreloom.llm.corpus import among, texts_of
 from scoreloom.llm.suffix_array import WindowHasher, repeat_trees
-from scoreloom.operators.joins import Measured, join_summary
+from scoreloom.operators.joins import Measured, join_salted, join_summary
 from scoreloom.session import checkpointed
 
 MAX_FRAGMENTS_PER_ANCHOR = 5_000
@@ -76,7 +76,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
         .groupBy("fragment")
         .agg(F.min("offset").alias("low"), F.max(F.col("offset") + F.col("longest")).alias("high"))
     )
-    stretches = fragments.join(checkpointed(covered), "fragment").select(
+    stretches = join_salted(fragments, checkpointed(covered), ["fragment"]).select(
         "doc_id", (F.col("start") + F.col("low")).alias("start"), (F.col("start") + F.col("high")).alias("end")
     )
     every = join_summary(contents, _borders(stretches), ["doc_id"], "left")
