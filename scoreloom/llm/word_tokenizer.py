@@ -60,7 +60,8 @@ class WordTokenizer:
 
     def _each_word(self, apart: PerWord, joined: PerWord, words: pa.Array) -> pa.ListArray:
         """The package is much faster on one long text than on its words, so words that cannot fuse are run together."""
-        if self.whole.normalizer is not None or not isinstance(self._pre_tokenizer, ByteLevel):
+        is_byte_level = self.whole.normalizer is None and isinstance(self._pre_tokenizer, ByteLevel)
+        if not is_byte_level or any(map(str.isalpha, self._added)):
             return apart(words)
         is_plain = np.asarray(pc.match_substring_regex(words, r"^ \pL+$"))
         lists = pa.concat_arrays([apart(words.filter(~is_plain)), joined(words.filter(is_plain))])

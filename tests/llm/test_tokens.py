@@ -53,6 +53,14 @@ def test_word_by_word_is_the_same_as_whole(name, texts):
     assert counts == [len(ids) for ids in expected]
 
 
+def test_an_added_token_is_found_inside_a_plain_word(byte_tokenizer, tmp_path):
+    path = changed_copy(byte_tokenizer, tmp_path, lambda content: content["added_tokens"][0].update(content="kalo"))
+    by_words, text = load(path)[1], "one mikaloren word"
+    counts = by_words.piece_counts(by_words.pre_tokens(pa.array([text])).flatten())
+    assert by_words.ids(pa.array([text])).to_pylist() == [ids_of(path, text)]
+    assert sum(counts.to_pylist()) == len(ids_of(path, text))
+
+
 def test_a_tokenizer_that_looks_across_words_is_refused(byte_tokenizer, tmp_path):
     path = changed_copy(byte_tokenizer, tmp_path, lambda content: content["added_tokens"][0].update(lstrip=True))
     with pytest.raises(ValueError, match="each word"):
