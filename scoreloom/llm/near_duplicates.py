@@ -48,11 +48,12 @@ def near_duplicate_classes(
 
     entries = _shared_buckets(members.where(F.col("node") == F.col("doc_id")))
     bags = checkpointed(_numbered_shingles(among(texts, entries), shingle_words))
-    stars = checkpointed(_verified(_pairs_with_centres(entries), bags, threshold))
-    unsettled = checkpointed(join_summary(bags, _unsettled(entries, stars), ["doc_id"]))
+    stars = _verified(_pairs_with_centres(entries), bags, threshold)
+    leaders = component_roots(stars, [], "doc_id", "partner").select("node", "root").toDF("doc_id", "leader")
+    unsettled = checkpointed(join_summary(bags, _unsettled(entries, leaders), ["doc_id"]))
     rest = _verified(_pairs_by_rare_shingles(unsettled, threshold), unsettled, threshold)
 
-    roots = component_roots(stars.select(rest.columns).union(rest), [], "doc_id", "partner")
+    roots = component_roots(rest.union(leaders), [], "doc_id", "partner")
     classes = join_summary(members.select("doc_id", "node"), roots, ["node"], "left")
     class_id = F.coalesce("root", "node")
     return classes.select("doc_id", class_id.alias("class_id"), (class_id == F.col("doc_id")).alias("kept"))
@@ -104,22 +105,21 @@ def _shared_buckets(signed: DataFrame) -> DataFrame:
 
 def _pairs_with_centres(entries: DataFrame) -> DataFrame:
     """Each document with the centres of its buckets. Among edited copies the unedited one has the most pull."""
-    centres = entries.groupBy("bucket").agg(F.max(F.struct("pull", F.col("doc_id").alias("partner"))).alias("centre"))
-    pairs = join_summary(entries.drop("pull"), centres.select("bucket", "centre.*"), ["bucket"])
-    return pairs.where(F.col("doc_id") != F.col("partner")).drop("bucket").distinct()
+    centres = entries.groupBy("bucket").agg(F.max(F.struct("pull", "doc_id"))["doc_id"].alias("partner"))
+    pairs = join_summary(entries, centres, ["bucket"]).select("doc_id", "partner")
+    return pairs.where(F.col("doc_id") != F.col("partner")).distinct()
 
 
 def _verified(pairs: DataFrame, bags: DataFrame, threshold: float) -> DataFrame:
     """The pairs of ``doc_id`` and ``partner`` whose exact weighted Jaccard similarity reaches the threshold."""
     theirs = bags.select(F.col("doc_id").alias("partner"), F.col("shingles").alias("theirs"))
-    both = pairs.join(bags.select("doc_id", "shingles"), "doc_id").join(theirs, "partner")
+    both = join_salted(checkpointed(pairs), theirs, ["partner"]).join(bags.select("doc_id", "shingles"), "doc_id")
     needed = (F.size("shingles") + F.size("theirs")) * (threshold / (1 + threshold)) - ROUNDING_SLACK
-    return both.where(F.size(F.array_intersect("shingles", "theirs")) >= needed).select(pairs.columns)
+    return both.where(F.size(F.array_intersect("shingles", "theirs")) >= needed).select("doc_id", "partner")
 
 
-def _unsettled(entries: DataFrame, stars: DataFrame) -> DataFrame:
+def _unsettled(entries: DataFrame, leaders: DataFrame) -> DataFrame:
     """The documents that share a bucket with one not yet known to be in their class, each with its ``leader``."""
-    leaders = stars.groupBy("doc_id").agg(F.max(F.struct("pull", "partner"))["partner"].alias("leader"))
     led = join_summary(entries, leaders, ["doc_id"], "left").withColumn("leader", F.coalesce("leader", "doc_id"))
     mixed = led.groupBy("bucket").agg((F.min("leader") != F.max("leader")).alias("mixed")).where("mixed")
     return join_summary(led, mixed.select("bucket"), ["bucket"]).select("doc_id", "leader").distinct()
