@@ -62,17 +62,13 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     return _statistics(texts_of(docs))
 
 
-def _word_hashes() -> Column:
-    return F.transform(words("text"), lambda word: F.xxhash64(word))
-
-
 def _features(texts: DataFrame, buckets: int) -> DataFrame:
     """A row with the ``bucket`` of each word and of each pair of neighbours, in place of ``text``."""
-    hashes, slot = F.col("hashes"), F.col("slot")
-    word = F.shiftright(slot, 1)
-    feature = F.when(slot.bitwiseAND(1) == 0, hashes[word]).otherwise(F.xxhash64(hashes[word], hashes[word + 1]))
-    slots = texts.withColumn("hashes", _word_hashes()).withColumn("slot", F.explode(below(2 * F.size(hashes) - 1)))
-    return slots.withColumn("bucket", F.pmod(feature, buckets)).drop("text", "hashes", "slot")
+    found, slot = F.col("words"), F.col("slot")
+    at = F.shiftright(slot, 1)
+    feature = F.xxhash64(found[at], F.when(slot.bitwiseAND(1) == 1, found[at + 1]))
+    slots = texts.withColumn("words", words("text")).withColumn("slot", F.explode(below(2 * F.size(found) - 1)))
+    return slots.withColumn("bucket", F.pmod(feature, buckets)).drop("text", "words", "slot")
 
 
 def _statistics(texts: DataFrame) -> DataFrame:
@@ -111,6 +107,15 @@ def _repeat_words(hashes: Column) -> Column:
         all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
         return F.when(all_differ, 0).otherwise(bind(bind(F.sort_array(placed), repeated_starts), covered))
 
-    starts = below(F.size(hashes) - REPEAT_WINDOW + 1)
-    keys = F.transform(starts, lambda start: F.xxhash64(*[hashes[start + at] for at in range(REPEAT_WINDOW)]))
-    return bind(keys, count)
+    return bind(_window_keys(hashes, REPEAT_WINDOW), count)
+
+
+def _window_keys(hashes: Column, width: int) -> Column:
+    """A hash of each run of ``width`` words, a power of two, put together from the hashes of its halves."""
+    half = width // 2
+
+    def doubled(keys: Column) -> Column:
+        firsts, seconds = (F.slice(keys, start, F.greatest(F.size(keys) - half, F.lit(0))) for start in (1, half + 1))
+        return F.zip_with(firsts, seconds, lambda first, second: F.shiftleft(first, half).bitwiseXOR(second))
+
+    return bind(_window_keys(hashes, half), doubled) if half else hashes
