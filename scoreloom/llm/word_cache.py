@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from scoreloom.llm.batches import as_lists, sums_of, utf8_bytes
 
@@ -45,18 +46,28 @@ class WordCache:
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         """For each text the lists of its words, run together."""
         words, counts = cut_into_words(texts, self._marks)
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        numbers = coded.indices[known:]
-        tokens = pa.concat_arrays([self._tokens, self._tokenise(coded.dictionary[known:])])
-        uses = np.bincount(numbers.to_numpy(), minlength=len(tokens))
-        uses[:known] += self._uses
-        self._remember(coded.dictionary, tokens, uses)
-        found = tokens.take(numbers)
+        coded = words.dictionary_encode()
+        found = self._tokens_of(coded.dictionary, np.bincount(coded.indices.to_numpy())).take(coded.indices)
         return as_lists(found.flatten(), sums_of(found.value_lengths().to_numpy(), counts))
 
-    def _remember(self, words: pa.Array, tokens: pa.ListArray, uses: np.ndarray) -> None:
-        kept = np.flatnonzero(np.diff(utf8_bytes(words)[1]) <= MAX_CACHED_WORD_BYTES)
-        if len(kept) > MAX_CACHED_WORDS:
-            kept = np.sort(kept[np.argpartition(uses[kept], -MAX_CACHED_WORDS)[-MAX_CACHED_WORDS:]])
-        self._words, self._tokens, self._uses = words.take(kept), tokens.take(kept), uses[kept]
+    def _tokens_of(self, distinct: pa.Array, uses: np.ndarray) -> pa.ListArray:
+        """The remembered words are sought among those of the batch, because the smaller hash table is the faster."""
+        places = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
+        slots, met = np.full(len(distinct), -1), np.flatnonzero(places >= 0)
+        slots[places[met]] = met
+        new = distinct.filter(is_new := slots < 0)
+        slots[is_new] = len(self._words) + np.arange(len(new))
+        self._tokens = pa.concat_arrays([self._tokens, self._tokenise(new)])
+        self._words = pa.concat_arrays([self._words, new])
+        self._uses = np.pad(self._uses, (0, len(new)))
+        self._uses[slots] += uses
+        tokens = self._tokens.take(slots)
+        if len(self._words) > MAX_CACHED_WORDS or self._words.nbytes > MAX_CACHED_WORDS * MAX_CACHED_WORD_BYTES:
+            self._forget()
+        return tokens
+
+    def _forget(self) -> None:
+        """Drop the long words, and enough of the least used to leave a quarter of the room free."""
+        kept, room = np.flatnonzero(np.diff(utf8_bytes(self._words)[1]) <= MAX_CACHED_WORD_BYTES), MAX_CACHED_WORDS
+        kept = np.sort(kept[np.argsort(-self._uses[kept], kind="stable")[: room - room // 4]])
+        self._words, self._tokens, self._uses = self._words.take(kept), self._tokens.take(kept), self._uses[kept]
