@@ -160,7 +160,7 @@ def _buckets(meetings: DataFrame, suspects: DataFrame) -> DataFrame:
     entries = meetings.join(suspects.drop("line"), PLACE).withColumn("class", F.explode("classes"))
     entries = checkpointed(entries.select(F.xxhash64("key", "class").alias("key"), *PLACE, "indexed", "sketch"))
     crowds = entries.groupBy("key").agg(F.count("*").alias("crowd")).where(F.col("crowd") > 1)
-    return join_summary(entries, crowds, ["key"])
+    return checkpointed(join_summary(entries, crowds, ["key"]))
 
 
 def _near_lines(buckets: DataFrame, suspects: DataFrame, max_edits: int) -> DataFrame:
