@@ -5,14 +5,13 @@ perplexity good text has in each language, and a quantile of theirs sets that la
 share that is rejected follows the junk in the corpus and is not fixed beforehand.
 """
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scoreloom.llm.corpus import apart_from, one_per_id, texts_of
 from scoreloom.llm.kneser_ney import KneserNey
 from scoreloom.operators.joins import Measured, join_summary
+from scoreloom.operators.ordering import with_position
 from scoreloom.session import checkpointed
 
 # Quantiles come from a histogram of all scores, with so many bins to a nat.
@@ -25,13 +24,12 @@ def classify_by_perplexity(
     order: int = 3,
     quantile: float = 0.95,
     tolerance: float = 3.0,
-    max_training_docs: int = 2_000,
     min_held_out: int = 3,
 ) -> DataFrame:
     """Per document its ``lang``, ``n_tokens``, ``perplexity``, its language's ``threshold`` and whether it is ``kept``.
 
     ``trusted`` holds the ``doc_id`` of documents known to be good. A Kneser-Ney model of the given ``order``
-    is fitted on half of them, or on ``max_training_docs`` if that is fewer, chosen by a hash of the id.
+    is fitted on half of them, rounded up and chosen by a hash of the id, so it grows with the trusted text.
     Every document is scored. A language's threshold is ``tolerance`` times the ``quantile`` of the perplexity
     of all its other trusted documents or, if it has fewer than ``min_held_out``, of all its documents that
     the model has not seen. A document at the threshold is kept, and so is one whose language has none.
@@ -42,9 +40,10 @@ def classify_by_perplexity(
     texts = texts_of(docs, "lang")
     marked = trusted.select("doc_id", F.lit(True).alias("is_trusted")).distinct()
     known = checkpointed(texts.select("doc_id", "lang").join(marked, "doc_id", "left"))
-    candidates = known.where("is_trusted").select("doc_id")
-    wanted = min(max_training_docs, math.ceil(candidates.count() / 2))
-    seen = Measured.of(candidates.orderBy(F.xxhash64("doc_id")).limit(wanted).withColumn("is_seen", F.lit(True)))
+    candidates = known.where("is_trusted").select("doc_id", F.xxhash64("doc_id").alias("hash"))
+    placed = with_position(candidates, [], ["hash", "doc_id"], "place", "places")
+    first_half = placed.where(F.col("place") <= F.ceil(F.col("places") / 2))
+    seen = Measured.of(first_half.select("doc_id", F.lit(True).alias("is_seen")))
 
     model = KneserNey.train(texts.join(seen.hinted, "doc_id", "left_semi"), order)
     scored = model.score(texts).join(known, "doc_id").join(seen.hinted, "doc_id", "left")

@@ -50,6 +50,15 @@ def test_each_language_gets_the_threshold_of_its_own_good_text(spark):
     assert rows[80]["threshold"] < rows[80]["perplexity"] < rows[81]["threshold"]
 
 
+def test_the_model_is_fitted_on_half_of_the_trusted_documents_however_many(spark, as_if_large):
+    # Each text is a word of its own, so those that the model has seen are the less surprising ones.
+    texts = [f"word{number}" for number in range(6_101)]
+    docs = documents(spark, texts, lang=pa.array(["en"] * len(texts)))
+    perplexities = column(classify_by_perplexity(docs, ids(spark, list(range(6_001)))), "perplexity")
+    seen = [doc_id for doc_id, perplexity in perplexities.items() if perplexity < perplexities[6_100]]
+    assert len(seen) == 3_001 and max(seen) < 6_001
+
+
 def test_without_trusted_documents_nothing_is_rejected(spark):
     docs = documents(spark, [prose(1, 50), prose(2, 50).upper()], lang=pa.array(["en", None]))
     for judge in (classify_by_perplexity, judge_documents):
