@@ -8,6 +8,7 @@ from xml.etree import ElementTree
 
 import pytest
 from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
 from scoreloom.files import with_arrow_scheme
 from scoreloom.functions.results import GRADE_POINTS, grade_listing
@@ -19,7 +20,8 @@ from scoreloom.records.scorecards import read_scorecards
 from scoreloom.records.sheets import sheet_records
 from scoreloom.reports.results import with_rank
 from scoreloom.reports.wide import with_subject_columns
-from scoreloom.reports.workbook import STYLES
+from scoreloom.reports.workbook import BACKLOG, STYLES
+from scoreloom.sinks import xlsx
 from scoreloom.sinks.sheet_files import write_sheet_files
 from scoreloom.sinks.xlsx_format import RELATION_NAMESPACE, SHEET_NAMESPACE
 from scoreloom.sources.sheet_files import read_sheet_files
@@ -141,6 +143,33 @@ def test_a_class_too_large_for_a_worksheet_continues_in_the_same_file(spark, car
     assert tuples(sheet_records(read_workbooks(spark, folder)), *columns) == tuples(fewer, *columns)
 
 
+@pytest.mark.parametrize("cell_bytes", [xlsx.CELL_BYTES, zipfile.ZIP64_LIMIT], ids=["plain", "zip64"])
+def test_the_task_of_a_large_workbook_only_joins_finished_parts(spark, tmp_path, monkeypatch, as_if_large, cell_bytes):
+    write_archive, received = xlsx._write_archive, spark.sparkContext.accumulator(0)
+
+    def counting(stream, parts, *layout):
+        received.add(len(parts := list(parts)))
+        write_archive(stream, iter(parts), *layout)
+
+    monkeypatch.setattr(xlsx, "_write_archive", counting)
+    monkeypatch.setattr(xlsx, "MAX_ROWS", 2_002)
+    monkeypatch.setattr(xlsx, "CELL_BYTES", cell_bytes)
+    heading, body = [-3, 0], list(range(3, 18_001, 3))
+    rows = spark.range(-3, 18_001, 3).select(
+        F.lit("book.xlsx").alias("file"),
+        F.lit(BACKLOG.name).alias("sheet"),
+        F.lit(1).alias("width"),
+        F.col("id").alias("line"),
+        F.array(xlsx.cell(1, F.col("id"), "PLAIN", number=True)).alias("cells"),
+    )
+    xlsx.write_workbooks(rows, str(tmp_path), [BACKLOG], STYLES)
+    book = Workbook(tmp_path / "book.xlsx")
+    assert len(book.parts["xl/workbook.xml"].findall(".//{*}sheet")) == 3
+    for sheet_no, first in enumerate(range(0, len(body), 2_000), 1):
+        assert book.values(sheet_no) == [[line] for line in heading + body[first : first + 2_000]]
+    assert 0 < received.value < len(body) / 100
+
+
 @pytest.mark.parametrize("round_trip", [sheet_round_trip, workbook_round_trip])
 def test_any_number_of_subjects_of_any_name_survives_a_round_trip(spark, tmp_path, round_trip):
     name = "A\x01_x0041_\r<&>\U0000ffff B"
