@@ -4,6 +4,7 @@ import math
 import random
 from collections import Counter
 from itertools import pairwise
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
@@ -13,6 +14,8 @@ from scoreloom.llm.corpus import read_table
 from scoreloom.llm.kneser_ney import KneserNey
 from scoreloom.llm.perplexity_filter import classify_by_perplexity
 from scoreloom.llm.quality_rules import judge_documents, text_statistics
+from scoreloom.operators.scratch import Scratch
+from scoreloom.session import shared_folder
 from tests.compare import tuples
 from tests.llm import brute_force
 from tests.llm.texts import ODD_TEXTS, by_id, column, documents, ids, prose, stored_texts
@@ -41,6 +44,21 @@ def test_perplexity_is_that_of_the_textbook_recursion(spark, request, monkeypatc
     assert column(scores, "log_perplexity") == pytest.approx(expected, abs=1e-5)
 
 
+def test_a_model_in_passes_scores_the_same_and_gives_its_disk_back(spark, monkeypatch):
+    for name, value in {"GRAMS_PER_PASS": 1_000, "MAX_PASSES": 2, "MAX_FREQUENT": 50}.items():
+        monkeypatch.setattr(f"scoreloom.llm.kneser_ney.{name}", value)
+    texts, textbook = [*TRAINING[::9], prose("new", 300), *ODD_TEXTS], brute_force.KneserNey(TRAINING, 3)
+    shared = Path(shared_folder(spark))
+    before = set(shared.iterdir())
+    with Scratch(spark) as home:
+        model = KneserNey.train(documents(spark, TRAINING), 3, home)
+        assert len(set(shared.iterdir()) - before) == 1
+        scores = model.score(documents(spark, texts))
+    assert set(shared.iterdir()) == before
+    expected = {doc_id: textbook.log_perplexity(text) for doc_id, text in enumerate(texts)}
+    assert column(scores, "log_perplexity") == pytest.approx(expected, abs=1e-5)
+
+
 def test_each_language_gets_the_threshold_of_its_own_good_text(spark):
     simple = [" ".join(random.Random(seed).choices("uvw", k=60)) for seed in range(40)]
     texts = [*simple, *[prose(seed, 60) for seed in range(40)], prose(50, 60), prose(51, 60), prose(52, 60).upper()]
