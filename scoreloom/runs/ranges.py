@@ -76,7 +76,8 @@ def requested_keys(key_ranges: DataFrame) -> DataFrame:
     """One row per run and roll number: ``run_id``, ``idx`` from 0, the key, ``threads`` and ``started_at``.
 
     A typing slip can make one range longer than all others together, so ranges are cut into blocks
-    that are dealt out to all tasks before they are expanded.
+    that are dealt out to all tasks before they are expanded. Spark takes the keys to be as small as
+    the ranges and would broadcast any number of them, so they are marked for a sort-merge join.
     """
     idx, last_idx = F.col("idx"), F.col("key_count") - 1
     widest, *narrower = BLOCK_LENGTHS
@@ -91,9 +92,8 @@ def requested_keys(key_ranges: DataFrame) -> DataFrame:
         blocks = subdivided(blocks, length, step)
     blocks = blocks.repartition(task_count(key_ranges.sparkSession), "run_id", "idx")
     roll_no = F.concat("prefix", zero_padded(F.col("first_number") + idx, F.col("width")))
-    return subdivided(blocks, BLOCK_LENGTHS[-1], 1).select(
-        "run_id", "idx", *COHORT, roll_no.alias("roll_no"), "threads", "started_at"
-    )
+    keys = subdivided(blocks, BLOCK_LENGTHS[-1], 1)
+    return keys.select("run_id", "idx", *COHORT, roll_no.alias("roll_no"), "threads", "started_at").hint("merge")
 
 
 def with_result_form(key_ranges: DataFrame, programs: DataFrame) -> DataFrame:

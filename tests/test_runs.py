@@ -3,12 +3,13 @@
 import pytest
 from pyspark.sql import functions as F
 
+from scoreloom.records.scorecards import read_scorecards
 from scoreloom.runs.debug_log import throughput
 from scoreloom.runs.ranges import checked_requests, requested_keys
 from scoreloom.runs.sql import WORKER_THROUGHPUT
 from scoreloom.sources.tables import Tables
-from tests.compare import assert_matches_sql, tuples
-from tests.rows import frame, request
+from tests.compare import assert_matches_sql, plan_of, tuples
+from tests.rows import frame, request, write_tables
 
 
 @pytest.mark.parametrize(
@@ -42,3 +43,14 @@ def test_one_huge_range_is_whole_and_shared_by_all_tasks(spark):
 def test_events_are_paired_across_the_ends_of_blocks(spark, data_dir, lines_per_block):
     workers = throughput(Tables(spark, data_dir).read("debug_lines"), lines_per_block)
     assert_matches_sql(workers, data_dir, WORKER_THROUGHPUT)
+
+
+def test_expanded_ranges_are_never_broadcast(spark, tmp_path):
+    tables = Tables(spark, write_tables(tmp_path, key_ranges=[request(1, "R1", "R90000000")]))
+    tried = spark.range(10**9).selectExpr("id AS run_id", "concat('R', id) AS roll_no")
+    asked = tried.join(requested_keys(tables.read("key_ranges")), ["run_id", "roll_no"], "left_semi")
+    assert "Broadcast" not in plan_of(asked)
+
+
+def test_gathered_marks_are_never_broadcast(spark, awkward_dir):
+    assert "Broadcast" not in plan_of(read_scorecards(spark, awkward_dir))
