@@ -190,6 +190,21 @@ def test_a_failed_write_leaves_the_earlier_workbook(cards, tmp_path, monkeypatch
     assert len(Workbook(path).values(1)) == 7
 
 
+def test_the_cells_of_an_export_are_built_once(spark, tmp_path):
+    built = spark.sparkContext.accumulator(0)
+    text = F.udf(lambda number: built.add(1) or f"<{number}>")
+    rows = spark.range(1, 21, numPartitions=1).select(
+        F.lit("book.xlsx").alias("file"),
+        F.lit(BACKLOG.name).alias("sheet"),
+        F.lit(1).alias("width"),
+        F.col("id").alias("line"),
+        F.array(xlsx.cell(1, text("id"), "PLAIN")).alias("cells"),
+    )
+    xlsx.write_workbooks(rows, str(tmp_path), [BACKLOG], STYLES)
+    assert Workbook(tmp_path / "book.xlsx").values(1) == [[f"<{number}>"] for number in range(1, 21)]
+    assert built.value == 20
+
+
 def test_storage_schemes_are_translated_or_refused():
     assert with_arrow_scheme("s3a://bucket/books") == "s3://bucket/books"
     assert with_arrow_scheme("wasbs://container@account/books") == "abfss://container@account/books"
