@@ -4,10 +4,13 @@ Page sources are by far the largest data, so they are read where they are scanne
 shuffled. Copies of a page are removed afterwards, from the small results.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +37,9 @@ SUBJECT_CODE_PATTERN = rf"\A[A-Za-z]{{2,5}}{SPACE_PATTERN}?-?{SPACE_PATTERN}*[0-
 MIN_TITLE_LENGTH = 6
 UNKNOWN_TITLE = "Unknown Subject"
 
+# Reading markup takes many times its size in memory, so a task reads about this much at a time.
+SLICE_BYTES = 2 * 1024 * 1024
+
 
 def with_markup(
     pages: DataFrame, html: Column | str = "html", *, fields: Sequence[str] = (), rows: bool = False, ids: bool = False
@@ -49,12 +55,17 @@ def with_markup(
     if ids:
         parts["ids"] = ("array<string>", PageBatch.ids)
 
-    @F.arrow_udf(", ".join(f"{name} {data_type}" for name, (data_type, _) in parts.items()))
-    def read_markup(sources: pa.Array) -> pa.Array:
+    def read_slice(sources: pa.Array) -> pa.Array:
         coded = sources.cast(pa.string()).fill_null("").dictionary_encode()
         batch = PageBatch(coded.dictionary)
         return pa.StructArray.from_arrays([read(batch) for _, read in parts.values()], list(parts)).take(coded.indices)
 
+    @F.arrow_udf(", ".join(f"{name} {data_type}" for name, (data_type, _) in parts.items()))
+    def read_markup(sources: pa.Array) -> pa.Array:
+        found = pa.concat_arrays([read_slice(some) for some in _slices(sources)])
+        pa.default_memory_pool().release_unused()
+        return found
+
     def first_text(field: str) -> Column:
         return F.coalesce(*[null_if_empty(f"_page.{label}") for label in FIELD_LABELS[field]], F.lit(""))
 
@@ -64,6 +75,13 @@ def with_markup(
     return pages.withColumn("_page", read_markup.asNondeterministic()(html)).withColumns(added).drop("_page")
 
 
+def _slices(sources: pa.Array) -> Iterator[pa.Array]:
+    """Consecutive runs of whole pages that, but for their last page, stay within ``SLICE_BYTES``."""
+    sizes = pc.binary_length(sources).fill_null(0).to_numpy()
+    cuts = np.flatnonzero(np.diff((np.cumsum(sizes, dtype=np.int64) - sizes) // SLICE_BYTES)) + 1
+    return (sources[start:end] for start, end in pairwise([0, *cuts.tolist(), len(sources)]))
+
+
 def from_code_cell(cells: Column) -> Column:
     """The cells of a subject row from its code onwards; null for any other row."""
     return (
