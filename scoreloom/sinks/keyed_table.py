@@ -4,6 +4,7 @@ A merge is a join that appends only the rows that are new or better. A better ro
 it replaces, and reading leaves the replaced rows out, so one changed record never rewrites a cohort.
 """
 
+import math
 from collections import Counter
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
@@ -24,6 +25,8 @@ MAX_LOADS = 200
 # A range of a ``RangedTable`` is closed at this many rows or, in a large table, at this share of all rows.
 MIN_RANGE_ROWS = 100_000
 RANGE_SHARE = 0.01
+# A task sorts all that it writes to a side table, which can be many rows for each of so many rows of the load.
+ROWS_PER_SIDE_TASK = 100_000
 
 
 @dataclass(frozen=True)
@@ -185,6 +188,8 @@ class KeyedTable:
         if not (cohorts := self.manifest.write(rows, self.name, load)):
             return [], MergeCounts()
         written = self.manifest.read_loads(self.name, self._stored_schema, [load]).select("*", self._folder())
+        if (tasks := math.ceil(counted.get["rows"] / ROWS_PER_SIDE_TASK)) > 1:
+            written = written.repartitionByRange(tasks, "cohort", *self.key)
         side_tables = derive(written).items()
         run_together(self.spark, *[partial(self.manifest.write, table, name, load) for name, table in side_tables])
         return cohorts, MergeCounts(counted.get["rows"] - counted.get["replaced"], counted.get["replaced"])

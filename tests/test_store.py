@@ -87,6 +87,15 @@ def test_a_small_load_reads_neither_all_marks_nor_other_cohorts(spark, output, t
     assert output.store().read_marks().count() == 1_000
 
 
+def test_the_marks_of_a_large_cohort_are_written_by_many_tasks(spark, output, monkeypatch):
+    monkeypatch.setattr("scoreloom.sinks.keyed_table.ROWS_PER_SIDE_TASK", 50)
+    students = [(record(number, f"R{number}"), {"KS-301": "A", "KS-302": "F"}) for number in range(200)]
+    merge_queue(*queue(spark, *students), output)
+    marks = output.store().read_marks()
+    sizes = [row["count"] for row in marks.groupBy("_metadata.file_path").count().collect()]
+    assert sizes == [100] * 4 and marks.distinct().count() == 400
+
+
 def test_only_crowded_cohorts_are_compacted(spark, output, monkeypatch):
     monkeypatch.setattr("scoreloom.sinks.keyed_table.MAX_LOADS", 2)
     upsert_latest(*queue(spark, (record(1, "A"), {"S1": "F"}), (record(2, "B", program="MBA"), {"M1": "A"})), output)
